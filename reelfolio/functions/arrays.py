@@ -1,7 +1,8 @@
-"""Tests and selections on lists of labels."""
+"""List literals, and tests and selections on lists of labels."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def label_list(labels: Sequence[str]) -> Column:
     return F.lit(list(dict.fromkeys(labels))).cast("array<string>")
 
 
+def number_list(numbers: Sequence[float], element_type: str) -> Column:
+    """A literal list of finite numbers, passed to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers), allow_nan=False)), f"array<{element_type}>")
+
+
 def listed_genres(labels: Column, genres: Sequence[str] = GENRES) -> Column:
     """Those of `genres` that are among a movie's labels, each once and matched exactly."""
     return F.array_intersect(label_list(genres), labels)

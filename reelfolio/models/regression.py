@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import GENRES, MISSING_YEAR
+from reelfolio.functions.aggregates import std_dev
+from reelfolio.functions.arrays import number_list
 from reelfolio.functions.scoring import clip_to_scale
 from reelfolio.models.features import Described, describe, genre_flags, tag_relevance
 from reelfolio.operators.tags import profiled_movies
@@ -20,26 +25,52 @@ from reelfolio.operators.tags import profiled_movies
 MAX_DIRECT_FEATURES = 4096
 
 
-def fit_ridge(training: DataFrame, width: int, penalty: float) -> LinearRegressionModel | None:
+@dataclass(frozen=True)
+class Ridge:
+    """A linear model, and per feature the number of training movies in which it is not 0."""
+
+    intercept: float
+    coefficients: np.ndarray
+    support: np.ndarray
+
+    def predict(self, features: Column) -> Column:
+        """The model's rating for a feature vector."""
+        weights = number_list(self.coefficients.tolist(), "double")
+        terms = F.zip_with(vector_to_array(features), weights, lambda x, weight: x * weight)
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+
+
+def fit_ridge(training: DataFrame, penalty: float) -> Ridge | None:
     """Minimise the squared errors of `avg_rating` plus `penalty` times the squared coefficients.
 
     The intercept is not penalised. Without training rows there is no model.
     """
-    direct = width <= MAX_DIRECT_FEATURES
+    if training.isEmpty():
+        return None
+    label = F.col("avg_rating")
+    ranges = Summarizer.metrics("min", "max", "numNonZeros").summary(F.col("features"))
+    size, mean, spread, seen = training.agg(F.count("*"), F.avg(label), std_dev(label), ranges).first()
+    support = seen.numNonZeros.toArray().astype(np.int64)
+    coefficients = np.zeros(len(support))
+    # A constant feature has no effect, and MLlib would leave it unpenalised and so unsolvable.
+    varying = np.flatnonzero(seen.min.toArray() < seen.max.toArray()).tolist()
+    if not (varying and spread):
+        return Ridge(mean, coefficients, support)
     # MLlib averages the errors and divides its penalty by the label's standard deviation, which
     # its two solvers define differently. Both scalings are undone here.
-    deviation = F.stddev_pop("avg_rating") if direct else F.stddev_samp("avg_rating")
-    size, spread = training.agg(F.count("*"), deviation).first()
-    if not size:
-        return None
-    return LinearRegression(
+    direct = len(varying) <= MAX_DIRECT_FEATURES
+    deviation = spread if direct else spread * (size / (size - 1)) ** 0.5
+    model = LinearRegression(
+        featuresCol="varying",
         labelCol="avg_rating",
         solver="normal" if direct else "l-bfgs",
-        regParam=penalty * (spread or 1.0) / size,
+        regParam=penalty * deviation / size,
         standardization=False,
         maxIter=1000,
         tol=1e-12,
-    ).fit(training)
+    ).fit(VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(training))
+    coefficients[varying] = model.coefficients.toArray()
+    return Ridge(model.intercept, coefficients, support)
 
 
 def feature_effects(movies: Described, name: str, penalty: float) -> DataFrame:
@@ -49,17 +80,13 @@ def feature_effects(movies: Described, name: str, penalty: float) -> DataFrame:
     model's rating for a movie with only that feature.
     """
     width = len(movies.slots)
-    model = fit_ridge(movies.rows, width, penalty)
-    counts, effects, intercept = np.zeros(width), np.zeros(width), 0.0
-    if model:
-        counts = movies.rows.agg(Summarizer.numNonZeros(F.col("features"))).first()[0].toArray()
-        effects, intercept = model.coefficients.toArray(), model.intercept
+    model = fit_ridge(movies.rows, penalty) or Ridge(0.0, np.zeros(width), np.zeros(width, np.int64))
     table = pa.table(
         {
             name: movies.slots["feature"],
-            "movie_count": counts[:width].astype(np.int64),
-            "effect": effects[:width],
-            "expected_rating": intercept + effects[:width],
+            "movie_count": model.support[:width],
+            "effect": model.coefficients[:width],
+            "expected_rating": model.intercept + model.coefficients[:width],
         }
     )
     return movies.rows.sparkSession.createDataFrame(table).where(F.col("movie_count") > 0)
@@ -88,12 +115,9 @@ def forecast_new_releases(
         profiled_movies(dated, genome),
         tag_cells.union(genre_cells),
         tag_names.union(genre_cells.select("feature")),
-    )
-    new = described.rows.where(year >= first_new_year)
-    model = fit_ridge(described.rows.where(year < first_new_year), len(described.slots), penalty)
-    scored = model.transform(new) if model else new.limit(0).withColumn("prediction", F.lit(0.0))
-    return scored.select(
-        "movie_id",
-        F.col("avg_rating").alias("actual_rating"),
-        clip_to_scale(F.col("prediction")).alias("predicted_rating"),
+    ).rows
+    model = fit_ridge(described.where(year < first_new_year), penalty)
+    forecast = clip_to_scale(model.predict(F.col("features"))) if model else F.lit(0.0)
+    return described.where((year >= first_new_year) & F.lit(model is not None)).select(
+        "movie_id", F.col("avg_rating").alias("actual_rating"), forecast.alias("predicted_rating")
     )

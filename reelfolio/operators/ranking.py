@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfolio.functions.arrays import number_list
 from reelfolio.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -23,7 +24,7 @@ def with_running_count(rows: DataFrame, order: Ordering, count: Column, name: st
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(count)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = F.get(F.expr(f"array({', '.join(f'{n}L' for n in starts)})"), F.col("_range"))
+    start = F.get(number_list(list(starts), "bigint"), F.col("_range"))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(count).over(so_far)).drop("_range")
 

@@ -62,7 +62,8 @@ def approx_frequent(rows: DataFrame, column: str, min_share: float, max_error: f
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no sketches, which Spark could not combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

@@ -106,7 +106,10 @@ class KeyedTable:
     def _commit(self, folders: list[str], label: str) -> None:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        name = f"{len(self._labels):010d}-{label}"
-        files.write_note(self._spark, files.child(self._log, name), json.dumps(folders))
+        number = f"{len(self._labels):010d}"
+        if files.names_in(self._spark, self._log, f"{number}-*"):
+            raise FileExistsError(f"another job has committed to {self._log} meanwhile")
+        note = files.child(self._log, f"{number}-{label}")
+        files.write_note(self._spark, note, json.dumps(folders))
         self._labels.add(label)
         self._folders = folders

@@ -19,6 +19,7 @@ ROWS_PER_FILE = 10_000_000
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

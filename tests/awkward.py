@@ -10,7 +10,7 @@ MOVIES = [
     (3, None, 9999, ["Drama", "Widescreen"]),
     (4, "", 2016, ["Drama", "Western", "drama", "Drama "]),
     (5, "Never Rated", 2001, ["Comedy"]),
-    (6, " back\\slash Ünï  BLUE\tlamp ", 2017, None),
+    (6, " back\\slash\xa0Ünï  BLUE\tlamp ", 2017, None),
     (7, "Only Nulls", 2002, ["Western"]),
     (8, "Wrong Clock", 2003, ["War"]),
     (9, "Thirds", 2004, []),
@@ -79,7 +79,7 @@ GENOME = [
     (1099, 12, "excluded", 0.9),
     (1099, BIG, "excluded", 0.9),
     (BIG, 6, "\U0001f3ac", 0.9),
-    (-BIG, 6, "～", 0.9),
+    (-BIG, 6, "\uff5e", 0.9),
 ]
 
 USER_TAGS = [
@@ -124,7 +124,7 @@ RATING_LINES = numbered(
     "1,15,3.0,",
     " 1,10,4,1500000000",
     "1,10 ,4,1500000000",
-    "1 ,10,4,1500000000",
+    "1\u2028,10,4,1500000000",
     "١,10,4,1500000000",
     f"{BIG + 1},10,4,1500000000",
     "1,10.0,4,1500000000",
@@ -133,7 +133,7 @@ RATING_LINES = numbered(
     "1,10,4d,1500000000",
     "1,10,1e999,1500000000",
     "1,10,.,1500000000",
-    "1,10, 4,1500000000",
+    "1,10,\xa04,1500000000",
     "1,10,4,15000000000",
     "1,10,4,1500000000.5",
     "1,10,4,0",

@@ -132,3 +132,8 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def part_files(folder):
+    """The data files that Spark wrote into a folder, in name order."""
+    return sorted(Path(folder).glob("part-*"))
