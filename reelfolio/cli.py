@@ -87,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job on the session that `spark-submit` configured, and print the start of its result."""
+    """Run a job on the session that `spark-submit` configured, and print its first rows."""
     options = vars(build_parser().parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = (

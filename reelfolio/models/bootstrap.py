@@ -24,7 +24,8 @@ OBSERVED = 0
 
 def times_drawn(user_id: Column, replicate: Column, seed: int) -> Column:
     """How often a user counts in a replicate."""
-    return F.when(replicate == OBSERVED, 1).otherwise(poisson_count(uniform(seed, user_id, replicate)))
+    drawn = poisson_count(uniform(seed, user_id, replicate))
+    return F.when(replicate == OBSERVED, 1).otherwise(drawn)
 
 
 def _resampled_weights(values: DataFrame, replicates: int, seed: int) -> DataFrame:
@@ -56,13 +57,13 @@ def resampled_tag_scores(
     current_year: int = CURRENT_YEAR,
     min_relevance: float = MIN_RELEVANCE,
 ) -> DataFrame:
-    """A stored table of the tag scores in the observed data and in each `replicate` from 1."""
+    """The tag scores in the observed data and in each `replicate`, numbered from 1."""
     relevant = filter_relevant(genome, min_relevance)
     tagged = materialize(profiled_movies(movies.select("movie_id"), relevant))
     values = ratings.select("movie_id", "user_id", decayed_rating(current_year).alias("value"))
     needed = lookup_join(values.dropna(), tagged, "movie_id", "left_semi")
     rows = relevant.join(_resampled_weights(needed, replicates, seed), "movie_id")
-    return materialize(tag_scores(rows, ["replicate", "tag_id"]))
+    return tag_scores(rows, ["replicate", "tag_id"])
 
 
 def share_intervals(allocations: DataFrame, replicates: int, confidence: float) -> DataFrame:

@@ -93,7 +93,8 @@ def _solve(
         energy, error_bound, smallest = state.agg(*progress).first()
         if not energy or error_bound <= max(tolerance * smallest, _SMALLEST_TOLERANCE):
             return state
-        state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
+        conjugate = residual / diagonal + energy / last_energy * direction
+        state = state.withColumn("direction", conjugate)
         state = materialize(state.join(_absorbed(state, by_movie, by_user, penalty), "movie_id"))
         length = energy / state.agg(F.sum(direction * effect)).first()[0]
         moved = {"offset": offset + length * direction, "residual": residual - length * effect}

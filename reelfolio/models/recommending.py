@@ -68,7 +68,7 @@ def _search_shelf(users: DataFrame, shelf: pa.Table, k: int) -> DataFrame:
             best[who] = np.take_along_axis(pool_ids, keep, axis=1)
             to_beat = (1 - reach[who]) * later_offsets[stop] + reach[who] * ceilings[stop]
             is_open[who] = scores[who].min(axis=1) < to_beat
-        changed = {"best_movies": as_lists(best), "best_scores": as_lists(scores), "settled": ~is_open}
+        changed = dict(best_movies=as_lists(best), best_scores=as_lists(scores), settled=~is_open)
         return pa.record_batch({name: changed.get(name, batch[name]) for name in schema.names})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,11 @@ def _load_shelf(ranked: DataFrame, first: int, last: int, rank: int) -> pa.Table
 
 
 def recommend(
-    model: TasteModel, movies: DataFrame, ratings: DataFrame, k: int = 10, shelf_size: int = SHELF_SIZE
+    model: TasteModel,
+    movies: DataFrame,
+    ratings: DataFrame,
+    k: int = 10,
+    shelf_size: int = SHELF_SIZE,
 ) -> DataFrame:
     """For every user in `ratings`, the `k` best catalogue movies that they have no row for."""
     raters = ratings.select("user_id").distinct()

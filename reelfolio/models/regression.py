@@ -49,7 +49,8 @@ def fit_ridge(training: DataFrame, penalty: float) -> Ridge | None:
         return None
     label = F.col("avg_rating")
     ranges = Summarizer.metrics("min", "max", "numNonZeros").summary(F.col("features"))
-    size, mean, spread, seen = training.agg(F.count("*"), F.avg(label), std_dev(label), ranges).first()
+    summary = training.agg(F.count("*"), F.avg(label), std_dev(label), ranges)
+    size, mean, spread, seen = summary.first()
     support = seen.numNonZeros.toArray().astype(np.int64)
     coefficients = np.zeros(len(support))
     # A constant feature has no effect, and MLlib would leave it unpenalised and so unsolvable.
@@ -60,6 +61,7 @@ def fit_ridge(training: DataFrame, penalty: float) -> Ridge | None:
     # its two solvers define differently. Both scalings are undone here.
     direct = len(varying) <= MAX_DIRECT_FEATURES
     deviation = spread if direct else spread * (size / (size - 1)) ** 0.5
+    slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
     model = LinearRegression(
         featuresCol="varying",
         labelCol="avg_rating",
@@ -68,7 +70,7 @@ def fit_ridge(training: DataFrame, penalty: float) -> Ridge | None:
         standardization=False,
         maxIter=1000,
         tol=1e-12,
-    ).fit(VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(training))
+    ).fit(slicer.transform(training))
     coefficients[varying] = model.coefficients.toArray()
     return Ridge(model.intercept, coefficients, support)
 
@@ -80,7 +82,8 @@ def feature_effects(movies: Described, name: str, penalty: float) -> DataFrame:
     model's rating for a movie with only that feature.
     """
     width = len(movies.slots)
-    model = fit_ridge(movies.rows, penalty) or Ridge(0.0, np.zeros(width), np.zeros(width, np.int64))
+    untrained = Ridge(0.0, np.zeros(width), np.zeros(width, np.int64))
+    model = fit_ridge(movies.rows, penalty) or untrained
     table = pa.table(
         {
             name: movies.slots["feature"],

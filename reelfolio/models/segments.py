@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfolio.functions.arrays import number_list
 from reelfolio.models.features import describe, tag_relevance
 from reelfolio.parallel import side_by_side
 from reelfolio.sources.scratch import materialize
@@ -16,24 +20,29 @@ from reelfolio.sources.scratch import materialize
 _NOISE = 1e-12
 
 
-def _distance_to(centre: Column) -> Column:
-    gaps = F.zip_with(vector_to_array(F.col("features")), centre, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+def _distance_to(centre: Vector) -> Column:
+    profile, point = vector_to_array(F.col("features")), number_list(centre.toArray(), "double")
+    squares = F.zip_with(profile, point, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def _measure(assigned: DataFrame) -> DataFrame:
-    """Number the segments from 1 by falling size, and add each movie's `distance` to its mean."""
+    """Number the segments from 1 by falling size, and add each movie's `distance` to its mean.
+
+    The means are collected. There is one per segment, as in the k-means model itself.
+    """
     centres = assigned.groupBy("segment").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
-        F.row_number().over(Window.orderBy(F.count("*").desc(), F.min("movie_id"))).alias("number"),
-    )
-    measured = assigned.join(F.broadcast(centres), "segment").select(
-        "movie_id",
-        F.col("number").alias("segment"),
-        _distance_to(F.col("centre")).alias("distance"),
-        "features",
+        Summarizer.mean(F.col("features")).alias("mean"),
+        F.count("*").alias("size"),
+        F.min("movie_id").alias("first_movie"),
     )
-    return materialize(measured)
+    number, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
+    largest_first = sorted(centres.collect(), key=lambda centre: (-centre.size, centre.first_movie))
+    for place, centre in enumerate(largest_first, start=1):
+        member = F.col("segment") == centre.segment
+        number = F.when(member, place).otherwise(number)
+        distance = F.when(member, _distance_to(centre.mean)).otherwise(distance)
+    return materialize(assigned.withColumns({"segment": number, "distance": distance}))
 
 
 def fill_empty_segments(assigned: DataFrame, k: int) -> DataFrame:
@@ -47,12 +56,10 @@ def fill_empty_segments(assigned: DataFrame, k: int) -> DataFrame:
         used, furthest = measured.agg(F.max("segment"), F.max("distance")).first()
         if not used or used >= k or furthest <= _NOISE:
             return measured
-        founder = measured.orderBy(F.desc("distance"), "movie_id").limit(1)
-        profile = founder.select(vector_to_array(F.col("features"))).scalar()
-        moves = _distance_to(F.col("founder")) < F.col("distance") - _NOISE / 2
-        assigned = measured.withColumn("founder", profile).withColumn(
-            "segment", F.when(moves, used + 1).otherwise(F.col("segment"))
-        )
+        founder = measured.orderBy(F.desc("distance"), "movie_id").first()
+        moves = _distance_to(founder.features) < F.col("distance") - _NOISE / 2
+        segment = F.when(moves, used + 1).otherwise(F.col("segment"))
+        assigned = measured.withColumn("segment", segment)
 
 
 def segment_movies(genome: DataFrame, k: int = 8, restarts: int = 3, seed: int = 0) -> DataFrame:
@@ -62,7 +69,8 @@ def segment_movies(genome: DataFrame, k: int = 8, restarts: int = 3, seed: int =
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        runs = [KMeans(k=k, predictionCol="segment", maxIter=100, seed=seed + i) for i in range(restarts)]
-        models = side_by_side(genome.sparkSession, lambda run: run.fit(profiles), runs)
+        seeds = range(seed, seed + restarts)
+        runs = [KMeans(k=k, predictionCol="segment", maxIter=100, seed=start) for start in seeds]
+        models = side_by_side(genome.sparkSession, *(partial(run.fit, profiles) for run in runs))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     return fill_empty_segments(assigned, k).drop("features")

@@ -60,9 +60,10 @@ def trainable_ratings(ratings: DataFrame) -> DataFrame:
 def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, DataFrame]:
     """Split `trainable_ratings` into training rows and the latest row of each active user."""
     kept = materialize(trainable_ratings(ratings))
+    last = F.max(F.struct("rated_at", "movie_id", "rating"))
     held_out = materialize(
         kept.groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"))
+        .agg(F.count("*").alias("n"), last.alias("last"))
         .where(F.col("n") >= min_ratings)
         .select("user_id", "last.movie_id", "last.rating")
     )
@@ -106,7 +107,9 @@ def fit_tastes(training: DataFrame, rank: int, sweeps: int, seed: int = 0) -> Ta
     """Learn `rank` factors per user and movie in `sweeps` passes; rank 0 learns offsets alone."""
     if rank < 0 or sweeps < 1:
         raise ValueError("the rank must not be negative, and there must be at least one sweep")
-    rows = materialize(training.select("user_id", "movie_id", "rating"))
+    rows = training.select("user_id", "movie_id", "rating")
+    # Sums of products are far wider than a rating, so it pays to keep a user's rows together.
+    rows = materialize(rows.repartitionByRange(*RATING_KEY) if rank else rows)
     factors = tuple(f"factor_{i}" for i in range(rank))
     mean, user_count, movie_count = rows.agg(
         F.coalesce(F.avg("rating"), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)),

@@ -50,12 +50,13 @@ def allocate(
 
     Adds `decision_score` and `allocation`, which is null if no row exceeds the threshold.
     `scenario` names a column of values listed by the caller, each of which shares its own 100;
-    their totals are therefore few enough to broadcast. The totals read the same shuffle as the
-    rows, so the tables behind them are scanned once.
+    their totals are therefore few enough to broadcast. The rows are stored before they are
+    totalled, so the work behind them is done once.
     """
     if not isinstance(threshold, Column) and threshold <= 0:
         raise ValueError(f"the threshold must be positive, not {threshold}")
-    scored = selected.withColumn("decision_score", decision_score(F.col(basis), threshold))
+    excess = decision_score(F.col(basis), threshold)
+    scored = materialize(selected.withColumn("decision_score", excess))
     total = F.sum("decision_score").alias("total")
     if scenario is None:
         with_total = scored.withColumn("total", scored.agg(total).scalar())
@@ -133,6 +134,27 @@ def backtest(
     return shares.select("as_of_year", "tag_id", "standardised", "allocation")
 
 
+def family_allocation(
+    tag_movies: DataFrame,
+    families: DataFrame,
+    threshold: float = RELIABILITY_THRESHOLD,
+    exclude_tags: Sequence[int] = EXCLUDED_TAGS,
+) -> DataFrame:
+    """Shares of whole tag families, each scored like one tag on the different movies of its tags.
+
+    An excluded tag brings no movies to its family.
+    """
+    allowed = families.where(~F.col("tag_id").isin(list(exclude_tags)))
+    family_movies = (
+        adaptive_join(tag_movies, allowed, "tag_id")
+        .groupBy("family_id", "family_size", "movie_id")
+        .agg(F.max("weighted_avg").alias("weighted_avg"))
+    )
+    scores = tag_scores(family_movies, ["family_id", "family_size"])
+    shares = allocate(scores.where(F.col("standardised") >= threshold), "standardised", threshold)
+    return shares.withColumnRenamed("row_count", "movie_count").drop("std_dev", "decision_score")
+
+
 def movie_allocation(
     tag_movies: DataFrame,
     movies: DataFrame,
@@ -148,7 +170,7 @@ def movie_allocation(
         .select("tag_id", (F.col("allocation") / F.col("row_count")).alias("portion"))
     )
     received = (
-        adaptive_join(rows, portions, "tag_id")
+        rows.join(portions, "tag_id")
         .groupBy("movie_id")
         .agg(F.count_distinct("tag_id").alias("tag_count"), F.sum("portion").alias("allocation"))
     )

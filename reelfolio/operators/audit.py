@@ -13,7 +13,9 @@ from reelfolio.defaults import AS_OF, HIGHEST_RATING, LOWEST_RATING, MISSING_YEA
 from reelfolio.functions.dates import instant
 
 
-def _against_catalogue(table: DataFrame, movies: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+def _against_catalogue(
+    table: DataFrame, movies: DataFrame, checks: Mapping[str, Column]
+) -> DataFrame:
     """One row per movie id of either table: its `rows`, its failures and its catalogue entry."""
     failures = [count.alias(name) for name, count in checks.items()]
     per_movie = table.groupBy("movie_id").agg(F.count("*").alias("rows"), *failures)

@@ -117,7 +117,10 @@ DICTIONARY_LINE = Layout((_TAG_ID, Field("name")), ignores_trailing_commas=True)
 def validate_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add a typed column per field, and `reason`: the first fault of the line, or null."""
     parts = F.col("parts")
-    values = [field.read(F.get(parts, i)).alias(field.name) for i, field in enumerate(layout.fields)]
+    values = [
+        field.read(F.get(parts, position)).alias(field.name)
+        for position, field in enumerate(layout.fields)
+    ]
     # Filters cannot sink below a generator, so this one-row one keeps each field from being
     # parsed again for every condition on it.
     parsed = F.inline(F.array(F.struct(F.size(parts).alias("field_count"), *values)))
@@ -184,8 +187,8 @@ def clean_user_tags(lines: DataFrame, strict: bool = True, on_error: OnError = "
     If `strict`, only tags made of ASCII letters and digits stay. Otherwise tags may be quoted,
     and other characters turn into spaces.
     """
-    tag = F.col("tag")
-    layout, name = (TAG_LINE, F.lower(tag)) if strict else (LENIENT_TAG_LINE, text.normalise_tag(tag))
+    layout = TAG_LINE if strict else LENIENT_TAG_LINE
+    name = F.lower("tag") if strict else text.normalise_tag(F.col("tag"))
     return accepted_lines(lines, layout, on_error).select(
         name.alias("tag_name"),
         F.col("user").alias("user_id"),

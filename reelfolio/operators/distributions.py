@@ -48,7 +48,8 @@ def histogram(
     rows: DataFrame, value: str, edges: Sequence[float], count_name: str, *measures: Column
 ) -> DataFrame:
     """The rows per bin of `with_bin`, and further `measures`. Empty bins have 0 and nulls."""
-    filled = with_bin(rows, value, edges).groupBy("bin").agg(F.count("*").alias(count_name), *measures)
+    count = F.count("*").alias(count_name)
+    filled = with_bin(rows, value, edges).groupBy("bin").agg(count, *measures)
     numbers = rows.sparkSession.range(1, len(edges), numPartitions=1)
     bins = numbers.select(F.col("id").cast("int").alias("bin")).withColumns(_edges_of_bin(edges))
     return bins.join(F.broadcast(filled), "bin", "left").fillna({count_name: 0})

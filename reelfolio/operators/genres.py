@@ -69,8 +69,9 @@ def _percent_of_total(column: str) -> Column:
 
 def genre_movie_count(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """The number of catalogued movies of every listed genre."""
-    counts = movies.select(_each_genre(genres)).groupBy("genre").count()
-    return _for_every_genre(counts, genres).select("genre", F.zeroifnull("count").alias("movie_count"))
+    members = movies.select(_each_genre(genres))
+    counts = members.groupBy("genre").agg(F.count("*").alias("movie_count"))
+    return _for_every_genre(counts, genres).fillna(0)
 
 
 def genre_movie_pages(

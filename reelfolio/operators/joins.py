@@ -50,6 +50,20 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later join the shuffle of rows that the stored keys in `wanted` do not match.
+
+    If the keys are too many to broadcast, all rows stay and that join sorts them out.
+    """
+    if not _may_broadcast(rows.sparkSession, measure_bytes(wanted)):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would unbalance a shuffle; there are at most four per shuffle partition."""
     counts = rows.groupBy(key).count()
@@ -70,8 +84,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: str, table_bytes: int) -> None:
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self.broadcasts = table_bytes <= limit
+        self.broadcasts = _may_broadcast(rows.sparkSession, table_bytes)
         self._rows, self._key = rows, key
         if not self.broadcasts:
             self._hot_keys = F.broadcast(materialize(hot_keys(rows, key)))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reelfolio.defaults import CURRENT_YEAR
 from reelfolio.operators import moments
+from reelfolio.operators.joins import prefilter
 from reelfolio.operators.movies import decayed_rating
 from reelfolio.operators.ranking import first_per_group
+from reelfolio.sources.scratch import materialize
 
 RATING_KEY = ("user_id", "movie_id")
 
@@ -26,8 +28,9 @@ def rating_changes(target: DataFrame, delivered: DataFrame) -> DataFrame:
     the lowest of each, as in Spark's comparison of structs.
     """
     standing = F.struct("rated_at", (F.col("origin") == "delivered").alias("delivered"), "rating")
-    held = target.select(*RATING_KEY, standing.alias("to_beat"))
-    latest = current_ratings(delivered).withColumn("origin", F.lit("delivered"))
+    latest = materialize(current_ratings(delivered)).withColumn("origin", F.lit("delivered"))
+    contested = prefilter(target, latest.select(*RATING_KEY))
+    held = contested.select(*RATING_KEY, standing.alias("to_beat"))
     candidates = latest.join(held, list(RATING_KEY), "left")
     return candidates.where(F.isnull("to_beat") | (standing > F.col("to_beat"))).drop("to_beat")
 

@@ -37,7 +37,8 @@ def _multiply_tiles(tiles: DataFrame) -> DataFrame:
         return tags, matrix
 
     def product(movies: pa.RecordBatch) -> pa.RecordBatch:
-        (left_tags, left), (right_tags, right) = incidence(movies["left"]), incidence(movies["right"])
+        left_tags, left = incidence(movies["left"])
+        right_tags, right = incidence(movies["right"])
         shared = left.T @ right
         if np.array_equal(left_tags, right_tags):
             shared = np.triu(shared)
@@ -60,7 +61,8 @@ def shared_movie_counts(
     genome: DataFrame, min_relevance: float = MIN_RELEVANCE, tags_per_band: int = TAGS_PER_BAND
 ) -> DataFrame:
     """A stored table of the movies shared by `tag_a <= tag_b`; a tag shares all with itself."""
-    applying = filter_relevant(genome, min_relevance).select("movie_id", F.col("tag_id").cast("long"))
+    tag_id = F.col("tag_id").cast("long")
+    applying = filter_relevant(genome, min_relevance).select("movie_id", tag_id)
     bands = applying.agg(F.approx_count_distinct("tag_id")).first()[0] // tags_per_band + 1
     lists = applying.groupBy("movie_id", F.pmod(F.xxhash64("tag_id"), F.lit(bands))).agg(
         F.collect_set("tag_id")
@@ -69,10 +71,11 @@ def shared_movie_counts(
     if bands == 1:
         tiles = left.select(F.lit(0).alias("tile"), "left", F.col("left").alias("right"))
     else:
+        tile = F.col("left_band") * bands + F.col("right_band")
         tiles = (
             left.join(lists.toDF("movie_id", "right_band", "right"), "movie_id")
             .where(F.col("left_band") <= F.col("right_band"))
-            .select((F.col("left_band") * bands + F.col("right_band")).alias("tile"), "left", "right")
+            .select(tile.alias("tile"), "left", "right")
         )
     totals = _multiply_tiles(tiles).groupBy("tag_a", "tag_b")
     return materialize(totals.agg(F.sum("shared_movies").alias("shared_movies")))

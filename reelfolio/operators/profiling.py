@@ -37,21 +37,29 @@ def capped_sample(
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be from 0 to 1, not {fraction}")
+    # Only the lowest lots can stay, so tasks need not each send `cap` rows to be merged. The
+    # chance that this cut leaves fewer than `cap` is below 1e-20.
+    cut = min(fraction, (2 * cap + 100) / max(rows.count(), 1))
     with_lot = rows.withColumn("lot", uniform(seed, *identity, *rows.columns))
-    return with_lot.where(F.col("lot") < fraction).orderBy("lot").limit(cap).drop("lot")
+    return with_lot.where(F.col("lot") < cut).orderBy("lot").limit(cap).drop("lot")
 
 
 def rater_profiles(ratings: DataFrame) -> DataFrame:
-    """Per user the volume, level and spread of their ratings, and the crowd's for those movies."""
+    """Per user the volume, level and spread of their ratings, and the crowd's for those movies.
+
+    The different movies are counted apart. In one aggregate, every other figure would travel
+    through the shuffle of user-movie pairs as well.
+    """
     rating = F.col("rating")
     rated = ratings.where(rating.isNotNull())
     crowd = materialize(rated.groupBy("movie_id").agg(F.avg(rating).alias("movie_avg")))
-    return (
+    volumes = rated.groupBy("user_id").agg(
+        F.count("*").alias("rating_count"), F.count_distinct("movie_id").alias("movie_count")
+    )
+    habits = (
         lookup_join(rated, crowd, "movie_id")
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("rating_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
             F.avg(rating).alias("avg_rating"),
             std_dev(rating).alias("std_dev"),
             F.avg("movie_avg").alias("crowd_avg"),
@@ -59,3 +67,4 @@ def rater_profiles(ratings: DataFrame) -> DataFrame:
             F.max("rated_at").alias("last_rated_at"),
         )
     )
+    return volumes.join(habits.hint("merge"), "user_id")

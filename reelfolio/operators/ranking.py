@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.functions.arrays import number_list
+from reelfolio.operators.joins import shuffle_partitions
 from reelfolio.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -21,7 +22,8 @@ def with_running_count(rows: DataFrame, order: Ordering, count: Column, name: st
     total of the earlier ones. Only one number per range is collected. The ranges are written
     first, because their sampled borders would differ from one evaluation to the next.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(count)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
     start = F.get(number_list(list(starts), "bigint"), F.col("_range"))
@@ -37,12 +39,14 @@ def with_place(rows: DataFrame, order: Ordering, name: str = "place") -> DataFra
 def top_k(rows: DataFrame, order: Ordering, k: int | None = 20) -> DataFrame:
     """The first `k` rows in `order`, or all if `k` is None, led by their `place`.
 
-    Each task keeps its own best `k`, so only those are merged and numbered.
+    Each task keeps its own best `k`, so only those are merged and numbered. The many splits of
+    a large scan are first combined into fewer tasks, without a shuffle.
     """
     if k is None:
         return with_place(rows, order).select("place", *rows.columns).orderBy("place")
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    best = rows.coalesce(shuffle_partitions(rows.sparkSession)).orderBy(*order).limit(k)
+    return best.select(place.alias("place"), "*")
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, k: int) -> DataFrame:

@@ -11,7 +11,7 @@ from reelfolio.defaults import ACCLAIMED_ABOVE, CURRENT_YEAR, MIN_RELEVANCE
 from reelfolio.functions.scoring import comparable
 from reelfolio.functions.text import ascii_lower
 from reelfolio.operators import moments
-from reelfolio.operators.joins import adaptive_join
+from reelfolio.operators.joins import adaptive_join, prefilter
 from reelfolio.operators.movies import decayed_rating, movie_weights, with_weight
 from reelfolio.operators.ranking import first_per_group, with_place
 from reelfolio.sources.scratch import materialize
@@ -171,14 +171,12 @@ def user_tag_agreement(
     """
     name = ascii_lower(F.col("tag_name")).alias("tag_name")
     relevance, uses = F.col("relevance"), F.col("uses")
-    given = user_tags.groupBy("movie_id", name).agg(F.count("*").alias("uses"))
-    official = (
-        genome.where(relevance.isNotNull())
-        .groupBy("movie_id", name)
-        .agg(F.max(relevance).alias("relevance"))
-    )
+    key = ["movie_id", "tag_name"]
+    given = materialize(user_tags.groupBy("movie_id", name).agg(F.count("*").alias("uses")))
+    scored = genome.where(relevance.isNotNull()).select("movie_id", name, relevance)
+    official = prefilter(scored, given.select(*key)).groupBy(*key)
     return (
-        given.join(official, ["movie_id", "tag_name"])
+        given.join(official.agg(F.max(relevance).alias("relevance")), key)
         .groupBy("tag_name")
         .agg(
             F.sum(uses).alias("use_count"),

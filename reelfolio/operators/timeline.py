@@ -66,7 +66,8 @@ def ratings_by_period(ratings: DataFrame, max_bins: int = 8) -> DataFrame:
     first_day, months = monthly.agg(F.min("month_start"), F.max(month) - F.min(month) + 1).first()
     length = -(-(months or 1) // max_bins)
     origin, number, count = F.lit(first_day).cast("date"), F.col("bin"), F.col("rating_count")
-    filled = monthly.groupBy((F.floor((month - month_number(origin)) / length) + 1).alias("bin")).agg(
+    period = F.floor((month - month_number(origin)) / length) + 1
+    filled = monthly.groupBy(period.alias("bin")).agg(
         F.sum(count).alias("rating_count"),
         (F.sum(count * F.col("avg_rating")) / F.sum(count)).alias("avg_rating"),
         F.min("min_rating").alias("min_rating"),

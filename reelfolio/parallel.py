@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_THREADS = 4
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run `job` on each item in the caller's job group, and return the results in order."""
-    in_job_group = inheritable_thread_target(spark)
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = [pool.submit(in_job_group(job), item) for item in items]
+        # Every thread needs its own copy of the job properties, so each step is wrapped anew.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]

@@ -67,7 +67,8 @@ filled AS (
 SELECT series, bin::INTEGER AS bin, (a + (bin - 1) * (b - a) / bins) / 2 AS lo,
        (a + bin * (b - a) / bins) / 2 AS hi, coalesce(n, 0) AS movie_count,
        coalesce(n, 0) / (total * (b - a) / bins / 2) AS density
-FROM (SELECT *, unnest(range(1, bins + 1)) AS bin FROM spans) LEFT JOIN filled USING (series, bin)"""
+FROM (SELECT *, unnest(range(1, bins + 1)) AS bin FROM spans)
+LEFT JOIN filled USING (series, bin)"""
 
 KERNEL_DENSITIES = f"""
 WITH {PLAIN_STATS},
@@ -77,7 +78,8 @@ points AS (
     UNION ALL SELECT 'few', (rating_count < 20)::DOUBLE FROM rated
 ),
 shapes AS (
-    SELECT series, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS a, max(v) + 3 * h AS b
+    SELECT series, stddev_samp(v) * pow(count(*), -0.2) AS h,
+           min(v) - 3 * h AS a, max(v) + 3 * h AS b
     FROM points GROUP BY series HAVING min(v) < max(v)
 ),
 grid AS (

@@ -40,8 +40,9 @@ def exploration_report(
     best = tag_scores(tag_movies, ["tag_name"]).orderBy(*best_first).limit(k)
     yearly = timeline.yearly_counts(user_tags, "tagged_at", "tag_name")
     yearly = save_report(yearly, output_dir, "tags_per_year", ["year"])
+    earliest = timeline.earliest_rating(ratings)
     sections = {
-        "earliest_rating": timeline.earliest_rating(ratings).select(F.lit("all").alias("label"), "*"),
+        "earliest_rating": earliest.select(F.lit("all").alias("label"), "earliest"),
         "tags_per_year": yearly.select(
             F.col("year").cast("string").alias("label"), F.col("count").alias("tag_count")
         ),

@@ -9,7 +9,8 @@ SELECT 'earliest_rating' AS section, 'all' AS label, min(rated_at) AS earliest,
        NULL::BIGINT AS tag_count, NULL::DOUBLE AS score
 FROM utc_ratings
 UNION ALL
-SELECT 'tags_per_year', year(make_timestamp(epoch_us(tagged_at)))::VARCHAR, NULL, count(tag_name), NULL
+SELECT 'tags_per_year', year(make_timestamp(epoch_us(tagged_at)))::VARCHAR,
+       NULL, count(tag_name), NULL
 FROM user_tags WHERE tagged_at IS NOT NULL GROUP BY 2
 UNION ALL
 SELECT 'top_tags', tag_name, NULL, NULL, score FROM ({TAG_LEADERBOARD}) WHERE place <= 20"""
@@ -21,7 +22,8 @@ SELECT year(rated_at)::INTEGER AS rating_year, count(rating) AS rating_count,
 FROM utc_ratings WHERE rated_at IS NOT NULL GROUP BY 1"""
 
 MOVIE_FREQUENCIES = """
-SELECT movie_id, count(*) AS frequency, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
+SELECT movie_id, count(*) AS frequency,
+       row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
 FROM ratings GROUP BY movie_id"""
 
 TITLE_WORD_COUNTS = r"""
@@ -72,6 +74,7 @@ FROM (
                + 3 * coalesce(like_count, 0) + 4 * coalesce(fav_count, 0) AS engagement,
            if(age < 0, 0, age // 604800000)::INTEGER AS weeks
     FROM (
-        SELECT *, epoch_ms(TIMESTAMP '2018-09-26 07:59:09') - epoch_ms(uploaded_at) AS age FROM tracks
+        SELECT *, epoch_ms(TIMESTAMP '2018-09-26 07:59:09') - epoch_ms(uploaded_at) AS age
+        FROM tracks
     )
 )"""

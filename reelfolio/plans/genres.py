@@ -52,6 +52,25 @@ def genre_datasets(
     return sink_by_genre(rows, table_path(output_folder(spark, output_dir), "genre_movies"))
 
 
+def combine_genre_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genres: Sequence[str] = ("Action", "Western"),
+    datasets_dir: str | None = None,
+) -> DataFrame:
+    """Stack the stored datasets of some genres into one table, opening only their folders.
+
+    `datasets_dir` is the output folder of `genre_datasets`. Without it, that job is run first.
+    """
+    if datasets_dir:
+        stored = spark.read.parquet(table_path(datasets_dir, "genre_movies"))
+    else:
+        stored = genre_datasets(spark, data_dir)
+    slices = [genre_operators.genre_slice(stored, genre) for genre in genres]
+    return genre_operators.union_genres(slices).select("genre", *stored.drop("genre").columns)
+
+
 def genre_movie_index(
     spark: SparkSession, data_dir: str, *, genres: Sequence[str] = GENRES
 ) -> DataFrame:
@@ -81,7 +100,8 @@ def genre_totals(
     genres: Sequence[str] = GENRES,
 ) -> DataFrame:
     """Control totals per genre: rated movies, their ratings, and the sum of their ids."""
-    return genre_operators.genre_totals(_decayed_genre_movies(Store(spark, data_dir), current_year, genres))
+    members = _decayed_genre_movies(Store(spark, data_dir), current_year, genres)
+    return genre_operators.genre_totals(members)
 
 
 def movies_with_unlisted_genre(

@@ -19,9 +19,12 @@ WESTERN_MOVIE_STATS = f"""
 SELECT movie_id, genre, title, avg_rating, rating_count
 FROM ({GENRE_MOVIE_STATS}) WHERE genre = 'Western'"""
 
+ACTION_AND_WESTERN_STATS = f"FROM ({GENRE_MOVIE_STATS}) WHERE genre IN ('Action', 'Western')"
+
 GENRE_MOVIE_INDEX = f"""
 WITH {MEMBERSHIP}
-SELECT genre, coalesce(list(movie_id ORDER BY movie_id) FILTER (movie_id IS NOT NULL), []) AS movie_ids
+SELECT genre,
+       coalesce(list(movie_id ORDER BY movie_id) FILTER (movie_id IS NOT NULL), []) AS movie_ids
 FROM listed LEFT JOIN membership USING (genre) GROUP BY genre"""
 
 GENRE_MOVIE_PAGES = f"""
@@ -62,13 +65,15 @@ WITH {PLAIN_STATS}, {MEMBERSHIP},
 established AS (SELECT * FROM membership JOIN rated USING (movie_id) WHERE rating_count > 10)
 SELECT *, 100 * acclaimed_count / nullif(sum(acclaimed_count) OVER (), 0) AS allocation
 FROM (
-    SELECT genre, count(movie_id) AS movie_count, count(*) FILTER (avg_rating > 4) AS acclaimed_count
+    SELECT genre, count(movie_id) AS movie_count,
+           count(*) FILTER (avg_rating > 4) AS acclaimed_count
     FROM listed LEFT JOIN established USING (genre) GROUP BY genre
 )"""
 
 TOP_MOVIES_PER_GENRE = f"""
 WITH {DECAYED_STATS}, {MEMBERSHIP}
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(weight, 9) DESC, movie_id) AS place,
+SELECT genre,
+       row_number() OVER (PARTITION BY genre ORDER BY round(weight, 9) DESC, movie_id) AS place,
        movie_id, title, weight AS weighted_avg
 FROM decayed_stats JOIN membership USING (movie_id) WHERE weight IS NOT NULL QUALIFY place <= 10"""
 

@@ -95,17 +95,24 @@ def _account_for(name: str, raw: RawInput, written: DataFrame) -> DataFrame:
 
 
 def ingest_delivery(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, on_error: OnError = "drop"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    on_error: OnError = "drop",
+    unique_movies: bool = False,
 ) -> DataFrame:
     """Turn a whole delivery into the four typed tables, and account for every line.
 
     Each table replaces its predecessor entirely, so the job can simply be run again after a stop.
+    With `unique_movies` only the last line of each movie id stays, as the analyses require.
     """
     delivery, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
+    clean_movies = cleaning.latest_movies if unique_movies else cleaning.clean_movies
     cleaners = {
         "ratings": ("rating_lines", cleaning.clean_ratings),
         "user_tags": ("tag_lines", cleaning.clean_user_tags),
-        "movies": ("movie_lines", cleaning.clean_movies),
+        "movies": ("movie_lines", clean_movies),
         "genome": (
             "genome_lines",
             partial(cleaning.clean_genome, dictionary=load_tag_dictionary(spark, data_dir)),
@@ -117,7 +124,8 @@ def ingest_delivery(
         raw = delivery.read(source)
         return _account_for(name, raw, save_table(clean(raw.body, on_error=on_error), folder, name))
 
-    counts = reduce(DataFrame.unionByName, side_by_side(spark, ingest, list(cleaners)))
+    accounts = side_by_side(spark, *(partial(ingest, name) for name in cleaners))
+    counts = reduce(DataFrame.unionByName, accounts)
     read, headers, written = F.sum("lines_read"), F.sum("header_lines"), F.sum("rows_written")
     return counts.groupBy("table_name").agg(
         read.alias("lines_read"),

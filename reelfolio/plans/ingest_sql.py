@@ -16,7 +16,8 @@ def _epoch(text: str) -> str:
 def _decimal(text: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     number = f"try_cast({_trimmed(text)} AS DOUBLE)"
-    return f"if(regexp_full_match({_trimmed(text)}, '{pattern}') AND isfinite({number}), {number}, NULL)"
+    valid = f"regexp_full_match({_trimmed(text)}, '{pattern}') AND isfinite({number})"
+    return f"if({valid}, {number}, NULL)"
 
 
 def _header(table: str) -> str:
@@ -48,7 +49,7 @@ _RATING_FIELDS = f"""
 
 VALID_RATING_LINES = f"""
 SELECT line_no, user_id, movie_id, rating, make_timestamp(seconds * 1000000) AS rated_at
-FROM (SELECT line_no, {_RATING_FIELDS} FROM (SELECT *, string_split(line, ',') AS f FROM rating_lines))
+FROM (SELECT *, {_RATING_FIELDS} FROM (SELECT *, string_split(line, ',') AS f FROM rating_lines))
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND seconds > 0"""
 
 CLEAN_RATINGS = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from reelfolio.defaults import (
     RELIABILITY_THRESHOLD,
 )
 from reelfolio.models import bootstrap
-from reelfolio.operators import allocation, cleaning
+from reelfolio.operators import allocation, cleaning, overlap
 from reelfolio.operators import genres as genre_operators
 from reelfolio.operators.allocation import largest_share_first
 from reelfolio.operators.movies import movie_dispersion, movie_stats_decayed
@@ -138,6 +139,25 @@ def allocation_confidence(
     return attach_tag_names(intervals, store.genome).orderBy(*largest_share_first("tag_id"))
 
 
+def family_allocation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_jaccard: float = overlap.FAMILY_JACCARD,
+    current_year: int = CURRENT_YEAR,
+    min_relevance: float = MIN_RELEVANCE,
+    threshold: float = RELIABILITY_THRESHOLD,
+    exclude_tags: Sequence[int] = EXCLUDED_TAGS,
+) -> DataFrame:
+    """The tag allocation with near-synonyms merged, so that each theme is funded only once."""
+    store = Store(spark, data_dir)
+    counts = overlap.shared_movie_counts(store.genome, min_relevance)
+    families = overlap.tag_families(counts, min_jaccard)
+    tag_movies = _decayed_tag_movies(store, current_year, min_relevance)
+    shares = allocation.family_allocation(tag_movies, families, threshold, exclude_tags)
+    return shares.orderBy(*largest_share_first("family_id"))
+
+
 def movie_allocation(
     spark: SparkSession,
     data_dir: str,
@@ -215,13 +235,15 @@ def investment_plan(
     inputs = store.fingerprint("movies", "ratings")
     stats = _stored_statistics(movies, ratings, current_year, inputs, folder)
     tag_movies = join_tag_movies(genome, stats, min_relevance)
-    by_tag = _tag_report(tag_movies, threshold, exclude_tags, folder).select(
-        F.lit("tag"), F.col("tag_id").cast("string"), "standardised", "allocation"
-    )
-    by_genre = _genre_report(stats, movies, genres, folder).select(
-        F.lit("genre"), "genre", "avg_rating", "allocation"
+    by_tag, by_genre = side_by_side(
+        spark,
+        lambda: _tag_report(tag_movies, threshold, exclude_tags, folder),
+        lambda: _genre_report(stats, movies, genres, folder),
     )
-    return by_tag.union(by_genre).toDF("kind", "item", "basis", "allocation")
+    tag_item = F.col("tag_id").cast("string")
+    tag_rows = by_tag.select(F.lit("tag"), tag_item, "standardised", "allocation")
+    genre_rows = by_genre.select(F.lit("genre"), "genre", "avg_rating", "allocation")
+    return tag_rows.union(genre_rows).toDF("kind", "item", "basis", "allocation")
 
 
 def delivery_to_tag_allocation(
@@ -257,7 +279,8 @@ def delivery_to_tag_allocation(
             inputs=delivery.fingerprint(*sources),
         )
 
-    ratings, movies, genome = side_by_side(spark, typed_table, list(cleaners))
+    ratings, movies, genome = side_by_side(spark, *(partial(typed_table, t) for t in cleaners))
     inputs = delivery.fingerprint("movie_lines", "rating_lines")
     stats = _stored_statistics(movies, ratings, current_year, inputs, folder)
-    return _tag_report(join_tag_movies(genome, stats, min_relevance), threshold, exclude_tags, folder)
+    tag_movies = join_tag_movies(genome, stats, min_relevance)
+    return _tag_report(tag_movies, threshold, exclude_tags, folder)

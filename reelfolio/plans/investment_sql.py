@@ -2,6 +2,7 @@
 
 from reelfolio.plans.ingest_sql import CLEAN_GENOME, CLEAN_MOVIES, CLEAN_RATINGS
 from reelfolio.plans.shared_sql import DECAYED_STATS, MEMBERSHIP, TAG_SCORES, UTC_RATINGS
+from reelfolio.plans.tags_sql import TAG_FAMILIES
 
 TAG_ALLOCATION = f"""
 WITH {TAG_SCORES}
@@ -52,10 +53,25 @@ SELECT *, 100 * (standardised - 2.5)
               / nullif(sum(standardised - 2.5) OVER (PARTITION BY as_of_year), 0) AS allocation
 FROM scores WHERE standardised >= 2.5"""
 
+FAMILY_ALLOCATION = f"""
+WITH {TAG_SCORES},
+family_rows AS (
+    SELECT DISTINCT family_id, family_size, movie_id, weight
+    FROM tag_rows JOIN ({TAG_FAMILIES}) USING (tag_id) WHERE tag_id <> 1099
+),
+scores AS (
+    SELECT family_id, family_size, count(*) AS movie_count, avg(weight) AS score,
+           score / stddev_pop(weight) AS standardised
+    FROM family_rows GROUP BY family_id, family_size HAVING min(weight) < max(weight)
+)
+SELECT *, 100 * (standardised - 2.5) / nullif(sum(standardised - 2.5) OVER (), 0) AS allocation
+FROM scores WHERE standardised >= 2.5"""
+
 MOVIE_ALLOCATION = f"""
 WITH {TAG_SCORES},
 portions AS (
-    SELECT tag_id, 100 * (standardised - 2.5) / sum(standardised - 2.5) OVER () / row_count AS portion
+    SELECT tag_id,
+           100 * (standardised - 2.5) / sum(standardised - 2.5) OVER () / row_count AS portion
     FROM tag_scores WHERE standardised > 2.5 AND tag_id <> 1099
 )
 SELECT movie_id, title, count(DISTINCT tag_id) AS tag_count, sum(portion) AS allocation

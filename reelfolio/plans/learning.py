@@ -74,7 +74,9 @@ def new_release_forecast(
     """Forecast how newer movies are rated from their tags and genres, learning from older ones."""
     store = Store(spark, data_dir)
     means = _established_means(store, established_above)
-    return regression.forecast_new_releases(means, store.movies, store.genome, first_new_year, penalty)
+    return regression.forecast_new_releases(
+        means, store.movies, store.genome, first_new_year, penalty
+    )
 
 
 def movie_segments(
@@ -98,7 +100,13 @@ def rating_predictions(
 
 
 def movie_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = 10, rank: int = 6, sweeps: int = 5, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    rank: int = 6,
+    sweeps: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
     """Learn tastes from all ratings and give every user the best movies they have not rated."""
     store = Store(spark, data_dir)

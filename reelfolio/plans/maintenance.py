@@ -23,7 +23,9 @@ from reelfolio.sources.scratch import output_folder
 from reelfolio.sources.store import Store
 
 
-def audit_stored_tables(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def audit_stored_tables(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Count the nulls, orphans, repeats and impossible values in the store."""
     store = Store(spark, data_dir)
     return audit_tables(store.ratings, store.movies, store.user_tags, store.genome, as_of)
@@ -39,7 +41,9 @@ def _merge(
     """Upsert `changes(target, lines)` once; `initial` is evaluated only for a new target."""
     target = KeyedTable(initial.sparkSession, path, initial.schema, key)
     target.replace(initial, "start")
-    target.upsert(changes(target.read(), delivered.body), f"delivery-{delivered.digest()}")
+    label = f"delivery-{delivered.digest()}"
+    if not target.has(label):
+        target.upsert(changes(target.read(), delivered.body), label)
     return target.read()
 
 

@@ -30,6 +30,18 @@ def decayed_ratings(
     )
 
 
+def movie_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain mean rating of every catalogued movie that has a row in the ratings."""
+    store = Store(spark, data_dir)
+    return movies.movie_avg_rating(store.movies, store.ratings)
+
+
+def movie_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of non-null ratings of every catalogued movie that has a row in the ratings."""
+    store = Store(spark, data_dir)
+    return movies.movie_rating_count(store.movies, store.ratings)
+
+
 def movie_dispersion(
     spark: SparkSession,
     data_dir: str,
@@ -70,7 +82,8 @@ def established_movies(
 ) -> DataFrame:
     """The movies with enough ratings for their mean to be trusted; both bounds are strict."""
     store = Store(spark, data_dir)
-    return movies.filter_by_rating_count(movies.rated_movies(store.movies, store.ratings), above, below)
+    stats = movies.rated_movies(store.movies, store.ratings)
+    return movies.filter_by_rating_count(stats, above, below)
 
 
 def top_movies(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:

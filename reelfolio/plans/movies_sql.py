@@ -16,6 +16,10 @@ MOVIE_SHEET = f"""
 WITH {PLAIN_STATS}
 SELECT movie_id, avg_rating, title, rating_count FROM plain_stats"""
 
+MOVIE_MEANS = f"SELECT movie_id, title, avg_rating FROM ({MOVIE_SHEET})"
+
+MOVIE_COUNTS = f"SELECT movie_id, title, rating_count FROM ({MOVIE_SHEET})"
+
 ESTABLISHED_MOVIES = f"""
 WITH {PLAIN_STATS}
 SELECT movie_id, title, avg_rating, rating_count FROM rated WHERE rating_count > 10"""

@@ -52,6 +52,7 @@ membership AS (
 # Follows a table `means` with the column `mean`, after PLAIN_STATS.
 PLACE_AMONG_MOVIES = """
 (mean - (SELECT avg(avg_rating) FROM rated))
-    / (SELECT stddev_pop(avg_rating) FROM rated HAVING min(avg_rating) < max(avg_rating)) AS z_score,
+    / (SELECT stddev_pop(avg_rating) FROM rated HAVING min(avg_rating) < max(avg_rating))
+    AS z_score,
 (SELECT count(*) FROM rated WHERE round(avg_rating, 9) < round(mean, 9))
     / (SELECT count(*) FROM rated) AS share_below"""

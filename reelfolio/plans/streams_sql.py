@@ -5,7 +5,8 @@ from reelfolio.plans.shared_sql import DECAYED_STATS, MEMBERSHIP, UTC_RATINGS
 
 LATEST_RATINGS = f"""
 WITH {UTC_RATINGS}
-SELECT DISTINCT ON (user_id, movie_id) *, count(*) OVER (PARTITION BY user_id, movie_id) AS row_count
+SELECT DISTINCT ON (user_id, movie_id)
+       *, count(*) OVER (PARTITION BY user_id, movie_id) AS row_count
 FROM utc_ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL
 ORDER BY rated_at DESC, rating DESC"""
 

@@ -48,7 +48,9 @@ def tag_decay_comparison(
 ) -> DataFrame:
     """The tag leaderboards without and with time decay, side by side."""
     store = Store(spark, data_dir)
-    return tags.compare_decay(store.movies, store.ratings, store.genome, current_year, min_relevance)
+    return tags.compare_decay(
+        store.movies, store.ratings, store.genome, current_year, min_relevance
+    )
 
 
 def relevance_threshold_sweep(

@@ -19,7 +19,8 @@ TAG_DECAY_COMPARISON = f"""
 WITH {PLAIN_STATS}, {DECAYED_STATS}
 SELECT *,
        row_number() OVER (ORDER BY round(plain_score, 9) DESC, tag_name) AS plain_place,
-       row_number() OVER (ORDER BY round(decayed_score, 9) DESC NULLS LAST, tag_name) AS decayed_place
+       row_number() OVER (ORDER BY round(decayed_score, 9) DESC NULLS LAST, tag_name)
+           AS decayed_place
 FROM (
     SELECT tag_name, avg(rated.weight) AS plain_score, avg(decayed_stats.weight) AS decayed_score
     FROM genome JOIN rated USING (movie_id) JOIN decayed_stats USING (movie_id)

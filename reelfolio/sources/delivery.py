@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,18 @@ def from_line_table(lines: DataFrame) -> RawInput:
     return RawInput(lines, first.line, first.line_no) if first else RawInput(lines, None, None)
 
 
+def _number_across_files(lines: DataFrame, parts: list[str]) -> DataFrame:
+    """Give each file its own range of numbers. The broadcast is the listing that Spark holds."""
+    bases = pa.table(
+        {
+            "file_name": [part.rpartition("/")[2] for part in parts],
+            "base": [index * _NUMBERS_PER_FILE for index in range(len(parts))],
+        }
+    )
+    based = lines.join(F.broadcast(lines.sparkSession.createDataFrame(bases)), "file_name", "left")
+    return based.select((F.col("base") + F.col("line_no")).alias("line_no"), "line")
+
+
 def scan_lines(spark: SparkSession, path: str) -> RawInput:
     """Read a UTF-8 text file, or a folder of them in name order, replacing undecodable bytes.
 
@@ -76,11 +89,11 @@ def scan_lines(spark: SparkSession, path: str) -> RawInput:
     in_split = F.monotonically_increasing_id() % _ROWS_PER_TASK
     start = F.col("_metadata.file_block_start")
     # A split also owns the line that begins exactly at its end, so later splits skip a number.
-    line_no = start + (start > 0).cast("long") + in_split + 1
+    line_no = (start + (start > 0).cast("long") + in_split + 1).alias("line_no")
     if len(parts) > 1:
-        names = F.split(F.lit("/".join(part.rpartition("/")[2] for part in parts)), "/")
-        line_no += (F.array_position(names, F.col("_metadata.file_name")) - 1) * _NUMBERS_PER_FILE
-    lines = text.select(line_no.alias("line_no"), line)
+        lines = _number_across_files(text.select(line_no, line, "_metadata.file_name"), parts)
+    else:
+        lines = text.select(line_no, line)
     for index, part in enumerate(parts):
         first = spark.read.text(unquote(part)).select(line).first()
         if first:

@@ -28,6 +28,12 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under `path`."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names in `folder` that match a glob; none if it is missing. A file lists itself."""
     system, location = _resolve(spark, folder)

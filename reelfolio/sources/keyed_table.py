@@ -80,7 +80,10 @@ class KeyedTable:
     def _newest(self, folders: Sequence[str]) -> DataFrame:
         if len(folders) == 1:
             return self._scan(folders[0])
-        versions = [self._scan(name).withColumn("_age", F.lit(-i)) for i, name in enumerate(folders)]
+        versions = [
+            self._scan(folder).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(reversed(folders))
+        ]
         newest = F.min_by(F.struct(*self._schema.names), "_age").alias("_row")
         return reduce(DataFrame.union, versions).groupBy(*self.key).agg(newest).select("_row.*")
 

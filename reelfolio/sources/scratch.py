@@ -16,6 +16,9 @@ from reelfolio.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table this small is read by one task, so that grouping or sorting it needs no shuffle.
+ONE_TASK_BYTES = 128 << 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -66,4 +69,5 @@ def materialize(rows: DataFrame, **read_as: DataType) -> DataFrame:
     path = _unused_path(_intermediates(spark, shared_folder(spark)), "table")
     rows.write.parquet(path)
     types = {field.name: field.dataType for field in rows.schema}
-    return spark.read.schema(columns(**(types | read_as))).parquet(path)
+    table = spark.read.schema(columns(**(types | read_as))).parquet(path)
+    return table.coalesce(1) if files.size_of(spark, path) <= ONE_TASK_BYTES else table

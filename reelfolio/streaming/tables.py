@@ -26,10 +26,11 @@ from reelfolio.operators.cleaning import clean_ratings
 from reelfolio.operators.genres import genre_movies
 from reelfolio.operators.merging import RATING_KEY
 from reelfolio.operators.movies import dated_ratings, decayed_rating, rating_summary
-from reelfolio.operators.tags import join_tag_movies, tag_scores
+from reelfolio.operators.tags import filter_relevant, join_tag_movies, tag_scores
 from reelfolio.schemas import columns
 from reelfolio.sources import files
 from reelfolio.sources.keyed_table import KeyedTable
+from reelfolio.sources.scratch import materialize
 from reelfolio.sources.store import table_path
 from reelfolio.streaming.running import LiveTable, for_each_new_batch, start
 
@@ -109,9 +110,10 @@ def tag_allocation(
     """The tag shares, worked out anew from the movie statistics and replaced after each batch."""
     path = files.child(folder, "tag_allocation")
     report = KeyedTable(ratings.sparkSession, path, TAG_SHARES, ["tag_id"])
+    relevant = materialize(filter_relevant(genome, min_relevance))
 
     def publish(stats: DataFrame, label: str) -> None:
-        scores = tag_scores(join_tag_movies(genome, stats, min_relevance))
+        scores = tag_scores(join_tag_movies(relevant, stats, min_relevance))
         report.replace(allocate_to_reliable(scores, threshold, exclude_tags), label)
 
     statistics = movie_stats(ratings, movies, folder, interval, current_year, publish)
@@ -140,7 +142,8 @@ def weekly_genre_ratings(
     table = KeyedTable(spark, files.child(folder, "weeks"), GENRE_WEEKS, ["genre", "week_start"])
 
     def update(batch: DataFrame, label: str) -> None:
-        per_movie = batch.groupBy("movie_id", week_start(F.col("rated_at")).alias("week_start")).agg(
+        week = week_start(F.col("rated_at")).alias("week_start")
+        per_movie = batch.groupBy("movie_id", week).agg(
             F.count("*").alias("rating_count"), F.sum("rating").alias("rating_total")
         )
         _add_to(table, genre_movies(per_movie, movies, genres).drop("movie_id"), label)

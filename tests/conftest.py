@@ -3,10 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward
-from tests.support import write_store
+from tests.support import assert_scalable, write_store
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .appName("reelfolio-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -27,6 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scalable_writes():
+    """Checks the plan of every table that any test writes, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_store():
     """About 60,000 ratings, with a raw delivery beside them."""

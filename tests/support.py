@@ -75,8 +75,21 @@ def connect(folder):
     return connection
 
 
+def plan_of(result):
+    """The physical plan, as `explain` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(result):
+    """The plan pairs no table with all of another and calls no Python row by row."""
+    plan = plan_of(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
 def rows_of(result):
     """A DataFrame as tuples, with times as UTC without a zone."""
+    assert_scalable(result)
     table = result.toArrow()
     plain = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column

@@ -1,5 +1,7 @@
 """Every job with an exact result agrees with its SQL statement, in rows, names and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelfolio.plans import (
@@ -39,11 +41,14 @@ STATEMENTS = {
     investment.tag_reliability: investment_sql.TAG_RELIABILITY,
     investment.allocation_threshold_sweep: investment_sql.ALLOCATION_BY_THRESHOLD,
     investment.tag_allocation_by_year: investment_sql.ALLOCATION_BY_YEAR,
+    investment.family_allocation: investment_sql.FAMILY_ALLOCATION,
     investment.movie_allocation: investment_sql.MOVIE_ALLOCATION,
     investment.genre_allocation: investment_sql.GENRE_ALLOCATION,
     investment.investment_plan: investment_sql.INVESTMENT_PLAN,
     investment.delivery_to_tag_allocation: investment_sql.DELIVERED_TAG_ALLOCATION,
     movies.decayed_ratings: movies_sql.DECAYED_RATINGS,
+    movies.movie_avg_rating: movies_sql.MOVIE_MEANS,
+    movies.movie_rating_count: movies_sql.MOVIE_COUNTS,
     movies.movie_dispersion: movies_sql.MOVIE_DISPERSION,
     movies.movie_stats_export: movies_sql.MOVIE_SHEET,
     movies.established_movies: movies_sql.ESTABLISHED_MOVIES,
@@ -61,6 +66,7 @@ STATEMENTS = {
     genres.genre_catalogue: genres_sql.ACTION_MOVIES,
     genres.genre_movie_stats: genres_sql.WESTERN_MOVIE_STATS,
     genres.genre_datasets: genres_sql.GENRE_MOVIE_STATS,
+    genres.combine_genre_datasets: genres_sql.ACTION_AND_WESTERN_STATS,
     genres.genre_movie_index: genres_sql.GENRE_MOVIE_INDEX,
     genres.genre_movie_pages: genres_sql.GENRE_MOVIE_PAGES,
     genres.genre_movie_count: genres_sql.GENRE_MOVIE_COUNT,
@@ -104,8 +110,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_store", "awkward_store", "empty_store"])
+def comparisons(spark, request):
+    """Starts the selected jobs on a store, several at a time, since each leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+
+    def compare(job):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("store", ["sample_store", "awkward_store", "empty_store"])
-def test_job_matches_its_sql(spark, request, store, job):
-    folder = request.getfixturevalue(store)
-    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -68,7 +68,10 @@ def test_decayed_statistics(store):
 
 def test_tag_shares_come_largest_first(spark, folder):
     shares = rows_of(investment.tag_allocation(spark, folder).drop("score"))
-    expected = [(10, "tag 10", 4.419023, 76.760903, 56.127812), (20, "tag 20", 4.0, 60.0, 43.872188)]
+    expected = [
+        (10, "tag 10", 4.419023, 76.760903, 56.127812),
+        (20, "tag 20", 4.0, 60.0, 43.872188),
+    ]
     assert [row[0] for row in shares] == [10, 20]
     assert_rows(shares, expected, 1e-6)
 
@@ -109,6 +112,21 @@ def test_a_tag_on_the_threshold_stays_without_a_share(spark, scores, shares):
     assert_rows(result, list(enumerate(shares)))
 
 
+def test_known_tag_shares(spark):
+    # Two known scores, and a third that brings the decision scores to their known total.
+    scores = [5.319425002823082, 3.438570352512136]
+    scores.append(957.1510397829 * 2.5 / 100 + 3 * 2.5 - sum(scores))
+    rows = frame(spark, list(enumerate(scores)), "tag_id long, standardised double")
+    shares = allocation.allocate_to_reliable(rows).where("tag_id < 2").select("allocation")
+    assert_rows(shares, [(11.782570924073088,), (3.922350030461318,)])
+
+
+def test_known_genre_shares(spark):
+    means = [("Animation", 1.6132988326262307), ("Musical", 0.8017342259033022)]
+    shares = genres.genre_allocation(frame(spark, means, "genre string, avg_rating double"))
+    assert_rows(shares.select("allocation"), [(8.962771292367949,), (4.454079032796124,)])
+
+
 def test_a_threshold_must_be_positive(spark, folder):
     with pytest.raises(ValueError, match="positive"):
         investment.tag_allocation(spark, folder, threshold=0)
@@ -140,4 +158,5 @@ def test_a_genre_too_long_for_one_list_comes_in_pages(store):
     with pytest.raises(ValueError, match="genre_movie_pages"):
         genres.genre_movie_index(store.movies, max_length=1)
     pages = genres.genre_movie_pages(store.movies, page_size=1).where(F.col("genre") != "Drama")
-    assert_rows(pages, [("Action", 1, [1]), ("Action", 2, [2]), ("Comedy", 1, [1]), ("Comedy", 2, [5])])
+    expected = [("Action", 1, [1]), ("Action", 2, [2]), ("Comedy", 1, [1]), ("Comedy", 2, [5])]
+    assert_rows(pages, expected)

@@ -124,9 +124,11 @@ def test_sample_depends_on_the_seed_but_not_on_the_splits(spark, sample_store):
     first = rows_of(charts.sample_ratings(spark, sample_store, cap=500))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         assert_rows(charts.sample_ratings(spark, sample_store, cap=500), first)
-    assert len(set(first) & set(rows_of(charts.sample_ratings(spark, sample_store, cap=500, seed=1)))) < 50
+    other = rows_of(charts.sample_ratings(spark, sample_store, cap=500, seed=1))
+    assert len(first) == len(other) == 500 and len(set(first) & set(other)) < 50
 
 
 def test_copies_of_one_row_are_drawn_independently(spark, tmp_path):
     folder = write_store(tmp_path, ratings=[(1, 1, 4.0, at(2018))] * 4000)
-    assert charts.sample_ratings(spark, folder, fraction=0.25).count() == pytest.approx(1000, abs=120)
+    sample = charts.sample_ratings(spark, folder, fraction=0.25)
+    assert sample.count() == pytest.approx(1000, abs=120)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reelfolio.defaults import AS_OF
 from reelfolio.functions import arrays, dates, scoring, text
 from reelfolio.functions.aggregates import std_dev
-from tests.support import at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of
 
 
 def apply(spark, function, values, kind="string"):
@@ -81,9 +82,8 @@ def test_as_of_time_may_have_any_zone_or_none(spark, as_of):
 @pytest.mark.parametrize(("recent", "first_week"), [("null", None), ("undecayed", 1.0)])
 def test_rating_hotness_fades_to_zero(spark, recent, first_week):
     times = [AS_OF - timedelta(weeks=weeks) for weeks in (1, 2, 11)] + [None]
-    hotness = apply(
-        spark, lambda time: scoring.rating_hotness(F.lit(2.0), time, recent=recent), times, "timestamp"
-    )
+    score = partial(scoring.rating_hotness, F.lit(2.0), recent=recent)
+    hotness = apply(spark, score, times, "timestamp")
     assert hotness == [first_week, pytest.approx(math.exp(-8)), 0.0, None]
 
 
@@ -97,9 +97,10 @@ def test_overflowing_counters_still_get_a_hotness(spark):
 
 
 def test_popularity_weight(spark):
-    rows = frame(spark, [(2.5, 374), (5.0, 1), (None, 0)], "mean double, count long")
+    stats = [(2.907754010695187, 374), (3.652908677283068, 12308), (5.0, 1), (None, 0)]
+    rows = frame(spark, stats, "mean double, count long")
     weights = rows.select(scoring.popularity_weight(F.col("mean"), F.col("count")))
-    assert rows_of(weights) == [(pytest.approx(2.5 * math.log(374)),), (0.0,), (None,)]
+    assert_rows(weights, [(17.22627855531632,), (34.40311122444177,), (0.0,), (None,)])
 
 
 def test_array_any_never_gives_null(spark):

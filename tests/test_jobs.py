@@ -59,7 +59,7 @@ def test_text_delivery_becomes_a_store_also_after_a_stop(spark, awkward_store, t
     delivery, output = write_text_delivery(awkward_store, tmp_path / "raw"), tmp_path / "store"
     ingest.ingest_ratings(spark, delivery, output_dir=str(output))
     (output / "genome.parquet" / "_temporary").mkdir(parents=True)
-    (output / "genome.parquet" / "part-00000.parquet").write_text("half a file, made up for the test")
+    (output / "genome.parquet" / "part-0.parquet").write_text("half a file, made up for the test")
     accounts = ingest.ingest_delivery(spark, delivery, output_dir=str(output))
     store = Store(spark, str(output))
     assert_matches_sql(accounts, ingest_sql.LINE_ACCOUNTS, awkward_store)
@@ -69,6 +69,11 @@ def test_text_delivery_becomes_a_store_also_after_a_stop(spark, awkward_store, t
     assert_matches_sql(store.genome, ingest_sql.CLEAN_GENOME, awkward_store)
 
 
+def test_a_delivery_can_give_a_catalogue_with_unique_ids(spark, awkward_store, tmp_path):
+    ingest.ingest_delivery(spark, awkward_store, output_dir=str(tmp_path), unique_movies=True)
+    assert_matches_sql(Store(spark, str(tmp_path)).movies, ingest_sql.LATEST_MOVIES, awkward_store)
+
+
 # The broken lines are made up for the test.
 @pytest.mark.parametrize(
     ("job", "table", "unwanted", "malformed", "reason"),
@@ -105,7 +110,9 @@ def test_investment_plan_resumes_from_its_statistics(spark, small_store, tmp_pat
     assert part_files(statistics) != finished
 
 
-def test_delivery_chain_redoes_only_what_is_missing_or_changed(spark, small_store, tmp_path, monkeypatch):
+def test_delivery_chain_redoes_only_what_is_missing_or_changed(
+    spark, small_store, tmp_path, monkeypatch
+):
     delivery, output = write_text_delivery(small_store, tmp_path / "raw"), tmp_path / "out"
 
     def run():
@@ -124,7 +131,8 @@ def test_delivery_chain_redoes_only_what_is_missing_or_changed(spark, small_stor
     with Path(delivery, "ratings.csv").open("a") as ratings:
         ratings.write("1,407,5.0,1500000000\n")
     run()
-    assert {name for name, parts in tables().items() if parts != resumed[name]} == {"ratings", "movie_stats"}
+    rebuilt = {name for name, parts in tables().items() if parts != resumed[name]}
+    assert rebuilt == {"ratings", "movie_stats"}
 
 
 def test_reports_and_tables_are_written_where_asked(spark, small_store, tmp_path):
@@ -133,11 +141,13 @@ def test_reports_and_tables_are_written_where_asked(spark, small_store, tmp_path
     years = report(output, "tags_per_year", "year")
     assert years and years == sorted(years)
     yearly = exploration.yearly_rating_stats(spark, small_store, output_dir=output)
-    assert report(output, "ratings_per_year", "rating_year") == sorted(row[0] for row in rows_of(yearly))
+    years = sorted(row[0] for row in rows_of(yearly))
+    assert report(output, "ratings_per_year", "rating_year") == years
     selected = investment.tag_reliability(spark, small_store, output_dir=output).where("selected")
     assert set(report(output, "reliable_tags", "tag_id")) == {row[0] for row in rows_of(selected)}
     pairs = tags.tag_movie_weights(spark, small_store, output_dir=output)
-    assert_rows(scan_csv(spark, f"{output}/tag_movie_weights.csv", pairs.schema, header=True), pairs)
+    exported = scan_csv(spark, f"{output}/tag_movie_weights.csv", pairs.schema, header=True)
+    assert_rows(exported, pairs)
     catalogue = genres.genre_catalogue(spark, small_store, genre="Sci-Fi", output_dir=output)
     assert_rows(spark.read.parquet(f"{output}/sci_fi_movies.parquet"), catalogue)
 
@@ -154,7 +164,9 @@ def test_only_the_many_file_sheet_replaces_an_earlier_one(spark, small_store, tm
 @pytest.mark.parametrize(
     "job", [maintenance.upsert_ratings, maintenance.upsert_movies, maintenance.refresh_movie_stats]
 )
-def test_a_merge_that_is_stopped_or_repeated_counts_once(spark, awkward_store, tmp_path, monkeypatch, job):
+def test_a_merge_that_is_stopped_or_repeated_counts_once(
+    spark, awkward_store, tmp_path, monkeypatch, job
+):
     unbroken = rows_of(job(spark, awkward_store))
     with monkeypatch.context() as patch, stop_before(patch, maintenance.KeyedTable, "_compacted"):
         job(spark, awkward_store, output_dir=str(tmp_path / "target"))
@@ -192,7 +204,8 @@ def test_command_line_runs_a_job_with_its_options(spark, small_store, tmp_path,
 
 def test_command_line_reads_every_kind_of_option():
     parse = cli.build_parser().parse_args
-    assert parse(["rating_hotness", "in", "--as-of", "2020-01-02T00:00+00:00"]).as_of == at(2020, 1, 2)
+    moment = at(2020, 1, 2)
+    assert parse(["rating_hotness", "in", "--as-of", moment.isoformat()]).as_of == moment
     assert parse(["movie_stats_export", "in", "--no-one-file"]).one_file is False
     assert parse(["established_movies", "in", "--below", "50"]).below == 50
     assert parse(["ingest_delivery", "in", "--on-error", "fail"]).on_error == "fail"

@@ -88,7 +88,8 @@ def test_tag_effects_match_the_closed_form(spark, request, store):
 
 def test_tag_effects_of_a_wide_vocabulary_are_found_by_iterating(spark, small_store, monkeypatch):
     monkeypatch.setattr(regression, "MAX_DIRECT_FEATURES", 10)
-    assert_rows(learning.tag_effects_model(spark, small_store), exact_tag_effects(small_store), 1e-3)
+    result = learning.tag_effects_model(spark, small_store)
+    assert_rows(result, exact_tag_effects(small_store), 1e-3)
 
 
 @pytest.mark.parametrize("store", ["sample_store", "awkward_store"])
@@ -131,7 +132,8 @@ def test_forecast_beats_the_mean_of_older_movies(spark, sample_store):
 def test_forecast_ignores_the_ratings_of_new_movies(spark, small_store):
     store = Store(spark, small_store)
     known = spark.createDataFrame(table(small_store, FORECAST_POPULATION))
-    ruined = known.withColumn("avg_rating", F.when(F.col("is_new"), 0.5).otherwise(known.avg_rating))
+    lowered = F.when(known.is_new, 0.5).otherwise(known.avg_rating)
+    ruined = known.withColumn("avg_rating", lowered)
     before, after = (
         rows_of(
             regression.forecast_new_releases(means, store.movies, store.genome, 2015, 10.0).drop(
@@ -194,7 +196,8 @@ def test_unused_segments_go_to_the_rare_profiles(spark):
 
 def test_null_zero_and_missing_relevance_make_the_same_profile(spark):
     rows = [(1, 1, "a", None), (1, 2, "a", 0.0), (2, 3, "b", -0.0)]
-    assert_rows(segment_movies(frame(spark, rows, schemas.GENOME)), [(i, 1, 0.0) for i in (1, 2, 3)])
+    segments = segment_movies(frame(spark, rows, schemas.GENOME))
+    assert_rows(segments, [(movie, 1, 0.0) for movie in (1, 2, 3)])
 
 
 SPLIT_RATINGS = """
@@ -301,7 +304,8 @@ def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store)
                 "CREATE OR REPLACE VIEW ratings AS SELECT observed.*, unnest(range(times)) AS copy"
                 f" FROM observed JOIN draws USING (user_id) WHERE run = {run}"
             )
-            runs[run] = connection.sql(investment_sql.TAG_ALLOCATION).df().set_index("tag_id").allocation
+            allocation = connection.sql(investment_sql.TAG_ALLOCATION).df()
+            runs[run] = allocation.set_index("tag_id").allocation
     selected = pd.DataFrame(runs)
     shares = selected.drop(columns=0).fillna(0)
     expected = pd.DataFrame(

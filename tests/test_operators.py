@@ -66,19 +66,21 @@ def test_lookup_without_a_broadcast_leaves_no_task_with_the_hot_key(spark, skewe
 
 
 def test_measured_size_includes_long_texts(spark):
-    assert joins.measure_bytes(frame(spark, [(1, "é" * 5000), (2, None)], "k long, t string")) > 10_000
+    table = frame(spark, [(1, "é" * 5000), (2, None)], "key long, text string")
+    assert joins.measure_bytes(table) > 10_000
 
 
 def test_merged_summaries_keep_a_small_spread_beside_a_large_mean(spark):
     values = 1e9 + np.random.default_rng(0).normal(size=90)
-    rows = [(1, i % 3, value) for i, value in enumerate(values.tolist())] + [(1, 9, None), (2, 0, None)]
-    parts = moments.summarise(frame(spark, rows, "k int, part int, v double"), ["k", "part"], F.col("v"))
+    rows = [(1, i % 3, value) for i, value in enumerate(values.tolist())]
+    table = frame(spark, [*rows, (1, 9, None), (2, 0, None)], "k int, part int, v double")
+    parts = moments.summarise(table, ["k", "part"], F.col("v"))
     merged = moments.merge(parts, ["k"]).select("k", "n", "mean", moments.spread())
     assert_rows(merged, [(1, 90, values.mean(), values.std()), (2, 0, None, None)], 1e-6)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
-    edges = list(pairwise(range(150))) + [(spoke, 500) for spoke in range(200, 300)] + [(5, 4), (7, 7)]
+    edges = [*pairwise(range(150)), (5, 4), (7, 7), *((spoke, 500) for spoke in range(200, 300))]
     expected = [(node, 0, 150) for node in range(150)] + [(999, 999, 1)]
     expected += [(node, 200, 101) for node in (*range(200, 300), 500)]
     nodes = frame(spark, [row[:1] for row in expected], "node long")
@@ -107,7 +109,12 @@ def values(spark, numbers, kind="double"):
 def test_bins_are_closed_on_the_right_and_stay_when_empty(spark):
     rows = values(spark, [0, 1, 10, 11, 1000, 1001, None], "long")
     result = distributions.histogram(rows, "v", [0, 10, 100, 500, 1000], "n", F.avg("v"))
-    expected = [(1, 0, 10, 2, 5.5), (2, 10, 100, 1, 11.0), (3, 100, 500, 0, None), (4, 500, 1000, 1, 1e3)]
+    expected = [
+        (1, 0, 10, 2, 5.5),
+        (2, 10, 100, 1, 11.0),
+        (3, 100, 500, 0, None),
+        (4, 500, 1000, 1, 1000.0),
+    ]
     assert rows_of(result) == expected
 
 
@@ -149,9 +156,9 @@ def test_parallel_jobs_keep_their_order_and_their_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        seen = side_by_side(spark, lambda i: (i, context.getLocalProperty("spark.jobGroup.id")), [1, 2])
+        seen = side_by_side(spark, lambda: 1, lambda: context.getLocalProperty("spark.jobGroup.id"))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert seen == [(1, "nightly"), (2, "nightly")]
+    assert seen == [1, "nightly"]
     with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, lambda i: 1 / i, [1, 0])
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)

@@ -14,7 +14,15 @@ from reelfolio.sources.store import Store
 from reelfolio.streaming import tables
 from reelfolio.streaming.arrivals import read_arrivals, replay
 from tests import awkward
-from tests.support import SCHEMAS, arrow_table, assert_matches_sql, assert_rows, at, rows_of, write_store
+from tests.support import (
+    SCHEMAS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_of,
+    write_store,
+)
 
 # Per live table: its source, the static tables that it needs, and its final rows.
 LIVE_TABLES = {
@@ -132,7 +140,8 @@ def test_a_table_of_many_files_is_replayed_in_place_and_may_grow(spark, tmp_path
 
     def total():
         arrivals = replay(spark, str(feed.landing), schemas.RATINGS, str(feed.output), batches=2)
-        return rows_of(tables.latest_ratings(arrivals, str(feed.output)).finish().select("row_count"))
+        live = tables.latest_ratings(arrivals, str(feed.output))
+        return rows_of(live.finish().select("row_count"))
 
     for _ in range(2):
         feed.land([(1, 1, 4.0, at(2018))])
