@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vector
 from pyspark.ml.stat import Summarizer
@@ -62,6 +62,11 @@ def fill_empty_segments(assigned: DataFrame, k: int) -> DataFrame:
         assigned = measured.withColumn("segment", segment)
 
 
+def _fit(profiles: DataFrame, k: int, seed: int) -> KMeansModel:
+    # The block solver, MLlib's choice for sparse vectors, fails on fewer than k different ones.
+    return KMeans(k=k, seed=seed, solver="row", maxIter=100, predictionCol="segment").fit(profiles)
+
+
 def segment_movies(genome: DataFrame, k: int = 8, restarts: int = 3, seed: int = 0) -> DataFrame:
     """Each movie's `segment` under the best of several k-means runs, and its `distance`."""
     movies = genome.select("movie_id").distinct()
@@ -69,8 +74,7 @@ def segment_movies(genome: DataFrame, k: int = 8, restarts: int = 3, seed: int =
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        seeds = range(seed, seed + restarts)
-        runs = [KMeans(k=k, predictionCol="segment", maxIter=100, seed=start) for start in seeds]
-        models = side_by_side(genome.sparkSession, *(partial(run.fit, profiles) for run in runs))
+        runs = [partial(_fit, profiles, k, start) for start in range(seed, seed + restarts)]
+        models = side_by_side(genome.sparkSession, *runs)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     return fill_empty_segments(assigned, k).drop("features")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ def ratings_by_period(ratings: DataFrame, max_bins: int = 8) -> DataFrame:
     monthly = materialize(ratings_by_month(ratings))
     month = month_number(F.col("month_start"))
     first_day, months = monthly.agg(F.min("month_start"), F.max(month) - F.min(month) + 1).first()
-    length = -(-(months or 1) // max_bins)
+    length = math.ceil((months or 1) / max_bins)
     origin, number, count = F.lit(first_day).cast("date"), F.col("bin"), F.col("rating_count")
     period = F.floor((month - month_number(origin)) / length) + 1
     filled = monthly.groupBy(period.alias("bin")).agg(

@@ -1,7 +1,7 @@
 """Run a streaming table over everything that a stored table holds, and return its final rows.
 
 Run again with the same `output_dir`, a job resumes where it stopped. To follow a landing folder
-for good, call the functions in `reelfolio.streaming.tables` with an interval.
+for good, call the functions in `reelfolio.streaming.tables` with a `Run` that has an interval.
 """
 
 from __future__ import annotations
@@ -17,31 +17,41 @@ from reelfolio.sources.scratch import output_folder
 from reelfolio.sources.store import Store
 from reelfolio.streaming import tables
 from reelfolio.streaming.arrivals import replay
+from reelfolio.streaming.running import Run
 
 BATCHES = 3
 
+_SCHEMAS = {
+    "rating_lines": schemas.LINES,
+    "ratings": schemas.RATINGS,
+    "user_tags": schemas.USER_TAGS,
+}
 
-def _own_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Streams that share an output folder must not share their progress."""
-    return files.child(output_folder(spark, output_dir), f"stream_{name}")
+
+def _replay(
+    store: Store, table: str, output_dir: str | None, name: str, batches: int
+) -> tuple[DataFrame, Run]:
+    """Each stream gets a folder of its own, since streams must not share their progress."""
+    folder = files.child(output_folder(store.spark, output_dir), f"stream_{name}")
+    return replay(store.spark, store.path(table), _SCHEMAS[table], folder, batches)
 
 
 def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Clean rating lines as they arrive and append them to a typed table."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "ingest_ratings")
-    lines = replay(spark, store.path("rating_lines"), schemas.LINES, folder, batches)
-    return tables.ingest_ratings(lines, folder).finish()
+    store = Store(spark, data_dir)
+    lines, run = _replay(store, "rating_lines", output_dir, "ingest_ratings", batches)
+    return tables.ingest_ratings(lines, run).finish()
 
 
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each user's current rating of each movie, through repeats, revisions and late rows."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "latest_ratings")
-    ratings = replay(spark, store.path("ratings"), schemas.RATINGS, folder, batches)
-    return tables.latest_ratings(ratings, folder).finish()
+    store = Store(spark, data_dir)
+    ratings, run = _replay(store, "ratings", output_dir, "latest_ratings", batches)
+    return tables.latest_ratings(ratings, run).finish()
 
 
 def stream_movie_stats(
@@ -53,9 +63,9 @@ def stream_movie_stats(
     current_year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Keep each movie's age-discounted mean, count and spread current as ratings arrive."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "movie_stats")
-    ratings = replay(spark, store.path("ratings"), schemas.RATINGS, folder, batches)
-    return tables.movie_stats(ratings, store.movies, folder, current_year=current_year).finish()
+    store = Store(spark, data_dir)
+    ratings, run = _replay(store, "ratings", output_dir, "movie_stats", batches)
+    return tables.movie_stats(ratings, store.movies, run, current_year).finish()
 
 
 def stream_tag_allocation(
@@ -70,16 +80,11 @@ def stream_tag_allocation(
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
 ) -> DataFrame:
     """Republish the tag investment shares whenever new ratings arrive."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "tag_allocation")
+    store = Store(spark, data_dir)
+    movies, genome = store.movies, store.genome
+    ratings, run = _replay(store, "ratings", output_dir, "tag_allocation", batches)
     return tables.tag_allocation(
-        replay(spark, store.path("ratings"), schemas.RATINGS, folder, batches),
-        store.movies,
-        store.genome,
-        folder,
-        current_year=current_year,
-        min_relevance=min_relevance,
-        threshold=threshold,
-        exclude_tags=exclude_tags,
+        ratings, movies, genome, run, current_year, min_relevance, threshold, exclude_tags
     ).finish()
 
 
@@ -87,15 +92,15 @@ def stream_weekly_genre_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Track rating volume and level per genre and week, correcting past weeks for late rows."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "weekly_genre_ratings")
-    ratings = replay(spark, store.path("ratings"), schemas.RATINGS, folder, batches)
-    return tables.weekly_genre_ratings(ratings, store.movies, folder).finish()
+    store = Store(spark, data_dir)
+    ratings, run = _replay(store, "ratings", output_dir, "weekly_genre_ratings", batches)
+    return tables.weekly_genre_ratings(ratings, store.movies, run).finish()
 
 
 def stream_yearly_tag_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Count user tags per year, counting a row that is sent twice only once."""
-    store, folder = Store(spark, data_dir), _own_folder(spark, output_dir, "yearly_tag_counts")
-    user_tags = replay(spark, store.path("user_tags"), schemas.USER_TAGS, folder, batches)
-    return tables.yearly_tag_counts(user_tags, folder).finish()
+    store = Store(spark, data_dir)
+    user_tags, run = _replay(store, "user_tags", output_dir, "yearly_tag_counts", batches)
+    return tables.yearly_tag_counts(user_tags, run).finish()

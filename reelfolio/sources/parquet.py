@@ -51,7 +51,7 @@ def sink_by_genre(rows: DataFrame, path: str) -> DataFrame:
     Every task writes its own share of each genre, so a large genre never meets in one task.
     """
     require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("genre")
+    writer = rows.write.option("partitionOverwriteMode", "STATIC").partitionBy("genre")
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -48,7 +49,7 @@ def sink_csv_single(
     if not replace and files.exists(rows.sparkSession, path):
         raise FileExistsError(f"{path} already exists")
     report = materialize(rows)
-    parts = -(-report.count() // rows_per_file)
+    parts = math.ceil(report.count() / rows_per_file)
     arranged = report.repartitionByRange(parts, *order_by) if parts > 1 else report.coalesce(1)
     sink_csv(arranged.sortWithinPartitions(*order_by), path, header)
     return report

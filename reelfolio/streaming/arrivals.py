@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelfolio.operators.joins import shuffle_partitions
 from reelfolio.sources import files
 from reelfolio.sources.parquet import require_replaceable, scan_parquet
+from reelfolio.streaming.running import Run
 
 MAX_FILES_PER_BATCH = 10_000
 # A table that has to be split is given this many files per batch, to be read in parallel.
 _SPLIT_FILES_PER_BATCH = 4
+_MIN_BYTES_PER_PARTITION = 1 << 20
 
 
 def read_arrivals(
@@ -23,20 +28,23 @@ def read_arrivals(
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType, work_folder: str, batches: int
-) -> DataFrame:
-    """Stream a stored table in about `batches` batches, to fill a live table with its history.
+    spark: SparkSession, path: str, schema: StructType, folder: str, batches: int
+) -> tuple[DataFrame, Run]:
+    """A stream of a stored table in about `batches` batches, and a run in `folder` to suit it.
 
     A table of enough files is read where it lies, and a later run also takes the files added
-    since. Otherwise its rows are first copied, unchanged and in order, into smaller files.
+    since. Otherwise its rows are first copied, unchanged, into smaller files. That copy cannot
+    grow, so its state gets no more partitions than its size warrants.
     """
-    table = scan_parquet(spark, path, schema)
-    copy = files.child(work_folder, "replayed")
-    parts = table.inputFiles()
+    table, run = scan_parquet(spark, path, schema), Run(folder)
+    parts, copy = table.inputFiles(), run.path("replayed")
     if len(parts) < max(batches, 2) or files.exists(spark, copy):
         _split_once(table, files.fingerprint(spark, path), copy, batches * _SPLIT_FILES_PER_BATCH)
         path, parts = copy, files.names_in(spark, copy, "part-*")
-    return read_arrivals(spark, path, schema, min(-(-len(parts) // batches), MAX_FILES_PER_BATCH))
+        warranted = files.size_of(spark, copy) // _MIN_BYTES_PER_PARTITION + 1
+        run = Run(folder, partitions=min(warranted, shuffle_partitions(spark)))
+    files_per_batch = min(math.ceil(len(parts) / batches), MAX_FILES_PER_BATCH)
+    return read_arrivals(spark, path, schema, files_per_batch), run
 
 
 def _split_once(table: DataFrame, version: str, folder: str, pieces: int) -> None:
@@ -45,7 +53,7 @@ def _split_once(table: DataFrame, version: str, folder: str, pieces: int) -> Non
     copied = files.read_note(spark, note)
     if copied is None:
         require_replaceable(spark, folder)
-        rows_per_file = -(-table.count() // pieces)
+        rows_per_file = math.ceil(table.count() / pieces)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
         files.write_note(spark, note, version)
     elif copied != version:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,29 +40,48 @@ class LiveTable:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream, or resume the one whose progress is kept in `folder`.
-
-    With an `interval` such as "1 minute" it runs until stopped. Without, it takes what has
-    arrived and ends.
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, *settings)}
+        unset = {name: value for name, value in _STATE_DEFAULTS.items() if before[name] is None}
+        try:
+            for name, value in {**unset, **settings}.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where and how a stream runs.
+
+    `folder` is shared by all executors and holds the table next to the stream's progress. With an
+    `interval` such as "1 minute" the stream runs until stopped; without, it takes what has arrived
+    and ends. `partitions` replaces the session's number of shuffle partitions, and a stream keeps
+    the number that it first started with.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", files.child(folder, "progress")).trigger(**trigger)
-    with _unless_set(spark, _STATE_DEFAULTS):
-        return writer.start()
+
+    folder: str
+    interval: str | None = None
+    partitions: int | None = None
+
+    def path(self, name: str) -> str:
+        """A place in the stream's folder."""
+        return files.child(self.folder, name)
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream, or resume it from the progress in the folder."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        writer = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger)
+        with _session_settings(spark, sizing):
+            return writer.start()
 
 
 def for_each_new_batch(

@@ -1,8 +1,8 @@
 """Tables that follow a stream.
 
-Each function takes a streaming DataFrame and a shared folder, which holds the table next to the
-stream's progress. Called again with that folder, it resumes without losing or doubling a row.
-There are no watermarks: a row counts however late it comes, and arrival order never matters.
+Each function takes a streaming DataFrame and a `Run`. Called again with the same folder, it resumes
+without losing or doubling a row. There are no watermarks: a row counts however late it comes, and
+arrival order never matters.
 """
 
 from __future__ import annotations
@@ -28,11 +28,10 @@ from reelfolio.operators.merging import RATING_KEY
 from reelfolio.operators.movies import dated_ratings, decayed_rating, rating_summary
 from reelfolio.operators.tags import filter_relevant, join_tag_movies, tag_scores
 from reelfolio.schemas import columns
-from reelfolio.sources import files
 from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.scratch import materialize
 from reelfolio.sources.store import table_path
-from reelfolio.streaming.running import LiveTable, for_each_new_batch, start
+from reelfolio.streaming.running import LiveTable, Run, for_each_new_batch
 
 MOVIE_STATS = columns(
     movie_id=LongType(),
@@ -48,18 +47,16 @@ GENRE_WEEKS = columns(
 TAG_YEARS = columns(tag_year=IntegerType(), tag_count=LongType())
 
 
-def ingest_ratings(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
+def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
     """Append the valid rating lines, typed and with their line numbers, to a Parquet table."""
-    spark, path = lines.sparkSession, table_path(folder, "ratings")
+    spark, path = lines.sparkSession, table_path(run.folder, "ratings")
     ratings = clean_ratings(lines, keep=["line_no"])
     writer = ratings.writeStream.format("parquet").option("path", path)
-    return LiveTable(
-        start(spark, writer, folder, interval),
-        lambda: spark.read.schema(ratings.schema).parquet(path),
-    )
+    query = run.start(spark, writer)
+    return LiveTable(query, lambda: spark.read.schema(ratings.schema).parquet(path))
 
 
-def latest_ratings(ratings: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
+def latest_ratings(ratings: DataFrame, run: Run) -> LiveTable:
     """Each user's current rating of each movie, and the `row_count` of all they sent for it."""
     spark = ratings.sparkSession
     current = (
@@ -68,16 +65,15 @@ def latest_ratings(ratings: DataFrame, folder: str, interval: str | None = None)
         .agg(F.max(F.struct("rated_at", "rating")).alias("last"), F.count("*").alias("row_count"))
         .select(*RATING_KEY, "last.rating", "last.rated_at", "row_count")
     )
-    table = KeyedTable(spark, files.child(folder, "latest_ratings"), current.schema, RATING_KEY)
+    table = KeyedTable(spark, run.path("latest_ratings"), current.schema, RATING_KEY)
     writer = for_each_new_batch(current, table, table.upsert)
-    return LiveTable(start(spark, writer, folder, interval), table.read)
+    return LiveTable(run.start(spark, writer), table.read)
 
 
 def movie_stats(
     ratings: DataFrame,
     movies: DataFrame,
-    folder: str,
-    interval: str | None = None,
+    run: Run,
     current_year: int = CURRENT_YEAR,
     after_batch: Callable[[DataFrame, str], None] | None = None,
 ) -> LiveTable:
@@ -86,37 +82,35 @@ def movie_stats(
     `after_batch` is given the whole table and the batch's label, at least once per batch.
     """
     spark = ratings.sparkSession
-    table = KeyedTable(spark, files.child(folder, "movie_stats"), MOVIE_STATS, ["movie_id"])
+    table = KeyedTable(spark, run.path("movie_stats"), MOVIE_STATS, ["movie_id"])
 
     def update(changed: DataFrame, label: str) -> None:
         table.upsert(changed.join(movies.select("movie_id", "title"), "movie_id"), label)
 
     summaries = rating_summary(ratings, decayed_rating(current_year))
     writer = for_each_new_batch(summaries, table, update, after_batch)
-    return LiveTable(start(spark, writer, folder, interval), table.read)
+    return LiveTable(run.start(spark, writer), table.read)
 
 
 def tag_allocation(
     ratings: DataFrame,
     movies: DataFrame,
     genome: DataFrame,
-    folder: str,
-    interval: str | None = None,
+    run: Run,
     current_year: int = CURRENT_YEAR,
     min_relevance: float = MIN_RELEVANCE,
     threshold: float = RELIABILITY_THRESHOLD,
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
 ) -> LiveTable:
     """The tag shares, worked out anew from the movie statistics and replaced after each batch."""
-    path = files.child(folder, "tag_allocation")
-    report = KeyedTable(ratings.sparkSession, path, TAG_SHARES, ["tag_id"])
+    report = KeyedTable(ratings.sparkSession, run.path("tag_allocation"), TAG_SHARES, ["tag_id"])
     relevant = materialize(filter_relevant(genome, min_relevance))
 
     def publish(stats: DataFrame, label: str) -> None:
         scores = tag_scores(join_tag_movies(relevant, stats, min_relevance))
         report.replace(allocate_to_reliable(scores, threshold, exclude_tags), label)
 
-    statistics = movie_stats(ratings, movies, folder, interval, current_year, publish)
+    statistics = movie_stats(ratings, movies, run, current_year, publish)
     return LiveTable(statistics.query, report.read)
 
 
@@ -129,8 +123,7 @@ def _add_to(table: KeyedTable, increments: DataFrame, label: str) -> None:
 def weekly_genre_ratings(
     ratings: DataFrame,
     movies: DataFrame,
-    folder: str,
-    interval: str | None = None,
+    run: Run,
     genres: Sequence[str] = GENRES,
 ) -> LiveTable:
     """Number and mean of the ratings per genre and week; late ones correct their own week.
@@ -139,7 +132,7 @@ def weekly_genre_ratings(
     before it meets the catalogue.
     """
     spark = ratings.sparkSession
-    table = KeyedTable(spark, files.child(folder, "weeks"), GENRE_WEEKS, ["genre", "week_start"])
+    table = KeyedTable(spark, run.path("weeks"), GENRE_WEEKS, ["genre", "week_start"])
 
     def update(batch: DataFrame, label: str) -> None:
         week = week_start(F.col("rated_at")).alias("week_start")
@@ -153,17 +146,17 @@ def weekly_genre_ratings(
         return table.read().withColumn("avg_rating", mean).drop("rating_total")
 
     used = dated_ratings(ratings).select("movie_id", "rating", "rated_at")
-    return LiveTable(start(spark, for_each_new_batch(used, table, update), folder, interval), read)
+    return LiveTable(run.start(spark, for_each_new_batch(used, table, update)), read)
 
 
-def yearly_tag_counts(user_tags: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
+def yearly_tag_counts(user_tags: DataFrame, run: Run) -> LiveTable:
     """The number of taggings per year, where rows equal in every column are one tagging.
 
     `dropDuplicates` would shuffle every copy of a row to one task. An aggregate collapses copies
     map-side instead, and a tagging is new if its first batch is also its latest.
     """
     spark = user_tags.sparkSession
-    table = KeyedTable(spark, files.child(folder, "years"), TAG_YEARS, ["tag_year"])
+    table = KeyedTable(spark, run.path("years"), TAG_YEARS, ["tag_year"])
     new_taggings = (
         user_tags.dropna(subset=["tag_name", "tagged_at"])
         .withColumn("batch_time", F.current_timestamp())
@@ -173,4 +166,4 @@ def yearly_tag_counts(user_tags: DataFrame, folder: str, interval: str | None =
         .select(utc_year(F.col("tagged_at")).alias("tag_year"), F.lit(1).alias("tag_count"))
     )
     writer = for_each_new_batch(new_taggings, table, lambda new, label: _add_to(table, new, label))
-    return LiveTable(start(spark, writer, folder, interval), table.read)
+    return LiveTable(run.start(spark, writer), table.read)

@@ -194,6 +194,12 @@ def test_unused_segments_go_to_the_rare_profiles(spark):
     assert result.distance.max() < 1e-12
 
 
+def test_fewer_profiles_than_segments_in_a_wide_vocabulary(spark):
+    rows = [(tag, 1, "unused", None) for tag in range(50)] + [(7, 2, "a", 0.9), (7, 3, "a", 0.9)]
+    segments = segment_movies(frame(spark, rows, schemas.GENOME))
+    assert_rows(segments, [(1, 2, 0.0), (2, 1, 0.0), (3, 1, 0.0)])
+
+
 def test_null_zero_and_missing_relevance_make_the_same_profile(spark):
     rows = [(1, 1, "a", None), (1, 2, "a", 0.0), (2, 3, "b", -0.0)]
     segments = segment_movies(frame(spark, rows, schemas.GENOME))

@@ -13,6 +13,7 @@ from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.store import Store
 from reelfolio.streaming import tables
 from reelfolio.streaming.arrivals import read_arrivals, replay
+from reelfolio.streaming.running import Run
 from tests import awkward
 from tests.support import (
     SCHEMAS,
@@ -45,7 +46,7 @@ class Feed:
         self._names = count()
         arrivals = read_arrivals(spark, str(self.landing), SCHEMAS[self.source], files_per_batch=1)
         inputs = [arrivals, *(getattr(Store(spark, store), name) for name in static)]
-        self.start = lambda **options: live_table(*inputs, str(self.output), **options)
+        self.start = lambda **options: live_table(*inputs, Run(str(self.output), **options))
 
     def land(self, rows):
         draft = self.landing / "_draft"
@@ -139,9 +140,8 @@ def test_a_table_of_many_files_is_replayed_in_place_and_may_grow(spark, tmp_path
     feed = Feed(spark, tables.latest_ratings, None, tmp_path)
 
     def total():
-        arrivals = replay(spark, str(feed.landing), schemas.RATINGS, str(feed.output), batches=2)
-        live = tables.latest_ratings(arrivals, str(feed.output))
-        return rows_of(live.finish().select("row_count"))
+        arrivals, run = replay(spark, str(feed.landing), schemas.RATINGS, str(feed.output), 2)
+        return rows_of(tables.latest_ratings(arrivals, run).finish().select("row_count"))
 
     for _ in range(2):
         feed.land([(1, 1, 4.0, at(2018))])
