@@ -93,6 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"reelfolio {name}")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
     result = JOBS[name](spark, **options)

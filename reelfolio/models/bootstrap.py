@@ -29,7 +29,7 @@ def times_drawn(user_id: Column, replicate: Column, seed: int) -> Column:
 
 
 def _resampled_weights(values: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """The `weighted_avg` of each movie in each replicate.
+    """One row per movie, with the lists `replicate` and `weighted_avg` of equal length.
 
     Ranges of movie and user keep a movie's rows together, so the fan-out is summed up again
     within its task, while a popular movie still spreads over as many tasks as it needs.
@@ -45,6 +45,9 @@ def _resampled_weights(values: DataFrame, replicates: int, seed: int) -> DataFra
         .withColumn("times", times_drawn(F.col("user_id"), F.col("replicate"), seed))
         .groupBy("movie_id", "replicate")
         .agg(popularity_weight(F.try_divide(total, count), count).alias("weighted_avg"))
+        .groupBy("movie_id")
+        .agg(F.collect_list(F.struct("replicate", "weighted_avg")).alias("draws"))
+        .select("movie_id", "draws.replicate", "draws.weighted_avg")
     )
 
 
@@ -62,7 +65,9 @@ def resampled_tag_scores(
     tagged = materialize(profiled_movies(movies.select("movie_id"), relevant))
     values = ratings.select("movie_id", "user_id", decayed_rating(current_year).alias("value"))
     needed = lookup_join(values.dropna(), tagged, "movie_id", "left_semi")
-    rows = relevant.join(_resampled_weights(needed, replicates, seed), "movie_id")
+    weights = materialize(_resampled_weights(needed, replicates, seed))
+    each_replicate = F.inline(F.arrays_zip("replicate", "weighted_avg"))
+    rows = lookup_join(relevant, weights, "movie_id").select("tag_id", each_replicate)
     return tag_scores(rows, ["replicate", "tag_id"])
 
 
@@ -70,7 +75,8 @@ def share_intervals(allocations: DataFrame, replicates: int, confidence: float)
     """Summarise the allocations of all replicates per tag that was ever selected.
 
     `lower` and `upper` are the percentile interval of its share. A replicate that does not select
-    the tag counts as a share of 0; `selection_rate` is the fraction that does.
+    the tag counts as a share of 0; `selection_rate` is the fraction that does. An observed
+    `allocation` outside its interval is owed to this particular set of raters.
     """
     if replicates < 2 or not 0 < confidence < 1:
         raise ValueError("need at least two replicates and a confidence between 0 and 1")

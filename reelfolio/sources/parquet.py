@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from reelfolio.schemas import check_schema
 from reelfolio.sources import files
 
-_RECIPE_FILE = "_RECIPE"
+RECIPE_FILE = "_RECIPE"
+
+# How the names begin that a finished or an interrupted write leaves in its folder.
+_OUTPUT_NAMES = ("part-", "genre=", "_SUCCESS", "_temporary", "__magic", RECIPE_FILE)
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,7 +37,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     Spark's overwrite mode empties its target first, so a mistyped path would cost real files.
     """
     for name in files.names_in(spark, path):
-        if not (name.startswith(("part-", "_", ".part-", "._", "genre="))):
+        if not name.lstrip(".").startswith(_OUTPUT_NAMES):
             raise FileExistsError(f"{path} is not an earlier output; it holds {name}")
 
 
@@ -64,7 +67,7 @@ def resumable_table(
     The recipe names the inputs and parameters. It is recorded after the last row, so a table
     that is half written or out of date is always built again.
     """
-    note, wanted = files.child(path, _RECIPE_FILE), json.dumps(recipe, sort_keys=True)
+    note, wanted = files.child(path, RECIPE_FILE), json.dumps(recipe, sort_keys=True)
     if files.read_note(spark, note) == wanted:
         return spark.read.parquet(path)
     table = sink_parquet(build(), path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelfolio.operators.joins import shuffle_partitions
 from reelfolio.sources import files
-from reelfolio.sources.parquet import require_replaceable, scan_parquet
+from reelfolio.sources.parquet import RECIPE_FILE, require_replaceable, scan_parquet
 from reelfolio.streaming.running import Run
 
 MAX_FILES_PER_BATCH = 10_000
@@ -49,7 +49,7 @@ def replay(
 
 def _split_once(table: DataFrame, version: str, folder: str, pieces: int) -> None:
     """A stream knows files by name, so writing the copy again would deliver every row twice."""
-    spark, note = table.sparkSession, files.child(folder, "_SOURCE")
+    spark, note = table.sparkSession, files.child(folder, RECIPE_FILE)
     copied = files.read_note(spark, note)
     if copied is None:
         require_replaceable(spark, folder)

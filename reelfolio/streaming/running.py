@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelfolio.sources import files
 from reelfolio.sources.keyed_table import KeyedTable
+from reelfolio.sources.parquet import RECIPE_FILE
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -40,13 +42,15 @@ class LiveTable:
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _session_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only that long."""
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, *settings)}
-        unset = {name: value for name, value in _STATE_DEFAULTS.items() if before[name] is None}
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}
+        unset = {name: value for name, value in defaults.items() if before[name] is None}
         try:
-            for name, value in {**unset, **settings}.items():
+            for name, value in {**unset, **overrides}.items():
                 spark.conf.set(name, value)
             yield
         finally:
@@ -75,12 +79,23 @@ class Run:
         """A place in the stream's folder."""
         return files.child(self.folder, name)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream, or resume it from the progress in the folder."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, **fixed: object
+    ) -> StreamingQuery:
+        """Start the stream, or resume it from the progress in the folder.
+
+        `fixed` are the parameters that its state depends on; resuming with others is refused.
+        """
+        note, wanted = self.path(RECIPE_FILE), json.dumps(fixed, sort_keys=True)
+        recorded = files.read_note(spark, note)
+        if recorded is None:
+            files.write_note(spark, note, wanted)
+        elif recorded != wanted:
+            raise ValueError(f"the stream in {self.folder} was started with {recorded}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         writer = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger)
-        with _session_settings(spark, sizing):
+        with _session_settings(spark, _STATE_DEFAULTS, sizing):
             return writer.start()
 
 

@@ -89,7 +89,7 @@ def movie_stats(
 
     summaries = rating_summary(ratings, decayed_rating(current_year))
     writer = for_each_new_batch(summaries, table, update, after_batch)
-    return LiveTable(run.start(spark, writer), table.read)
+    return LiveTable(run.start(spark, writer, current_year=current_year), table.read)
 
 
 def tag_allocation(
@@ -146,7 +146,8 @@ def weekly_genre_ratings(
         return table.read().withColumn("avg_rating", mean).drop("rating_total")
 
     used = dated_ratings(ratings).select("movie_id", "rating", "rated_at")
-    return LiveTable(run.start(spark, for_each_new_batch(used, table, update)), read)
+    writer = for_each_new_batch(used, table, update)
+    return LiveTable(run.start(spark, writer, genres=sorted(genres)), read)
 
 
 def yearly_tag_counts(user_tags: DataFrame, run: Run) -> LiveTable:

@@ -9,6 +9,7 @@ from reelfolio import cli
 from reelfolio.plans import (
     exploration,
     genres,
+    genres_sql,
     ingest,
     ingest_sql,
     investment,
@@ -152,6 +153,12 @@ def test_reports_and_tables_are_written_where_asked(spark, small_store, tmp_path
     assert_rows(spark.read.parquet(f"{output}/sci_fi_movies.parquet"), catalogue)
 
 
+def test_stored_genre_datasets_combine_without_the_store(spark, awkward_store, tmp_path):
+    genres.genre_datasets(spark, awkward_store, output_dir=str(tmp_path))
+    combined = genres.combine_genre_datasets(spark, "no such store", datasets_dir=str(tmp_path))
+    assert_matches_sql(combined, genres_sql.ACTION_AND_WESTERN_STATS, awkward_store)
+
+
 def test_only_the_many_file_sheet_replaces_an_earlier_one(spark, small_store, tmp_path):
     first = rows_of(movies.movie_stats_export(spark, small_store, output_dir=str(tmp_path)))
     assert len(part_files(tmp_path / "movie_sheet.csv")) == 1

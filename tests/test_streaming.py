@@ -1,6 +1,7 @@
 """Live tables end up the same whatever the batching, the arrival order and the stops."""
 
 import random
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -46,7 +47,10 @@ class Feed:
         self._names = count()
         arrivals = read_arrivals(spark, str(self.landing), SCHEMAS[self.source], files_per_batch=1)
         inputs = [arrivals, *(getattr(Store(spark, store), name) for name in static)]
-        self.start = lambda **options: live_table(*inputs, Run(str(self.output), **options))
+        self._live_table = partial(live_table, *inputs)
+
+    def start(self, interval=None, **parameters):
+        return self._live_table(Run(str(self.output), interval, partitions=2), **parameters)
 
     def land(self, rows):
         draft = self.landing / "_draft"
@@ -97,6 +101,13 @@ def test_ingest_appends_only_what_is_new(spark, awkward_store, tmp_path):
     assert_matches_sql(feed.start().finish(), feed.statement, awkward_store)
 
 
+def test_a_stream_cannot_resume_with_another_year(spark, empty_store, tmp_path):
+    feed = Feed(spark, tables.movie_stats, empty_store, tmp_path)
+    feed.start().finish()
+    with pytest.raises(ValueError, match="2018"):
+        feed.start(current_year=2019)
+
+
 def test_a_tagging_sent_again_much_later_counts_once(spark, empty_store, tmp_path):
     feed = Feed(spark, tables.yearly_tag_counts, empty_store, tmp_path)
     old, new = ("dark", 1, 1, at(2006)), ("dark", 1, 1, at(2021))
