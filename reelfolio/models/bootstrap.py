@@ -7,7 +7,7 @@ and all replicates come out of one pass over the ratings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import CURRENT_YEAR, MIN_RELEVANCE
@@ -71,12 +71,24 @@ def resampled_tag_scores(
     return tag_scores(rows, ["replicate", "tag_id"])
 
 
+def centre_on_observed(scores: DataFrame) -> DataFrame:
+    """Shift each tag's resampled `standardised` scores so that their median is the observed one.
+
+    Resampling adds noise to every movie's weight, which widens the spread and so lowers the score
+    of every tag. Left in, that would move the intervals away from the shares that they describe.
+    """
+    score, observed = F.col("standardised"), F.col("replicate") == OBSERVED
+    same_tag = Window.partitionBy("tag_id")
+    resampled = F.median(F.when(~observed, score)).over(same_tag)
+    bias = F.zeroifnull(resampled - F.max(F.when(observed, score)).over(same_tag))
+    return scores.withColumn("standardised", F.when(observed, score).otherwise(score - bias))
+
+
 def share_intervals(allocations: DataFrame, replicates: int, confidence: float) -> DataFrame:
     """Summarise the allocations of all replicates per tag that was ever selected.
 
     `lower` and `upper` are the percentile interval of its share. A replicate that does not select
-    the tag counts as a share of 0; `selection_rate` is the fraction that does. An observed
-    `allocation` outside its interval is owed to this particular set of raters.
+    the tag counts as a share of 0; `selection_rate` is the fraction that does.
     """
     if replicates < 2 or not 0 < confidence < 1:
         raise ValueError("need at least two replicates and a confidence between 0 and 1")

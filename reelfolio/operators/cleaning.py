@@ -225,15 +225,21 @@ def clean_dictionary(lines: DataFrame) -> DataFrame:
     return first_per_group(entries, ["tag_id"], [F.desc("line_no")]).drop("line_no")
 
 
+def _name_tags(lines: DataFrame, dictionary: DataFrame, on_error: OnError) -> DataFrame:
+    """The well-formed relevance lines with their `tag_name`, or with a `reason` if it has none."""
+    scores = accepted_lines(lines, GENOME_LINE, on_error).withColumnRenamed("tag", "tag_id")
+    named = adaptive_join(scores, dictionary, "tag_id", "left")
+    return named.withColumn("reason", F.when(F.isnull("tag_name"), "unknown_tag"))
+
+
+def unknown_tag_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The well-formed relevance lines whose tag the dictionary lacks, like `rejected_lines`."""
+    return _name_tags(lines, dictionary, "drop").select("line_no", "line", "reason").dropna()
+
+
 def clean_genome(lines: DataFrame, dictionary: DataFrame, on_error: OnError = "drop") -> DataFrame:
     """Typed relevance rows named from the dictionary; a tag that it lacks counts as malformed."""
-    scores = accepted_lines(lines, GENOME_LINE, on_error).withColumnsRenamed(
-        {"tag": "tag_id", "movie": "movie_id"}
-    )
-    named = adaptive_join(scores, dictionary, "tag_id", "left").withColumn(
-        "reason", F.lit("unknown_tag")
-    )
-    unknown = F.col("tag_name").isNull()
-    return _keep(named, ~unknown, unknown, on_error).select(
-        "tag_id", "movie_id", "tag_name", "relevance"
+    known = F.isnull("reason")
+    return _keep(_name_tags(lines, dictionary, on_error), known, ~known, on_error).select(
+        "tag_id", F.col("movie").alias("movie_id"), "tag_name", "relevance"
     )

@@ -83,6 +83,29 @@ def quarantine_rating_lines(
     return save_table(rejected, output_dir, "rejected_ratings")
 
 
+def quarantine_delivery(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside every line that `ingest_delivery` drops, with its reason, in `rejected_lines`."""
+    delivery = Delivery(spark, data_dir)
+
+    def rejected(source: str, layout: cleaning.Layout) -> DataFrame:
+        raw = delivery.read(source)
+        lines = cleaning.rejected_lines(raw.lines, layout, raw.is_header)
+        if layout is cleaning.GENOME_LINE:
+            dictionary = load_tag_dictionary(spark, data_dir)
+            lines = lines.union(cleaning.unknown_tag_lines(raw.body, dictionary))
+        return lines.select(F.lit(source).alias("source"), "*")
+
+    parts = [
+        rejected("rating_lines", cleaning.RATING_LINE),
+        rejected("tag_lines", cleaning.TAG_LINE),
+        rejected("movie_lines", cleaning.MOVIE_LINE),
+        rejected("genome_lines", cleaning.GENOME_LINE),
+    ]
+    return save_table(reduce(DataFrame.union, parts), output_dir, "rejected_lines")
+
+
 def _account_for(name: str, raw: RawInput, written: DataFrame) -> DataFrame:
     """One row of counts from an input, and one from the table written from it."""
     lines = raw.lines.agg(

@@ -134,7 +134,8 @@ def allocation_confidence(
     scores = bootstrap.resampled_tag_scores(
         store.movies, store.ratings, store.genome, replicates, seed, current_year, min_relevance
     )
-    shares = allocation.allocate_to_reliable(scores, threshold, exclude_tags, "replicate")
+    centred = bootstrap.centre_on_observed(scores)
+    shares = allocation.allocate_to_reliable(centred, threshold, exclude_tags, "replicate")
     intervals = bootstrap.share_intervals(shares, replicates, confidence)
     return attach_tag_names(intervals, store.genome).orderBy(*largest_share_first("tag_id"))
 

@@ -231,6 +231,15 @@ def test_predictions_beat_movie_means_and_tastes_beat_offsets(spark, sample_stor
     assert errors[2] < 0.98 * errors[1]
 
 
+def test_tastes_are_the_same_without_broadcasts(spark, awkward_store):
+    training = tastes.trainable_ratings(Store(spark, awkward_store).ratings)
+    usual = tastes.fit_tastes(training, rank=2, sweeps=2)
+    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = tastes.fit_tastes(training, rank=2, sweeps=2)
+    assert_rows(shuffled.users, usual.users)
+    assert_rows(shuffled.movies, usual.movies)
+
+
 def test_held_out_values_never_affect_a_prediction(spark, tmp_path):
     earlier = [(u, m, 1.0 + (u * m) % 5, at(2010 + m)) for u in range(6) for m in range(4)]
 
@@ -310,9 +319,14 @@ def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store)
                 "CREATE OR REPLACE VIEW ratings AS SELECT observed.*, unnest(range(times)) AS copy"
                 f" FROM observed JOIN draws USING (user_id) WHERE run = {run}"
             )
-            allocation = connection.sql(investment_sql.TAG_ALLOCATION).df()
-            runs[run] = allocation.set_index("tag_id").allocation
-    selected = pd.DataFrame(runs)
+            reliability = connection.sql(investment_sql.TAG_RELIABILITY).df()
+            runs[run] = reliability.set_index("tag_id").standardised
+    scores = pd.DataFrame(runs).drop(index=1099, errors="ignore")
+    bias = (scores.drop(columns=0).median(axis=1) - scores[0]).fillna(0)
+    excess = scores.sub(bias, axis=0) - 2.5
+    excess[0] = scores[0] - 2.5
+    excess = excess[excess >= 0].dropna(how="all")
+    selected = 100 * excess / excess.sum()
     shares = selected.drop(columns=0).fillna(0)
     expected = pd.DataFrame(
         {
@@ -327,6 +341,13 @@ def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store)
     assert_rows(result.select("tag_id", *expected), list(expected.itertuples(name=None)), 1e-7)
 
 
+def test_intervals_surround_the_observed_shares(spark, sample_store):
+    intervals = investment.allocation_confidence(spark, sample_store).toPandas()
+    assert intervals.allocation.sum() == pytest.approx(100)
+    assert intervals.allocation.between(intervals.lower, intervals.upper).all()
+    assert (intervals.lower < intervals.upper)[intervals.allocation > 0].all()
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from reelfolio.plans import ingest
-from tests.support import assert_matches_sql, numbered, write_store
+from reelfolio.plans import ingest, ingest_sql
+from tests.support import assert_matches_sql, connect, numbered, write_store
 from tests.test_against_sql import STATEMENTS
 
 SOUND_LINES = {
@@ -42,3 +42,22 @@ def delivery(tmp_path_factory):
 )
 def test_damaged_lines(spark, delivery, job):
     assert_matches_sql(job(spark, delivery), STATEMENTS[job], delivery)
+
+
+def test_quarantine_holds_exactly_the_lines_that_are_not_written(spark, delivery):
+    rejected = ingest.quarantine_delivery(spark, delivery).toArrow()
+    accounts = f"""
+        SELECT lines_read, rows_written FROM ({ingest_sql.LINE_ACCOUNTS}) ORDER BY table_name"""
+    with connect(delivery) as connection:
+        before = connection.sql(accounts).fetchall()
+        connection.register("rejected", rejected)
+        for source in set(rejected["source"].to_pylist()):
+            connection.sql(f"""
+                CREATE OR REPLACE VIEW {source} AS
+                FROM '{delivery}/{source}.parquet'
+                ANTI JOIN (FROM rejected WHERE source = '{source}') USING (line_no)
+                UNION ALL SELECT 0, 'a new header'""")
+        after = connection.sql(accounts).fetchall()
+    assert len(rejected) == sum(read - written for read, written in before)
+    assert after == [(written + 1, written) for _, written in before]
+    assert "unknown_tag" in rejected["reason"].to_pylist()
