@@ -3,100 +3,116 @@
 The model is `rating = mean + user offset + movie offset`, with a ridge penalty on every offset.
 Given the movie offsets, each user's best offset is a shrunk average. Substituting it leaves one
 linear equation per movie, which preconditioned conjugate gradients solve. All vectors are
-DataFrames, and a step costs two aggregations of the ratings.
+DataFrames, and a step costs two aggregations of the user-movie pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfolio.operators.joins import Lookup, measure_bytes
+from reelfolio.operators.joins import Lookup, measure_bytes, row_bytes
 from reelfolio.sources.scratch import materialize
 
 # An absolute accuracy that suffices for an adjusted rating of about zero.
 _SMALLEST_TOLERANCE = 1e-10
 
 
-def _starting_point(users: DataFrame, by_user: Lookup, mean: float, penalty: float) -> DataFrame:
-    """Each movie's equation at offset 0: its `residual` and the sum of its coefficients."""
-    n, rating = F.col("n"), F.col("rating")
-    reactions = users.select(
-        "user_id",
-        ((F.col("total") - n * mean) / (n + penalty)).alias("user_offset"),
-        (penalty / (n + penalty)).alias("unabsorbed"),
-    )
-    equations = by_user.join(reactions).groupBy("movie_id").agg(
-        F.count("*").alias("rating_count"),
-        F.avg(rating).alias("avg_rating"),
-        F.sum(rating - mean - F.col("user_offset")).alias("residual"),
-        (F.sum("unabsorbed") + penalty).alias("row_sum"),
+def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """Each movie's `residual` at offset 0, its own coefficient, and the sum of all of them.
+
+    The pairs carry their user's totals.
+    """
+    n, total, shrunk_count = F.col("n"), F.col("total"), F.col("user_n") + penalty
+    user_offset = (F.col("user_total") - F.col("user_n") * mean) / shrunk_count
+    return pairs.groupBy("movie_id").agg(
+        F.sum(n).alias("rating_count"),
+        (F.sum(total) / F.sum(n)).alias("avg_rating"),
+        F.sum(total - n * (mean + user_offset)).alias("residual"),
+        (F.sum(n * (shrunk_count - n) / shrunk_count) + penalty).alias("diagonal"),
+        (F.sum(n * penalty / shrunk_count) + penalty).alias("row_sum"),
     )
-    return materialize(equations.withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)}))
 
 
-def _absorbed(state: DataFrame, by_movie: Lookup, by_user: Lookup, penalty: float) -> DataFrame:
-    """Per movie, how much of a move along `direction` its raters' offsets would take back."""
+def _with_effect(by_movie: Lookup, by_user: Lookup, penalty: float, state: DataFrame) -> DataFrame:
+    """Add the `effect` on each residual of a move along `direction`, after the users adapt."""
+    n = F.col("n")
     shifts = (
         by_movie.join(state.select("movie_id", "direction"))
         .groupBy("user_id")
-        .agg((F.sum("direction") / (F.count("*") + penalty)).alias("shift"))
+        .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
     )
     shifted = by_user.join(shifts if by_user.broadcasts else materialize(shifts))
-    return shifted.groupBy("movie_id").agg(F.sum("shift").alias("absorbed"))
-
-
-def debiased_ratings(
-    ratings: DataFrame, penalty: float = 10.0, tolerance: float = 5e-4, max_steps: int = 200
-) -> DataFrame:
-    """Per movie its count, plain mean and `adjusted_rating`: the overall mean plus its offset.
-
-    Every adjusted rating is within the relative `tolerance` of the exact solution. That is
-    proven rather than hoped for: the equations are diagonally dominant with non-positive
-    off-diagonal terms, so no offset is further off than the largest residual over row sum.
-    """
-    if penalty <= 0:
-        raise ValueError(f"the penalty must be positive, not {penalty}")
-    rows = ratings.select("user_id", "movie_id", "rating").dropna()
-    users = materialize(
-        rows.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
-    mean = users.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
-    with Lookup(rows, "user_id", measure_bytes(users)) as by_user:
-        state = _starting_point(users, by_user, mean, penalty)
-        direction_bytes = measure_bytes(state.select("movie_id", "direction"))
-        with Lookup(rows.drop("rating"), "movie_id", direction_bytes) as by_movie:
-            state = _solve(state, by_movie, by_user, mean, penalty, tolerance, max_steps)
-    adjusted = (F.col("offset") + mean).alias("adjusted_rating")
-    return state.select("movie_id", "rating_count", "avg_rating", adjusted)
+    absorbed = shifted.groupBy("movie_id").agg(F.sum(n * F.col("shift")).alias("absorbed"))
+    effect = (F.col("rating_count") + penalty) * F.col("direction") - F.col("absorbed")
+    return state.join(absorbed, "movie_id").withColumn("effect", effect).drop("absorbed")
 
 
 def _solve(
     state: DataFrame,
-    by_movie: Lookup,
-    by_user: Lookup,
+    with_effect: Callable[[DataFrame], DataFrame],
     mean: float,
-    penalty: float,
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
+    """Add the `offset` that solves the equations.
+
+    Raising all movies alike is nearly undone by the users, so steps would find that common level
+    slowly. It is solved for at the start and kept out of every direction.
+    """
     offset, residual, direction = F.col("offset"), F.col("residual"), F.col("direction")
-    diagonal = F.col("rating_count") + penalty
-    effect = diagonal * direction - F.col("absorbed")
+    row_sum, effect, guess = F.col("row_sum"), F.col("effect"), residual / F.col("diagonal")
+    level = state.agg(F.sum(residual) / F.sum(row_sum)).first()[0] or 0.0
+    state = state.withColumns(
+        {"offset": F.lit(level), "residual": residual - level * row_sum, "direction": F.lit(0.0)}
+    )
     progress = [
-        F.sum(residual * residual / diagonal),
-        F.max(F.abs(residual) / F.col("row_sum")),
+        F.sum(residual * guess),
+        F.sum(row_sum * guess) / F.sum(row_sum),
+        F.max(F.abs(residual) / row_sum),
         F.min(F.abs(offset + mean)),
     ]
     last_energy = float("inf")
     for _ in range(max_steps + 1):
-        energy, error_bound, smallest = state.agg(*progress).first()
+        energy, common, error_bound, smallest = state.agg(*progress).first()
         if not energy or error_bound <= max(tolerance * smallest, _SMALLEST_TOLERANCE):
             return state
-        conjugate = residual / diagonal + energy / last_energy * direction
-        state = state.withColumn("direction", conjugate)
-        state = materialize(state.join(_absorbed(state, by_movie, by_user, penalty), "movie_id"))
+        conjugate = guess - common + energy / last_energy * direction
+        state = materialize(with_effect(state.withColumn("direction", conjugate)))
         length = energy / state.agg(F.sum(direction * effect)).first()[0]
         moved = {"offset": offset + length * direction, "residual": residual - length * effect}
-        state, last_energy = state.withColumns(moved).drop("absorbed"), energy
+        state, last_energy = state.withColumns(moved), energy
     raise RuntimeError(f"the offsets did not converge in {max_steps} steps")
+
+
+def debiased_ratings(
+    ratings: DataFrame, penalty: float = 10.0, tolerance: float = 5e-4, max_steps: int = 200
+) -> DataFrame:
+    """Per movie its count, plain mean and `adjusted_rating`: the overall mean plus its offset.
+
+    Every adjusted rating is within the relative `tolerance` of the exact solution. The equations
+    are diagonally dominant with non-positive off-diagonal terms, so no offset is further off than
+    the largest ratio of a residual to its row sum, and that is what the solver checks.
+    """
+    if penalty <= 0:
+        raise ValueError(f"the penalty must be positive, not {penalty}")
+    pairs = materialize(
+        ratings.where(F.col("rating").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    )
+    totals = [F.sum("n").alias("user_n"), F.sum("total").alias("user_total")]
+    users = materialize(pairs.groupBy("user_id").agg(*totals))
+    overall = F.zeroifnull(F.sum("user_total") / F.sum("user_n"))
+    user_count, mean = users.agg(F.count("*"), overall).first()
+    with Lookup(pairs, "user_id", user_count * row_bytes(users)) as by_user:
+        state = materialize(_equations(by_user.join(users), mean, float(penalty)))
+        direction_bytes = measure_bytes(state.select("movie_id", "residual"))
+        with Lookup(pairs.drop("total"), "movie_id", direction_bytes) as by_movie:
+            with_effect = partial(_with_effect, by_movie, by_user, penalty)
+            state = _solve(state, with_effect, mean, tolerance, max_steps)
+    adjusted = (F.col("offset") + mean).alias("adjusted_rating")
+    return state.select("movie_id", "rating_count", "avg_rating", adjusted)

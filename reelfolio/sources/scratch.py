@@ -19,6 +19,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A table this small is read by one task, so that grouping or sorting it needs no shuffle.
 ONE_TASK_BYTES = 128 << 10
 
+# Short-lived tables skip dictionary encoding. They are written faster, and their size on disk
+# stays a fair guide to their size in memory even when rows repeat.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -67,7 +71,7 @@ def materialize(rows: DataFrame, **read_as: DataType) -> DataFrame:
     """
     spark = rows.sparkSession
     path = _unused_path(_intermediates(spark, shared_folder(spark)), "table")
-    rows.write.parquet(path)
+    rows.write.options(**PLAIN_ENCODING).parquet(path)
     types = {field.name: field.dataType for field in rows.schema}
     table = spark.read.schema(columns(**(types | read_as))).parquet(path)
     return table.coalesce(1) if files.size_of(spark, path) <= ONE_TASK_BYTES else table

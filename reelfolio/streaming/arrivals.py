@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from reelfolio.operators.joins import shuffle_partitions
 from reelfolio.sources import files
 from reelfolio.sources.parquet import RECIPE_FILE, require_replaceable, scan_parquet
+from reelfolio.sources.scratch import PLAIN_ENCODING
 from reelfolio.streaming.running import Run
 
 MAX_FILES_PER_BATCH = 10_000
@@ -54,7 +55,8 @@ def _split_once(table: DataFrame, version: str, folder: str, pieces: int) -> Non
     if copied is None:
         require_replaceable(spark, folder)
         rows_per_file = math.ceil(table.count() / pieces)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+        writer = table.write.options(maxRecordsPerFile=rows_per_file, **PLAIN_ENCODING)
+        writer.parquet(folder, mode="overwrite")
         files.write_note(spark, note, version)
     elif copied != version:
         raise ValueError(f"the table has changed since {folder} was made; use a new output folder")
