@@ -1,80 +1,116 @@
 """Each user's best unseen movies under a taste model, exactly, without scoring every pair.
 
 A movie's score for a user is at most its offset plus the product of the lengths of their factor
-vectors. Movies are tried in descending order of that ceiling, and a user is settled once their
-list beats the ceiling of all that remain. The catalogue is broadcast one shelf of fixed size at a
-time, and only users who are not yet settled go on to the next shelf.
+vectors. With the longest vector of any user, that is the movie's ceiling. Movies are tried in
+descending order of it, and a user is settled once no remaining movie could enter their list. The
+catalogue is broadcast one shelf of fixed size at a time, and only users who are not yet settled go
+on to the next shelf.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.functions.scoring import clip_to_scale
 from reelfolio.models.tastes import TasteModel
 from reelfolio.operators.ranking import with_place
+from reelfolio.parallel import ship_with_tasks
 from reelfolio.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 SHELF_SIZE = 20_000
 # Within a shelf, this many movies are scored between two checks of who is settled.
-_STRIDE = 256
+_STRIDE = 128
 # The score of an empty position in a list.
 _NOTHING = -1e300
 
 
-def _search_shelf(users: DataFrame, shelf: pa.Table, k: int) -> DataFrame:
-    """Improve each user's `best_movies` and `best_scores` from a shelf, and set `settled`.
+@dataclass(frozen=True)
+class _Shelf:
+    """Movies in descending order of ceiling.
 
-    The shelf's last row is no movie: it carries the highest offset and ceiling beyond the shelf.
+    `top_offsets` and `top_ceilings` hold the highest value from each position to the end of the
+    catalogue, with one more entry for what lies beyond the shelf.
     """
-    rank = len(shelf["taste"][0])
-    tastes = shelf["taste"].combine_chunks().flatten().to_numpy().reshape(len(shelf), rank)
-    arrays = [shelf[name].to_numpy() for name in ("movie_id", "offset", "ceiling")]
-    shared = users.sparkSession.sparkContext.broadcast((tastes, *arrays))
-    schema = users.drop("seen").schema
-
-    def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-        return np.array(lists.flatten()).reshape(len(lists), width)
-
-    def as_lists(matrix: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * k, matrix.ravel())
-
-    def improve(batch: pa.RecordBatch) -> pa.RecordBatch:
-        movie_tastes, movie_ids, offsets, ceilings = shared.value
-        later_offsets = np.maximum.accumulate(offsets[::-1])[::-1]
-        taste, reach = as_matrix(batch["taste"], rank), batch["reach"].to_numpy()
-        best, scores = as_matrix(batch["best_movies"], k), as_matrix(batch["best_scores"], k)
-        seen_by = np.repeat(np.arange(len(batch)), batch["seen"].value_lengths().fill_null(0))
-        seen_at = batch["seen"].flatten().to_numpy()
-        is_open = np.ones(len(batch), bool)
-        for start in range(0, len(movie_ids) - 1, _STRIDE):
-            stop, who = min(start + _STRIDE, len(movie_ids) - 1), np.flatnonzero(is_open)
-            if not len(who):
-                break
-            fresh = taste[who] @ movie_tastes[start:stop].T + offsets[start:stop]
-            here = is_open[seen_by] & (seen_at >= start) & (seen_at < stop)
-            fresh[np.searchsorted(who, seen_by[here]), seen_at[here] - start] = _NOTHING
-            pool = np.hstack([scores[who], fresh])
-            pool_ids = np.hstack([best[who], np.broadcast_to(movie_ids[start:stop], fresh.shape)])
-            keep = np.argpartition(pool, -k, axis=1)[:, -k:]
-            scores[who] = np.take_along_axis(pool, keep, axis=1)
-            best[who] = np.take_along_axis(pool_ids, keep, axis=1)
-            to_beat = (1 - reach[who]) * later_offsets[stop] + reach[who] * ceilings[stop]
-            is_open[who] = scores[who].min(axis=1) < to_beat
-        changed = dict(best_movies=as_lists(best), best_scores=as_lists(scores), settled=~is_open)
-        return pa.record_batch({name: changed.get(name, batch[name]) for name in schema.names})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(improve, batches)
-
-    return users.mapInArrow(search, schema)
+
+    movie_ids: np.ndarray
+    offsets: np.ndarray
+    tastes: np.ndarray
+    top_offsets: np.ndarray
+    top_ceilings: np.ndarray
+
+    def best_possible(self, position: int, reach: np.ndarray) -> np.ndarray:
+        """A bound on scores from `position` on, for tastes `reach` times as long as the longest."""
+        return (1 - reach) * self.top_offsets[position] + reach * self.top_ceilings[position]
+
+
+def _as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    return np.array(lists.flatten()).reshape(len(lists), width)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _improve_lists(users: pa.RecordBatch, shelf: _Shelf, k: int) -> pa.RecordBatch:
+    """Update `best_movies`, `best_scores` and `settled`; `seen` holds positions on the shelf."""
+    tastes, reach = _as_matrix(users["taste"], shelf.tastes.shape[1]), users["reach"].to_numpy()
+    movies, scores = _as_matrix(users["best_movies"], k), _as_matrix(users["best_scores"], k)
+    seen_by = np.repeat(np.arange(len(users)), users["seen"].value_lengths().fill_null(0))
+    seen_at = users["seen"].flatten().to_numpy()
+    settled = np.zeros(len(users), bool)
+    for start in range(0, len(shelf.movie_ids), _STRIDE):
+        stop, active = min(start + _STRIDE, len(shelf.movie_ids)), np.flatnonzero(~settled)
+        if not len(active):
+            break
+        new_scores = tastes[active] @ shelf.tastes[start:stop].T + shelf.offsets[start:stop]
+        new_movies = np.broadcast_to(shelf.movie_ids[start:stop], new_scores.shape)
+        barred = ~settled[seen_by] & (seen_at >= start) & (seen_at < stop)
+        new_scores[np.searchsorted(active, seen_by[barred]), seen_at[barred] - start] = _NOTHING
+
+        pool = np.hstack([scores[active], new_scores])
+        best = np.argpartition(pool, -k, axis=1)[:, -k:]
+        scores[active] = np.take_along_axis(pool, best, axis=1)
+        movies[active] = np.take_along_axis(np.hstack([movies[active], new_movies]), best, axis=1)
+        settled[active] = scores[active].min(axis=1) >= shelf.best_possible(stop, reach[active])
+    kept = {name: users[name] for name in users.schema.names if name != "seen"}
+    lists = {"best_movies": _as_lists(movies), "best_scores": _as_lists(scores)}
+    return pa.record_batch(kept | lists | {"settled": settled})
+
+
+def _search(
+    arrays: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    shelf = _Shelf(**arrays.value)
+    for users in batches:
+        yield _improve_lists(users, shelf, k)
+
+
+def _load_shelf(on_shelf: DataFrame, beyond: DataFrame, rank: int) -> _Shelf:
+    movies = on_shelf.toArrow().sort_by("place")
+    rest = beyond.agg(F.max("offset").alias("offset"), F.max("ceiling").alias("ceiling"))
+    highest = rest.fillna(_NOTHING).first()
+
+    def highest_from_each_position(column: str) -> np.ndarray:
+        return np.maximum.accumulate(np.append(movies[column], highest[column])[::-1])[::-1]
+
+    return _Shelf(
+        movies["movie_id"].to_numpy(),
+        movies["offset"].to_numpy(),
+        _as_matrix(movies["taste"].combine_chunks(), rank),
+        highest_from_each_position("offset"),
+        highest_from_each_position("ceiling"),
+    )
 
 
 def _with_terms(ids: DataFrame, terms: DataFrame, factors: tuple[str, ...]) -> DataFrame:
@@ -86,16 +122,19 @@ def _with_terms(ids: DataFrame, terms: DataFrame, factors: tuple[str, ...]) -> D
     return filled.select(key, "offset", taste.alias("taste"), length.alias("length"))
 
 
-def _load_shelf(ranked: DataFrame, first: int, last: int, rank: int) -> pa.Table:
-    """The movies at the places `first` to `last`, then one row that bounds all later ones."""
-    beyond = ranked.where(F.col("place") > last).agg(
-        F.lit(last + 1).alias("place"),
-        F.lit(0).alias("movie_id"),
-        F.array_repeat(F.lit(0.0), rank).alias("taste"),
-        *(F.coalesce(F.max(name), F.lit(_NOTHING)).alias(name) for name in ("offset", "ceiling")),
+def _as_rows(users: DataFrame, mean: float) -> DataFrame:
+    best_first = F.sort_array(F.arrays_zip("best_scores", "best_movies"), asc=False)
+    score = F.col("pick.best_scores")
+    return (
+        users.select("user_id", "offset", F.posexplode(best_first).alias("position", "pick"))
+        .where(score > _NOTHING)
+        .select(
+            "user_id",
+            (F.col("position") + 1).cast("long").alias("place"),
+            F.col("pick.best_movies").alias("movie_id"),
+            clip_to_scale(mean + F.col("offset") + score).alias("predicted_rating"),
+        )
     )
-    shelf = ranked.where(F.col("place").between(first, last)).select(*beyond.columns)
-    return shelf.union(beyond).toArrow().sort_by("place")
 
 
 def recommend(
@@ -120,33 +159,20 @@ def recommend(
             "settled": F.lit(False),
         }
     )
-    finished = []
+    finished, place = [], F.col("place")
     for first in count(1, shelf_size):
         last = first + shelf_size - 1
-        shelf = _load_shelf(ranked, first, last, len(model.factors))
-        on_shelf = ranked.where(F.col("place").between(first, last)).select("movie_id", "place")
+        on_shelf = ranked.where(place.between(first, last))
+        shelf = _load_shelf(on_shelf, ranked.where(place > last), len(model.factors))
         seen = (
-            ratings.join(F.broadcast(on_shelf), "movie_id")
+            ratings.join(F.broadcast(on_shelf.select("movie_id", place)), "movie_id")
             .groupBy("user_id")
-            .agg(F.collect_set((F.col("place") - first).cast("int")).alias("seen"))
+            .agg(F.collect_set((place - first).cast("int")).alias("seen"))
         )
-        searched = materialize(_search_shelf(searching.join(seen, "user_id", "left"), shelf, k))
+        search = partial(_search, movies.sparkSession.sparkContext.broadcast(vars(shelf)), k)
+        with_seen = searching.join(seen, "user_id", "left")
+        searched = materialize(with_seen.mapInArrow(search, searching.schema))
         searching = searched.where(~F.col("settled"))
-        if shelf["ceiling"][-1].as_py() == _NOTHING or searching.isEmpty():
+        if shelf.top_ceilings[-1] == _NOTHING or searching.isEmpty():
             return _as_rows(reduce(DataFrame.union, [*finished, searched]), model.mean)
         finished.append(searched.where("settled"))
-
-
-def _as_rows(users: DataFrame, mean: float) -> DataFrame:
-    best_first = F.sort_array(F.arrays_zip("best_scores", "best_movies"), asc=False)
-    score = F.col("pick.best_scores")
-    return (
-        users.select("user_id", "offset", F.posexplode(best_first).alias("position", "pick"))
-        .where(score > _NOTHING)
-        .select(
-            "user_id",
-            (F.col("position") + 1).cast("long").alias("place"),
-            F.col("pick.best_movies").alias("movie_id"),
-            clip_to_scale(mean + F.col("offset") + score).alias("predicted_rating"),
-        )
-    )

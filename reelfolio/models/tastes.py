@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from reelfolio.defaults import HIGHEST_RATING, LOWEST_RATING
 from reelfolio.functions.draws import uniform
@@ -23,8 +25,12 @@ from reelfolio.functions.scoring import clip_to_scale
 from reelfolio.operators.joins import Lookup, lookup_join, row_bytes
 from reelfolio.operators.merging import RATING_KEY, current_ratings
 from reelfolio.operators.movies import dated_ratings
+from reelfolio.parallel import ship_with_tasks
+from reelfolio.schemas import columns
 from reelfolio.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 # Ridge penalties: on an offset, on a factor, and on a factor for each rating behind it.
 _OFFSET_PENALTY = 3.0
 _FACTOR_PENALTY = 2.0
@@ -70,24 +76,19 @@ def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame
     return kept.join(held_out, list(RATING_KEY), "left_anti"), held_out
 
 
-def _solve_each(equations: DataFrame, key: str, factors: tuple[str, ...]) -> DataFrame:
-    """Solve rows of key, upper triangle of XᵀX, and Xᵀy, whose first unknown is the offset."""
-    names, size = [key, "offset", *factors], len(factors) + 1
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        i, j = np.triu_indices(size)
-        factor = np.arange(1, size)
-        for batch in batches:
-            sums = np.column_stack(batch.columns[1:])
-            matrix = np.empty((len(sums), size, size))
-            matrix[:, i, j] = matrix[:, j, i] = sums[:, :-size]
-            matrix[:, factor, factor] += _FACTOR_PENALTY + _FACTOR_PENALTY_PER_RATING * sums[:, :1]
-            matrix[:, 0, 0] += _OFFSET_PENALTY
-            solution = np.linalg.solve(matrix, sums[:, -size:, None])[..., 0]
-            yield pa.record_batch([batch[key], *solution.T], names=names)
-
-    schema = ", ".join([f"{key} bigint", *(f"{name} double" for name in names[1:])])
-    return equations.mapInArrow(solve, schema)
+def _solve_each(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of key, upper triangle of XᵀX, and Xᵀy, to the `names`: key, offset, factors."""
+    size = len(names) - 1
+    (i, j), factor = np.triu_indices(size), np.arange(1, size)
+    for batch in batches:
+        sums = np.column_stack(batch.columns[1:])
+        triangle, targets, ratings = sums[:, :-size], sums[:, -size:], sums[:, :1]
+        matrix = np.empty((len(sums), size, size))
+        matrix[:, i, j] = matrix[:, j, i] = triangle
+        matrix[:, 0, 0] += _OFFSET_PENALTY
+        matrix[:, factor, factor] += _FACTOR_PENALTY + _FACTOR_PENALTY_PER_RATING * ratings
+        solution = np.linalg.solve(matrix, targets[..., None])[..., 0]
+        yield pa.record_batch([batch.column(0), *solution.T], names=names)
 
 
 def _fit_side(paired: DataFrame, key: str, mean: float, factors: tuple[str, ...]) -> DataFrame:
@@ -100,7 +101,9 @@ def _fit_side(paired: DataFrame, key: str, mean: float, factors: tuple[str, ...]
     products = [a * b for a, b in combinations_with_replacement(inputs, 2)]
     products += [value * target for value in inputs]
     sums = [F.sum(product).alias(f"sum_{i}") for i, product in enumerate(products)]
-    return materialize(_solve_each(paired.groupBy(key).agg(*sums), key, factors))
+    schema = columns(**{key: LongType()}, **dict.fromkeys(["offset", *factors], DoubleType()))
+    equations = paired.groupBy(key).agg(*sums)
+    return materialize(equations.mapInArrow(partial(_solve_each, schema.names), schema))
 
 
 def fit_tastes(training: DataFrame, rank: int, sweeps: int, seed: int = 0) -> TasteModel:

@@ -17,44 +17,43 @@ from pyspark.sql import functions as F
 from reelfolio.defaults import MIN_RELEVANCE
 from reelfolio.operators.components import connected_components
 from reelfolio.operators.tags import filter_relevant
+from reelfolio.parallel import ship_with_tasks
 from reelfolio.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 TAGS_PER_BAND = 2048
 # Two tags are near-synonyms from this Jaccard similarity.
 FAMILY_JACCARD = 0.5
 
 
-def _multiply_tiles(tiles: DataFrame) -> DataFrame:
-    """Partial counts of shared movies from rows of `(tile, left tags, right tags)`.
-
-    The helpers are nested so that they travel with the task and need no installed package.
-    """
+def _incidence(tag_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The tags in the lists, and a 0/1 matrix with a row per list and a column per tag."""
+    tags, column = np.unique(tag_lists.flatten().to_numpy(), return_inverse=True)
+    matrix = np.zeros((len(tag_lists), len(tags)), np.float32)
+    matrix[np.repeat(np.arange(len(tag_lists)), tag_lists.value_lengths()), column] = 1
+    return tags, matrix
 
-    def incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        tags, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(lists), len(tags)), np.float32)
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), column] = 1
-        return tags, matrix
 
-    def product(movies: pa.RecordBatch) -> pa.RecordBatch:
-        left_tags, left = incidence(movies["left"])
-        right_tags, right = incidence(movies["right"])
-        shared = left.T @ right
-        if np.array_equal(left_tags, right_tags):
-            shared = np.triu(shared)
-        i, j = np.nonzero(shared)
-        a, b = left_tags[i], right_tags[j]
-        counts = [np.minimum(a, b), np.maximum(a, b), shared[i, j].astype(np.int64)]
-        return pa.record_batch(counts, names=["tag_a", "tag_b", "shared_movies"])
+def _count_shared(movies: pa.RecordBatch) -> pa.RecordBatch:
+    """How many of these movies each tag of the `left` band shares with each of the `right`."""
+    left_tags, left = _incidence(movies["left"])
+    right_tags, right = _incidence(movies["right"])
+    shared = left.T @ right
+    if np.array_equal(left_tags, right_tags):
+        shared = np.triu(shared)
+    i, j = np.nonzero(shared)
+    a, b = left_tags[i], right_tags[j]
+    counts = [np.minimum(a, b), np.maximum(a, b), shared[i, j].astype(np.int64)]
+    return pa.record_batch(counts, names=["tag_a", "tag_b", "shared_movies"])
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, sizes = np.unique(batch["tile"], return_index=True, return_counts=True)
-            for start, size in zip(starts, sizes):
-                yield product(batch.slice(start, size))
 
-    arranged = tiles.sortWithinPartitions("tile")
-    return arranged.mapInArrow(multiply, "tag_a bigint, tag_b bigint, shared_movies bigint")
+def _multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts from movies that are sorted by `tile`, which stands for a pair of bands."""
+    for batch in batches:
+        _, starts, sizes = np.unique(batch["tile"], return_index=True, return_counts=True)
+        for start, size in zip(starts, sizes):
+            yield _count_shared(batch.slice(start, size))
 
 
 def shared_movie_counts(
@@ -77,8 +76,12 @@ def shared_movie_counts(
             .where(F.col("left_band") <= F.col("right_band"))
             .select(tile.alias("tile"), "left", "right")
         )
-    totals = _multiply_tiles(tiles).groupBy("tag_a", "tag_b")
-    return materialize(totals.agg(F.sum("shared_movies").alias("shared_movies")))
+    return materialize(
+        tiles.sortWithinPartitions("tile")
+        .mapInArrow(_multiply_tiles, "tag_a bigint, tag_b bigint, shared_movies bigint")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("shared_movies").alias("shared_movies"))
+    )
 
 
 def _tag_sizes(counts: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Submitting independent Spark jobs together, so that one's last tasks leave no cores idle."""
+"""Running work in parallel: several Spark jobs at once, and Python helpers inside tasks."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -14,8 +15,16 @@ Result = TypeVar("Result")
 _MAX_THREADS = 4
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks, so that executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run the steps at once in the caller's job group, and return their results in order."""
+    """Run the steps at once in the caller's job group, and return their results in order.
+
+    The last tasks of one Spark job then leave no cores idle.
+    """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         # Every thread needs its own copy of the job properties, so each step is wrapped anew.
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

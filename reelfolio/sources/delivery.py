@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -25,16 +27,37 @@ TEXT_FILES = {
 
 # `monotonically_increasing_id` counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 1 << 33
-_NUMBERS_PER_FILE = 1 << 42
+# Line numbers set aside for each byte of a file, which is ample even for compressed text.
+_NUMBERS_PER_BYTE = 1 << 10
+
+
+def _decoded_line() -> Column:
+    return F.make_valid_utf8("value").alias("line")
 
 
 @dataclass(frozen=True)
 class RawInput:
-    """The `(line_no, line)` rows of one input, and its first line (None if it is empty)."""
+    """The `(line_no, line)` rows of one input, where the lowest number marks the first line.
+
+    `text_files` lists, in order, the files that the lines come from, if they are text.
+    """
 
     lines: DataFrame
-    header: str | None
-    header_no: int | None
+    text_files: Sequence[str] = ()
+
+    @property
+    def _is_first(self) -> Column:
+        return F.col("line_no") == self.lines.agg(F.min("line_no")).scalar()
+
+    @cached_property
+    def header(self) -> str | None:
+        """The first line, or None if there is none. Of text, only the start is read."""
+        if self.text_files:
+            texts = (self.lines.sparkSession.read.text(unquote(uri)) for uri in self.text_files)
+            starts = (text.select(_decoded_line()) for text in texts)
+        else:
+            starts = [self.lines.where(self._is_first)]
+        return next((row.line for start in starts for row in start.take(1)), None)
 
     @property
     def is_header(self) -> Column:
@@ -49,7 +72,7 @@ class RawInput:
     @property
     def after_first(self) -> DataFrame:
         """All lines but the first; repetitions of it stay."""
-        return self.lines.where(~F.col("line_no").eqNullSafe(self.header_no))
+        return self.lines.where(~self._is_first)
 
     def digest(self) -> str:
         """Identifies the input by its lines, wherever it lies and however it is split."""
@@ -58,19 +81,12 @@ class RawInput:
         return f"{count}-{int(total or 0) % (1 << 64):016x}"
 
 
-def from_line_table(lines: DataFrame) -> RawInput:
-    """Treat numbered lines as an input; the lowest number marks the header."""
-    lowest = lines.agg(F.min("line_no")).scalar()
-    first = lines.where(F.col("line_no") == lowest).first()
-    return RawInput(lines, first.line, first.line_no) if first else RawInput(lines, None, None)
-
-
 def _number_across_files(lines: DataFrame, parts: list[str]) -> DataFrame:
     """Give each file its own range of numbers. The broadcast is the listing that Spark holds."""
     bases = pa.table(
         {
             "file_name": [part.rpartition("/")[2] for part in parts],
-            "base": [index * _NUMBERS_PER_FILE for index in range(len(parts))],
+            "base": [index * (2**63 // len(parts)) for index in range(len(parts))],
         }
     )
     based = lines.join(F.broadcast(lines.sparkSession.createDataFrame(bases)), "file_name", "left")
@@ -81,24 +97,18 @@ def scan_lines(spark: SparkSession, path: str) -> RawInput:
     """Read a UTF-8 text file, or a folder of them in name order, replacing undecodable bytes.
 
     A line is numbered from the byte offset of its split. That keeps file order without counting
-    the file first; the numbers are the usual ones in the first split and have gaps after it.
+    the file first. The first split of a single file has the usual numbers; later ones have gaps.
     """
     text = spark.read.text(path)
     parts = sorted(text.inputFiles())
-    line = F.make_valid_utf8("value").alias("line")
-    in_split = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    start = F.col("_metadata.file_block_start")
-    # A split also owns the line that begins exactly at its end, so later splits skip a number.
-    line_no = (start + (start > 0).cast("long") + in_split + 1).alias("line_no")
+    line = _decoded_line()
+    start = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE
+    line_no = (start + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1).alias("line_no")
     if len(parts) > 1:
         lines = _number_across_files(text.select(line_no, line, "_metadata.file_name"), parts)
     else:
         lines = text.select(line_no, line)
-    for index, part in enumerate(parts):
-        first = spark.read.text(unquote(part)).select(line).first()
-        if first:
-            return RawInput(lines, first.line, index * _NUMBERS_PER_FILE + 1)
-    return RawInput(lines, None, None)
+    return RawInput(lines, parts)
 
 
 @dataclass(frozen=True)
@@ -118,7 +128,7 @@ class Delivery:
         path = self.path(name)
         if path.endswith(TEXT_FILES[name]):
             return scan_lines(self.spark, path)
-        return from_line_table(scan_parquet(self.spark, path, schemas.LINES))
+        return RawInput(scan_parquet(self.spark, path, schemas.LINES))
 
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of the named inputs does."""

@@ -1,5 +1,6 @@
 """Files in and out: text, CSV, typed tables, keyed tables and scratch space."""
 
+import bz2
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -45,6 +46,22 @@ def test_line_numbers_keep_file_order_across_splits_and_files(spark, tmp_path, s
         assert in_order(raw.after_first) == in_order(raw.body) == lines[1:]
 
 
+def test_the_first_line_is_found_when_small_files_share_a_task(spark, tmp_path):
+    lines = ["x" * length for length in range(1, 41)]
+    for position, line in enumerate(lines):
+        (tmp_path / f"{position:02}.csv").write_text(line)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        assert in_order(scan_lines(spark, str(tmp_path)).after_first) == lines[1:]
+
+
+def test_line_numbers_keep_their_order_in_a_split_compressed_file(spark, tmp_path):
+    lines = [str(number // 8) for number in range(100_000)]
+    path = tmp_path / "lines.csv.bz2"
+    path.write_bytes(bz2.compress("\n".join(lines).encode(), compresslevel=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(path.stat().st_size // 3)}):
+        assert in_order(scan_lines(spark, str(path)).lines) == lines
+
+
 def test_an_empty_text_file_has_no_lines(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     assert rows_of(scan_lines(spark, str(tmp_path / "empty.csv")).body) == []
