@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelfolio.functions.scoring import clip_to_scale
 from reelfolio.models.tastes import TasteModel
+from reelfolio.operators.joins import prefilter
 from reelfolio.operators.ranking import with_place
 from reelfolio.parallel import ship_with_tasks
 from reelfolio.sources.scratch import materialize
@@ -159,13 +160,13 @@ def recommend(
             "settled": F.lit(False),
         }
     )
-    finished, place = [], F.col("place")
+    finished, history, place = [], ratings, F.col("place")
     for first in count(1, shelf_size):
         last = first + shelf_size - 1
         on_shelf = ranked.where(place.between(first, last))
         shelf = _load_shelf(on_shelf, ranked.where(place > last), len(model.factors))
         seen = (
-            ratings.join(F.broadcast(on_shelf.select("movie_id", place)), "movie_id")
+            history.join(F.broadcast(on_shelf.select("movie_id", place)), "movie_id")
             .groupBy("user_id")
             .agg(F.collect_set((place - first).cast("int")).alias("seen"))
         )
@@ -176,3 +177,4 @@ def recommend(
         if shelf.top_ceilings[-1] == _NOTHING or searching.isEmpty():
             return _as_rows(reduce(DataFrame.union, [*finished, searched]), model.mean)
         finished.append(searched.where("settled"))
+        history = prefilter(ratings, searching.select("user_id"))

@@ -79,7 +79,8 @@ def genre_movie_pages(
 ) -> DataFrame:
     """Each genre's movie ids in ascending order, cut into lists of `page_size` numbered from 1.
 
-    This is the genre index for a catalogue of any size: no task holds more than its pages.
+    This is the genre index for a catalogue of any size: no task holds more than its pages, and the
+    broadcast has one row per listed genre.
     """
     if not 0 < page_size <= MAX_LIST_LENGTH:
         raise ValueError(f"page_size must be from 1 to {MAX_LIST_LENGTH}, not {page_size}")
