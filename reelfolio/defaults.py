@@ -1,4 +1,4 @@
-"""Default parameters of the scoring model. Every job lets its caller override them."""
+"""Conventions of the data, and the default parameters of the scoring model."""
 
 from datetime import datetime, timezone
 

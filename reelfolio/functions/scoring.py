@@ -49,9 +49,9 @@ def clip_to_scale(estimate: Column) -> Column:
     return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def _log_fade(weeks: Column) -> Column:
+def _log_fade(weeks: Column, rate: float) -> Column:
     late = (weeks - 1).cast("double")
-    return F.when(weeks <= 1, 0.0).otherwise(-FADE_RATE * late * late)
+    return F.when(weeks <= 1, 0.0).otherwise(-rate * late * late)
 
 
 def _rating_base(rating: Column, weeks: Column, recent: str) -> Column:
@@ -66,13 +66,15 @@ def rating_hotness(
     rated_at: Column,
     as_of: datetime = AS_OF,
     recent: Literal["null", "undecayed"] = "null",
+    fade_rate: float = FADE_RATE,
 ) -> Column:
     """The logarithm of a positive rating, at least 1, fading steeply after its first week.
 
-    `recent` says whether a rating up to a week old gets no score or its full one.
+    The fade is `exp(-fade_rate * (weeks - 1)²)`. `recent` says whether a rating up to a week old
+    gets no score or its full one.
     """
     weeks = age_in_weeks(rated_at, as_of)
-    return _rating_base(rating, weeks, recent) * F.exp(_log_fade(weeks))
+    return _rating_base(rating, weeks, recent) * F.exp(_log_fade(weeks, fade_rate))
 
 
 def log_rating_hotness(
@@ -80,10 +82,11 @@ def log_rating_hotness(
     rated_at: Column,
     as_of: datetime = AS_OF,
     recent: Literal["null", "undecayed"] = "null",
+    fade_rate: float = FADE_RATE,
 ) -> Column:
     """The logarithm of `rating_hotness`, which still orders ratings after that has reached 0."""
     weeks = age_in_weeks(rated_at, as_of)
-    return F.log(_rating_base(rating, weeks, recent)) + _log_fade(weeks)
+    return F.log(_rating_base(rating, weeks, recent)) + _log_fade(weeks, fade_rate)
 
 
 def engagement(counts: Sequence[Column], weights: Sequence[float] = ENGAGEMENT_WEIGHTS) -> Column:
@@ -100,8 +103,9 @@ def engagement_hotness(
     uploaded_at: Column,
     as_of: datetime = AS_OF,
     weights: Sequence[float] = ENGAGEMENT_WEIGHTS,
+    fade_rate: float = FADE_RATE,
 ) -> Column:
     """The logarithm of an item's engagement, fading steeply after its first full week."""
     total = engagement([count.cast("double") for count in counts], weights)
-    fade = F.exp(_log_fade(elapsed_weeks(uploaded_at, as_of)))
+    fade = F.exp(_log_fade(elapsed_weeks(uploaded_at, as_of), fade_rate))
     return F.log(F.greatest(total, F.lit(1.0))) * fade

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfolio.defaults import AS_OF, ENGAGEMENT_WEIGHTS, MIN_RELEVANCE
+from reelfolio.defaults import AS_OF, ENGAGEMENT_WEIGHTS, FADE_RATE, MIN_RELEVANCE
 from reelfolio.functions import scoring
 from reelfolio.functions.dates import age_in_weeks, elapsed_weeks
 from reelfolio.operators import profiling, timeline
@@ -75,14 +76,24 @@ def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rater_profiles(Store(spark, data_dir).ratings)
 
 
-def rating_hotness(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Weight every rating that is over a week old by how recent it is."""
+def rating_hotness(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    recent: Literal["null", "undecayed"] = "null",
+    fade_rate: float = FADE_RATE,
+) -> DataFrame:
+    """Weight every rating that is over a week old by how recent it is.
+
+    With `recent="undecayed"` newer ratings get their full weight instead of none.
+    """
     rating, rated_at = F.col("rating"), F.col("rated_at")
     return Store(spark, data_dir).ratings.withColumns(
         {
             "weeks": age_in_weeks(rated_at, as_of),
-            "hotness": scoring.rating_hotness(rating, rated_at, as_of),
-            "log_hotness": scoring.log_rating_hotness(rating, rated_at, as_of),
+            "hotness": scoring.rating_hotness(rating, rated_at, as_of, recent, fade_rate),
+            "log_hotness": scoring.log_rating_hotness(rating, rated_at, as_of, recent, fade_rate),
         }
     )
 
@@ -101,6 +112,7 @@ def engagement_hotness(
     *,
     as_of: datetime = AS_OF,
     weights: Sequence[float] = ENGAGEMENT_WEIGHTS,
+    fade_rate: float = FADE_RATE,
 ) -> DataFrame:
     """Score uploaded items by weighted plays, downloads, likes and favourites, fading with age."""
     counts, uploaded_at = [F.col(name) for name in _COUNTERS], F.col("uploaded_at")
@@ -108,5 +120,5 @@ def engagement_hotness(
         "track_id",
         scoring.engagement(counts, weights).alias("engagement"),
         elapsed_weeks(uploaded_at, as_of).alias("weeks"),
-        scoring.engagement_hotness(counts, uploaded_at, as_of, weights).alias("hotness"),
+        scoring.engagement_hotness(counts, uploaded_at, as_of, weights, fade_rate).alias("hotness"),
     )

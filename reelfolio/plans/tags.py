@@ -31,11 +31,22 @@ def tag_movie_weights(
 
 
 def tag_leaderboard(
-    spark: SparkSession, data_dir: str, *, min_relevance: float = MIN_RELEVANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_relevance: float = MIN_RELEVANCE,
+    decay: bool = False,
+    current_year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Rank all tag names by the popularity-weighted mean rating of their movies."""
+    """Rank all tag names by the popularity-weighted mean rating of their movies.
+
+    With `decay`, the ratings are first discounted by their age.
+    """
     store = Store(spark, data_dir)
-    stats = movie_stats(store.movies, store.ratings)
+    if decay:
+        stats = movie_stats_decayed(store.movies, store.ratings, current_year)
+    else:
+        stats = movie_stats(store.movies, store.ratings)
     return tags.tag_leaderboard(tags.join_tag_movies(store.genome, stats, min_relevance))
 
 
