@@ -75,14 +75,16 @@ def _improve_lists(users: pa.RecordBatch, shelf: _Shelf, k: int) -> pa.RecordBat
         if not len(active):
             break
         new_scores = tastes[active] @ shelf.tastes[start:stop].T + shelf.offsets[start:stop]
-        new_movies = np.broadcast_to(shelf.movie_ids[start:stop], new_scores.shape)
         barred = ~settled[seen_by] & (seen_at >= start) & (seen_at < stop)
         new_scores[np.searchsorted(active, seen_by[barred]), seen_at[barred] - start] = _NOTHING
 
-        pool = np.hstack([scores[active], new_scores])
+        gains = new_scores.max(axis=1) > scores[active].min(axis=1)
+        gainers, new_scores = active[gains], new_scores[gains]
+        new_movies = np.broadcast_to(shelf.movie_ids[start:stop], new_scores.shape)
+        pool = np.hstack([scores[gainers], new_scores])
         best = np.argpartition(pool, -k, axis=1)[:, -k:]
-        scores[active] = np.take_along_axis(pool, best, axis=1)
-        movies[active] = np.take_along_axis(np.hstack([movies[active], new_movies]), best, axis=1)
+        scores[gainers] = np.take_along_axis(pool, best, axis=1)
+        movies[gainers] = np.take_along_axis(np.hstack([movies[gainers], new_movies]), best, axis=1)
         settled[active] = scores[active].min(axis=1) >= shelf.best_possible(stop, reach[active])
     kept = {name: users[name] for name in users.schema.names if name != "seen"}
     lists = {"best_movies": _as_lists(movies), "best_scores": _as_lists(scores)}
