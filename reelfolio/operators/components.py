@@ -1,49 +1,84 @@
-"""Connected components of a graph of any size or diameter."""
+"""Connected components of a graph of any size or diameter, whose nodes are whole numbers."""
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.operators.joins import adaptive_join
-from reelfolio.sources.scratch import materialize
+from reelfolio.parallel import ship_with_tasks
+from reelfolio.sources.scratch import materialize, release
 
+ship_with_tasks(__name__)
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders; a node without one stays."""
-    joined = rows.join(leaders.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+# A task contracts this many Arrow batches of edges at a time.
+_BATCHES_PER_PIECE = 64
 
 
-def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node with an edge, the one with the lowest lot among itself and its neighbours."""
-    a_leads = F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b")
-    candidate = F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("candidate")
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), candidate)
-        .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(step), "candidate")).alias("leader"))
-    )
+def merge_classes(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Unite the classes of `a[i]` and `b[i]`. `least` maps each index to the least of its class."""
+    least = least.copy()
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(least, shortened := least[least]):
+            least = shortened
+    return least
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each `node` its `component`, named after the least member, and that one's `size`.
+def _contract(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    """Give the nodes of each piece of the edges a leader, drawn from their component within it."""
+    while piece := list(islice(batches, _BATCHES_PER_PIECE)):
+        ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in piece])
+        nodes, places = np.unique(ends, return_inverse=True)
+        lots = np.random.default_rng(step).permutation(len(nodes))
+        least = merge_classes(np.arange(len(nodes)), *np.split(lots[places], 2))
+        yield pa.record_batch({"node": nodes, "leader": nodes[np.argsort(lots)][least[lots]]})
+
 
-    `edges` has the columns `a` and `b`. This is randomised contraction: every node merges into a
-    leader drawn from its neighbourhood, which removes a constant part of the nodes per step on
-    average. Even a long chain is gone in a logarithmic number of steps.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """A stored table of `(node, label)`: the ends of the edges `(a, b)`, labelled by component.
+
+    A label is one of the component's nodes. Tasks contract bounded pieces of the edges, and the
+    leaders that one node got in different pieces are linked in the next, smaller graph. Leaders
+    are drawn by lot, so even a long chain is gone in a logarithmic number of steps. The pieces
+    are sorted, so that a repeated task draws the same leaders.
     """
-    labelled = nodes.withColumn("label", F.col("node"))
-    remaining = edges
+    steps = []
     for step in count():
-        remaining = materialize(remaining.where(F.col("a") != F.col("b")).distinct())
-        if remaining.isEmpty():
+        pieces = edges.select("a", "b").hint("rebalance", "a").sortWithinPartitions("a", "b")
+        led = pieces.mapInArrow(partial(_contract, step=step), "node long, leader long")
+        leaders = led.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+        steps.append(materialize(leaders.withColumn("label", F.array_min("leaders"))))
+        rivals = steps[-1].select(F.col("label").alias("a"), F.explode("leaders").alias("b"))
+        edges = rivals.where(F.col("a") != F.col("b"))
+        if edges.isEmpty():
             break
-        leaders = materialize(_elect_leaders(remaining, step))
-        labelled = _follow(labelled, "label", leaders)
-        remaining = _follow(_follow(remaining, "a", leaders), "b", leaders)
+    labels = steps[-1].select("node", "label")
+    if len(steps) > 1:
+        for earlier in reversed(steps[:-1]):
+            labels = relabel(earlier.select("node", "label"), labels)
+        labels = materialize(labels)
+        release(*steps)
+    return labels
+
+
+def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each `label` that is a node in `labels` by that node's label."""
+    renamed = labels.select(F.col("node").alias("label"), F.col("label").alias("new_label"))
+    joined = rows.join(renamed, "label", "left")
+    return joined.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each `node` its `component`, named after the least member, and that one's `size`."""
+    labelled = relabel(nodes.withColumn("label", F.col("node")), component_labels(edges))
     labelled = materialize(labelled)
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

@@ -13,6 +13,8 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key is hot when it would fill more than this part of an average shuffle partition.
 _HOT_PART = 0.25
+# Rows are told apart by their columns of these types, which are cheap to read and to hash.
+_ID_TYPES = ("int", "bigint", "timestamp")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,6 +33,35 @@ def adaptive_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     return rows.join(table.coalesce(shuffle_partitions(rows.sparkSession)), key, how)
 
 
+def spare_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that no column of `rows` has, whatever its case."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish = f"_{wish}"
+    return wish
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a stored per-key table whose `count` is each key's number of rows.
+
+    The rows of a hot key are spread over several partitions by their hash, and its row of the
+    table is repeated for each. Only the hot keys are broadcast: at most four per partition.
+    """
+    salt = spare_name(rows, "_salt")
+    total = table.agg(F.sum(count)).first()[0] or 0
+    share = max(total * _HOT_PART / shuffle_partitions(rows.sparkSession), 1)
+    salts = F.greatest(F.ceil(F.col(count) / share), F.lit(1))
+    hot = table.where(F.col(count) > share).select(key, salts.alias(salt))
+    lot = F.xxhash64(key, *(rows[i] for i, kind in enumerate(rows.dtypes) if kind[1] in _ID_TYPES))
+    spread = rows.join(F.broadcast(hot), key, "left").withColumn(
+        salt, F.pmod(lot, F.coalesce(salt, F.lit(1)))
+    )
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, salt], how).drop(salt)
+
+
 def row_bytes(table: DataFrame) -> int:
     """The memory that one row takes, without the contents of its strings and lists."""
     return 8 * (len(table.columns) + 1)

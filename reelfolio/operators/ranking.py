@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.functions.arrays import number_list
-from reelfolio.operators.joins import shuffle_partitions
+from reelfolio.operators.joins import shuffle_partitions, spare_name
 from reelfolio.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -61,4 +61,6 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, k: in
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """One row per key: the first in `order`."""
-    return top_k_per_group(rows, keys, order, 1).drop("place")
+    place = spare_name(rows, "place")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)

@@ -16,6 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     system, location = _resolve(spark, path)
@@ -77,6 +83,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has created under a random name of its own choosing."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of all files under `paths`; no content is read."""
     listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)

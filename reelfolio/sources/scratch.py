@@ -6,7 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
@@ -16,13 +20,14 @@ from reelfolio.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A table this small is read by one task, so that grouping or sorting it needs no shuffle.
-ONE_TASK_BYTES = 128 << 10
-
 # Short-lived tables skip dictionary encoding. They are written faster, and their size on disk
 # stays a fair guide to their size in memory even when rows repeat.
 PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
+# The folders that `materialize` has made in this run. Nothing else is ever released.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -66,12 +71,40 @@ def materialize(rows: DataFrame, **read_as: DataType) -> DataFrame:
     """Compute `rows` once into a shared table and return that table, with its lineage cut.
 
     The table outlives any executor, lets later steps read single columns, and tells the planner
-    its true size. It lasts until the application ends. `read_as` gives columns another type
-    that has the same stored form.
+    its true size. It lasts until it is released or the application ends. `read_as` gives columns
+    another type that has the same stored form.
     """
     spark = rows.sparkSession
     path = _unused_path(_intermediates(spark, shared_folder(spark)), "table")
     rows.write.options(**PLAIN_ENCODING).parquet(path)
     types = {field.name: field.dataType for field in rows.schema}
     table = spark.read.schema(columns(**(types | read_as))).parquet(path)
-    return table.coalesce(1) if files.size_of(spark, path) <= ONE_TASK_BYTES else table
+    _FOLDERS[table] = path
+    _SCOPE.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _FOLDERS.pop(table, None)) is not None:
+            files.remove_own_folder(table.sparkSession, folder)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then release the `earlier` one that it came from."""
+    table = materialize(rows)
+    release(earlier)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table that this thread materializes within the block, when the block ends."""
+    made: list[DataFrame] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        release(*made)

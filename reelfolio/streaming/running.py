@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelfolio.settings import session_settings
 from reelfolio.sources import files
 from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.parquet import RECIPE_FILE
@@ -41,26 +41,6 @@ class LiveTable:
         return self.read()
 
 
-@contextmanager
-def _session_settings(
-    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
-) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}
-        unset = {name: value for name, value in defaults.items() if before[name] is None}
-        try:
-            for name, value in {**unset, **overrides}.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class Run:
     """Where and how a stream runs.
@@ -95,7 +75,8 @@ class Run:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         writer = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger)
-        with _session_settings(spark, _STATE_DEFAULTS, sizing):
+        # A stream copies the session's settings as it starts, so they need to hold only that long.
+        with _SETTINGS_LOCK, session_settings(spark, _STATE_DEFAULTS, sizing):
             return writer.start()
 
 
