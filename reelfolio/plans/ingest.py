@@ -107,14 +107,16 @@ def quarantine_delivery(
 
 
 def _account_for(name: str, raw: RawInput, written: DataFrame) -> DataFrame:
-    """One row of counts from an input, and one from the table written from it."""
-    lines = raw.lines.agg(
-        F.count("*").alias("lines_read"), F.count_if(raw.is_header).alias("header_lines")
-    )
-    rows = written.agg(
-        F.count("*").alias("rows_written"), F.count_distinct("movie_id").alias("distinct_movies")
+    """What became of an input's lines, with the rows counted in the table written from it."""
+    read, headers = (F.lit(count).cast("long") for count in raw.count_lines())
+    return written.agg(
+        F.lit(name).alias("table_name"),
+        read.alias("lines_read"),
+        headers.alias("header_lines"),
+        F.count("*").alias("rows_written"),
+        (read - headers - F.count("*")).alias("lines_dropped"),
+        F.count_distinct("movie_id").alias("distinct_movies"),
     )
-    return lines.unionByName(rows, allowMissingColumns=True).withColumn("table_name", F.lit(name))
 
 
 def ingest_delivery(
@@ -148,12 +150,4 @@ def ingest_delivery(
         return _account_for(name, raw, save_table(clean(raw.body, on_error=on_error), folder, name))
 
     accounts = side_by_side(spark, *(partial(ingest, name) for name in cleaners))
-    counts = reduce(DataFrame.unionByName, accounts)
-    read, headers, written = F.sum("lines_read"), F.sum("header_lines"), F.sum("rows_written")
-    return counts.groupBy("table_name").agg(
-        read.alias("lines_read"),
-        headers.alias("header_lines"),
-        written.alias("rows_written"),
-        (read - headers - written).alias("lines_dropped"),
-        F.sum("distinct_movies").alias("distinct_movies"),
-    )
+    return reduce(DataFrame.union, accounts)

@@ -8,7 +8,7 @@ from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelfolio import schemas
@@ -45,9 +45,18 @@ class RawInput:
     lines: DataFrame
     text_files: Sequence[str] = ()
 
-    @property
-    def _is_first(self) -> Column:
-        return F.col("line_no") == self.lines.agg(F.min("line_no")).scalar()
+    @cached_property
+    def _opening(self) -> Row:
+        """In one pass: the number of lines, and the `first` line with how often it comes.
+
+        Only lines that begin with something other than a digit are told apart, as headers do and
+        records do not, so next to nothing is shuffled. Any other first line is reported as null.
+        """
+        worded = F.when(~F.col("line").rlike("^[0-9]"), F.col("line")).alias("line")
+        tallies = F.min("line_no").alias("at"), F.count("*").alias("n")
+        kinds = self.lines.groupBy(worded).agg(*tallies)
+        first = F.min(F.struct("at", "line", "n")).alias("first")
+        return kinds.agg(F.zeroifnull(F.sum("n")).alias("total"), first).first()
 
     @cached_property
     def header(self) -> str | None:
@@ -55,9 +64,18 @@ class RawInput:
         if self.text_files:
             texts = (self.lines.sparkSession.read.text(unquote(uri)) for uri in self.text_files)
             starts = (text.select(_decoded_line()) for text in texts)
-        else:
-            starts = [self.lines.where(self._is_first)]
-        return next((row.line for start in starts for row in start.take(1)), None)
+            return next((row.line for start in starts for row in start.take(1)), None)
+        first = self._opening.first
+        if first and first.line is None:
+            return self.lines.where(F.col("line_no") == first.at).first().line
+        return first and first.line
+
+    def count_lines(self) -> tuple[int, int]:
+        """The numbers of all lines and of header lines."""
+        total, first = self._opening
+        if first and first.line is not None:
+            return total, first.n
+        return total, self.lines.where(self.is_header).count()
 
     @property
     def is_header(self) -> Column:
@@ -72,40 +90,34 @@ class RawInput:
     @property
     def after_first(self) -> DataFrame:
         """All lines but the first; repetitions of it stay."""
-        return self.lines.where(~self._is_first)
-
-    def digest(self) -> str:
-        """Identifies the input by its lines, wherever it lies and however it is split."""
-        checksum = F.sum(F.xxhash64("line").cast("decimal(38,0)"))
-        count, total = self.lines.agg(F.count("*"), checksum).first()
-        return f"{count}-{int(total or 0) % (1 << 64):016x}"
+        return self.lines.where(F.col("line_no") != self.lines.agg(F.min("line_no")).scalar())
 
 
 def _number_across_files(lines: DataFrame, parts: list[str]) -> DataFrame:
     """Give each file its own range of numbers. The broadcast is the listing that Spark holds."""
-    bases = pa.table(
-        {
-            "file_name": [part.rpartition("/")[2] for part in parts],
-            "base": [index * (2**63 // len(parts)) for index in range(len(parts))],
-        }
+    starts = [index * (2**63 // len(parts)) for index in range(len(parts))]
+    bases = lines.sparkSession.createDataFrame(pa.table({"file_path": parts, "base": starts}))
+    # Spark writes a URI without a host now with one slash and now with three.
+    place = F.regexp_replace("file_path", "^([^/]*)/+", "$1/")
+    based = lines.withColumn("file_path", place).join(
+        F.broadcast(bases.withColumn("file_path", place)), "file_path", "left"
     )
-    based = lines.join(F.broadcast(lines.sparkSession.createDataFrame(bases)), "file_name", "left")
     return based.select((F.col("base") + F.col("line_no")).alias("line_no"), "line")
 
 
 def scan_lines(spark: SparkSession, path: str) -> RawInput:
-    """Read a UTF-8 text file, or a folder of them in name order, replacing undecodable bytes.
+    """Read a UTF-8 text file, or a tree of them in path order, replacing undecodable bytes.
 
     A line is numbered from the byte offset of its split. That keeps file order without counting
     the file first. The first split of a single file has the usual numbers; later ones have gaps.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(path, recursiveFileLookup=True)
     parts = sorted(text.inputFiles())
     line = _decoded_line()
     start = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE
     line_no = (start + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1).alias("line_no")
     if len(parts) > 1:
-        lines = _number_across_files(text.select(line_no, line, "_metadata.file_name"), parts)
+        lines = _number_across_files(text.select(line_no, line, "_metadata.file_path"), parts)
     else:
         lines = text.select(line_no, line)
     return RawInput(lines, parts)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,12 +37,6 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in all files under `path`."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names in `folder` that match a glob; none if it is missing. A file lists itself."""
     system, location = _resolve(spark, folder)
@@ -89,8 +86,37 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def sibling(spark: SparkSession, path: str, name: str) -> str:
+    """The path of `name` in the folder that holds `path`."""
+    system, location = _resolve(spark, path)
+    return child(system.makeQualified(location).getParent().toString(), name)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path at which nothing lies yet."""
+    (system, location), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
+def concatenate(spark: SparkSession, lead: str, parts: Sequence[str], target: str) -> None:
+    """Write a new file of the text `lead` and then the bytes of `parts`, which are streamed."""
+    system, location = _resolve(spark, target)
+    with closing(system.create(location, False)) as whole:
+        whole.write(lead.encode())
+        for source, part in (_resolve(spark, part) for part in parts):
+            with closing(source.open(part)) as stream:
+                stream.transferTo(whole)
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path` and a `version` of each file under `paths`; no content is read."""
+    found = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return found.select("path", F.xxhash64("path", "length", "modificationTime").alias("version"))
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of all files under `paths`; no content is read."""
-    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("version")))
+    return listing(spark, *paths).coalesce(1).agg(digest).first()[0]

@@ -7,7 +7,8 @@ table is therefore a base folder plus folders of changed rows, and the newest ro
     commits/<number>-<label> the list of data folders that make up this version
 
 A version exists from the moment that its commit file does. A job that stops before then leaves
-the table as it was, and a job that is run again finds its label and does nothing.
+the table as it was, and a job that is run again finds its label and does nothing. A handle
+removes the folders that it wrote itself once they are in neither of the last two versions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ _REWRITE_SHARE = 0.25
 class KeyedTable:
     """A handle on the table as it was when opened, plus the handle's own commits.
 
-    Key columns must not be null. One job at a time may write; any number may read.
+    Key columns must not be null. One job at a time may write; any number may read, and a reader
+    has until the second commit after it opened the table. `labels` lists the commits in order.
     """
 
     def __init__(
@@ -42,13 +44,14 @@ class KeyedTable:
         self._spark, self._schema, self.key = spark, schema, list(key)
         self._data, self._log = files.child(path, "data"), files.child(path, "commits")
         commits = files.names_in(spark, self._log, "[0-9]*")
-        self._labels = {name.partition("-")[2] for name in commits}
+        self.labels = [name.partition("-")[2] for name in commits]
         latest = files.read_note(spark, files.child(self._log, commits[-1])) if commits else "[]"
         self._folders: list[str] = json.loads(latest)
+        self._written: set[str] = set()
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is already part of the table."""
-        return label in self._labels
+        return label in self.labels
 
     def read(self) -> DataFrame:
         """The current rows. The base is only filtered by the changed keys, never regrouped."""
@@ -65,7 +68,7 @@ class KeyedTable:
             self._commit(self._compacted([*self._folders, self._write(rows)]), label)
 
     def unused_folders(self) -> list[str]:
-        """Data folders of older versions and stopped jobs, for housekeeping between runs."""
+        """Data folders that the current version does not need, for housekeeping between runs."""
         unused = set(files.names_in(self._spark, self._data)) - set(self._folders)
         return [files.child(self._data, name) for name in sorted(unused)]
 
@@ -74,6 +77,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
+        self._written.add(folder)
         rows.select(*self._schema.names).write.parquet(files.child(self._data, folder))
         return folder
 
@@ -109,10 +113,13 @@ class KeyedTable:
     def _commit(self, folders: list[str], label: str) -> None:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        number = f"{len(self._labels):010d}"
+        number = f"{len(self.labels):010d}"
         if files.names_in(self._spark, self._log, f"{number}-*"):
             raise FileExistsError(f"another job has committed to {self._log} meanwhile")
         note = files.child(self._log, f"{number}-{label}")
         files.write_note(self._spark, note, json.dumps(folders))
-        self._labels.add(label)
+        self.labels.append(label)
+        for folder in self._written - {*folders, *self._folders}:
+            files.remove_own_folder(self._spark, files.child(self._data, folder))
+            self._written.remove(folder)
         self._folders = folders

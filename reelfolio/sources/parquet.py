@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import lru_cache
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +17,7 @@ from reelfolio.schemas import check_schema
 from reelfolio.sources import files
 
 RECIPE_FILE = "_RECIPE"
+REPLACED_FOLDER = "_replaced"
 
 # How the names begin that a finished or an interrupted write leaves in its folder.
 _OUTPUT_NAMES = ("part-", "genre=", "_SUCCESS", "_temporary", "__magic", RECIPE_FILE)
@@ -31,20 +36,38 @@ def _check_files(spark: SparkSession, path: str, version: int, declared: str) ->
     check_schema(spark.read.parquet(path).schema, StructType.fromJson(json.loads(declared)), path)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but the output of an earlier Spark write.
-
-    Spark's overwrite mode empties its target first, so a mistyped path would cost real files.
-    """
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the output of a Spark write: it may be mistyped."""
     for name in files.names_in(spark, path):
         if not name.lstrip(".").startswith(_OUTPUT_NAMES):
             raise FileExistsError(f"{path} is not an earlier output; it holds {name}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a block a draft path beside `path`, which takes its place if the block succeeds.
+
+    A failed write thus leaves the earlier output as it was. After a successful one it lies in the
+    folder `_replaced` beside the new output, to be restored or cleared by whoever owns it.
+    """
+    _require_replaceable(spark, path)
+    run = uuid.uuid4().hex
+    draft = files.sibling(spark, path, f"_draft-{run}")
+    try:
+        yield draft
+    except BaseException:
+        files.remove_own_folder(spark, draft)
+        raise
+    if files.exists(spark, path):
+        name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{run[:8]}-{PurePosixPath(path).name}"
+        files.move(spark, path, files.sibling(spark, path, f"{REPLACED_FOLDER}/{name}"))
+    files.move(spark, draft, path)
+
+
 def sink_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of an earlier one and return the written rows."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,9 +76,8 @@ def sink_by_genre(rows: DataFrame, path: str) -> DataFrame:
 
     Every task writes its own share of each genre, so a large genre never meets in one task.
     """
-    require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "STATIC").partitionBy("genre")
-    writer.parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy("genre").parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

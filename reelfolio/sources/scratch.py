@@ -13,9 +13,7 @@ from functools import lru_cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
-from reelfolio.schemas import columns
 from reelfolio.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,18 +65,16 @@ def _intermediates(spark: SparkSession, shared: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, **read_as: DataType) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table and return that table, with its lineage cut.
 
     The table outlives any executor, lets later steps read single columns, and tells the planner
-    its true size. It lasts until it is released or the application ends. `read_as` gives columns
-    another type that has the same stored form.
+    its true size. It lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
     path = _unused_path(_intermediates(spark, shared_folder(spark)), "table")
     rows.write.options(**PLAIN_ENCODING).parquet(path)
-    types = {field.name: field.dataType for field in rows.schema}
-    table = spark.read.schema(columns(**(types | read_as))).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[table] = path
     _SCOPE.get([]).append(table)
     return table

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
+import csv
+import io
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfolio import schemas
 from reelfolio.sources import files
-from reelfolio.sources.parquet import require_replaceable
-from reelfolio.sources.scratch import materialize, output_folder
-
-# The most rows that one task is asked to sort and write as a single file.
-ROWS_PER_FILE = 10_000_000
+from reelfolio.sources.parquet import replacing
+from reelfolio.sources.scratch import output_folder
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 _DIALECT = {
@@ -27,10 +26,20 @@ _DIALECT = {
 }
 
 
+def _write(rows: DataFrame, path: str, header: bool) -> None:
+    rows.write.option("timeZone", "UTC").csv(path, header=header, **_DIALECT)
+
+
+def _header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()
+
+
 def sink_csv(rows: DataFrame, path: str, header: bool = False) -> None:
     """Export a table of any size as a folder of CSV files, in place of earlier output."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.option("timeZone", "UTC").csv(path, mode="overwrite", header=header, **_DIALECT)
+    with replacing(rows.sparkSession, path) as draft:
+        _write(rows, draft, header)
 
 
 def sink_csv_single(
@@ -39,20 +48,23 @@ def sink_csv_single(
     order_by: Sequence[Column | str],
     header: bool = False,
     replace: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
-    """Export a report as a folder with one sorted CSV file, and return the exported rows.
+) -> None:
+    """Export a table as a folder with exactly one sorted CSV file, however long it is.
 
-    An existing path is refused unless `replace` is set. The rows are counted first: a report
-    too long for one task continues in further numbered files, still in order.
+    An existing path is refused unless `replace` is set. Tasks sort and format ranges of the rows
+    side by side; all that is serial is appending their finished bytes to the one file.
     """
-    if not replace and files.exists(rows.sparkSession, path):
+    spark = rows.sparkSession
+    if not replace and files.exists(spark, path):
         raise FileExistsError(f"{path} already exists")
-    report = materialize(rows)
-    parts = math.ceil(report.count() / rows_per_file)
-    arranged = report.repartitionByRange(parts, *order_by) if parts > 1 else report.coalesce(1)
-    sink_csv(arranged.sortWithinPartitions(*order_by), path, header)
-    return report
+    with replacing(spark, path) as draft:
+        ranges = files.child(draft, "ranges")
+        _write(rows.orderBy(*order_by), ranges, header=False)
+        names = sorted(files.names_in(spark, ranges, "part-*"), key=lambda name: (len(name), name))
+        lead = _header_line(rows.columns) if header else ""
+        parts = [files.child(ranges, name) for name in names]
+        files.concatenate(spark, lead, parts, files.child(draft, "part-00000.csv"))
+        files.remove_own_folder(spark, ranges)
 
 
 def sheet_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -65,17 +77,27 @@ def save_report(
 ) -> DataFrame:
     """Export a job's report with a header, in place of an earlier one, and return it in order."""
     path = sheet_path(rows.sparkSession, output_dir, name)
-    return sink_csv_single(rows, path, order_by, header=True, replace=True).orderBy(*order_by)
+    sink_csv_single(rows, path, order_by, header=True, replace=True)
+    return scan_csv(rows.sparkSession, path, rows.schema, header=True)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
-    """Read an export by column position. A row that does not fit `schema` fails the job."""
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read an export by column position. A row that does not fit `schema` fails the job.
+
+    With `multi_line`, values may hold line breaks, but each file is read by one task.
+    """
     # Spark reads both an absent value and "" as null unless null has a spelling of its own.
     return spark.read.csv(
         path,
         schema,
         header=header,
-        multiLine=True,
+        multiLine=multi_line,
         nullValue=uuid.uuid4().hex,
         mode="FAILFAST",
         **_DIALECT,
@@ -83,5 +105,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
 
 
 def scan_stats_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read an exported movie sheet: movie, mean, title, count."""
-    return scan_csv(spark, path, schemas.MOVIE_SHEET, header)
+    """Read an exported movie sheet: movie, mean, title, count.
+
+    A large file is split among tasks, unless a title holds a line break. That shows as a line with
+    an odd number of quotes.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return scan_csv(spark, path, schemas.MOVIE_SHEET, header, multi_line=not unclosed.isEmpty())

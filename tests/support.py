@@ -1,6 +1,7 @@
 """Building small stores and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -70,8 +71,8 @@ def write_store(folder, **tables):
 def connect(folder):
     """A DuckDB connection with the tables of a store as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
@@ -150,3 +151,31 @@ def settings(spark, values):
 def part_files(folder):
     """The data files that Spark wrote into a folder, in name order."""
     return sorted(Path(folder).glob("part-*"))
+
+
+def rows_read(spark, run, table):
+    """The rows that all Parquet scans of the table with this name return while `run` runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(history.executionsList())}
+
+    before, total = executions(), 0
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        run().write.format("noop").mode("append").save()
+    for execution in executions() - before:
+        listed = history.executionMetrics(execution).mkString("", ";", ";")
+        values = dict(re.findall(r"(\d+) -> ([\d,]+);", listed))
+        for node in as_list(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and f"/{table}.parquet" in node.desc():
+                for metric in as_list(node.metrics()):
+                    if metric.name() == "number of output rows":
+                        total += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+    return total
+
+
+def scratch_tables(spark):
+    """The intermediate tables that exist just now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("intermediates-*/table-*"))

@@ -12,9 +12,17 @@ from pyspark.sql.types import LongType, StringType
 from reelfolio import schemas
 from reelfolio.operators.genres import genre_slice
 from reelfolio.sources import files, keyed_table, parquet, scratch, sheets
-from reelfolio.sources.delivery import scan_lines
+from reelfolio.sources.delivery import RawInput, scan_lines
 from reelfolio.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, frame, part_files, rows_of, settings
+from tests.support import (
+    assert_rows,
+    frame,
+    numbered,
+    part_files,
+    rows_of,
+    scratch_tables,
+    settings,
+)
 
 NAMES = schemas.columns(key=LongType(), name=StringType())
 
@@ -46,6 +54,22 @@ def test_line_numbers_keep_file_order_across_splits_and_files(spark, tmp_path, s
         assert in_order(raw.after_first) == in_order(raw.body) == lines[1:]
 
 
+@pytest.mark.parametrize("folder", ["day={}", "day {}"])
+def test_files_of_one_name_in_two_folders_give_each_line_once(spark, tmp_path, folder):
+    for day, text in ((2, "head\nthird"), (1, "head\nfirst\nsecond")):
+        (tmp_path / folder.format(day)).mkdir()
+        (tmp_path / folder.format(day) / "part-0.csv").write_text(text)
+    raw = scan_lines(spark, str(tmp_path))
+    assert in_order(raw.body) == ["first", "second", "third"]
+    assert raw.count_lines() == (5, 2)
+
+
+@pytest.mark.parametrize("header", ["user,movie", "1,2", ""])
+def test_any_first_line_is_the_header_of_a_table_of_lines(spark, header):
+    raw = RawInput(frame(spark, numbered(header, "3,4", "x", header, "x")[::-1], schemas.LINES))
+    assert (raw.header, raw.count_lines()) == (header, (5, 2))
+
+
 def test_the_first_line_is_found_when_small_files_share_a_task(spark, tmp_path):
     lines = ["x" * length for length in range(1, 41)]
     for position, line in enumerate(lines):
@@ -89,12 +113,41 @@ def test_a_report_is_one_sorted_file_that_is_not_replaced_unasked(spark, tmp_pat
     assert [part.read_text() for part in part_files(path)] == ["id\n0\n1\n2\n3\n"]
 
 
-def test_a_report_too_long_for_one_task_continues_in_order(spark, tmp_path):
+def test_a_report_sorted_by_many_tasks_is_still_one_file(spark, tmp_path):
     path = tmp_path / "report"
-    sheets.sink_csv_single(spark.range(100), str(path), [F.desc("id")], rows_per_file=40)
-    parts = [part.read_text().split() for part in part_files(path)]
-    assert len(parts) == 3
-    assert [int(line) for part in parts for line in part] == list(range(99, -1, -1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sheets.sink_csv_single(spark.range(5000), str(path), [F.desc("id")], header=True)
+    (part,) = part_files(path)
+    assert part.read_text().split() == ["id", *map(str, range(4999, -1, -1))]
+
+
+@pytest.mark.parametrize("header", [False, True])
+def test_a_one_file_sheet_is_read_by_many_tasks(spark, tmp_path, header):
+    # The titles are random runs of the characters that trouble CSV, made up for the test.
+    draw, signs = random.Random(0), ['"', ",", "\\", " ", "\t", "\r", "\x00", "#", "é", "a"]
+    titles = [None, "", *("".join(draw.choices(signs, k=draw.randrange(1, 7))) for _ in range(999))]
+    rows, path = [(i, i / 7, title, i) for i, title in enumerate(titles)], str(tmp_path / "sheet")
+    sheets.sink_csv_single(frame(spark, rows, schemas.MOVIE_SHEET), path, ["movie_id"], header)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        sheet = sheets.scan_stats_csv(spark, path, header)
+        assert_rows(sheet, rows, tolerance=0)
+        assert sheet.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("sink", [parquet.sink_parquet, parquet.sink_by_genre, sheets.sink_csv])
+def test_earlier_output_outlives_a_failed_write_and_is_set_aside_by_a_good_one(
+    spark, tmp_path, sink
+):
+    path, rows = tmp_path / "table", spark.range(1).withColumn("genre", F.lit("War"))
+    sink(rows, str(path))
+    earlier = {part.name: part.read_bytes() for part in path.rglob("part-*")}
+    with pytest.raises(Exception, match="stopped"):
+        sink(rows.coalesce(1).where(F.raise_error("stopped").isNull()), str(path))
+    assert {part.name: part.read_bytes() for part in path.rglob("part-*")} == earlier
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+    sink(rows, str(path))
+    assert not {part.name for part in path.rglob("part-*")} & set(earlier)
+    assert {part.name for part in (tmp_path / "_replaced").rglob("part-*")} == set(earlier)
 
 
 @pytest.mark.parametrize("sink", [parquet.sink_parquet, parquet.sink_by_genre, sheets.sink_csv])
@@ -195,6 +248,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in part
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    before, stored = scratch_tables(spark), parquet.sink_parquet(spark.range(3), f"{tmp_path}/own")
+    with scratch.scratch_scope():
+        first = scratch.supersede(stored, stored)
+        second = scratch.supersede(first, first.union(first))
+        assert len(scratch_tables(spark) - before) == 1
+        assert (stored.count(), second.count()) == (3, 6)
+    assert scratch_tables(spark) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
