@@ -1,7 +1,9 @@
 """Run a streaming table over everything that a stored table holds, and return its final rows.
 
-Run again with the same `output_dir`, a job resumes where it stopped. To follow a landing folder
-for good, call the functions in `reelfolio.streaming.tables` with a `Run` that has an interval.
+Run again with the same `output_dir`, a job resumes where it stopped and takes the files added
+since. `batches=0` streams the files where they lie, instead of copying them into even batches. To
+follow a landing folder for good, call the functions in `reelfolio.streaming.tables` with a `Run`
+that has an interval.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ def _replay(
     store: Store, table: str, output_dir: str | None, name: str, batches: int
 ) -> tuple[DataFrame, Run]:
     """Each stream gets a folder of its own, since streams must not share their progress."""
-    folder = files.child(output_folder(store.spark, output_dir), f"stream_{name}")
-    return replay(store.spark, store.path(table), _SCHEMAS[table], folder, batches)
+    run = Run(files.child(output_folder(store.spark, output_dir), f"stream_{name}"))
+    rows = replay(store.spark, store.path(table), _SCHEMAS[table], run.path("replayed"), batches)
+    return rows, run
 
 
 def stream_ingest_ratings(

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelfolio.operators.joins import shuffle_partitions
 from reelfolio.sources import files
-from reelfolio.sources.parquet import RECIPE_FILE, require_replaceable, scan_parquet
+from reelfolio.sources.parquet import RECIPE_FILE, replacing, scan_parquet
 from reelfolio.sources.scratch import PLAIN_ENCODING
-from reelfolio.streaming.running import Run
 
 MAX_FILES_PER_BATCH = 10_000
-# A table that has to be split is given this many files per batch, to be read in parallel.
-_SPLIT_FILES_PER_BATCH = 4
-_MIN_BYTES_PER_PARTITION = 1 << 20
+# A replayed batch has at least this many files, to be read in parallel.
+_PIECES_PER_BATCH = 4
 
 
 def read_arrivals(
@@ -30,33 +28,40 @@ def read_arrivals(
 
 def replay(
     spark: SparkSession, path: str, schema: StructType, folder: str, batches: int
-) -> tuple[DataFrame, Run]:
-    """A stream of a stored table in about `batches` batches, and a run in `folder` to suit it.
+) -> DataFrame:
+    """A stream of a stored table, which a later run continues with the files added since.
+
+    A stream takes whole files. To come in about `batches` batches however the table is laid out,
+    the rows of its new files are first copied, unchanged, into even pieces in `folder`. With
+    `batches=0` nothing is copied, and the files are streamed where they lie.
+    """
+    scan_parquet(spark, path, schema)
+    if not batches:
+        return read_arrivals(spark, path, schema)
+    pieces = files.names_in(spark, _copy_new_files(spark, path, schema, folder, batches), "part-*")
+    files_per_batch = min(math.ceil(len(pieces) / batches), MAX_FILES_PER_BATCH)
+    return read_arrivals(spark, files.child(folder, "copy-*"), schema, files_per_batch)
+
+
+def _copy_new_files(
+    spark: SparkSession, path: str, schema: StructType, folder: str, batches: int
+) -> str:
+    """Add a copy of the files that no earlier copy lists, and return the newest copy.
 
-    A table of enough files is read where it lies, and a later run also takes the files added
-    since. Otherwise its rows are first copied, unchanged, into smaller files. That copy cannot
-    grow, so its state gets no more partitions than its size warrants.
+    A copy appears together with its list, so no file is ever delivered twice.
     """
-    table, run = scan_parquet(spark, path, schema), Run(folder)
-    parts, copy = table.inputFiles(), run.path("replayed")
-    if len(parts) < max(batches, 2) or files.exists(spark, copy):
-        _split_once(table, files.fingerprint(spark, path), copy, batches * _SPLIT_FILES_PER_BATCH)
-        path, parts = copy, files.names_in(spark, copy, "part-*")
-        warranted = files.size_of(spark, copy) // _MIN_BYTES_PER_PARTITION + 1
-        run = Run(folder, partitions=min(warranted, shuffle_partitions(spark)))
-    files_per_batch = min(math.ceil(len(parts) / batches), MAX_FILES_PER_BATCH)
-    return read_arrivals(spark, path, schema, files_per_batch), run
-
-
-def _split_once(table: DataFrame, version: str, folder: str, pieces: int) -> None:
-    """A stream knows files by name, so writing the copy again would deliver every row twice."""
-    spark, note = table.sparkSession, files.child(folder, RECIPE_FILE)
-    copied = files.read_note(spark, note)
-    if copied is None:
-        require_replaceable(spark, folder)
-        rows_per_file = math.ceil(table.count() / pieces)
-        writer = table.write.options(maxRecordsPerFile=rows_per_file, **PLAIN_ENCODING)
-        writer.parquet(folder, mode="overwrite")
-        files.write_note(spark, note, version)
-    elif copied != version:
-        raise ValueError(f"the table has changed since {folder} was made; use a new output folder")
+    copies = [files.child(folder, name) for name in files.names_in(spark, folder, "copy-*")]
+    copied: dict[str, int] = {}
+    for copy in copies:
+        copied |= json.loads(files.read_note(spark, files.child(copy, RECIPE_FILE)))
+    present = dict(files.listing(spark, path).collect())
+    if not copied.items() <= present.items():
+        raise ValueError(f"a file of {path} has changed since it was streamed; use a new folder")
+    if new := {name: version for name, version in present.items() if name not in copied}:
+        rows = spark.read.schema(schema).parquet(*new)
+        per_piece = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
+        copies.append(files.child(folder, f"copy-{len(copies):06d}"))
+        with replacing(spark, copies[-1]) as draft:
+            rows.write.options(maxRecordsPerFile=per_piece, **PLAIN_ENCODING).parquet(draft)
+            files.write_note(spark, files.child(draft, RECIPE_FILE), json.dumps(new))
+    return copies[-1]

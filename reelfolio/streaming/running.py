@@ -14,6 +14,7 @@ from reelfolio.settings import session_settings
 from reelfolio.sources import files
 from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.parquet import RECIPE_FILE
+from reelfolio.sources.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -59,19 +60,17 @@ class Run:
         """A place in the stream's folder."""
         return files.child(self.folder, name)
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, **fixed: object
-    ) -> StreamingQuery:
-        """Start the stream, or resume it from the progress in the folder.
-
-        `fixed` are the parameters that its state depends on; resuming with others is refused.
-        """
+    def fix(self, spark: SparkSession, **fixed: object) -> None:
+        """Record the parameters that the stream's state depends on, or refuse other ones."""
         note, wanted = self.path(RECIPE_FILE), json.dumps(fixed, sort_keys=True)
         recorded = files.read_note(spark, note)
         if recorded is None:
             files.write_note(spark, note, wanted)
         elif recorded != wanted:
             raise ValueError(f"the stream in {self.folder} was started with {recorded}")
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream, or resume it from the progress in the folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         writer = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger)
@@ -90,16 +89,17 @@ def for_each_new_batch(
 
     After a stop Spark repeats its last batch. If that is already in the table it is only
     evaluated, which the stream needs in order to save its own state. Either way `then` is given
-    the whole table afterwards.
+    the whole table afterwards. The scratch tables of a batch are released when it ends.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        if table.has(label):
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, label)
-        if then:
-            then(table.read(), label)
+        with scratch_scope():
+            if table.has(label):
+                batch.write.format("noop").mode("append").save()
+            else:
+                apply(batch, label)
+            if then:
+                then(table.read(), label)
 
     return changes.writeStream.outputMode("update").foreachBatch(handle)

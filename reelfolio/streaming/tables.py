@@ -7,6 +7,7 @@ arrival order never matters.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,12 +25,13 @@ from reelfolio.functions.dates import utc_year, week_start
 from reelfolio.operators.allocation import allocate_to_reliable
 from reelfolio.operators.cleaning import clean_ratings
 from reelfolio.operators.genres import genre_movies
+from reelfolio.operators.joins import prefilter
 from reelfolio.operators.merging import RATING_KEY
 from reelfolio.operators.movies import dated_ratings, decayed_rating, rating_summary
 from reelfolio.operators.tags import filter_relevant, join_tag_movies, tag_scores
 from reelfolio.schemas import columns
 from reelfolio.sources.keyed_table import KeyedTable
-from reelfolio.sources.scratch import materialize
+from reelfolio.sources.scratch import materialize, scratch_scope
 from reelfolio.sources.store import table_path
 from reelfolio.streaming.running import LiveTable, Run, for_each_new_batch
 
@@ -56,18 +58,32 @@ def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
     return LiveTable(query, lambda: spark.read.schema(ratings.schema).parquet(path))
 
 
+def _latest_per_pair(rows: DataFrame) -> DataFrame:
+    """Two hash aggregates: the highest rating of each time, then the one of the latest time."""
+    total = F.sum("row_count").alias("row_count")
+    per_time = rows.groupBy(*RATING_KEY, "rated_at").agg(F.max("rating").alias("rating"), total)
+    return per_time.groupBy(*RATING_KEY).agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at"), total
+    )
+
+
 def latest_ratings(ratings: DataFrame, run: Run) -> LiveTable:
-    """Each user's current rating of each movie, and the `row_count` of all they sent for it."""
+    """Each user's current rating of each movie, and the `row_count` of all they sent for it.
+
+    The table is all the state there is: a batch is merged with the rows of the pairs it touches.
+    """
     spark = ratings.sparkSession
-    current = (
-        dated_ratings(ratings)
-        .groupBy(*RATING_KEY)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("last"), F.count("*").alias("row_count"))
-        .select(*RATING_KEY, "last.rating", "last.rated_at", "row_count")
+    sent = dated_ratings(ratings).select(
+        *RATING_KEY, "rating", "rated_at", F.lit(1).cast("long").alias("row_count")
     )
-    table = KeyedTable(spark, run.path("latest_ratings"), current.schema, RATING_KEY)
-    writer = for_each_new_batch(current, table, table.upsert)
-    return LiveTable(run.start(spark, writer), table.read)
+    table = KeyedTable(spark, run.path("latest_ratings"), sent.schema, RATING_KEY)
+
+    def update(batch: DataFrame, label: str) -> None:
+        pairs = materialize(batch.select(*RATING_KEY).distinct())
+        held = prefilter(table.read(), pairs).join(pairs, list(RATING_KEY), "left_semi")
+        table.upsert(_latest_per_pair(batch.unionByName(held)), label)
+
+    return LiveTable(run.start(spark, for_each_new_batch(sent, table, update)), table.read)
 
 
 def movie_stats(
@@ -79,7 +95,8 @@ def movie_stats(
 ) -> LiveTable:
     """The decayed mean, count and spread per movie; a batch rewrites only the movies it touches.
 
-    `after_batch` is given the whole table and the batch's label, at least once per batch.
+    `after_batch` is given the whole table and a label: at least once per batch, and once when the
+    stream resumes, since what it publishes may depend on parameters that have changed.
     """
     spark = ratings.sparkSession
     table = KeyedTable(spark, run.path("movie_stats"), MOVIE_STATS, ["movie_id"])
@@ -87,9 +104,13 @@ def movie_stats(
     def update(changed: DataFrame, label: str) -> None:
         table.upsert(changed.join(movies.select("movie_id", "title"), "movie_id"), label)
 
+    run.fix(spark, current_year=current_year)
+    if after_batch and table.labels:
+        with scratch_scope():
+            after_batch(table.read(), f"resumed-{uuid.uuid4().hex}")
     summaries = rating_summary(ratings, decayed_rating(current_year))
     writer = for_each_new_batch(summaries, table, update, after_batch)
-    return LiveTable(run.start(spark, writer, current_year=current_year), table.read)
+    return LiveTable(run.start(spark, writer), table.read)
 
 
 def tag_allocation(
@@ -102,7 +123,10 @@ def tag_allocation(
     threshold: float = RELIABILITY_THRESHOLD,
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
 ) -> LiveTable:
-    """The tag shares, worked out anew from the movie statistics and replaced after each batch."""
+    """The tag shares, worked out anew from the movie statistics and replaced after each batch.
+
+    The statistics do not depend on the thresholds or exclusions, so a rerun may change those.
+    """
     report = KeyedTable(ratings.sparkSession, run.path("tag_allocation"), TAG_SHARES, ["tag_id"])
     relevant = materialize(filter_relevant(genome, min_relevance))
 
@@ -147,7 +171,8 @@ def weekly_genre_ratings(
 
     used = dated_ratings(ratings).select("movie_id", "rating", "rated_at")
     writer = for_each_new_batch(used, table, update)
-    return LiveTable(run.start(spark, writer, genres=sorted(genres)), read)
+    run.fix(spark, genres=sorted(genres))
+    return LiveTable(run.start(spark, writer), read)
 
 
 def yearly_tag_counts(user_tags: DataFrame, run: Run) -> LiveTable:

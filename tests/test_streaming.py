@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelfolio import schemas
-from reelfolio.plans import ingest_sql, streams, streams_sql
+from reelfolio.plans import ingest_sql, investment, streams, streams_sql
+from reelfolio.sources import keyed_table
 from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.store import Store
 from reelfolio.streaming import tables
@@ -23,6 +24,7 @@ from tests.support import (
     assert_rows,
     at,
     rows_of,
+    scratch_tables,
     write_store,
 )
 
@@ -147,19 +149,44 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, tmp_path):
         streams.stream_latest_ratings(spark, store, output_dir=str(output))
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_may_grow(spark, tmp_path):
-    feed = Feed(spark, tables.latest_ratings, None, tmp_path)
+@pytest.mark.parametrize(("files", "batches"), [(1, 3), (3, 3), (1, 0)])
+def test_a_replay_goes_on_with_the_files_added_since(spark, tmp_path, files, batches):
+    feed, copies = Feed(spark, tables.latest_ratings, None, tmp_path), tmp_path / "copies"
 
     def total():
-        arrivals, run = replay(spark, str(feed.landing), schemas.RATINGS, str(feed.output), 2)
-        return rows_of(tables.latest_ratings(arrivals, run).finish().select("row_count"))
+        arrivals = replay(spark, str(feed.landing), schemas.RATINGS, str(copies), batches)
+        live = tables.latest_ratings(arrivals, Run(str(feed.output)))
+        return rows_of(live.finish().select("row_count"))
 
-    for _ in range(2):
+    for _ in range(files):
         feed.land([(1, 1, 4.0, at(2018))])
-    assert total() == [(2,)]
+    assert total() == [(files,)]
     feed.land([(1, 1, 4.0, at(2018))])
-    assert total() == [(3,)]
-    assert not (feed.output / "replayed").exists()
+    assert total() == [(files + 1,)]
+    assert copies.exists() == bool(batches)
+    assert not (feed.output / "progress" / "state").exists()
+
+
+def test_a_rerun_with_other_thresholds_publishes_anew(spark, small_store, tmp_path):
+    for options in ({}, {"threshold": 1.5, "min_relevance": 0.4, "exclude_tags": ()}, {}):
+        live = streams.stream_tag_allocation(
+            spark, small_store, output_dir=str(tmp_path), batches=0, **options
+        )
+        expected = investment.tag_allocation(spark, small_store, **options)
+        assert_rows(live, expected.select(*live.columns))
+
+
+def test_storage_stays_bounded_over_twenty_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+    store = write_store(tmp_path / "store", movies=[(1, "A", 2000, [])], genome=[(7, 1, "a", 0.9)])
+    feed, before = Feed(spark, tables.tag_allocation, store, tmp_path), scratch_tables(spark)
+    for user in range(20):
+        feed.land([(user, 1, 4.0, at(2018))])
+    feed.start().finish()
+    assert len(list(feed.output.glob("tag_allocation/commits/[0-9]*"))) == 20
+    assert len(list(feed.output.glob("tag_allocation/data/*"))) == 2
+    assert len(list(feed.output.glob("movie_stats/data/*"))) <= 4
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_streams_leave_the_session_settings_alone(spark, empty_store):
