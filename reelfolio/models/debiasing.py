@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.operators.joins import Lookup, measure_bytes, row_bytes
-from reelfolio.sources.scratch import materialize
+from reelfolio.sources.scratch import materialize, release, supersede
 
 # An absolute accuracy that suffices for an adjusted rating of about zero.
 _SMALLEST_TOLERANCE = 1e-10
@@ -38,17 +38,19 @@ def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
 
 
 def _with_effect(by_movie: Lookup, by_user: Lookup, penalty: float, state: DataFrame) -> DataFrame:
-    """Add the `effect` on each residual of a move along `direction`, after the users adapt."""
+    """Store the `effect` on each residual of a move along `direction`, after the users adapt."""
     n = F.col("n")
     shifts = (
         by_movie.join(state.select("movie_id", "direction"))
         .groupBy("user_id")
         .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
     )
-    shifted = by_user.join(shifts if by_user.broadcasts else materialize(shifts))
+    shifts = shifts if by_user.broadcasts else materialize(shifts)
+    shifted = by_user.join(shifts)
     absorbed = shifted.groupBy("movie_id").agg(F.sum(n * F.col("shift")).alias("absorbed"))
     effect = (F.col("rating_count") + penalty) * F.col("direction") - F.col("absorbed")
-    return state.join(absorbed, "movie_id").withColumn("effect", effect).drop("absorbed")
+    moved = state.join(absorbed, "movie_id").withColumn("effect", effect).drop("absorbed")
+    return supersede(shifts, moved)
 
 
 def _solve(
@@ -75,16 +77,17 @@ def _solve(
         F.max(F.abs(residual) / row_sum),
         F.min(F.abs(offset + mean)),
     ]
-    last_energy = float("inf")
+    last_energy, stored = float("inf"), state
     for _ in range(max_steps + 1):
         energy, common, error_bound, smallest = state.agg(*progress).first()
         if not energy or error_bound <= max(tolerance * smallest, _SMALLEST_TOLERANCE):
             return state
         conjugate = guess - common + energy / last_energy * direction
-        state = materialize(with_effect(state.withColumn("direction", conjugate)))
+        state = with_effect(state.withColumn("direction", conjugate))
+        release(stored)
         length = energy / state.agg(F.sum(direction * effect)).first()[0]
         moved = {"offset": offset + length * direction, "residual": residual - length * effect}
-        state, last_energy = state.withColumns(moved), energy
+        state, last_energy, stored = state.withColumns(moved), energy, state
     raise RuntimeError(f"the offsets did not converge in {max_steps} steps")
 
 

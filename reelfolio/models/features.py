@@ -1,24 +1,21 @@
-"""Describing movies to MLlib: sparse vectors with one slot per tag or genre."""
+"""Describing movies to MLlib: vectors with one slot per tag or genre."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import GENRES, MIN_RELEVANCE
 from reelfolio.functions.arrays import listed_genres
+from reelfolio.operators.joins import lookup_join
+from reelfolio.operators.ranking import with_place
 from reelfolio.operators.tags import applying_tags
 from reelfolio.sources.scratch import materialize
 
-# MLlib keeps a model's coefficients in one process and sends them to every task.
-MAX_FEATURES = 1 << 20
-
 
 def tag_flags(genome: DataFrame, min_relevance: float = MIN_RELEVANCE) -> DataFrame:
     """Cells `(movie_id, feature, value)` with a 1 for each tag id that applies to a movie."""
@@ -41,38 +38,36 @@ def genre_flags(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
 
 @dataclass(frozen=True)
 class Described:
-    """Stored per-movie `rows` with a `features` vector, and the feature in each of its slots."""
+    """Stored per-movie `rows` with a `features` vector, and its `slots` as `(feature, slot)`."""
 
     rows: DataFrame
-    slots: pa.Table
+    slots: DataFrame
+
+
+def _filled(entries: Column, width: int) -> Column:
+    """A list of `width` numbers from sorted `(slot, value)` entries, with zeros between them."""
 
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), (before - F.zeroifnull(after) - 1).cast("int"))
 
-def _assign_slots(vocabulary: DataFrame) -> pa.Table:
-    found = vocabulary.toDF("feature").distinct().limit(MAX_FEATURES + 1).toArrow()
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"a model can have at most {MAX_FEATURES} features")
-    slots = pa.array(np.arange(len(found), dtype=np.int32))
-    return found.sort_by("feature").append_column("slot", slots)
+    def up_to(entry: Column, index: Column) -> Column:
+        return F.array_append(zeros(F.get(entries, index - 1).slot, entry.slot), entry.value)
+
+    rest = zeros(F.try_element_at(entries, F.lit(-1)).slot, F.lit(width + 1))
+    return F.concat(F.coalesce(F.flatten(F.transform(entries, up_to)), F.array()), rest)
 
 
 def describe(per_movie: DataFrame, cells: DataFrame, vocabulary: DataFrame) -> Described:
     """Give each row of a per-movie table the vector of its cells, which must be unique.
 
-    `vocabulary` has one column that lists every feature. Its size is checked, which bounds both
-    the broadcast of the slots and the list that a movie gathers.
+    `vocabulary` has one column that lists every feature. The slots are numbered from 1.
     """
-    slots = _assign_slots(vocabulary)
+    slots = materialize(with_place(vocabulary.toDF("feature").distinct(), ["feature"], "slot"))
     entries = (
-        cells.join(F.broadcast(cells.sparkSession.createDataFrame(slots)), "feature")
+        lookup_join(cells, slots, "feature")
         .groupBy("movie_id")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
     )
-    # This is how MLlib stores a sparse vector, so the table can be read back as vectors.
-    stored_vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(max(len(slots), 1)).alias("size"),
-        F.coalesce("entries.slot", F.array()).alias("indices"),
-        F.coalesce("entries.value", F.array()).alias("values"),
-    )
-    rows = per_movie.join(entries, "movie_id", "left").withColumn("features", stored_vector)
-    return Described(materialize(rows.drop("entries"), features=VectorUDT()), slots)
+    vector = array_to_vector(_filled(F.col("entries"), max(slots.count(), 1)))
+    rows = per_movie.join(entries, "movie_id", "left").withColumn("features", vector)
+    return Described(materialize(rows.drop("entries")), slots)

@@ -1,145 +1,134 @@
 """Each user's best unseen movies under a taste model, exactly, without scoring every pair.
 
-A movie's score for a user is at most its offset plus the product of the lengths of their factor
-vectors. With the longest vector of any user, that is the movie's ceiling. Movies are tried in
-descending order of it, and a user is settled once no remaining movie could enter their list. The
-catalogue is broadcast one shelf of fixed size at a time, and only users who are not yet settled go
-on to the next shelf.
+A score is the inner product of a user's query and a movie's point. The catalogue is cut into
+shelves of fixed size, the most promising movies first. Everyone searches the first shelf, which
+gives each a score to beat. The other shelves are summed up by a few boxes each, and a user is then
+joined to only those shelves with a box that could beat it. That is two rounds at any size, and
+`box_search` scores some tens of movies per visit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.functions.scoring import clip_to_scale
+from reelfolio.models.box_search import best_corners, best_points, halves, promising_leaves
 from reelfolio.models.tastes import TasteModel
-from reelfolio.operators.joins import prefilter
-from reelfolio.operators.ranking import with_place
+from reelfolio.operators.joins import adaptive_join, lookup_join
+from reelfolio.operators.ranking import top_k_per_group, with_place
 from reelfolio.parallel import ship_with_tasks
-from reelfolio.sources.scratch import materialize
+from reelfolio.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
 SHELF_SIZE = 20_000
-# Within a shelf, this many movies are scored between two checks of who is settled.
-_STRIDE = 128
-# The score of an empty position in a list.
-_NOTHING = -1e300
 
+_VISITORS_PER_TASK = 20_000
+_BOXES_PER_SHELF = 256
+# All tasks get the boxes, so more shelves get fewer each.
+_BOXES_IN_ALL = 1 << 16
+# A movie's promise is its mean score over all users plus this many standard deviations.
+_OPTIMISM = 2.0
 
-@dataclass(frozen=True)
-class _Shelf:
-    """Movies in descending order of ceiling.
+_VISITED = "user_id long, offset double, query array<double>, floor double"
+_PICKS = "picks array<struct<movie_id: long, score: double>>"
 
-    `top_offsets` and `top_ceilings` hold the highest value from each position to the end of the
-    catalogue, with one more entry for what lies beyond the shelf.
-    """
-
-    movie_ids: np.ndarray
-    offsets: np.ndarray
-    tastes: np.ndarray
-    top_offsets: np.ndarray
-    top_ceilings: np.ndarray
-
-    def best_possible(self, position: int, reach: np.ndarray) -> np.ndarray:
-        """A bound on scores from `position` on, for tastes `reach` times as long as the longest."""
-        return (1 - reach) * self.top_offsets[position] + reach * self.top_ceilings[position]
-
-
-def _as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    return np.array(lists.flatten()).reshape(len(lists), width)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def _improve_lists(users: pa.RecordBatch, shelf: _Shelf, k: int) -> pa.RecordBatch:
-    """Update `best_movies`, `best_scores` and `settled`; `seen` holds positions on the shelf."""
-    tastes, reach = _as_matrix(users["taste"], shelf.tastes.shape[1]), users["reach"].to_numpy()
-    movies, scores = _as_matrix(users["best_movies"], k), _as_matrix(users["best_scores"], k)
-    seen_by = np.repeat(np.arange(len(users)), users["seen"].value_lengths().fill_null(0))
-    seen_at = users["seen"].flatten().to_numpy()
-    settled = np.zeros(len(users), bool)
-    for start in range(0, len(shelf.movie_ids), _STRIDE):
-        stop, active = min(start + _STRIDE, len(shelf.movie_ids)), np.flatnonzero(~settled)
-        if not len(active):
-            break
-        new_scores = tastes[active] @ shelf.tastes[start:stop].T + shelf.offsets[start:stop]
-        barred = ~settled[seen_by] & (seen_at >= start) & (seen_at < stop)
-        new_scores[np.searchsorted(active, seen_by[barred]), seen_at[barred] - start] = _NOTHING
-
-        gains = new_scores.max(axis=1) > scores[active].min(axis=1)
-        gainers, new_scores = active[gains], new_scores[gains]
-        new_movies = np.broadcast_to(shelf.movie_ids[start:stop], new_scores.shape)
-        pool = np.hstack([scores[gainers], new_scores])
-        best = np.argpartition(pool, -k, axis=1)[:, -k:]
-        scores[gainers] = np.take_along_axis(pool, best, axis=1)
-        movies[gainers] = np.take_along_axis(np.hstack([movies[gainers], new_movies]), best, axis=1)
-        settled[active] = scores[active].min(axis=1) >= shelf.best_possible(stop, reach[active])
-    kept = {name: users[name] for name in users.schema.names if name != "seen"}
-    lists = {"best_movies": _as_lists(movies), "best_scores": _as_lists(scores)}
-    return pa.record_batch(kept | lists | {"settled": settled})
-
-
-def _search(
-    arrays: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    shelf = _Shelf(**arrays.value)
-    for users in batches:
-        yield _improve_lists(users, shelf, k)
 
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(pc.list_flatten(lists)).reshape(len(lists), -1)
 
-def _load_shelf(on_shelf: DataFrame, beyond: DataFrame, rank: int) -> _Shelf:
-    movies = on_shelf.toArrow().sort_by("place")
-    rest = beyond.agg(F.max("offset").alias("offset"), F.max("ceiling").alias("ceiling"))
-    highest = rest.fillna(_NOTHING).first()
 
-    def highest_from_each_position(column: str) -> np.ndarray:
-        return np.maximum.accumulate(np.append(movies[column], highest[column])[::-1])[::-1]
+def _product(values: list[Column], matrix: np.ndarray) -> list[Column]:
+    return [sum(value * weight for value, weight in zip(values, row)) for row in matrix.T.tolist()]
 
-    return _Shelf(
-        movies["movie_id"].to_numpy(),
-        movies["offset"].to_numpy(),
-        _as_matrix(movies["taste"].combine_chunks(), rank),
-        highest_from_each_position("offset"),
-        highest_from_each_position("ceiling"),
-    )
 
+def _coordinates(model: TasteModel, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, ...]:
+    """Each user's `query`, and each movie's `point` and `promise`. An unseen id is average.
 
-def _with_terms(ids: DataFrame, terms: DataFrame, factors: tuple[str, ...]) -> DataFrame:
-    """Every id with its `offset`, its `taste` vector and that vector's `length`; 0 if unseen."""
-    key = ids.columns[0]
-    length = F.sqrt(sum((F.col(name) * F.col(name) for name in factors), F.lit(0.0)))
-    taste = F.array(*factors).cast("array<double>")
-    filled = ids.join(terms, key, "left").fillna(0.0, ["offset", *factors])
-    return filled.select(key, "offset", taste.alias("taste"), length.alias("length"))
-
-
-def _as_rows(users: DataFrame, mean: float) -> DataFrame:
-    best_first = F.sort_array(F.arrays_zip("best_scores", "best_movies"), asc=False)
-    score = F.col("pick.best_scores")
+    The axes are those in which queries spread equally, so a box's width is what it adds to scores.
+    """
+    tastes = list(map(F.col, model.factors))
+    asked, offered = [F.lit(1.0), *tastes], [F.col("offset"), *tastes]
+    means = model.users.agg(*(F.zeroifnull(F.avg(a * b)) for a in asked for b in asked)).first()
+    moments = np.reshape(means, (len(asked), -1))
+    strengths, axes = np.linalg.eigh(moments)
+    scale = np.sqrt(np.maximum(strengths, 1e-6))
+    point, (mean,) = _product(offered, axes * scale), _product(offered, moments[:, :1])
+    variance = F.greatest(sum(value * value for value in point) - mean * mean, F.lit(0.0))
+    query = F.array(*_product(asked, axes / scale)).alias("query")
+    promise = (mean + _OPTIMISM * F.sqrt(variance)).alias("promise")
+    users = users.join(model.users, "user_id", "left").fillna(0.0, ["offset", *model.factors])
+    movies = movies.join(model.movies, "movie_id", "left").fillna(0.0, ["offset", *model.factors])
     return (
-        users.select("user_id", "offset", F.posexplode(best_first).alias("position", "pick"))
-        .where(score > _NOTHING)
-        .select(
-            "user_id",
-            (F.col("position") + 1).cast("long").alias("place"),
-            F.col("pick.best_movies").alias("movie_id"),
-            clip_to_scale(mean + F.col("offset") + score).alias("predicted_rating"),
-        )
+        users.select("user_id", "offset", query),
+        movies.select("movie_id", F.array(*point).alias("point"), promise),
     )
 
 
+def _visit(visitors: DataFrame, shelved: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """For each stored row of a user and a `shelf`, the `picks` above `floor` and the new floor."""
+
+    def search(users: pa.Table, shelf: pa.Table) -> pa.Table:
+        if not len(users):
+            return pa.table({})
+        shelf, places = shelf.sort_by("position"), users["seen"].combine_chunks()
+        barred = places.value_parent_indices().to_numpy() * len(shelf) + places.flatten().to_numpy()
+        points, queries = _matrix(shelf["point"]), _matrix(users["query"])
+        chosen, scores, _ = best_points(points, queries, users["floor"].to_numpy(), barred, k)
+        filled = chosen >= 0
+        found = [shelf["movie_id"].to_numpy()[chosen[filled]], scores[filled]]
+        ends = np.append(0, filled.sum(axis=1).cumsum())
+        entries = pa.StructArray.from_arrays(found, ["movie_id", "score"])
+        picks = pa.ListArray.from_arrays(ends, entries)
+        kept = users.select(["user_id", "offset", "query"])
+        return kept.append_column("floor", [scores[:, 0]]).append_column("picks", picks)
+
+    crowds = visitors.groupBy("shelf").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("tasks"))
+    split = adaptive_join(visitors.join(seen, ["user_id", "shelf"], "left"), crowds, "shelf")
+    users = split.withColumn("task", F.pmod(F.xxhash64("user_id"), "tasks"))
+    each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
+    copies = shelved.join(crowds.select("shelf", each_task), "shelf")
+    copies = copies.select([F.col(name).alias(name) for name in copies.columns])
+    together = users.groupBy("shelf", "task").cogroup(copies.groupBy("shelf", "task"))
+    return together.applyInArrow(search, f"{_VISITED}, {_PICKS}")
+
+
+def _boxes(shelved: DataFrame, per_shelf: int) -> pa.Table:
+    """At most `per_shelf` boxes for each shelf, which together hold all its movies."""
+
+    def enclose(shelf: pa.Table) -> pa.Table:
+        points, parts = _matrix(shelf["point"]), [np.arange(len(shelf))]
+        while 2 * len(parts) <= min(per_shelf, len(shelf)):
+            parts = [half for part in parts for half in halves(points, part)]
+        low, high = ([edge(points[part], axis=0) for part in parts] for edge in (np.min, np.max))
+        return pa.table({"shelf": shelf["shelf"][: len(parts)], "low": low, "high": high})
+
+    schema = "shelf long, low array<double>, high array<double>"
+    return shelved.groupBy("shelf").applyInArrow(enclose, schema).toArrow()
+
+
+def _route(boxes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each user for every `shelf` that has a box which could beat their floor."""
+    low, high, shelves = _matrix(boxes["low"]), _matrix(boxes["high"]), boxes["shelf"].to_numpy()
+    for users in batches:
+        queries, floors = _matrix(users["query"]), users["floor"].to_numpy()
+        visits = [np.zeros(0, np.int64)]
+        for items, asking in promising_leaves(low, high, np.arange(len(low)), queries, floors):
+            bounds = best_corners(queries[asking], low[items], high[items])
+            user, box = np.nonzero(bounds > floors[asking, None])
+            visits.append(shelves[items[box]] * len(users) + asking[user])
+        shelf, user = np.divmod(np.unique(np.concatenate(visits)), len(users))
+        yield users.take(user).append_column("shelf", pa.array(shelf))
+
+
 def recommend(
     model: TasteModel,
     movies: DataFrame,
@@ -149,34 +138,28 @@ def recommend(
 ) -> DataFrame:
     """For every user in `ratings`, the `k` best catalogue movies that they have no row for."""
     raters = ratings.select("user_id").distinct()
-    users = materialize(_with_terms(raters, model.users, model.factors))
-    longest = users.agg(F.max("length")).first()[0] or 1.0
-    catalogue = _with_terms(movies.select("movie_id"), model.movies, model.factors)
-    with_ceiling = catalogue.withColumn("ceiling", F.col("offset") + longest * F.col("length"))
-    ranked = materialize(with_place(with_ceiling, [F.desc("ceiling"), "movie_id"]))
-    searching = users.withColumns(
-        {
-            "reach": F.col("length") / longest,
-            "best_movies": F.array_repeat(F.lit(0).cast("long"), k),
-            "best_scores": F.array_repeat(F.lit(_NOTHING), k),
-            "settled": F.lit(False),
-        }
-    )
-    finished, history, place = [], ratings, F.col("place")
-    for first in count(1, shelf_size):
-        last = first + shelf_size - 1
-        on_shelf = ranked.where(place.between(first, last))
-        shelf = _load_shelf(on_shelf, ranked.where(place > last), len(model.factors))
-        seen = (
-            history.join(F.broadcast(on_shelf.select("movie_id", place)), "movie_id")
-            .groupBy("user_id")
-            .agg(F.collect_set((place - first).cast("int")).alias("seen"))
+    users, catalogue = _coordinates(model, raters, movies.select("movie_id"))
+    shelved = materialize(
+        with_place(catalogue, [F.desc("promise"), "movie_id"]).select(
+            "movie_id",
+            "point",
+            F.expr(f"(place - 1) div {shelf_size}").alias("shelf"),
+            ((F.col("place") - 1) % shelf_size).alias("position"),
         )
-        search = partial(_search, movies.sparkSession.sparkContext.broadcast(vars(shelf)), k)
-        with_seen = searching.join(seen, "user_id", "left")
-        searched = materialize(with_seen.mapInArrow(search, searching.schema))
-        searching = searched.where(~F.col("settled"))
-        if shelf.top_ceilings[-1] == _NOTHING or searching.isEmpty():
-            return _as_rows(reduce(DataFrame.union, [*finished, searched]), model.mean)
-        finished.append(searched.where("settled"))
-        history = prefilter(ratings, searching.select("user_id"))
+    )
+    rated = lookup_join(ratings.select("user_id", "movie_id"), shelved.drop("point"), "movie_id")
+    positions = F.collect_set("position").alias("seen")
+    seen = materialize(rated.groupBy("user_id", "shelf").agg(positions))
+    everyone = users.withColumns({"floor": F.lit(-math.inf), "shelf": F.lit(0).cast("long")})
+    everyone = materialize(everyone)
+    visited = materialize(_visit(everyone, shelved, seen, k))
+    release(everyone)
+    if further := shelved.agg(F.max("shelf")).first()[0]:
+        per_shelf = min(_BOXES_IN_ALL // further, _BOXES_PER_SHELF)
+        route = partial(_route, _boxes(shelved.where(F.col("shelf") > 0), per_shelf))
+        visitors = materialize(visited.drop("picks").mapInArrow(route, f"{_VISITED}, shelf long"))
+        visited = visited.union(_visit(visitors, shelved, seen, k))
+    picks = visited.select("user_id", "offset", F.inline("picks"))
+    predicted = clip_to_scale(model.mean + F.col("offset") + F.col("score"))
+    best = top_k_per_group(picks, ["user_id"], [F.desc("score"), "movie_id"], k)
+    return best.select("user_id", "place", "movie_id", predicted.alias("predicted_rating"))

@@ -81,18 +81,17 @@ def feature_effects(movies: Described, name: str, penalty: float) -> DataFrame:
     One row per feature, in the column `name`, that some movie has. `expected_rating` is the
     model's rating for a movie with only that feature.
     """
-    width = len(movies.slots)
-    untrained = Ridge(0.0, np.zeros(width), np.zeros(width, np.int64))
-    model = fit_ridge(movies.rows, penalty) or untrained
+    model = fit_ridge(movies.rows, penalty) or Ridge(0.0, np.zeros(0), np.zeros(0, np.int64))
     table = pa.table(
         {
-            name: movies.slots["feature"],
-            "movie_count": model.support[:width],
-            "effect": model.coefficients[:width],
-            "expected_rating": model.intercept + model.coefficients[:width],
+            "slot": np.arange(len(model.support)) + 1,
+            "movie_count": model.support,
+            "effect": model.coefficients,
+            "expected_rating": model.intercept + model.coefficients,
         }
     )
-    return movies.rows.sparkSession.createDataFrame(table).where(F.col("movie_count") > 0)
+    effects = movies.rows.sparkSession.createDataFrame(table).where(F.col("movie_count") > 0)
+    return movies.slots.withColumnRenamed("feature", name).join(effects, "slot").drop("slot")
 
 
 def forecast_new_releases(

@@ -27,7 +27,7 @@ from reelfolio.operators.merging import RATING_KEY, current_ratings
 from reelfolio.operators.movies import dated_ratings
 from reelfolio.parallel import ship_with_tasks
 from reelfolio.schemas import columns
-from reelfolio.sources.scratch import materialize
+from reelfolio.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -128,6 +128,9 @@ def fit_tastes(training: DataFrame, rank: int, sweeps: int, seed: int = 0) -> Ta
     ):
         users = _fit_side(by_movie.join(movies), "user_id", mean, factors)
         for _ in range(sweeps - 1):
+            earlier = users, movies
             movies = _fit_side(by_user.join(users), "movie_id", mean, factors)
             users = _fit_side(by_movie.join(movies), "user_id", mean, factors)
+            release(*earlier)
+    release(rows)
     return TasteModel(mean, users, movies, factors)

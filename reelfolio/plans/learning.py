@@ -17,6 +17,9 @@ from reelfolio.sources.store import Store
 
 # The weight of the squared coefficients against the squared errors, in every ridge model.
 PENALTY = 10.0
+# The taste model: factors per user and movie, and alternating passes over the ratings.
+RANK = 6
+SWEEPS = 5
 
 
 def _established_means(store: Store, above: int) -> DataFrame:
@@ -87,12 +90,11 @@ def movie_segments(
 
 
 def rating_predictions(
-    spark: SparkSession, data_dir: str, *, rank: int = 0, sweeps: int = 1, seed: int = 0
+    spark: SparkSession, data_dir: str, *, rank: int = RANK, sweeps: int = SWEEPS, seed: int = 0
 ) -> DataFrame:
     """Predict each active user's latest rating from a model that has not seen it.
 
-    The default model has only user and movie offsets. Give it the `rank` and `sweeps` of
-    `movie_recommendations` to measure the model behind those.
+    The model is the one behind `movie_recommendations`. With rank 0 it has only the offsets.
     """
     training, held_out = tastes.hold_out_latest(Store(spark, data_dir).ratings)
     predictions = tastes.fit_tastes(training, rank, sweeps, seed).predict(held_out)
@@ -104,8 +106,8 @@ def movie_recommendations(
     data_dir: str,
     *,
     k: int = 10,
-    rank: int = 6,
-    sweeps: int = 5,
+    rank: int = RANK,
+    sweeps: int = SWEEPS,
     seed: int = 0,
 ) -> DataFrame:
     """Learn tastes from all ratings and give every user the best movies they have not rated."""

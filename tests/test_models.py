@@ -1,5 +1,7 @@
 """The models against closed-form solutions, brute-force searches and held-out ratings."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelfolio import schemas
 from reelfolio.models import bootstrap, features, regression, tastes
+from reelfolio.models.box_search import best_points
 from reelfolio.models.debiasing import debiased_ratings
 from reelfolio.models.recommending import recommend
 from reelfolio.models.segments import fill_empty_segments, segment_movies
@@ -14,7 +17,7 @@ from reelfolio.operators.joins import BROADCAST_SETTING
 from reelfolio.plans import investment, investment_sql, learning
 from reelfolio.plans.shared_sql import APPLYING, MEMBERSHIP, PLAIN_STATS
 from reelfolio.sources.store import Store
-from tests.support import assert_rows, at, connect, frame, rows_of, settings, write_store
+from tests.support import assert_rows, at, connect, frame, rows_of, rows_read, settings, write_store
 
 STORES = ["small_store", "awkward_store"]
 
@@ -221,7 +224,7 @@ def test_predictions_beat_movie_means_and_tastes_beat_offsets(spark, sample_stor
     training, held_out = rows[~rows.held_out], rows[rows.held_out].drop(columns="held_out")
     movie_means = held_out.movie_id.map(training.groupby("movie_id").rating.mean())
     errors = [rmse(held_out.rating - movie_means.fillna(training.rating.mean()))]
-    for parameters in ({}, {"rank": 6, "sweeps": 5}):
+    for parameters in ({"rank": 0, "sweeps": 1}, {}):
         result = learning.rating_predictions(spark, sample_store, **parameters)
         assert_rows(result.drop("predicted_rating"), list(held_out.itertuples(False, None)))
         predicted = result.toPandas()
@@ -259,7 +262,7 @@ def random_terms(random, key, count):
     return terms.assign(offset=random.normal(0, 0.3, count), **{key: np.arange(count)})
 
 
-@pytest.mark.parametrize("shelf_size", [150, 10_000])
+@pytest.mark.parametrize("shelf_size", [7, 150, 10_000])
 def test_recommendations_equal_a_search_of_all_movies(spark, shelf_size):
     random = np.random.default_rng(1)
     users, movies = random_terms(random, "user_id", 60), random_terms(random, "movie_id", 600)
@@ -281,6 +284,27 @@ def test_recommendations_equal_a_search_of_all_movies(spark, shelf_size):
     assert_rows(recommend(model, catalogue, ratings, 10, shelf_size), expected)
 
 
+def test_a_larger_catalogue_does_not_make_users_score_more_movies():
+    def scored_per_user(size):
+        random = np.random.default_rng(2)
+        points = random.normal(size=(size, 5)) * [0.4, 0.07, 0.05, 0.02, 0.01]
+        queries = np.column_stack([np.ones(500), random.normal(size=(500, 4))])
+        points = points[np.argsort(-points[:, 0])]
+        floors, barred = np.full(500, -np.inf), np.zeros(0, int)
+        _, scores, scored = best_points(points, queries, floors, barred, 10)
+        assert scores == pytest.approx(np.sort(queries @ points.T)[:, -10:])
+        return scored / 500
+
+    assert scored_per_user(20_000) < 1.5 * scored_per_user(2000) < 200
+
+
+def test_ratings_are_read_twice_however_many_shelves_there_are(spark, small_store):
+    store = Store(spark, small_store)
+    model = tastes.fit_tastes(tastes.trainable_ratings(store.ratings), rank=2, sweeps=1)
+    search = partial(recommend, model, store.movies, store.ratings, shelf_size=10)
+    assert rows_read(spark, search, "ratings") == 2 * store.ratings.count()
+
+
 @pytest.mark.parametrize("rank", [0, 2])
 def test_every_user_gets_unrated_catalogue_movies(spark, awkward_store, rank):
     rated = table(awkward_store, "FROM ratings").groupby("user_id").movie_id.agg(set)
@@ -302,7 +326,8 @@ def test_raters_are_drawn_once_on_average(spark):
     assert (mean, variance, never) == pytest.approx((1, 1, np.exp(-1)), abs=0.015)
 
 
-def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store):
+@pytest.mark.parametrize("options", [{}, {"centred": True}])
+def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store, options):
     replicates = 12
     draws = (
         Store(spark, small_store)
@@ -322,7 +347,7 @@ def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store)
             reliability = connection.sql(investment_sql.TAG_RELIABILITY).df()
             runs[run] = reliability.set_index("tag_id").standardised
     scores = pd.DataFrame(runs).drop(index=1099, errors="ignore")
-    bias = (scores.drop(columns=0).median(axis=1) - scores[0]).fillna(0)
+    bias = (scores.drop(columns=0).median(axis=1) - scores[0]).fillna(0) if options else 0
     excess = scores.sub(bias, axis=0) - 2.5
     excess[0] = scores[0] - 2.5
     excess = excess[excess >= 0].dropna(how="all")
@@ -337,7 +362,9 @@ def test_intervals_equal_those_from_really_resampled_ratings(spark, small_store)
             "selection_rate": selected.drop(columns=0).notna().mean(axis=1),
         }
     )
-    result = investment.allocation_confidence(spark, small_store, replicates=replicates, seed=3)
+    result = investment.allocation_confidence(
+        spark, small_store, replicates=replicates, seed=3, **options
+    )
     assert_rows(result.select("tag_id", *expected), list(expected.itertuples(name=None)), 1e-7)
 
 
