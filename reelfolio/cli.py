@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,20 @@ _TOPICS = (
     learning,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for topic in _TOPICS
-    for name, member in vars(topic).items()
-    if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*topics: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: member
+        for topic in topics
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_TOPICS)
 
 
 def _option(annotation: Any) -> dict[str, Any] | None:
@@ -72,23 +80,25 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     types = get_type_hints(job)
     for parameter, default in (job.__kwdefaults__ or {}).items():
-        if (option := _option(types[parameter])) is not None:
+        if parameter == "output_dir":
+            command.add_argument("--output-dir", required=True, help="folder for what it writes")
+        elif (option := _option(types[parameter])) is not None:
             flag = "--" + parameter.replace("_", "-")
             command.add_argument(flag, default=default, help="default: %(default)s", **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="reelfolio", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job on the session that `spark-submit` configured, and print its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = (
         SparkSession.builder.appName(f"reelfolio {name}")
@@ -96,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result = sink_parquet(result, save)
     if show:

@@ -55,3 +55,9 @@ GENRES = (
     "War",
     "Western",
 )
+
+# A genre's allocation is its mean over this number, however many genres are reported.
+GENRE_DIVISOR = 18.0
+
+# A user who gives a movie at least this rating is one of its fans.
+FAN_RATING = 4.0

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import EXCLUDED_TAGS, MEAN_THRESHOLD, MIN_RELEVANCE, RELIABILITY_THRESHOLD
 from reelfolio.functions.dates import utc_year
-from reelfolio.functions.scoring import decision_score
+from reelfolio.functions.scoring import decision_score, popularity_weight
 from reelfolio.operators.joins import adaptive_join
-from reelfolio.operators.movies import attach_titles, decayed_rating, movie_weights
-from reelfolio.operators.tags import filter_relevant, named_tag_scores, tag_scores
+from reelfolio.operators.movies import attach_titles, dated_ratings
+from reelfolio.operators.tags import applying_tags, filter_relevant, named_tag_scores, tag_scores
 from reelfolio.sources.scratch import materialize
 
 
@@ -105,24 +105,37 @@ def sweep_thresholds(
     return shares.select("threshold", "tag_id", "standardised", "allocation")
 
 
+def yearly_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The number `n` and the `total` of each catalogued movie's ratings per `year`."""
+    return (
+        dated_ratings(ratings)
+        .groupBy("movie_id", utc_year(F.col("rated_at")).alias("year"))
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        .join(movies.select("movie_id"), "movie_id")
+    )
+
+
 def backtest(
-    movies: DataFrame,
-    ratings: DataFrame,
+    yearly: DataFrame,
     genome: DataFrame,
     years: Sequence[int],
     min_relevance: float = MIN_RELEVANCE,
     threshold: float = RELIABILITY_THRESHOLD,
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
 ) -> DataFrame:
-    """The allocation at the end of each of `years`, from only the ratings known by then.
+    """The allocation at the end of each of `years`, from only the `yearly_totals` known by then.
 
-    The years travel as columns through the ratings aggregate and the genome join, and become
+    The years travel as columns through the movie aggregate and the genome join, and become
     rows only inside the last aggregate.
     """
-    rated_in = utc_year(F.col("rated_at"))
+
+    def weight(as_of: int) -> Column:
+        known, age = F.col("year") <= as_of, as_of + 1 - F.col("year")
+        count = F.sum(F.when(known, F.col("n")))
+        return popularity_weight(F.sum(F.when(known, F.col("total") / age)) / count, count)
+
     names = {year: f"weight_{year}" for year in years}
-    values = {name: F.when(rated_in <= year, decayed_rating(year)) for year, name in names.items()}
-    weights = movie_weights(movies, ratings, **values)
+    weights = yearly.groupBy("movie_id").agg(*(weight(year).alias(names[year]) for year in names))
     by_year = [
         F.struct(F.lit(year).alias("as_of_year"), F.col(name).alias("weighted_avg"))
         for year, name in names.items()
@@ -134,6 +147,57 @@ def backtest(
     return shares.select("as_of_year", "tag_id", "standardised", "allocation")
 
 
+def outcomes(
+    yearly: DataFrame,
+    genome: DataFrame,
+    shares: DataFrame,
+    years: Sequence[int],
+    min_relevance: float = MIN_RELEVANCE,
+    exclude_tags: Sequence[int] = EXCLUDED_TAGS,
+) -> DataFrame:
+    """How the tags that a `backtest` funded, and the others, were rated in the following year.
+
+    Only movies that had been rated by the year of the decision count.
+    """
+    first_year = F.min("year").over(Window.partitionBy("movie_id"))
+    as_of, level, share = F.col("as_of_year"), F.col("total") / F.col("n"), F.col("allocation")
+    weight = popularity_weight(level, F.col("n"))
+    following = yearly.withColumns({"first_year": first_year, "as_of_year": F.col("year") - 1})
+    following = following.where(as_of.isin(list(years)) & (F.col("first_year") <= as_of))
+    applying = applying_tags(genome, min_relevance).where(~F.col("tag_id").isin(list(exclude_tags)))
+    return (
+        adaptive_join(applying, following, "movie_id")
+        .groupBy("as_of_year", "tag_id")
+        .agg(F.avg(level).alias("level"), F.avg(weight).alias("score"))
+        .join(shares, ["as_of_year", "tag_id"], "left")
+        .groupBy("as_of_year", F.isnotnull("standardised").alias("funded"))
+        .agg(
+            F.count("*").alias("tag_count"),
+            F.avg("level").alias("next_rating"),
+            F.avg("score").alias("next_score"),
+            F.try_divide(F.sum(share * F.col("level")), F.sum(share)).alias("portfolio_rating"),
+        )
+    )
+
+
+def compare_allocations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How each tag's share moves between two tag allocations; an absent or null share is 0."""
+    before, after = (
+        shares.select("tag_id", F.struct("tag_name", "allocation").alias(name))
+        for name, shares in (("old", old), ("new", new))
+    )
+    was, now = F.zeroifnull("old.allocation"), F.zeroifnull("new.allocation")
+    outcome = F.when(F.isnull("old"), "entered").when(F.isnull("new"), "left").otherwise("stayed")
+    return before.join(after, "tag_id", "full").select(
+        "tag_id",
+        F.coalesce("new.tag_name", "old.tag_name").alias("tag_name"),
+        was.alias("old_allocation"),
+        now.alias("new_allocation"),
+        (now - was).alias("allocation_change"),
+        outcome.alias("outcome"),
+    )
+
+
 def family_allocation(
     tag_movies: DataFrame,
     families: DataFrame,

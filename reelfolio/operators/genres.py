@@ -8,15 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfolio.defaults import ACCLAIMED_ABOVE, GENRES
+from reelfolio.defaults import ACCLAIMED_ABOVE, GENRE_DIVISOR, GENRES
 from reelfolio.functions.arrays import array_any, label_list, listed_genres
 from reelfolio.functions.dates import utc_year
 from reelfolio.functions.scoring import comparable
 from reelfolio.operators.movies import dated_ratings, with_weight
 from reelfolio.operators.ranking import top_k_per_group, with_place
 
-# The longest list of ids that is gathered into one row: 32 MB.
-MAX_LIST_LENGTH = 4_000_000
+INDEX_PAGE_SIZE = 100_000
 
 
 def movies_in_genre(movies: DataFrame, genre: str) -> DataFrame:
@@ -39,10 +38,15 @@ def _each_genre(genres: Sequence[str]) -> Column:
     return F.explode(listed_genres(F.col("genres"), genres)).alias("genre")
 
 
-def genre_movies(stats: DataFrame, movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
-    """Repeat each row of a per-movie table once for every listed genre of the movie."""
-    labelled = stats.join(movies.select("movie_id", "genres"), "movie_id")
-    return labelled.select(_each_genre(genres), *stats.columns)
+def genre_movies(
+    stats: DataFrame, movies: DataFrame, genres: Sequence[str] = GENRES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Repeat each row of a per-movie table once for every listed genre of the movie.
+
+    `carry` names further columns of the catalogue to take along in the same join.
+    """
+    labelled = movies.select("movie_id", "genres", *carry).join(stats, "movie_id")
+    return labelled.select(_each_genre(genres), *labelled.drop("genres").columns)
 
 
 def genre_slice(by_genre: DataFrame, genre: str) -> DataFrame:
@@ -82,8 +86,8 @@ def genre_movie_pages(
     This is the genre index for a catalogue of any size: no task holds more than its pages, and the
     broadcast has one row per listed genre.
     """
-    if not 0 < page_size <= MAX_LIST_LENGTH:
-        raise ValueError(f"page_size must be from 1 to {MAX_LIST_LENGTH}, not {page_size}")
+    if page_size < 1:
+        raise ValueError(f"page_size must be positive, not {page_size}")
     members = movies.select(_each_genre(genres), "movie_id")
     placed = with_place(members, ["genre", "movie_id"])
     starts = placed.groupBy("genre").agg(F.min("place").alias("start"))
@@ -96,20 +100,16 @@ def genre_movie_pages(
 
 
 def genre_movie_index(
-    movies: DataFrame, genres: Sequence[str] = GENRES, max_length: int = MAX_LIST_LENGTH
+    movies: DataFrame, genres: Sequence[str] = GENRES, page_size: int = INDEX_PAGE_SIZE
 ) -> DataFrame:
     """Every listed genre with the ascending list of its movie ids.
 
-    A list has to fit one row, so the genres are counted first and a longer one is refused.
+    The ids are sorted and packed into pages side by side. A genre's row only lays its finished
+    pages end to end; where even that is too large for a row, use the pages themselves.
     """
-    longest = genre_movie_count(movies, genres).agg(F.max("movie_count")).first()[0] or 0
-    if longest > max_length:
-        raise ValueError(f"{longest} ids are too many for one list; use genre_movie_pages")
-    lists = (
-        movies.select(_each_genre(genres), "movie_id")
-        .groupBy("genre")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("page", "movie_ids")))
+    pages = genre_movie_pages(movies, page_size, genres)
+    lists = pages.groupBy("genre").agg(F.flatten(in_order["movie_ids"]).alias("movie_ids"))
     no_ids = F.array().cast("array<bigint>")
     index = _for_every_genre(lists.hint("merge"), genres)
     return index.withColumn("movie_ids", F.coalesce("movie_ids", no_ids))
@@ -121,7 +121,7 @@ def genre_avg_rating(by_genre: DataFrame) -> DataFrame:
     return rated.groupBy("genre").agg(F.avg("avg_rating").alias("avg_rating"))
 
 
-def genre_allocation(by_genre: DataFrame, divisor: float = len(GENRES)) -> DataFrame:
+def genre_allocation(by_genre: DataFrame, divisor: float = GENRE_DIVISOR) -> DataFrame:
     """Score the genres for investment.
 
     `allocation` is the genre's mean over a fixed divisor, in percent, and need not sum to 100.

@@ -13,8 +13,6 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key is hot when it would fill more than this part of an average shuffle partition.
 _HOT_PART = 0.25
-# Rows are told apart by their columns of these types, which are cheap to read and to hash.
-_ID_TYPES = ("int", "bigint", "timestamp")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,27 +39,6 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, count: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join to a stored per-key table whose `count` is each key's number of rows.
-
-    The rows of a hot key are spread over several partitions by their hash, and its row of the
-    table is repeated for each. Only the hot keys are broadcast: at most four per partition.
-    """
-    salt = spare_name(rows, "_salt")
-    total = table.agg(F.sum(count)).first()[0] or 0
-    share = max(total * _HOT_PART / shuffle_partitions(rows.sparkSession), 1)
-    salts = F.greatest(F.ceil(F.col(count) / share), F.lit(1))
-    hot = table.where(F.col(count) > share).select(key, salts.alias(salt))
-    lot = F.xxhash64(key, *(rows[i] for i, kind in enumerate(rows.dtypes) if kind[1] in _ID_TYPES))
-    spread = rows.join(F.broadcast(hot), key, "left").withColumn(
-        salt, F.pmod(lot, F.coalesce(salt, F.lit(1)))
-    )
-    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, salt], how).drop(salt)
-
-
 def row_bytes(table: DataFrame) -> int:
     """The memory that one row takes, without the contents of its strings and lists."""
     return 8 * (len(table.columns) + 1)
@@ -95,12 +72,37 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def _salts(counts: DataFrame, key: str, count: str) -> DataFrame:
+    """The keys that would unbalance a shuffle, each with the number of parts to cut it into.
+
+    There are at most four per shuffle partition, so they can always be broadcast.
+    """
+    share = counts.agg(F.sum(count)).scalar() * _HOT_PART / shuffle_partitions(counts.sparkSession)
+    parts = F.ceil(F.col(count) / F.greatest(share, F.lit(1.0)))
+    return counts.select(key, parts.alias("parts")).where(F.col("parts") > 1)
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would unbalance a shuffle; there are at most four per shuffle partition."""
-    counts = rows.groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    limit = total * _HOT_PART / shuffle_partitions(rows.sparkSession)
-    return counts.where(F.col("count") > limit).select(key)
+    """The keys that would unbalance a shuffle of the rows."""
+    return _salts(rows.groupBy(key).count(), key, "count").select(key)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: str | None = None
+) -> DataFrame:
+    """An inner, left or semi join to a per-key table, with the rows of each hot key spread out.
+
+    A row's salt comes from the partition that it lies in, which a repeated task finds unchanged
+    and which spreads even equal rows. The table's row is repeated for each salt. If the table is
+    stored and its column `count` holds each key's number of rows, these are not counted again.
+    """
+    salt = spare_name(rows, "_salt")
+    hot = _salts(table, key, count) if count else _salts(rows.groupBy(key).count(), key, "count")
+    hot, parts = F.broadcast(materialize(hot).toDF(key, salt)), F.coalesce(salt, F.lit(1))
+    spread = rows.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % parts)
+    each_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    repeated = table.join(hot, key, "left").withColumn(salt, each_salt)
+    return spread.join(repeated, [key, salt], how).drop(salt)
 
 
 class Lookup:
@@ -143,6 +145,10 @@ class Lookup:
             self._cold_rows.unpersist()
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join skewed rows to a stored per-key table, in the way that its measured size allows."""
-    return Lookup(rows, key, measure_bytes(table)).join(table, how)
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: str | None = None
+) -> DataFrame:
+    """Join skewed rows to a stored per-key table: broadcast if it measures small, else salted."""
+    if _may_broadcast(rows.sparkSession, measure_bytes(table)):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how, count)

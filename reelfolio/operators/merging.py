@@ -1,7 +1,9 @@
-"""What a delivery changes in a stored table. Each function returns only the rows to upsert."""
+"""What a delivery makes of a stored table: the rows to upsert, or the whole merged table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,20 @@ def rating_changes(target: DataFrame, delivered: DataFrame) -> DataFrame:
     return candidates.where(F.isnull("to_beat") | (standing > F.col("to_beat"))).drop("to_beat")
 
 
+def merged_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One rating per user and movie, chosen from both tables as in `rating_changes`."""
+    both = stored.withColumn("new", F.lit(0)).unionByName(delivered.withColumn("new", F.lit(1)))
+    order = [F.desc_nulls_last(name) for name in ("rated_at", "new", "rating")]
+    return first_per_group(both, RATING_KEY, order).drop("new")
+
+
+def overlay(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All delivered rows, and the stored rows whose key is not among theirs."""
+    delivered = materialize(delivered)
+    untouched = stored.join(delivered.select(*key).distinct(), list(key), "left_anti")
+    return delivered.unionByName(untouched)
+
+
 def movie_changes(target: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered movies, one per id, with the `outcome` 'inserted' or 'replaced'."""
     known = target.select("movie_id", F.lit("replaced").alias("outcome"))

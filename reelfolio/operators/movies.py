@@ -35,19 +35,28 @@ def attach_titles(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "title").join(per_movie, "movie_id")
 
 
-def rating_summary(ratings: DataFrame, value: Column) -> DataFrame:
-    """Mean, count and spread of the non-null `value` per movie id, in a table or a stream."""
+def rating_summary(ratings: DataFrame, value: Column, *further: Column) -> DataFrame:
+    """Mean, count and spread of the non-null `value` per movie id, in a table or a stream.
+
+    `further` aggregates of the ratings are worked out in the same pass.
+    """
     return (
-        ratings.select("movie_id", value.alias("value"))
+        ratings.withColumn("value", value)
         .groupBy("movie_id")
         .agg(
             F.avg("value").alias("avg_rating"),
             F.count("value").alias("rating_count"),
             std_dev(F.col("value")).alias("std_dev"),
+            *further,
         )
     )
 
 
+def decayed_means(ratings: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Mean and count of the decayed ratings per movie id, catalogued or not."""
+    return rating_summary(ratings, decayed_rating(current_year)).drop("std_dev")
+
+
 def movie_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Title, mean rating and rating count of each catalogued movie with a row in `ratings`."""
     return attach_titles(rating_summary(ratings, F.col("rating")), movies).drop("std_dev")

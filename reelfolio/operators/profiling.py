@@ -52,12 +52,12 @@ def rater_profiles(ratings: DataFrame) -> DataFrame:
     """
     rating = F.col("rating")
     rated = ratings.where(rating.isNotNull())
-    crowd = materialize(rated.groupBy("movie_id").agg(F.avg(rating).alias("movie_avg")))
+    crowd = rated.groupBy("movie_id").agg(F.avg(rating).alias("movie_avg"), F.count("*").alias("n"))
     volumes = rated.groupBy("user_id").agg(
         F.count("*").alias("rating_count"), F.count_distinct("movie_id").alias("movie_count")
     )
     habits = (
-        lookup_join(rated, crowd, "movie_id")
+        lookup_join(rated, materialize(crowd), "movie_id", count="n")
         .groupBy("user_id")
         .agg(
             F.avg(rating).alias("avg_rating"),

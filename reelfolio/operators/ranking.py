@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.functions.arrays import number_list
-from reelfolio.operators.joins import shuffle_partitions, spare_name
+from reelfolio.operators.joins import spare_name
 from reelfolio.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -39,14 +39,12 @@ def with_place(rows: DataFrame, order: Ordering, name: str = "place") -> DataFra
 def top_k(rows: DataFrame, order: Ordering, k: int | None = 20) -> DataFrame:
     """The first `k` rows in `order`, or all if `k` is None, led by their `place`.
 
-    Each task keeps its own best `k`, so only those are merged and numbered. The many splits of
-    a large scan are first combined into fewer tasks, without a shuffle.
+    Each task keeps its own best `k`, so only those are merged and numbered.
     """
     if k is None:
         return with_place(rows, order).select("place", *rows.columns).orderBy("place")
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    best = rows.coalesce(shuffle_partitions(rows.sparkSession)).orderBy(*order).limit(k)
-    return best.select(place.alias("place"), "*")
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, k: int) -> DataFrame:
@@ -61,6 +59,6 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, k: in
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
     """One row per key: the first in `order`."""
-    place = spare_name(rows, "place")
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    place, group = spare_name(rows, "place"), Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(group))
     return numbered.where(F.col(place) == 1).drop(place)

@@ -14,8 +14,10 @@ from reelfolio.defaults import AS_OF, ENGAGEMENT_WEIGHTS, FADE_RATE, MIN_RELEVAN
 from reelfolio.functions import scoring
 from reelfolio.functions.dates import age_in_weeks, elapsed_weeks
 from reelfolio.operators import profiling, timeline
-from reelfolio.operators.movies import movie_stats
+from reelfolio.operators.movies import attach_titles, rating_summary
 from reelfolio.operators.tags import join_tag_movies, tag_scores
+from reelfolio.parallel import side_by_side
+from reelfolio.sources.scratch import materialize
 from reelfolio.sources.sheets import save_report
 from reelfolio.sources.store import Store
 
@@ -35,13 +37,18 @@ def exploration_report(
     The yearly counts are also exported as `tags_per_year`.
     """
     store = Store(spark, data_dir)
-    ratings, user_tags = store.ratings, store.user_tags
-    tag_movies = join_tag_movies(store.genome, movie_stats(store.movies, ratings), min_relevance)
+    summary = rating_summary(store.ratings, F.col("rating"), F.min("rated_at").alias("rated_at"))
+    counts = timeline.yearly_counts(store.user_tags, "tagged_at", "tag_name")
+    per_movie, yearly = side_by_side(
+        spark,
+        lambda: materialize(summary.drop("std_dev")),
+        lambda: save_report(counts, output_dir, "tags_per_year", ["year"]),
+    )
+    stats = attach_titles(per_movie, store.movies)
+    tag_movies = join_tag_movies(store.genome, stats, min_relevance)
     best_first = [scoring.comparable(F.col("score")).desc(), "tag_name"]
     best = tag_scores(tag_movies, ["tag_name"]).orderBy(*best_first).limit(k)
-    yearly = timeline.yearly_counts(user_tags, "tagged_at", "tag_name")
-    yearly = save_report(yearly, output_dir, "tags_per_year", ["year"])
-    earliest = timeline.earliest_rating(ratings)
+    earliest = timeline.earliest_rating(per_movie)
     sections = {
         "earliest_rating": earliest.select(F.lit("all").alias("label"), "earliest"),
         "tags_per_year": yearly.select(

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from reelfolio.defaults import ACCLAIMED_ABOVE, CURRENT_YEAR, ESTABLISHED_ABOVE, GENRES
 from reelfolio.operators import genres as genre_operators
 from reelfolio.operators.distributions import place_in_population
-from reelfolio.operators.movies import movie_stats_decayed, rated_movies
+from reelfolio.operators.movies import decayed_means, movie_stats_decayed, rated_movies
 from reelfolio.sources.parquet import sink_by_genre
 from reelfolio.sources.scratch import materialize, output_folder
 from reelfolio.sources.store import Store, save_table, table_path
 
 
 def _decayed_genre_movies(store: Store, current_year: int, genres: Sequence[str]) -> DataFrame:
-    stats = movie_stats_decayed(store.movies, store.ratings, current_year)
-    return genre_operators.genre_movies(stats, store.movies, genres)
+    means = decayed_means(store.ratings, current_year)
+    return genre_operators.genre_movies(means, store.movies, genres, carry=["title"])
 
 
 def genre_catalogue(

@@ -11,22 +11,24 @@ from pyspark.sql import functions as F
 from reelfolio.defaults import (
     CURRENT_YEAR,
     EXCLUDED_TAGS,
+    GENRE_DIVISOR,
     GENRES,
     MEAN_THRESHOLD,
     MIN_RELEVANCE,
     RELIABILITY_THRESHOLD,
 )
 from reelfolio.models import bootstrap
-from reelfolio.operators import allocation, cleaning, overlap
+from reelfolio.operators import allocation, cleaning, merging, overlap
 from reelfolio.operators import genres as genre_operators
 from reelfolio.operators.allocation import largest_share_first
-from reelfolio.operators.movies import movie_dispersion, movie_stats_decayed
+from reelfolio.operators.movies import decayed_means, movie_dispersion, movie_stats_decayed
 from reelfolio.operators.tags import attach_tag_names, join_tag_movies, tag_scores
 from reelfolio.parallel import side_by_side
 from reelfolio.plans.ingest import load_tag_dictionary
+from reelfolio.sources import files
 from reelfolio.sources.delivery import Delivery
 from reelfolio.sources.parquet import resumable_table
-from reelfolio.sources.scratch import materialize, output_folder
+from reelfolio.sources.scratch import materialize, output_folder, scratch_scope
 from reelfolio.sources.sheets import save_report
 from reelfolio.sources.store import Store, table_path
 
@@ -112,9 +114,26 @@ def tag_allocation_by_year(
 ) -> DataFrame:
     """A backtest: what the tag allocation would have advised at the end of each year."""
     store = Store(spark, data_dir)
-    return allocation.backtest(
-        store.movies, store.ratings, store.genome, years, min_relevance, threshold, exclude_tags
-    )
+    yearly = allocation.yearly_totals(store.movies, store.ratings)
+    return allocation.backtest(yearly, store.genome, years, min_relevance, threshold, exclude_tags)
+
+
+def allocation_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Sequence[int] = tuple(range(CURRENT_YEAR - 4, CURRENT_YEAR)),
+    min_relevance: float = MIN_RELEVANCE,
+    threshold: float = RELIABILITY_THRESHOLD,
+    exclude_tags: Sequence[int] = EXCLUDED_TAGS,
+) -> DataFrame:
+    """Whether the advice paid off: how funded and unfunded tags were rated in the next year."""
+    store = Store(spark, data_dir)
+    genome = store.genome
+    yearly = materialize(allocation.yearly_totals(store.movies, store.ratings))
+    shares = allocation.backtest(yearly, genome, years, min_relevance, threshold, exclude_tags)
+    compared = allocation.outcomes(yearly, genome, shares, years, min_relevance, exclude_tags)
+    return compared.orderBy("as_of_year", "funded")
 
 
 def allocation_confidence(
@@ -124,18 +143,24 @@ def allocation_confidence(
     replicates: int = 100,
     confidence: float = 0.9,
     seed: int = 0,
+    centred: bool = False,
     current_year: int = CURRENT_YEAR,
     min_relevance: float = MIN_RELEVANCE,
     threshold: float = RELIABILITY_THRESHOLD,
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
 ) -> DataFrame:
-    """An interval for each tag's share, from repeating the allocation on resampled raters."""
+    """An interval for each tag's share, from repeating the allocation on resampled raters.
+
+    This is the plain percentile bootstrap, so `selection_rate` is how often resampling funds a
+    tag. With `centred`, each tag's resampled scores are first shifted onto its observed one.
+    """
     store = Store(spark, data_dir)
     scores = bootstrap.resampled_tag_scores(
         store.movies, store.ratings, store.genome, replicates, seed, current_year, min_relevance
     )
-    centred = bootstrap.centre_on_observed(scores)
-    shares = allocation.allocate_to_reliable(centred, threshold, exclude_tags, "replicate")
+    if centred:
+        scores = bootstrap.centre_on_observed(scores)
+    shares = allocation.allocate_to_reliable(scores, threshold, exclude_tags, "replicate")
     intervals = bootstrap.share_intervals(shares, replicates, confidence)
     return attach_tag_names(intervals, store.genome).orderBy(*largest_share_first("tag_id"))
 
@@ -181,18 +206,26 @@ def genre_allocation(
     output_dir: str | None = None,
     current_year: int = CURRENT_YEAR,
     genres: Sequence[str] = GENRES,
+    divisor: float = GENRE_DIVISOR,
 ) -> DataFrame:
-    """Score each genre by its movies' age-discounted means; exported as `genre_allocation`."""
+    """Score each genre by its movies' age-discounted means; exported as `genre_allocation`.
+
+    A genre's `allocation` is its mean over `divisor`, in percent, whichever `genres` are asked for.
+    """
     store = Store(spark, data_dir)
-    stats = movie_stats_decayed(store.movies, store.ratings, current_year)
-    return _genre_report(stats, store.movies, genres, output_dir)
+    means = decayed_means(store.ratings, current_year)
+    return _genre_report(means, store.movies, genres, divisor, output_dir)
 
 
 def _genre_report(
-    stats: DataFrame, movies: DataFrame, genres: Sequence[str], output_dir: str | None
+    stats: DataFrame,
+    movies: DataFrame,
+    genres: Sequence[str],
+    divisor: float,
+    output_dir: str | None,
 ) -> DataFrame:
     by_genre = genre_operators.genre_movies(stats, movies, genres)
-    shares = genre_operators.genre_allocation(by_genre, divisor=len(genres))
+    shares = genre_operators.genre_allocation(by_genre, divisor)
     return save_report(shares, output_dir, "genre_allocation", largest_share_first("genre"))
 
 
@@ -225,6 +258,7 @@ def investment_plan(
     threshold: float = RELIABILITY_THRESHOLD,
     exclude_tags: Sequence[int] = EXCLUDED_TAGS,
     genres: Sequence[str] = GENRES,
+    divisor: float = GENRE_DIVISOR,
 ) -> DataFrame:
     """The tag and the genre allocation in one run, each also exported as a report.
 
@@ -239,7 +273,7 @@ def investment_plan(
     by_tag, by_genre = side_by_side(
         spark,
         lambda: _tag_report(tag_movies, threshold, exclude_tags, folder),
-        lambda: _genre_report(stats, movies, genres, folder),
+        lambda: _genre_report(stats, movies, genres, divisor, folder),
     )
     tag_item = F.col("tag_id").cast("string")
     tag_rows = by_tag.select(F.lit("tag"), tag_item, "standardised", "allocation")
@@ -270,18 +304,72 @@ def delivery_to_tag_allocation(
             lambda lines: cleaning.clean_genome(lines, load_tag_dictionary(spark, data_dir)),
         ),
     }
+    versions: dict[str, str] = {}
 
     def typed_table(name: str) -> DataFrame:
         sources, clean = cleaners[name]
+        versions[name] = delivery.fingerprint(*sources)
         return resumable_table(
             spark,
             table_path(folder, name),
             lambda: clean(delivery.read(sources[0]).body),
-            inputs=delivery.fingerprint(*sources),
+            inputs=versions[name],
         )
 
     ratings, movies, genome = side_by_side(spark, *(partial(typed_table, t) for t in cleaners))
-    inputs = delivery.fingerprint("movie_lines", "rating_lines")
+    inputs = f"{versions['movies']} {versions['ratings']}"
     stats = _stored_statistics(movies, ratings, current_year, inputs, folder)
     tag_movies = join_tag_movies(genome, stats, min_relevance)
     return _tag_report(tag_movies, threshold, exclude_tags, folder)
+
+
+def delivery_rebalance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_dir: str | None = None,
+    output_dir: str | None = None,
+    current_year: int = CURRENT_YEAR,
+    min_relevance: float = MIN_RELEVANCE,
+    threshold: float = RELIABILITY_THRESHOLD,
+    exclude_tags: Sequence[int] = EXCLUDED_TAGS,
+) -> DataFrame:
+    """Merge a delivery into a copy of the store, and report how each tag's share moves.
+
+    `output_dir` becomes a store of the merged ratings, movies and genome, with the report
+    `rebalance`. A rerun skips every table that was finished from the same inputs.
+    """
+    store, delivery = Store(spark, data_dir), Delivery(spark, delivery_dir or data_dir)
+    merged = Store(spark, output_folder(spark, output_dir))
+    if files.qualified(spark, merged.folder) == files.qualified(spark, data_dir):
+        raise ValueError("the merged tables need a folder other than the store")
+
+    def ratings(lines: DataFrame) -> DataFrame:
+        return merging.merged_ratings(store.ratings, cleaning.clean_ratings(lines))
+
+    def movies(lines: DataFrame) -> DataFrame:
+        return merging.overlay(store.movies, cleaning.latest_movies(lines), ["movie_id"])
+
+    def genome(lines: DataFrame) -> DataFrame:
+        delivered = cleaning.clean_genome(lines, load_tag_dictionary(spark, delivery.folder))
+        return merging.overlay(store.genome, delivered, ["tag_id", "movie_id"])
+
+    def write(name: str, merge: Callable[[DataFrame], DataFrame], *sources: str) -> None:
+        inputs = files.fingerprint(spark, store.path(name), *map(delivery.path, sources))
+        raw = delivery.read(sources[0])
+        with scratch_scope():
+            resumable_table(spark, merged.path(name), lambda: merge(raw.body), inputs=inputs)
+
+    def shares(tables: Store) -> DataFrame:
+        tag_movies = _decayed_tag_movies(tables, current_year, min_relevance)
+        return allocation.tag_allocation(tag_movies, threshold, exclude_tags)
+
+    old, *_ = side_by_side(
+        spark,
+        partial(shares, store),
+        partial(write, "ratings", ratings, "rating_lines"),
+        partial(write, "movies", movies, "movie_lines"),
+        partial(write, "genome", genome, "genome_lines", "dictionary_lines"),
+    )
+    moves = allocation.compare_allocations(old, shares(merged))
+    return save_report(moves, merged.folder, "rebalance", [F.desc("new_allocation"), "tag_id"])

@@ -1,7 +1,8 @@
 """The results of the investment jobs, stated as DuckDB SQL."""
 
 from reelfolio.plans.ingest_sql import CLEAN_GENOME, CLEAN_MOVIES, CLEAN_RATINGS
-from reelfolio.plans.shared_sql import DECAYED_STATS, MEMBERSHIP, TAG_SCORES, UTC_RATINGS
+from reelfolio.plans.maintenance_sql import MERGED_MOVIES, MERGED_RATINGS
+from reelfolio.plans.shared_sql import APPLYING, DECAYED_STATS, MEMBERSHIP, TAG_SCORES, UTC_RATINGS
 from reelfolio.plans.tags_sql import TAG_FAMILIES
 
 TAG_ALLOCATION = f"""
@@ -53,6 +54,25 @@ SELECT *, 100 * (standardised - 2.5)
               / nullif(sum(standardised - 2.5) OVER (PARTITION BY as_of_year), 0) AS allocation
 FROM scores WHERE standardised >= 2.5"""
 
+ALLOCATION_OUTCOMES = f"""
+WITH {UTC_RATINGS}, {APPLYING},
+dated AS (SELECT movie_id, rating, year(rated_at) AS y FROM utc_ratings WHERE rating IS NOT NULL),
+levels AS (
+    SELECT (y - 1)::INTEGER AS as_of_year, movie_id, avg(rating) AS level, count(*) AS n
+    FROM dated later JOIN movies USING (movie_id)
+    WHERE y BETWEEN 2015 AND 2018
+      AND EXISTS (FROM dated WHERE dated.movie_id = later.movie_id AND dated.y < later.y)
+    GROUP BY y, movie_id
+),
+tags AS (
+    SELECT as_of_year, tag_id, avg(level) AS tag_level, avg(ln(n) * level) AS tag_weight
+    FROM applying JOIN levels USING (movie_id) WHERE tag_id <> 1099 GROUP BY ALL
+)
+SELECT as_of_year, standardised IS NOT NULL AS funded, count(*) AS tag_count,
+       avg(tag_level) AS next_rating, avg(tag_weight) AS next_score,
+       sum(allocation * tag_level) / nullif(sum(allocation), 0) AS portfolio_rating
+FROM tags LEFT JOIN ({ALLOCATION_BY_YEAR}) USING (as_of_year, tag_id) GROUP BY ALL"""
+
 FAMILY_ALLOCATION = f"""
 WITH {TAG_SCORES},
 family_rows AS (
@@ -98,3 +118,24 @@ WITH ratings AS ({CLEAN_RATINGS}),
 movies AS (SELECT DISTINCT ON (movie_id) * FROM ({CLEAN_MOVIES})),
 genome AS ({CLEAN_GENOME})
 SELECT * FROM ({TAG_ALLOCATION})"""
+
+REBALANCED_SHARES = f"""
+WITH delivered AS ({CLEAN_GENOME}),
+merged_ratings AS MATERIALIZED ({MERGED_RATINGS}),
+merged_movies AS MATERIALIZED ({MERGED_MOVIES}),
+merged_genome AS MATERIALIZED (
+    FROM delivered UNION ALL BY NAME FROM genome ANTI JOIN delivered USING (tag_id, movie_id)
+),
+earlier AS ({TAG_ALLOCATION}),
+later AS (
+    WITH ratings AS (FROM merged_ratings), movies AS (FROM merged_movies),
+         genome AS (FROM merged_genome)
+    FROM ({TAG_ALLOCATION})
+)
+SELECT tag_id, coalesce(later.tag_name, earlier.tag_name) AS tag_name,
+       coalesce(earlier.allocation, 0) AS old_allocation,
+       coalesce(later.allocation, 0) AS new_allocation,
+       new_allocation - old_allocation AS allocation_change,
+       CASE WHEN earlier.tag_id IS NULL THEN 'entered' WHEN later.tag_id IS NULL THEN 'left'
+            ELSE 'stayed' END AS outcome
+FROM earlier FULL JOIN later USING (tag_id)"""

@@ -2,7 +2,8 @@
 
 The merging jobs keep their target in `output_dir`. The first run starts it from the store, and
 every run merges the delivery in `delivery_dir` (by default `data_dir`). A delivery is recognised
-by its lines, so one that comes again, or a run repeated after a stop, changes nothing.
+by its content, so a run repeated after a stop changes nothing. Ratings that come again are ignored
+however much later. Movies that come again after another delivery are a rollback, and are applied.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from reelfolio.operators.audit import audit_tables
 from reelfolio.sources import files
 from reelfolio.sources.delivery import Delivery, RawInput
 from reelfolio.sources.keyed_table import KeyedTable
-from reelfolio.sources.scratch import output_folder
+from reelfolio.sources.scratch import materialize, output_folder, scratch_scope
 from reelfolio.sources.store import Store
 
 
@@ -31,6 +32,20 @@ def audit_stored_tables(
     return audit_tables(store.ratings, store.movies, store.user_tags, store.genome, as_of)
 
 
+def _digest(rows: DataFrame) -> str:
+    """Identifies some rows, wherever they lie and however they are split or ordered."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    count, total = rows.agg(F.count("*"), checksum).first()
+    return f"{count}-{int(total or 0) % (1 << 64):016x}"
+
+
+def _open_target(path: str, key: Sequence[str], initial: DataFrame) -> KeyedTable:
+    """`initial` is evaluated only for a new target."""
+    target = KeyedTable(initial.sparkSession, path, initial.schema, key)
+    target.replace(initial, "start")
+    return target
+
+
 def _merge(
     path: str,
     key: Sequence[str],
@@ -38,12 +53,12 @@ def _merge(
     delivered: RawInput,
     changes: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Upsert `changes(target, lines)` once; `initial` is evaluated only for a new target."""
-    target = KeyedTable(initial.sparkSession, path, initial.schema, key)
-    target.replace(initial, "start")
-    label = f"delivery-{delivered.digest()}"
+    """Upsert `changes(target, lines)` once, for lines whose order does not matter."""
+    target = _open_target(path, key, initial)
+    label = f"delivery-{_digest(delivered.lines.select('line'))}"
     if not target.has(label):
-        target.upsert(changes(target.read(), delivered.body), label)
+        with scratch_scope():
+            target.upsert(changes(target.read(), delivered.body), label)
     return target.read()
 
 
@@ -73,13 +88,18 @@ def upsert_movies(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge a delivery's new and corrected movies into `current_movies`."""
-    return _merge(
-        files.child(output_folder(spark, output_dir), "current_movies"),
-        ["movie_id"],
-        Store(spark, data_dir).movies.withColumn("outcome", F.lit("kept")),
-        Delivery(spark, delivery_dir or data_dir).read("movie_lines"),
-        lambda target, lines: merging.movie_changes(target, cleaning.latest_movies(lines)),
-    )
+    path = files.child(output_folder(spark, output_dir), "current_movies")
+    stored = Store(spark, data_dir).movies.withColumn("outcome", F.lit("kept"))
+    target = _open_target(path, ["movie_id"], stored)
+    lines = Delivery(spark, delivery_dir or data_dir).read("movie_lines").body
+    with scratch_scope():
+        # Line order decides which rows win, so it is the winners that identify the delivery.
+        delivered = materialize(cleaning.latest_movies(lines))
+        name = f"delivery-{_digest(delivered)}"
+        if not target.labels[-1].startswith(name):
+            changes = merging.movie_changes(target.read(), delivered)
+            target.upsert(changes, f"{name}-{len(target.labels)}")
+    return target.read()
 
 
 def refresh_movie_stats(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfolio.defaults import CURRENT_YEAR, ESTABLISHED_ABOVE
+from reelfolio.defaults import CURRENT_YEAR, ESTABLISHED_ABOVE, FAN_RATING
 from reelfolio.functions.dates import utc_year
 from reelfolio.functions.scoring import comparable
-from reelfolio.operators import movies
+from reelfolio.operators import fans, movies
 from reelfolio.operators.ranking import top_k, with_place
 from reelfolio.schemas import MOVIE_SHEET
 from reelfolio.sources.sheets import scan_stats_csv, sheet_path, sink_csv, sink_csv_single
@@ -98,3 +98,16 @@ def rating_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     points = movies.rated_movies(store.movies, store.ratings).drop("title")
     return with_place(points, [comparable(F.col("avg_rating")), "rating_count", "movie_id"])
+
+
+def similar_movies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    fan_rating: float = FAN_RATING,
+    fans_above: int = ESTABLISHED_ABOVE,
+) -> DataFrame:
+    """Each movie's comparable titles: those most liked by the same people."""
+    store = Store(spark, data_dir)
+    return fans.similar_movies(store.movies, store.ratings, k, fan_rating, fans_above)

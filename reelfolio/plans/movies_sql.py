@@ -35,3 +35,21 @@ WITH {PLAIN_STATS}
 SELECT movie_id, avg_rating, rating_count,
        row_number() OVER (ORDER BY round(avg_rating, 9), rating_count, movie_id) AS place
 FROM rated"""
+
+SIMILAR_MOVIES = """
+WITH likes AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS fans
+    FROM (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4)
+    SEMI JOIN movies USING (movie_id) QUALIFY fans > 10
+),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS shared_fans,
+           shared_fans / sqrt(a.fans * b.fans) AS similarity
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.fans, b.fans HAVING shared_fans >= 2
+)
+SELECT movie_id,
+       row_number() OVER (
+           PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_movie_id) AS place,
+       similar_movie_id, shared_fans, similarity
+FROM pairs QUALIFY place <= 10"""

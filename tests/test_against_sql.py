@@ -41,6 +41,8 @@ STATEMENTS = {
     investment.tag_reliability: investment_sql.TAG_RELIABILITY,
     investment.allocation_threshold_sweep: investment_sql.ALLOCATION_BY_THRESHOLD,
     investment.tag_allocation_by_year: investment_sql.ALLOCATION_BY_YEAR,
+    investment.allocation_outcomes: investment_sql.ALLOCATION_OUTCOMES,
+    investment.delivery_rebalance: investment_sql.REBALANCED_SHARES,
     investment.family_allocation: investment_sql.FAMILY_ALLOCATION,
     investment.movie_allocation: investment_sql.MOVIE_ALLOCATION,
     investment.genre_allocation: investment_sql.GENRE_ALLOCATION,
@@ -52,6 +54,7 @@ STATEMENTS = {
     movies.movie_dispersion: movies_sql.MOVIE_DISPERSION,
     movies.movie_stats_export: movies_sql.MOVIE_SHEET,
     movies.established_movies: movies_sql.ESTABLISHED_MOVIES,
+    movies.similar_movies: movies_sql.SIMILAR_MOVIES,
     movies.top_movies: movies_sql.TOP_MOVIES,
     movies.rating_count_series: movies_sql.RATING_COUNT_SERIES,
     tags.tag_movie_weights: tags_sql.TAG_MOVIE_WEIGHTS,

@@ -154,9 +154,18 @@ def test_genre_table_equals_the_union_of_its_single_genres(store):
     assert genres.union_genres([whole, whole]).count() == 2 * whole.count()
 
 
-def test_a_genre_too_long_for_one_list_comes_in_pages(store):
-    with pytest.raises(ValueError, match="genre_movie_pages"):
-        genres.genre_movie_index(store.movies, max_length=1)
+def test_the_index_lists_a_genre_of_millions_in_order(spark):
+    catalogue = spark.range(4_000_001, 0, -1).select(
+        F.col("id").alias("movie_id"), F.lit(["Drama"]).alias("genres")
+    )
+    index = genres.genre_movie_index(catalogue)
+    ascending = F.col("movie_ids") == F.sequence(F.lit(1).cast("long"), F.size("movie_ids"))
+    found = rows_of(index.select("genre", F.size("movie_ids"), ascending))
+    assert len(found) == 18
+    assert [row for row in found if row[1]] == [("Drama", 4_000_001, True)]
+
+
+def test_a_genre_comes_in_pages(store):
     pages = genres.genre_movie_pages(store.movies, page_size=1).where(F.col("genre") != "Drama")
     expected = [("Action", 1, [1]), ("Action", 2, [2]), ("Comedy", 1, [1]), ("Comedy", 2, [5])]
     assert_rows(pages, expected)

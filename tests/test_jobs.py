@@ -96,6 +96,33 @@ def test_strict_mode_fails_on_malformed_lines_only(
         job(spark, broken, on_error="fail")
 
 
+def test_a_strict_ingest_that_fails_leaves_the_earlier_table(spark, tmp_path):
+    good = write_store(tmp_path / "good", rating_lines=numbered("head", "1,2,3.0,5", "1,3,4.0,5"))
+    broken = write_store(tmp_path / "broken", rating_lines=numbered("head", "1,2,abc,5"))
+    output = str(tmp_path / "store")
+    earlier = rows_of(ingest.ingest_ratings(spark, good, output_dir=output))
+    with pytest.raises(Exception, match="malformed"):
+        ingest.ingest_ratings(spark, broken, output_dir=output, on_error="fail")
+    assert len(earlier) == 2
+    assert_rows(Store(spark, output).ratings, earlier)
+
+
+def test_a_rebalance_resumes_and_leaves_a_store(spark, small_store, tmp_path, monkeypatch):
+    output = str(tmp_path)
+    with monkeypatch.context() as patch, stop_before(patch, investment, "save_report"):
+        investment.delivery_rebalance(spark, small_store, output_dir=output)
+    finished = part_files(tmp_path / "ratings.parquet")
+    moves = investment.delivery_rebalance(spark, small_store, output_dir=output)
+    assert finished and part_files(tmp_path / "ratings.parquet") == finished
+    assert_matches_sql(moves, investment_sql.REBALANCED_SHARES, small_store)
+    shares = report(output, "rebalance", "new_allocation")
+    assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(100)
+    upserted = maintenance.upsert_ratings(spark, small_store).drop("origin")
+    assert_rows(Store(spark, output).ratings, upserted)
+    with pytest.raises(ValueError, match="other than the store"):
+        investment.delivery_rebalance(spark, output, output_dir=f"{output}/")
+
+
 def test_investment_plan_resumes_from_its_statistics(spark, small_store, tmp_path, monkeypatch):
     output, statistics = str(tmp_path), tmp_path / "movie_stats.parquet"
     with monkeypatch.context() as patch, stop_before(patch, investment, "save_report"):
@@ -201,6 +228,21 @@ def test_deliveries_add_up_without_the_stored_ratings(spark, tmp_path):
     assert_rows(current, [(1, 1, 4.0, "delivered"), (2, 1, 5.0, "delivered")])
 
 
+def test_reordered_and_rolled_back_movie_deliveries_are_applied(spark, tmp_path):
+    store, target = write_store(tmp_path / "store"), tmp_path / "target"
+
+    def title_after(*titles):
+        lines = numbered("head", *(f"1,{title} (2000),War" for title in titles))
+        delivery = write_store(tmp_path / "".join(titles), movie_lines=lines)
+        merged = maintenance.upsert_movies(spark, store, delivery_dir=delivery, output_dir=target)
+        return merged.first().title, len(list(target.glob("*/commits/[0-9]*")))
+
+    assert title_after("A", "B") == ("B", 2)
+    assert title_after("B", "A") == ("A", 3)
+    assert title_after("A", "B") == ("B", 4)
+    assert title_after("A", "B") == ("B", 4)
+
+
 def test_command_line_runs_a_job_with_its_options(spark, small_store, tmp_path, capsys):
     saved = str(tmp_path / "shares")
     cli.main(["tag_allocation", small_store, "--threshold", "4", "--exclude-tags", "--save", saved])
@@ -213,7 +255,16 @@ def test_command_line_reads_every_kind_of_option():
     parse = cli.build_parser().parse_args
     moment = at(2020, 1, 2)
     assert parse(["rating_hotness", "in", "--as-of", moment.isoformat()]).as_of == moment
-    assert parse(["movie_stats_export", "in", "--no-one-file"]).one_file is False
     assert parse(["established_movies", "in", "--below", "50"]).below == 50
-    assert parse(["ingest_delivery", "in", "--on-error", "fail"]).on_error == "fail"
-    assert all(parse([name, "in"]).job == name for name in cli.JOBS)
+    writing = ["in", "--output-dir", "out"]
+    assert parse(["movie_stats_export", *writing, "--no-one-file"]).one_file is False
+    assert parse(["ingest_delivery", *writing, "--on-error", "fail"]).on_error == "fail"
+    for name, job in cli.JOBS.items():
+        arguments = writing if "output_dir" in (job.__kwdefaults__ or {}) else ["in"]
+        assert parse([name, *arguments]).job == name
+
+
+def test_command_line_wants_a_folder_for_whatever_a_job_writes(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["investment_plan", "in"])
+    assert "--output-dir" in capsys.readouterr().err

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfolio.operators import cleaning, movies, tags
-from reelfolio.operators.joins import BROADCAST_SETTING, adaptive_join
+from reelfolio.operators.joins import BROADCAST_SETTING, adaptive_join, salted_join
 from reelfolio.plans import (
     exploration,
     exploration_sql,
     genres,
+    ingest,
     investment,
     investment_sql,
     maintenance,
@@ -21,10 +22,9 @@ from reelfolio.plans import (
 )
 from reelfolio.plans.movies import decayed_ratings
 from reelfolio.plans.tags import tag_families, tag_vs_overall, user_tag_agreement
-from reelfolio.sources import scratch
 from reelfolio.sources.delivery import Delivery
 from reelfolio.sources.store import Store
-from tests.support import assert_matches_sql, plan_of, rows_of, settings
+from tests.support import assert_matches_sql, plan_of, rows_of, rows_read, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "0"}
 
@@ -74,6 +74,27 @@ def test_spark_can_split_a_hot_key_that_is_joined_to_an_aggregate(spark):
     with settings(spark, NO_BROADCASTS | in_miniature):
         assert fullest_task(rows.join(per_key, "key")) > 20_000
         assert fullest_task(adaptive_join(rows, per_key, "key")) < 10_000
+    with settings(spark, NO_BROADCASTS | in_miniature | {"spark.sql.adaptive.enabled": "false"}):
+        assert fullest_task(salted_join(rows, per_key, "key")) < 10_000
+        assert fullest_task(salted_join(rows, per_key, "key", count="count")) < 10_000
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "passes"),
+    [
+        (ingest.ingest_delivery, "rating_lines", 2),
+        (ingest.ingest_delivery, "genome_lines", 2),
+        (exploration.exploration_report, "ratings", 1),
+        (exploration.rater_profiles, "ratings", 3),
+        (investment.allocation_outcomes, "ratings", 1),
+        (investment.genre_allocation, "movies", 1),
+    ],
+)
+def test_passes_over_a_table_do_not_depend_on_broadcasts(spark, small_store, job, table, passes):
+    size = spark.read.parquet(f"{small_store}/{table}.parquet").count()
+    for options in ({}, NO_BROADCASTS):
+        with settings(spark, options):
+            assert rows_read(spark, lambda: job(spark, small_store), table) == passes * size
 
 
 @pytest.mark.parametrize(
@@ -91,10 +112,7 @@ def test_spark_can_split_a_hot_key_that_is_joined_to_an_aggregate(spark):
         ]
     ],
 )
-def test_results_are_the_same_when_no_table_counts_as_small(
-    spark, awkward_store, monkeypatch, job, statement
-):
-    monkeypatch.setattr(scratch, "ONE_TASK_BYTES", 0)
+def test_results_are_the_same_when_no_table_counts_as_small(spark, awkward_store, job, statement):
     keep_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, NO_BROADCASTS | keep_partitions):
         assert_matches_sql(job(spark, awkward_store), statement, awkward_store)
