@@ -114,7 +114,8 @@ class _Replay:
         overlaps = np.append(False, self._after[at[:-1]] == at[1:])
         at = at[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
         beyond, merged = self._after[self._after[at]], np.full(len(at), rank)
-        left = np.where(np.append(False, beyond[:-1] == at[1:]), rank, self._token[self._before[at]])
+        follows_merge = np.append(False, beyond[:-1] == at[1:])
+        left = np.where(follows_merge, rank, self._token[self._before[at]])
         merge_of = self._vocabulary.merge_of
         urgent = np.minimum(merge_of(left, merged), merge_of(merged, self._token[beyond])) < rank
         earlier = np.cumsum(urgent) - urgent

@@ -86,14 +86,14 @@ class Tile:
         norms = np.column_stack([np.linalg.norm(rotated[:, cut:], axis=1) for cut in cuts])
         return cls(rows, rotated, norms, cuts)
 
-    def links(self, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    def links(self, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """The pairs of a row in `a` and a later row in `b` whose cosine reaches the threshold."""
         possible, products = a[:, None] < b, np.zeros((len(a), len(b)))
         for stage, (start, end) in enumerate(zip([0, *self.cuts], self.cuts)):
             products += self.rotated[a, start:end] @ self.rotated[b, start:end].T
             residue = np.outer(self.suffix_norms[a, stage], self.suffix_norms[b, stage])
             possible &= products + residue >= threshold - _SLACK
-            rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+            rows, columns = (np.flatnonzero(possible.any(axis=axis)) for axis in (1, 0))
             a, b, remaining = a[rows], b[columns], np.ix_(rows, columns)
             possible, products = possible[remaining], products[remaining]
             if not len(a):
@@ -132,21 +132,28 @@ def _meetings(nodes: DataFrame, threshold: float, cell: float) -> DataFrame:
     """For each two tiles of a scope whose boxes lie close enough, a row for either `tile`."""
     coordinates = [F.col("point")[axis] for axis in range(_SORTING_AXES)]
     boxes = nodes.groupBy("scope", "tile").agg(
-        F.array(*map(F.min, coordinates)).alias("low"), F.array(*map(F.max, coordinates)).alias("high")
+        F.array(*map(F.min, coordinates)).alias("low"),
+        F.array(*map(F.max, coordinates)).alias("high"),
     )
     first, last = F.floor(F.col("low")[0] / cell), F.floor(F.col("high")[0] / cell)
     box = F.struct("tile", "low", "high")
-    earlier = boxes.select("scope", F.explode(F.sequence(first, last + 1)).alias("slab"), box.alias("a"))
+    reach = F.explode(F.sequence(first, last + 1)).alias("slab")
+    earlier = boxes.select("scope", reach, box.alias("a"))
     later = boxes.select("scope", first.alias("slab"), box.alias("b"))
     a, b = F.col("a"), F.col("b")
-    gaps = (F.greatest(a.low[i] - b.high[i], b.low[i] - a.high[i], F.lit(0.0)) for i in range(_SORTING_AXES))
+    gaps = (
+        F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0))
+        for axis in range(_SORTING_AXES)
+    )
     near = sum(gap * gap for gap in gaps) <= 2 * (1 - threshold + _SLACK)
     pairs = earlier.join(later, ["scope", "slab"]).where((a.tile <= b.tile) & near)
     tile = F.explode(F.array_distinct(F.array(a.tile, b.tile))).alias("tile")
     return pairs.select("scope", a.tile.alias("tile_a"), b.tile.alias("tile_b"), tile)
 
 
-def _compare(nodes: DataFrame, meetings: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
+def _compare(
+    nodes: DataFrame, meetings: DataFrame, axes: np.ndarray, threshold: float
+) -> DataFrame:
     """Per meeting and linked `node`: the rows that it links with, and one node of its component."""
 
     def compare(meeting: pa.Table) -> pa.Table:
@@ -163,7 +170,7 @@ def _compare(nodes: DataFrame, meetings: DataFrame, axes: np.ndarray, threshold:
         return pa.table({"a": ids[least], "b": ids, "n_links": n_links}).filter(n_links > 0)
 
     keys = ["scope", "tile_a", "tile_b"]
-    sent = nodes.select("scope", "tile", "node", "copies", "vector").join(meetings, ["scope", "tile"])
+    sent = nodes.join(meetings, ["scope", "tile"]).select(*keys, "tile", "node", "copies", "vector")
     # The work of a meeting far exceeds its bytes, so adaptive execution must not merge them.
     spread = sent.repartition(shuffle_partitions(nodes.sparkSession), *keys)
     return spread.groupBy(*keys).applyInArrow(compare, "a long, b long, n_links long")
@@ -192,14 +199,14 @@ def embedding_duplicates(
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     halves = [F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low")]
-    keyed = embeddings.withColumn(key, F.struct(F.coalesce(usable, F.lit(False)).alias("usable"), *halves))
+    digest = F.struct(F.coalesce(usable, F.lit(False)).alias("usable"), *halves)
+    keyed = embeddings.withColumn(key, digest)
     scope = F.struct(label.alias("label"), F.size(vector).alias("length")).alias("scope")
     cell = max(math.sqrt(2 * max(1 - threshold + _SLACK, 0)), 0.01)
     with freeing_shuffles(embeddings.sparkSession):
         comparable = keyed.where(F.col(key).usable)
-        distinct = comparable.groupBy(F.col(key).alias("digest"), scope, vector.alias("vector")).agg(
-            F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-        )
+        copies = comparable.groupBy(F.col(key).alias("digest"), scope, vector.alias("vector"))
+        distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         distinct = materialize(distinct)
         axes = principal_axes(distinct)
         nodes = materialize(_into_tiles(distinct, axes, cell, tile_vectors))
@@ -209,11 +216,12 @@ def embedding_duplicates(
         labelled = relabel(counted.withColumn("label", F.col("node")), component_labels(met))
         firsts = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
         twins = F.col("copies") - 1 if threshold <= 1 else F.lit(0)
-        about = F.struct("copies", (F.zeroifnull("n_links") + twins).alias("n_links"), "component_id")
+        n_links = (F.zeroifnull("n_links") + twins).alias("n_links")
+        about = F.struct("copies", n_links, "component_id")
         classes = adaptive_join(labelled, firsts, "label")
         classes = materialize(classes.select(F.col("digest").alias(key), about.alias(found)))
     release(distinct, nodes, met)
-    linked = salted_join(comparable, classes, key, f"{found}.copies")
+    linked = salted_join(comparable, classes, key, count=f"{found}.copies")
     rows = linked.unionByName(keyed.where(~F.col(key).usable), allowMissingColumns=True)
     component = F.when(F.col(key).usable, F.col(found).component_id).otherwise(F.col("vec_id"))
     results = {

@@ -129,7 +129,8 @@ def _member_pairs(
     left = _side(tiled(probes, "n_probes", "n_postings"), "a", *tile)
     right = _side(tiled(postings, "n_postings", "n_probes"), "b", *tile)
     filtered = left.join(right, tile).where(wanted & corpus.passes_filter())
-    groups, named = filtered.select("group_a", "group_b").distinct(), members.select("group", "set_id")
+    groups = filtered.select("group_a", "group_b").distinct()
+    named = members.select("group", "set_id")
     return groups.join(_side(named, "a"), "group_a").join(_side(named, "b"), "group_b")
 
 
@@ -207,7 +208,7 @@ def near_duplicate_classes(
     key, found = spare_name(docs, "digest"), spare_name(docs, "found")
     about = F.struct("copies", "size", "first.first_id").alias(found)
     classes = _classify(docs, width, threshold).select(F.col("digest").alias(key), about)
-    joined = salted_join(docs.withColumn(key, _digest()), classes, key, f"{found}.copies")
+    joined = salted_join(docs.withColumn(key, _digest()), classes, key, count=f"{found}.copies")
     size = F.col(found)["size"]
     component = F.when(size > 0, F.col(found)["first_id"]).otherwise(F.col("doc_id"))
     return joined.withColumns({"n_shingles": size, "component_id": component}).drop(key, found)
@@ -221,17 +222,17 @@ def drop_near_duplicates(
     Null ids come last. Ties between equal ids go by a hash of the text and then of the other
     columns, and of repeated rows one stays. Texts without words all stay, once per id.
     """
-    key = spare_name(docs, "document")
-    classes = _classify(docs, width, threshold)
-    firsts = classes.where(F.col("digest") == F.col("first.digest"))
+    key, lot, mark = (spare_name(docs, name) for name in ("document", "lot", "chosen"))
+    firsts = _classify(docs, width, threshold).where(F.col("digest") == F.col("first.digest"))
     chosen = firsts.select(_document_key(F.col("digest"), F.col("first.first_id")).alias(key))
-    others = [docs[i] for i, name in enumerate(docs.columns) if name.lower() != "text"]
-    order = [F.isnull("text"), F.xxhash64(F.struct(*others).cast("string"))]
-    keyed = docs.withColumn(key, _document_key(_digest(), F.col("doc_id")))
-    mark = spare_name(docs, "chosen")
-    single = first_per_group(keyed, [key], order)
+    keyed = docs.select(
+        "*",
+        _document_key(_digest(), F.col("doc_id")).alias(key),
+        F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias(lot),
+    )
+    single = first_per_group(keyed, [key], [F.isnull("text"), lot])
     marked = single.join(chosen.withColumn(mark, F.lit(True)), key, "left")
-    return marked.where(F.col(mark) | ~whole_text().rlike(r"\S")).drop(key, mark)
+    return marked.where(F.col(mark) | ~whole_text().rlike(r"\S")).drop(key, lot, mark)
 
 
 def _document_key(digest: Column, doc_id: Column) -> Column:
@@ -277,5 +278,6 @@ def jaccard_join(
         counted = tallies.agg(F.sum("n_links").alias("n_links")).join(texts, "set_id")
         counted = materialize(counted.select("digest", "set_id", "copies", "n_links"))
     release(corpus.copies, corpus.sets)
-    rows = salted_join(docs.select("doc_id", _digest().alias("digest")), counted, "digest", "copies")
+    digests = docs.select("doc_id", _digest().alias("digest"))
+    rows = salted_join(digests, counted, "digest", count="copies")
     return SimilarityJoin(rows.select("doc_id", "set_id", "n_links"), links)

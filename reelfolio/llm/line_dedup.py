@@ -25,6 +25,9 @@ _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _CLAUSE_ENDS = b".,;:!?"
 # A clause of fewer letters and digits joins the next one.
 _MIN_CLAUSE_LETTERS = 12
+# A clause of more words is cut further, after one word in five as chosen by the word's hash.
+_MAX_CLAUSE_WORDS = 20
+_WORDS_PER_CUT = 5
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class _Layout:
     """Where the words, lines and units of a slice of texts lie. Positions count bytes."""
 
     def __init__(self, texts: pa.Array, unit: str, with_clauses: bool) -> None:
+        self.unit_breaks = _LINE_BREAKS[unit]
         self.data, self.offsets = ragged.from_binary(texts)
         self.words = split_words(texts)
         self.text_of = ragged.owners(self.words.offsets)
@@ -50,12 +54,13 @@ class _Layout:
         self.ends = self.starts + pc.binary_length(self.words.vocabulary).to_numpy()[self.words.ids]
         self.line_feeds = np.flatnonzero(self.data == 10)
         lowered = pc.utf8_lower(pc.utf8_normalize(self.words.vocabulary, "NFKD"))
-        self.normalised = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN]+", "")
-        self.letters = ragged.offsets_of(pc.utf8_length(self.normalised).to_numpy()[self.words.ids])
+        normalised = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN]+", "")
+        self.hashes = hash_strings(normalised)[self.words.ids]
+        self.letters = ragged.offsets_of(pc.utf8_length(normalised).to_numpy()[self.words.ids])
         self.opens_text = ragged.run_starts(self.text_of)
         next_words = np.searchsorted(self.starts, self.line_feeds)
         breaks = np.bincount(next_words, minlength=len(self.starts) + 1)[:-1]
-        self.units = self._cut(self.opens_text | (breaks >= _LINE_BREAKS[unit]), with_clauses)
+        self.units = self._cut(self.opens_text | (breaks >= self.unit_breaks), with_clauses)
 
     def _cut(self, opens: np.ndarray, with_clauses: bool) -> _Units:
         opens = np.append(opens, True)
@@ -65,6 +70,11 @@ class _Layout:
             cuts = np.flatnonzero(opens | np.append(False, punctuated))
             long_enough = np.diff(self.letters[cuts], prepend=0) >= _MIN_CLAUSE_LETTERS
             cuts = cuts[opens[cuts] | long_enough]
+            sizes = np.diff(cuts)
+            endless = np.repeat(sizes > _MAX_CLAUSE_WORDS, sizes)
+            further = np.append(True, endless & (self.hashes % _WORDS_PER_CUT == 0))
+            further[cuts] = True
+            cuts = np.flatnonzero(further)
         inner = ~(opens[cuts[:-1]] & opens[cuts[1:]])
         first = np.concatenate([lines[:-1], cuts[:-1][inner]])
         end = np.concatenate([lines[1:], cuts[1:][inner]])
@@ -82,8 +92,8 @@ class _Layout:
         sizes = self.units.end - self.units.first
         at = ragged.ranges(self.units.first, sizes)
         places = self.letters[at] - np.repeat(self.letters[self.units.first], sizes)
-        hashes = hash_strings(self.normalised)[self.words.ids[at]] + places.view(np.uint64) * GOLDEN
-        terms, offsets = scramble(hashes) * (np.diff(self.letters)[at] > 0), ragged.offsets_of(sizes)
+        terms = scramble(self.hashes[at] + places.view(np.uint64) * GOLDEN)
+        terms, offsets = terms * (np.diff(self.letters)[at] > 0), ragged.offsets_of(sizes)
         return tuple(ragged.sums(half, offsets).view(np.int64) for half in (terms, scramble(terms)))
 
     def runs(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +110,8 @@ class _Layout:
         start, stop = self.starts[first], self.ends[end - 1]
         following = np.minimum(np.append(self.starts, len(self.data))[end], self.offsets[text + 1])
         own_line = beginnings[np.searchsorted(self.line_feeds, start)]
-        next_line = beginnings[np.searchsorted(self.line_feeds, following)]
+        own_breaks = np.searchsorted(self.line_feeds, stop) + self.unit_breaks
+        next_line = beginnings[np.minimum(np.searchsorted(self.line_feeds, following), own_breaks)]
         opens_line = self.opens_text[first] | (own_line > self.ends[first - 1])
         return (
             np.where(opens_line, np.maximum(own_line, self.offsets[text]), self.ends[first - 1]),
@@ -127,7 +138,7 @@ def remove_repeated_lines(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
     min_letters: int = 20,
-    min_passage_letters: int | None = 60,
+    min_passage_letters: int | None = 80,
     rank: Column | None = None,
 ) -> DataFrame:
     """Add `clean_text`, the `removed` spans of the original text, and `n_removed_chars`.
@@ -136,6 +147,7 @@ def remove_repeated_lines(
     A repeated line or paragraph is removed if it has at least `min_letters` letters and digits,
     and a run of repeated clauses if it has `min_passage_letters` (None looks at whole units only).
     The clauses in which a pasted passage begins and ends stay, since they differ in each host.
+    A removed line takes its line break with it, and any blank lines up to the next removed one.
 
     The occurrence that stays has the lowest numeric `rank`, then the lowest `doc_id`, with nulls
     last, then the lowest hash of its text, then the earliest place in it. Rows equal in id and
@@ -180,5 +192,6 @@ def remove_repeated_lines(
     per_document = earliest.groupBy(F.struct("at.unnamed", "at.doc_id", "at.text_hash").alias(key))
     keeping = per_document.agg(F.collect_list("at.number").alias(kept))
     joined = adaptive_join(docs.withColumn(key, document), keeping, key, "left")
-    schema = "clean_text string, removed array<struct<start: long, end: long>>, n_removed_chars long"
+    spans = "array<struct<start: long, end: long>>"
+    schema = f"clean_text string, removed {spans}, n_removed_chars long"
     return annotate(joined, remove_others, schema, whole_text(), F.col(kept)).drop(key, kept)

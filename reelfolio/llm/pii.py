@@ -88,10 +88,11 @@ class SpanModel:
 
         def of_votes(votes: Column) -> Column:
             start = F.when(F.exists(votes, lambda vote: vote != 0), 0.0).otherwise(_UNVOUCHED)
-            return F.aggregate(F.zip_with(votes, by_vote, lambda a, b: a * b), start, lambda a, b: a + b)
+            weighted = F.zip_with(votes, by_vote, lambda vote, weight: vote * weight)
+            return F.aggregate(weighted, start, lambda total, term: total + term)
 
         voted = F.transform(F.array(_votes(span, self.labelers)), of_votes)[0]
-        return F.aggregate(_traits(span), voted, lambda total, trait: total + F.get(by_trait, trait))
+        return F.aggregate(_traits(span), voted, lambda total, trait: total + by_trait[trait])
 
 
 def _train(votes: np.ndarray, traits: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
@@ -141,15 +142,16 @@ def fit_span_model(
     return SpanModel(tuple(labelers), accuracies, weights[:width], weights[width:])
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 2 / 3) -> DataFrame:
     """Add `spans`, a list of `(kind, start, end, base)`, in one pass without a shuffle.
 
     Base spans are the emails, IP addresses, card numbers and international phone numbers that
-    pass their checks, and they always stay. The model adds the further candidates that it finds
-    more likely personal than not; a tie is left out. Spans are ordered by kind, as in
+    pass their checks, and they always stay. The model adds the further candidates whose
+    probability exceeds `threshold`; a tie is left out. Spans are ordered by kind, as in
     `pii_candidates.KINDS`, then by start, and may overlap. A null or empty text has none.
     """
-    chosen = F.filter("spans", lambda span: span.base | (model.log_odds(span) > 0))
+    needed = float(_log_odds(threshold))
+    chosen = F.filter("spans", lambda span: span.base | (model.log_odds(span) > needed))
     spans = F.transform(chosen, lambda span: span.dropFields("valid", "value", "before", "after"))
     return with_candidates(docs, "spans").withColumn("spans", spans)
 

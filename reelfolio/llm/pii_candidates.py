@@ -72,7 +72,9 @@ _BASE = (
     _Finder("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda it: 8 <= len(_digits(it)) <= 15),
 )
 _FURTHER = (
-    _Finder("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _is_iban),
+    _Finder(
+        "iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _is_iban
+    ),
     _Finder(
         "secret",
         "[=:]",

@@ -80,6 +80,11 @@ def _word(span: Column, place: int) -> Column:
     return F.substring_index(span.value, " ", place)
 
 
+def _names_place(span: Column) -> Column:
+    places = STREET_WORDS + INSTITUTION_WORDS
+    return _word(span, -1).isin(places) | F.regexp_extract(span.after, r"^ (\w+)", 1).isin(places)
+
+
 def checksum(span: Column) -> Column:
     """Pattern: for a span that passes the check of its kind, and against one that fails it."""
     return span.valid
@@ -101,17 +106,14 @@ def given_name(span: Column) -> Column:
 
 
 def family_name(span: Column) -> Column:
-    """Gazetteer: for a name that ends in a known family name."""
-    return F.when((span.kind == "name") & _word(span, -1).isin(FAMILY_NAMES), True)
+    """Gazetteer: for a name that ends in a known family name, unless a place is named after it."""
+    return F.when((span.kind == "name") & _word(span, -1).isin(FAMILY_NAMES), ~_names_place(span))
 
 
 def place_word(span: Column) -> Column:
     """Gazetteer: for an address that ends like a street, and against a name of a place."""
-    places = STREET_WORDS + INSTITUTION_WORDS
-    following = F.regexp_extract(span.after, r"^ (\w+)", 1)
-    names_place = _word(span, -1).isin(places) | following.isin(places)
     is_street = (span.kind == "address") & _word(span, -1).isin(STREET_WORDS)
-    return F.when(is_street, True).when((span.kind == "name") & names_place, False)
+    return F.when(is_street, True).when((span.kind == "name") & _names_place(span), False)
 
 
 def personal_cue(span: Column) -> Column:

@@ -98,6 +98,12 @@ class SparseRows:
         cells = ranges(self.offsets[rows], sizes)
         return SparseRows(offsets_of(sizes), self.columns[cells], self.values[cells])
 
+    def with_columns(self, kept: np.ndarray) -> SparseRows:
+        """The matrix of the columns that a mask keeps, numbered anew."""
+        cells = kept[self.columns]
+        columns = offsets_of(kept)[self.columns[cells]]
+        return SparseRows(offsets_of(cells)[self.offsets], columns, self.values[cells])
+
     def extended(self, columns: np.ndarray, values: np.ndarray) -> SparseRows:
         """The matrix with equally many further cells in each row, given as two dense matrices."""
         width = columns.shape[1]

@@ -117,7 +117,7 @@ def ordered_sets(texts: DataFrame, blocks: int, width: int, threshold: Fraction)
         offsets = ragged.offsets_of(n_shared * linkable)
         order = np.lexsort([levels[chosen], ragged.owners(offsets)])
         hashes = pa.array(distinct[sets.columns[chosen][order]].view(np.int64))
-        shared = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes, mask=pa.array(~linkable))
+        shared = pa.ListArray.from_arrays(offsets, hashes, mask=pa.array(~linkable))
         so_far = ragged.offsets_of(levels[chosen][order])
         in_prefix = so_far[offsets[1:] - (needed - 1) * linkable] - so_far[offsets[:-1]]
         set_ids = (block["block"][0].as_py() << 32) + np.arange(len(block))

@@ -129,7 +129,8 @@ def read_token_files(spark: SparkSession, folder: str, raw: bool = False) -> Dat
     little-endian unsigned 32-bit integers, which Spark handles faster than a list.
     """
     uri, wrap = _arrow_uri(spark, folder), as_binary if raw else as_lists
-    schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if raw else 'array<int>'}"
+    form = "binary" if raw else "array<int>"
+    schema = f"doc_id long, start long, n_tokens long, token_ids {form}"
     declared = arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

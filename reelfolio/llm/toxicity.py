@@ -31,11 +31,13 @@ SEVERITY_LEVELS = 2
 # A word is followed by a space, and its beginnings of these lengths are its terms.
 _TERM_LENGTHS = (4, 5, 6, 7, 9, 40)
 # A term is kept if the texts with it are this many standard errors above the mean grade.
-_MIN_EVIDENCE = 3.0
+_MIN_EVIDENCE = 4.0
 _MIN_TEXTS = 2
 _SPARSITY = 0.3
 _SHRINKAGE = 0.01
-_STEPS = 600
+# A short fit finds the terms that get any weight, and a long one settles those.
+_SCREENING_STEPS = 300
+_STEPS = 3000
 _MIN_GAP = 1e-3
 
 
@@ -98,35 +100,41 @@ class SeverityModel:
         return sigmoid(features_of(texts, self.terms).dot(self.weights)[:, None] - self.thresholds)
 
 
-def _regress(rows: SparseRows, grades: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _regress(
+    rows: SparseRows, grades: np.ndarray, width: int, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds with the highest likelihood under an elastic-net penalty."""
     cuts = max(grades.max(initial=0), 1)
+    up_to = np.cumsum(np.bincount(grades, minlength=cuts)[:cuts] + 1)
+    start = np.concatenate([np.zeros(width), np.log(up_to / (len(grades) + cuts + 0.1 - up_to))])
+    # Most texts have no term, and one of them per grade stands for all.
+    alike = np.where(np.diff(rows.offsets) > 0, np.arange(len(rows)), -1 - grades)
+    _, chosen, times = np.unique(alike, return_index=True, return_counts=True)
+    rows, grades = rows.take(chosen), grades[chosen]
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, edges = point[:width], np.concatenate([[-np.inf], point[width:], [np.inf]])
         scores = rows.dot(weights)
         lower, upper = sigmoid(edges[grades] - scores), sigmoid(edges[grades + 1] - scores)
         repulsion = 1 / np.expm1(edges[grades + 1] - edges[grades])
-        by_edge = np.bincount(grades, lower + repulsion, cuts + 2)
-        by_edge = by_edge + np.bincount(grades + 1, upper - 1 - repulsion, cuts + 2)
-        by_weight = rows.transposed_dot(1 - lower - upper, width) + _SPARSITY + _SHRINKAGE * weights
-        return np.concatenate([by_weight, by_edge[1:-1]])
+        by_edge = np.bincount(grades, times * (lower + repulsion), cuts + 2)
+        by_edge = by_edge + np.bincount(grades + 1, times * (upper - 1 - repulsion), cuts + 2)
+        by_weight = rows.transposed_dot(times * (1 - lower - upper), width)
+        return np.concatenate([by_weight + _SPARSITY + _SHRINKAGE * weights, by_edge[1:-1]])
 
     def project(point: np.ndarray) -> np.ndarray:
         gaps = _MIN_GAP * np.arange(cuts)
         rising = np.maximum.accumulate(point[width:] - gaps) + gaps
         return np.concatenate([np.maximum(point[:width], 0), rising])
 
-    up_to = np.cumsum(np.bincount(grades, minlength=cuts)[:cuts] + 1)
-    start = np.concatenate([np.zeros(width), np.log(up_to / (len(grades) + cuts + 0.1 - up_to))])
-    point = minimise(gradient, start, _STEPS, rate=0.3, project=project)
+    point = minimise(gradient, start, steps, rate=0.3, project=project)
     return point[:width], point[width:]
 
 
-def _split_by_intensity(scores: np.ndarray, flagged: np.ndarray, levels: int) -> np.ndarray:
-    """Grade the flagged texts from 1 to `levels` by their scores, in about equal parts."""
-    borders = np.quantile(scores[flagged], np.arange(1, levels) / levels)
-    return np.where(flagged, 1 + np.searchsorted(borders, scores), 0)
+def _split_by_intensity(intensity: np.ndarray, flagged: np.ndarray, levels: int) -> np.ndarray:
+    """Grade the flagged texts from 1 up to `levels`, in parts as equal as their ties allow."""
+    borders = np.unique(np.quantile(intensity[flagged], np.arange(1, levels) / levels))
+    return np.where(flagged, 1 + np.searchsorted(borders, intensity), 0)
 
 
 def fit_severity_model(
@@ -143,8 +151,8 @@ def fit_severity_model(
     Spark counts the sample's terms and keeps at most `max_terms`; only their presence is collected.
 
     Labels that say only 0 or 1 hold no severity. With `levels` above 1, their toxic documents are
-    then ranked by how much abusive vocabulary a first fit finds in them, and cut into that many
-    grades. Without any toxic label the model has no terms and rejects nothing.
+    then cut into that many grades, by how many times over their terms reach the threshold of a
+    first fit. Without any toxic label the model has no terms and rejects nothing.
     """
     with scratch_scope():
         sample = labelled_sample(docs.select("doc_id", "text"), labels, label, max_rows)
@@ -159,10 +167,13 @@ def fit_severity_model(
         table = featurised.drop("text").toArrow().sort_by("doc_id")
     columns, offsets = from_lists(table["columns"].combine_chunks())
     rows, grades = SparseRows(offsets, columns, np.ones(len(columns))), table["label"].to_numpy()
-    weights, thresholds = _regress(rows, grades, len(terms))
+    weighted = _regress(rows, grades, len(terms), _SCREENING_STEPS)[0] > 0
+    rows, terms = rows.with_columns(weighted), terms.filter(weighted)
+    weights, thresholds = _regress(rows, grades, len(terms), _STEPS)
     if levels > 1 and grades.max(initial=0) == 1:
-        grades = _split_by_intensity(rows.dot(weights), grades > 0, levels)
-        weights, thresholds = _regress(rows, grades, len(terms))
+        times_over = np.maximum(rows.dot(weights) // max(thresholds[0], 1), 1)
+        grades = _split_by_intensity(times_over, grades > 0, levels)
+        weights, thresholds = _regress(rows, grades, len(terms), _STEPS)
     return SeverityModel(terms.filter(weights > 0), weights[weights > 0], thresholds)
 
 
