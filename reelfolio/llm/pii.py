@@ -3,8 +3,8 @@
 Pattern, gazetteer and context labelers vote on candidate spans. Expectation-maximisation
 estimates from their agreement over the whole corpus how reliable each is, which turns votes into
 probabilities (Dawid and Skene, 1979; Ratner et al., "Data Programming", 2016). A span classifier
-is trained on those. It also sees each span's shape and neighbouring words, and so decides on
-spans on which all labelers abstain.
+is trained on those from each span's shape and neighbouring words. It decides alone where all
+labelers abstain, and tips the balance where they disagree.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ MAX_TRAINING_SPANS = 50_000
 # Before any evidence, a labeler counts as having been this accurate on this many votes.
 _PRIOR_ACCURACY = 0.85
 _PRIOR_VOTES = 20
-_EM_ROUNDS = 100
+_EM_STEPS = 100
 # The log-odds of a candidate for which no labeler speaks.
 _UNVOUCHED = -2.5
+# Each vote on a span dilutes what its traits say by this much.
+_DILUTION = 2
 _BUCKETS = 1 << 12
 _TRAITS = 3
 _PENALTY = 5.0
@@ -65,7 +67,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     weights = counts * (np.abs(votes).sum(axis=1) > 1)
     cast = weights @ np.abs(votes) + _PRIOR_VOTES
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         personal = sigmoid(votes @ _log_odds(accuracies))
         right = (weights * personal) @ (votes > 0) + (weights * (1 - personal)) @ (votes < 0)
         accuracies = np.clip((right + _PRIOR_VOTES * _PRIOR_ACCURACY) / cast, 0.5, 0.99)
@@ -78,41 +80,32 @@ class SpanModel:
 
     labelers: tuple[Labeler, ...]
     accuracies: np.ndarray
-    vote_weights: np.ndarray
     trait_weights: np.ndarray
 
     def log_odds(self, span: Column) -> Column:
-        """The classifier's log-odds that a candidate is personal data."""
-        by_vote = number_list(self.vote_weights.tolist(), "double")
-        by_trait = number_list(self.trait_weights.tolist(), "double")
+        """The log-odds that a candidate is personal data, from its traits and its votes."""
+        reliability = number_list(_log_odds(self.accuracies).tolist(), "double")
+        weight = number_list(self.trait_weights.tolist(), "double")
+        by_traits = _total(F.transform(_traits(span), lambda trait: weight[trait])) + _UNVOUCHED
+        votes = _votes(span, self.labelers)
+        by_votes = _total(F.zip_with(votes, reliability, lambda vote, odds: vote * odds))
+        return by_votes + by_traits / (1 + _DILUTION * F.size(F.array_remove(votes, 0)))
 
-        def of_votes(votes: Column) -> Column:
-            start = F.when(F.exists(votes, lambda vote: vote != 0), 0.0).otherwise(_UNVOUCHED)
-            weighted = F.zip_with(votes, by_vote, lambda vote, weight: vote * weight)
-            return F.aggregate(weighted, start, lambda total, term: total + term)
 
-        voted = F.transform(F.array(_votes(span, self.labelers)), of_votes)[0]
-        return F.aggregate(_traits(span), voted, lambda total, trait: total + by_trait[trait])
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _train(votes: np.ndarray, traits: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    """Logistic regression on the labelers' probabilities, starting from their weighted vote.
+def _train(votes: np.ndarray, traits: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
+    """Logistic regression of the labelers' probabilities on the traits of the spans."""
+    targets = sigmoid(np.where(votes.any(axis=1), votes @ _log_odds(accuracies), _UNVOUCHED))
+    rows = SparseRows(np.arange(len(traits) + 1) * _TRAITS, traits.ravel(), np.ones(traits.size))
 
-    Every span is shown twice, once with its votes hidden, so that its traits must explain it too.
-    """
-    targets = sigmoid(np.where(votes.any(axis=1), votes @ reliabilities, _UNVOUCHED))
-    shown, targets = np.vstack([votes, np.zeros_like(votes)]), np.tile(targets, 2)
-    base = np.where(shown.any(axis=1), 0, _UNVOUCHED)
-    columns = np.tile(traits.ravel(), 2)
-    rows = SparseRows(np.arange(len(shown) + 1) * _TRAITS, columns, np.ones(len(columns)))
-    start = np.concatenate([reliabilities, np.zeros(_BUCKETS)])
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        errors = sigmoid(base + shown @ point[:-_BUCKETS] + rows.dot(point[-_BUCKETS:])) - targets
-        slope = np.concatenate([errors @ shown, rows.transposed_dot(errors, _BUCKETS)])
-        return slope + _PENALTY * (point - start)
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        errors = sigmoid(_UNVOUCHED + rows.dot(weights)) - targets
+        return rows.transposed_dot(errors, _BUCKETS) + _PENALTY * weights
 
-    return minimise(gradient, start, steps=200, rate=0.1)
+    return minimise(gradient, np.zeros(_BUCKETS), steps=300, rate=0.1)
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -137,12 +130,11 @@ def fit_span_model(
         sample = drawn.toArrow()
     width = len(labelers)
     accuracies = estimate_accuracies(_matrix(tallies["votes"], width), tallies["count"].to_numpy())
-    cast = _matrix(sample["votes"], width).astype(float)
-    weights = _train(cast, _matrix(sample["traits"], _TRAITS), _log_odds(accuracies)).round(6)
-    return SpanModel(tuple(labelers), accuracies, weights[:width], weights[width:])
+    examples = _matrix(sample["votes"], width), _matrix(sample["traits"], _TRAITS)
+    return SpanModel(tuple(labelers), accuracies, _train(*examples, accuracies).round(6))
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 2 / 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6) -> DataFrame:
     """Add `spans`, a list of `(kind, start, end, base)`, in one pass without a shuffle.
 
     Base spans are the emails, IP addresses, card numbers and international phone numbers that

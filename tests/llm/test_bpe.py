@@ -28,7 +28,8 @@ def assert_same_ids(ranks, texts):
 
 def test_random_text_and_long_runs(ranks):
     draw = random.Random(0)
-    signs = [*"aeinst  \n\t'.-=_019é中ก\x1c\x85\u00a0\U0001f3ac", "'ll", "<|endoftext|>", "the", "\r\n"]
+    signs = [*"aeinst  \n\t'.-=_019é中ก\x1c\x85\u00a0\U0001f3ac"]
+    signs += ["'ll", "<|endoftext|>", "the", "\r\n"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(3000)]
     texts += [sign * count for sign in [*signs, "ab", "ha"] for count in (2, 3, 7, 33, 1001)]
     assert_same_ids(ranks, texts)
