@@ -3,7 +3,7 @@
 A score is the inner product of a user's query and a movie's point. The catalogue is cut into
 shelves of fixed size, the most promising movies first. Everyone searches the first shelf, which
 gives each a score to beat. The other shelves are summed up by a few boxes each, and a user is then
-joined to only those shelves with a box that could beat it. That is two rounds at any size, and
+joined to only those shelves with a box that could beat it. That is two passes at any size, and
 `box_search` scores some tens of movies per visit.
 """
 

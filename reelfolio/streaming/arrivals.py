@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,7 +38,9 @@ def replay(
     """
     scan_parquet(spark, path, schema)
     if not batches:
-        return read_arrivals(spark, path, schema)
+        # Spark streams a single file only if it is named by a pattern.
+        pattern = files.sibling(spark, path, f"{{{PurePosixPath(path).name}}}")
+        return read_arrivals(spark, pattern, schema)
     pieces = files.names_in(spark, _copy_new_files(spark, path, schema, folder, batches), "part-*")
     files_per_batch = min(math.ceil(len(pieces) / batches), MAX_FILES_PER_BATCH)
     return read_arrivals(spark, files.child(folder, "copy-*"), schema, files_per_batch)

@@ -7,10 +7,11 @@ arrival order never matters.
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
@@ -86,6 +87,11 @@ def latest_ratings(ratings: DataFrame, run: Run) -> LiveTable:
     return LiveTable(run.start(spark, for_each_new_batch(sent, table, update)), table.read)
 
 
+def _statistics(spark: SparkSession, run: Run, current_year: int) -> KeyedTable:
+    run.fix(spark, current_year=current_year)
+    return KeyedTable(spark, run.path("movie_stats"), MOVIE_STATS, ["movie_id"])
+
+
 def movie_stats(
     ratings: DataFrame,
     movies: DataFrame,
@@ -95,19 +101,14 @@ def movie_stats(
 ) -> LiveTable:
     """The decayed mean, count and spread per movie; a batch rewrites only the movies it touches.
 
-    `after_batch` is given the whole table and a label: at least once per batch, and once when the
-    stream resumes, since what it publishes may depend on parameters that have changed.
+    `after_batch` is given the whole table and the batch's label, at least once per batch.
     """
     spark = ratings.sparkSession
-    table = KeyedTable(spark, run.path("movie_stats"), MOVIE_STATS, ["movie_id"])
+    table = _statistics(spark, run, current_year)
 
     def update(changed: DataFrame, label: str) -> None:
         table.upsert(changed.join(movies.select("movie_id", "title"), "movie_id"), label)
 
-    run.fix(spark, current_year=current_year)
-    if after_batch and table.labels:
-        with scratch_scope():
-            after_batch(table.read(), f"resumed-{uuid.uuid4().hex}")
     summaries = rating_summary(ratings, decayed_rating(current_year))
     writer = for_each_new_batch(summaries, table, update, after_batch)
     return LiveTable(run.start(spark, writer), table.read)
@@ -125,15 +126,22 @@ def tag_allocation(
 ) -> LiveTable:
     """The tag shares, worked out anew from the movie statistics and replaced after each batch.
 
-    The statistics do not depend on the thresholds or exclusions, so a rerun may change those.
+    The statistics do not depend on the thresholds or exclusions, so a rerun may change those. It
+    then publishes at once, without waiting for a batch.
     """
-    report = KeyedTable(ratings.sparkSession, run.path("tag_allocation"), TAG_SHARES, ["tag_id"])
+    spark = ratings.sparkSession
+    report = KeyedTable(spark, run.path("tag_allocation"), TAG_SHARES, ["tag_id"])
     relevant = materialize(filter_relevant(genome, min_relevance))
+    recipe = sha256(json.dumps([min_relevance, threshold, sorted(exclude_tags)]).encode())
+    version = recipe.hexdigest()[:16]
 
     def publish(stats: DataFrame, label: str) -> None:
         scores = tag_scores(join_tag_movies(relevant, stats, min_relevance))
-        report.replace(allocate_to_reliable(scores, threshold, exclude_tags), label)
+        report.replace(allocate_to_reliable(scores, threshold, exclude_tags), f"{label}-{version}")
 
+    if report.labels and not report.labels[-1].endswith(version):
+        with scratch_scope():
+            publish(_statistics(spark, run, current_year).read(), f"rerun-{len(report.labels)}")
     statistics = movie_stats(ratings, movies, run, current_year, publish)
     return LiveTable(statistics.query, report.read)
 
