@@ -74,7 +74,7 @@ def combine_genre_datasets(
 def genre_movie_index(
     spark: SparkSession, data_dir: str, *, genres: Sequence[str] = GENRES
 ) -> DataFrame:
-    """Each genre with the list of its movie ids, where such a list fits one row."""
+    """Each genre with the list of its movie ids, in one row."""
     return genre_operators.genre_movie_index(Store(spark, data_dir).movies, genres)
 
 

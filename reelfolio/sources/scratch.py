@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -104,3 +104,12 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _SCOPE.reset(outer)
         release(*made)
+
+
+def materialize_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and release the tables that it made on the way."""
+    with scratch_scope():
+        materialize(build())
+        table = _SCOPE.get().pop()
+    _SCOPE.get([]).append(table)
+    return table

@@ -253,8 +253,9 @@ def test_only_intermediate_tables_can_be_released(spark, tmp_path):
     with scratch.scratch_scope():
         first = scratch.supersede(stored, stored)
         second = scratch.supersede(first, first.union(first))
-        assert len(scratch_tables(spark) - before) == 1
-        assert (stored.count(), second.count()) == (3, 6)
+        third = scratch.materialize_outcome(lambda: scratch.materialize(second).union(stored))
+        assert len(scratch_tables(spark) - before) == 2
+        assert (stored.count(), second.count(), third.count()) == (3, 6, 9)
     assert scratch_tables(spark) == before
 
 
