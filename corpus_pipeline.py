@@ -9,6 +9,7 @@ table gives an empty one, and further columns are carried along whatever their n
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from reelfolio.llm.batches import whole_text
 from reelfolio.llm.corpus import BYTE_VOCABULARY, read_table, tokenizer_path
 from reelfolio.llm.decontamination import find_contamination
 from reelfolio.llm.jaccard_join import drop_near_duplicates
-from reelfolio.sources.scratch import supersede
+from reelfolio.sources.scratch import materialize_outcome, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -81,9 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`, and return the encoded corpus.
 
     Each stage's result is written as Parquet to the shared folder and read back for the next, and
-    the table before it is then released.
+    the intermediate tables before it are then released.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        kept = materialize_outcome(partial(stage, spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs

@@ -22,7 +22,7 @@ from reelfolio.operators.components import component_labels, merge_classes, rela
 from reelfolio.operators.joins import adaptive_join, salted_join, shuffle_partitions, spare_name
 from reelfolio.operators.ranking import with_place
 from reelfolio.settings import freeing_shuffles
-from reelfolio.sources.scratch import materialize, release
+from reelfolio.sources.scratch import materialize, materialize_outcome
 
 COSINE = 0.98
 TILE_VECTORS = 4096
@@ -176,6 +176,24 @@ def _compare(
     return spread.groupBy(*keys).applyInArrow(compare, "a long, b long, n_links long")
 
 
+def _classes(vectors: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Each distinct vector's `digest`, with its `copies`, `n_links` and `component_id` in one."""
+    same = vectors.groupBy("digest", "scope", "vector")
+    distinct = materialize(same.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first")))
+    axes = principal_axes(distinct)
+    # Linked vectors lie at most this far apart, and so in the same or neighbouring cells.
+    cell = math.sqrt(2 * max(1 - threshold + _SLACK, 1e-4))
+    nodes = materialize(_into_tiles(distinct, axes, cell, tile_vectors))
+    met = materialize(_compare(nodes, _meetings(nodes, threshold, cell), axes, threshold))
+    tallies = met.groupBy(F.col("b").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    counted = nodes.select("digest", "node", "copies", "first").join(tallies, "node", "left")
+    labelled = relabel(counted.withColumn("label", F.col("node")), component_labels(met))
+    firsts = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+    about = F.struct("copies", n_links, "component_id").alias("about")
+    return adaptive_join(labelled, firsts, "label").select("digest", about)
+
+
 def embedding_duplicates(
     embeddings: DataFrame,
     threshold: float = COSINE,
@@ -194,6 +212,8 @@ def embedding_duplicates(
     Copies of a vector are compared once. A task holds two tiles at a time and reports counts and
     components instead of pairs, so neither a large label nor a large cluster meets in one place.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"a cosine lies from -1 to 1, not at {threshold}")
     key, found = spare_name(embeddings, "digest"), spare_name(embeddings, "found")
     vector, label = F.col("embedding"), F.col(within) if within else F.lit(0)
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -202,26 +222,11 @@ def embedding_duplicates(
     digest = F.struct(F.coalesce(usable, F.lit(False)).alias("usable"), *halves)
     keyed = embeddings.withColumn(key, digest)
     scope = F.struct(label.alias("label"), F.size(vector).alias("length")).alias("scope")
-    cell = max(math.sqrt(2 * max(1 - threshold + _SLACK, 0)), 0.01)
+    comparable = keyed.where(F.col(key).usable)
+    vectors = comparable.select(F.col(key).alias("digest"), scope, vector.alias("vector"), "vec_id")
     with freeing_shuffles(embeddings.sparkSession):
-        comparable = keyed.where(F.col(key).usable)
-        copies = comparable.groupBy(F.col(key).alias("digest"), scope, vector.alias("vector"))
-        distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-        distinct = materialize(distinct)
-        axes = principal_axes(distinct)
-        nodes = materialize(_into_tiles(distinct, axes, cell, tile_vectors))
-        met = materialize(_compare(nodes, _meetings(nodes, threshold, cell), axes, threshold))
-        tallies = met.groupBy(F.col("b").alias("node")).agg(F.sum("n_links").alias("n_links"))
-        counted = nodes.select("digest", "node", "copies", "first_id").join(tallies, "node", "left")
-        labelled = relabel(counted.withColumn("label", F.col("node")), component_labels(met))
-        firsts = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-        twins = F.col("copies") - 1 if threshold <= 1 else F.lit(0)
-        n_links = (F.zeroifnull("n_links") + twins).alias("n_links")
-        about = F.struct("copies", n_links, "component_id")
-        classes = adaptive_join(labelled, firsts, "label")
-        classes = materialize(classes.select(F.col("digest").alias(key), about.alias(found)))
-    release(distinct, nodes, met)
-    linked = salted_join(comparable, classes, key, count=f"{found}.copies")
+        classes = materialize_outcome(lambda: _classes(vectors, threshold, tile_vectors))
+    linked = salted_join(comparable, classes.toDF(key, found), key, count=f"{found}.copies")
     rows = linked.unionByName(keyed.where(~F.col(key).usable), allowMissingColumns=True)
     component = F.when(F.col(key).usable, F.col(found).component_id).otherwise(F.col("vec_id"))
     results = {

@@ -25,7 +25,7 @@ from reelfolio.operators.components import component_labels, relabel
 from reelfolio.operators.joins import adaptive_join, salted_join, spare_name
 from reelfolio.operators.ranking import first_per_group, top_k_per_group
 from reelfolio.settings import freeing_shuffles
-from reelfolio.sources.scratch import materialize, release
+from reelfolio.sources.scratch import materialize, materialize_outcome, release
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -172,26 +172,25 @@ def _open_pairs(corpus: _Corpus, labelled: DataFrame) -> DataFrame:
     return _member_pairs(corpus, members, probes, contested, once)
 
 
+def _classes(corpus: _Corpus) -> DataFrame:
+    members, own_label = corpus.members(), F.col("set_id")
+    ends = [F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")]
+    labels = component_labels(materialize(corpus.verify(_hub_pairs(corpus, members)).select(*ends)))
+    labelled = relabel(members.withColumn("label", own_label), labels)
+    bridges = materialize(corpus.verify(_open_pairs(corpus, labelled)).select(*ends))
+    if not bridges.isEmpty():
+        labels = component_labels(bridges.union(labels.select("label", "node")))
+    sets = relabel(corpus.sets.select("digest", "size", own_label.alias("label")), labels)
+    texts = sets.join(corpus.copies, "digest")
+    first = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest"))
+    firsts = texts.groupBy("label").agg(first.alias("first"))
+    return adaptive_join(texts, firsts, "label").select("digest", "copies", "size", "first")
+
+
 def _classify(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """A stored row per distinct text: `copies`, `size`, and the `first` document of its class."""
     with freeing_shuffles(docs.sparkSession):
-        corpus = _Corpus.of(docs, width, threshold)
-        members, own_label = corpus.members(), F.col("set_id")
-        ends = [F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")]
-        near_hubs = materialize(corpus.verify(_hub_pairs(corpus, members)).select(*ends))
-        labels = component_labels(near_hubs)
-        labelled = relabel(members.withColumn("label", own_label), labels)
-        bridges = materialize(corpus.verify(_open_pairs(corpus, labelled)).select(*ends))
-        if not bridges.isEmpty():
-            labels = component_labels(bridges.union(labels.select("label", "node")))
-        sets = relabel(corpus.sets.select("digest", "size", own_label.alias("label")), labels)
-        texts = sets.join(corpus.copies, "digest")
-        first = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest"))
-        firsts = texts.groupBy("label").agg(first.alias("first"))
-        classes = adaptive_join(texts, firsts, "label")
-        classes = materialize(classes.select("digest", "copies", "size", "first"))
-    release(corpus.copies, corpus.sets, near_hubs, bridges)
-    return classes
+        return materialize_outcome(lambda: _classes(_Corpus.of(docs, width, threshold)))
 
 
 def near_duplicate_classes(

@@ -6,6 +6,8 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, to
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from reelfolio.llm.corpus import BYTE_VOCABULARY, WORD_TOKENIZER, read_table, to
 from reelfolio.llm.decontamination import WINDOW_WORDS, find_contamination
 from reelfolio.llm.embedding_dedup import COSINE, embedding_duplicates
 from reelfolio.llm.jaccard_join import SHINGLE_WORDS, SIMILARITY, near_duplicate_classes
-from reelfolio.llm.line_dedup import remove_repeated_lines
+from reelfolio.llm.line_dedup import MIN_LETTERS, remove_repeated_lines
 from reelfolio.llm.pii_candidates import BASE_KINDS
 from reelfolio.llm.token_files import read_token_files, write_token_files
 from reelfolio.llm.tokenizing import TextEncoder
 from reelfolio.sources import files
 from reelfolio.sources.scratch import output_folder
 
+# About twenty words.
+_PASSAGE_CHARACTERS = 120
+
 
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a row's id falls into the fold that is kept for testing. A null id does not."""
@@ -47,10 +52,26 @@ def document_quality(
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and passages that came earlier in the corpus."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", F.col("clean_text").alias("text"), "removed", "n_removed_chars")
+def repeated_line_removal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    unit: Literal["line", "paragraph"] = "line",
+    min_letters: int = MIN_LETTERS,
+) -> DataFrame:
+    """Every document without the lines and passages that came earlier in the corpus.
+
+    `lost_passage` tells the documents that copied prose from those that only shared boilerplate.
+    """
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), unit, min_letters)
+    lost_passage = F.exists("removed", lambda span: span.end - span.start >= _PASSAGE_CHARACTERS)
+    return cleaned.select(
+        "doc_id",
+        F.col("clean_text").alias("text"),
+        "removed",
+        "n_removed_chars",
+        lost_passage.alias("lost_passage"),
+    )
 
 
 def packed_token_files(

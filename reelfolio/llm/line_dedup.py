@@ -21,6 +21,9 @@ from reelfolio.llm.batches import annotate, map_slices, whole_text
 from reelfolio.llm.words import GOLDEN, hash_strings, scramble, split_words
 from reelfolio.operators.joins import adaptive_join, spare_name
 
+MIN_LETTERS = 20
+MIN_PASSAGE_LETTERS = 80
+
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _CLAUSE_ENDS = b".,;:!?"
 # A clause of fewer letters and digits joins the next one.
@@ -137,8 +140,8 @@ def _without(layout: _Layout, first: np.ndarray, end: np.ndarray) -> tuple[pa.Ar
 def remove_repeated_lines(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
-    min_letters: int = 20,
-    min_passage_letters: int | None = 80,
+    min_letters: int = MIN_LETTERS,
+    min_passage_letters: int | None = MIN_PASSAGE_LETTERS,
     rank: Column | None = None,
 ) -> DataFrame:
     """Add `clean_text`, the `removed` spans of the original text, and `n_removed_chars`.

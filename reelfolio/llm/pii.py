@@ -23,6 +23,7 @@ from reelfolio.llm.pii_candidates import with_candidates
 from reelfolio.llm.pii_labelers import LABELERS, Labeler
 from reelfolio.llm.ragged import SparseRows
 from reelfolio.llm.training import minimise, sigmoid
+from reelfolio.operators.profiling import capped_sample
 from reelfolio.sources.scratch import materialize, scratch_scope
 
 MAX_TRAINING_SPANS = 50_000
@@ -126,8 +127,7 @@ def fit_span_model(
     with scratch_scope():
         seen = materialize(spans.groupBy(votes.alias("votes"), traits.alias("traits")).count())
         tallies = seen.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
-        drawn = seen.orderBy(F.xxhash64("votes", "traits"), "votes", "traits").limit(max_spans)
-        sample = drawn.toArrow()
+        sample = capped_sample(seen.drop("count"), [], fraction=1, cap=max_spans, seed=0).toArrow()
     width = len(labelers)
     accuracies = estimate_accuracies(_matrix(tallies["votes"], width), tallies["count"].to_numpy())
     examples = _matrix(sample["votes"], width), _matrix(sample["traits"], _TRAITS)

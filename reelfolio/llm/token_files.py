@@ -78,8 +78,10 @@ def _write_dataset(
             yield as_batch([[name], [shard.n_documents], [shard.n_tokens]], declared)
 
     rows = docs.select(content.alias("content"), F.col("doc_id").cast("long"))
-    order = [F.asc_nulls_last("doc_id"), "lot"]
-    ranged = rows.withColumn("lot", F.xxhash64("content")).repartitionByRange(*order)
+    # Where a row came from orders only equal rows, so that even those can be cut into ranges.
+    tie_breaks = {"lot": F.xxhash64("content"), "origin": F.spark_partition_id()}
+    order = [F.asc_nulls_last("doc_id"), *tie_breaks]
+    ranged = rows.withColumns(tie_breaks).repartitionByRange(*order)
     with scratch_scope():
         shards = materialize(ranged.sortWithinPartitions(*order).mapInArrow(write, schema))
         counted = with_running_count(shards, ["file"], F.col("n_tokens"), "end")

@@ -8,11 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfolio.operators.profiling import capped_sample
 from reelfolio.operators.ranking import first_per_group
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` of the documents with their `label`, drawn by a hash of `doc_id`.
+    """At most `max_rows` of the documents with their `label`, drawn by hash lots.
 
     Null ids and null or negative labels are skipped. Of several labels for one id the highest
     counts, and of several documents the one whose row has the lowest hash.
@@ -20,7 +21,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     usable = known.where(F.isnotnull("doc_id") & (F.col("label") >= 0))
     single = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = capped_sample(single, [], fraction=1, cap=max_rows, seed=0)
     joined = docs.join(F.broadcast(drawn), "doc_id")
     return first_per_group(joined, ["doc_id"], [F.xxhash64(*docs.columns)])
 

@@ -71,6 +71,13 @@ def test_a_passage_pasted_into_a_line_goes_but_a_short_phrase_stays(spark):
     assert cleaned(spark, rows) == dict(rows) | {2: f"another {clauses[0]} one"}
 
 
+def test_passages_without_any_punctuation_go_too(spark):
+    rows = [(n, f"{prose(n + 100, 9)} {prose(n % 30, 51)} {prose(n + 200, 9)}") for n in range(60)]
+    found = cleaned(spark, rows)
+    assert all(found[n] == text for n, text in rows[:30])
+    assert all(len(found[n].split()) <= 69 - 20 for n in range(30, 60))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "Removed", "kept", long_text=f"{LINE}\n" * 100_000)
     rows = by_id(collected(remove_repeated_lines(docs)))
