@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -19,6 +22,9 @@ from reelfolio.operators.joins import spare_name
 # The bytes that Python works on at once. Its arrays take some tens of times as much.
 SLICE_BYTES = 2 << 20
 
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the GNU C library.
+_ALLOCATOR_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
+
 # Takes one Arrow array per input column, and returns one array or list per output column.
 Compute = Callable[..., Sequence[Any]]
 
@@ -41,6 +47,26 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
+@contextmanager
+def reusing_memory() -> Iterator[None]:
+    """Within a task, keep the memory that one slice frees for the next; give it back at the end.
+
+    By default every large array is mapped afresh, and faulting its pages in can take as long as
+    the arithmetic on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        for pool in (usual, pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def as_batch(columns: Sequence[Any], schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch of the given types."""
     arrays = [
@@ -70,8 +96,9 @@ def annotate(
     declared, result = arrow_schema(schema), spare_name(rows, "result")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches), limit):
-            yield as_batch(compute(*part.columns), declared).to_struct_array()
+        with reusing_memory():
+            for part in slices(map(pa.RecordBatch.from_struct_array, batches), limit):
+                yield as_batch(compute(*part.columns), declared).to_struct_array()
 
     computed = F.arrow_udf(run, schema).asNondeterministic()(F.struct(*_numbered(inputs)))
     fields = {name: F.col(result)[name] for name in declared.names}
@@ -85,7 +112,8 @@ def map_slices(
     declared = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit):
-            yield as_batch(compute(*part.columns), declared)
+        with reusing_memory():
+            for part in slices(batches, limit):
+                yield as_batch(compute(*part.columns), declared)
 
     return rows.select(*_numbered(inputs)).mapInArrow(run, schema)

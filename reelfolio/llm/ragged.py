@@ -62,15 +62,16 @@ def from_binary(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = strings.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0] if offsets[0] else offsets
 
 
 def concatenate_picks(
     values: np.ndarray, offsets: np.ndarray, picks: np.ndarray, pick_offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each list of picks, the lists that it picks from `values`, joined into one."""
-    sizes = np.diff(offsets)[picks]
-    return values[ranges(offsets[picks], sizes)], offsets_of(sizes)[pick_offsets]
+    data, starts = from_binary(as_binary(values, offsets).take(picks))
+    return data.view(values.dtype), starts[pick_offsets] // values.itemsize
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfolio.llm.batches import arrow_schema, as_batch, slices, whole_text
+from reelfolio.llm.batches import arrow_schema, as_batch, reusing_memory, slices, whole_text
 from reelfolio.llm.bit_packing import Shard, ShardWriter, bits_for
 from reelfolio.llm.ragged import as_binary, as_lists, from_lists, run_starts
 from reelfolio.llm.tokenizing import TextEncoder
@@ -32,7 +32,7 @@ from reelfolio.sources.scratch import materialize, scratch_scope
 MANIFEST = "manifest.parquet"
 SHARD_TOKENS = 1 << 27
 
-_TEXT_BYTES_PER_SLICE = 4 << 20
+_TEXT_BYTES_PER_SLICE = 8 << 20
 _TOKENS_PER_READ = 1 << 20
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -64,7 +64,7 @@ def _write_dataset(
         for number, first in enumerate(parts):
             name = f"shard-{task:07d}-{number:05d}-{uuid.uuid4().hex[:12]}.bin"
             system.create_dir(root)
-            with system.open_output_stream(f"{root}/{name}") as stream:
+            with reusing_memory(), system.open_output_stream(f"{root}/{name}") as stream:
                 shard = ShardWriter(stream, bits)
                 for part in chain([first], parts):
                     ids, offsets = encode(part["content"])

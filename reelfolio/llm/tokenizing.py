@@ -2,28 +2,55 @@
 
 from __future__ import annotations
 
-from itertools import islice
+import re
+import string
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from reelfolio.llm.ragged import concatenate_picks, from_lists, offsets_of
+from reelfolio.llm.ragged import concatenate_picks, from_binary, from_lists
 from reelfolio.llm.words import as_bytes, split_words
 
-# A Python worker remembers the ids of this many words, at about 150 bytes each.
-_REMEMBERED_WORDS = 600_000
+# A Python worker remembers the first words that it meets, and their ids, up to this size.
+_MEMORY_BYTES = 24 << 20
+_ENCODED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _PROBE = " One  two,\tthree's\n4 x \r\n"
 
+# ASCII letters, and then perhaps some punctuation.
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+
+
+def _plain_ids(model: Model, word: re.Match) -> list[int]:
+    """The ids of a plain word, if all that comes before the model is to lower it and cut it."""
+    pieces = word[1].lower(), word[2]
+    return [token.id for piece in pieces if piece for token in model.tokenize(piece.decode())]
+
+
+def _only_lowers_and_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether `_plain_ids` is right for every two letters and every two marks."""
+    letters, marks = string.ascii_letters, ["", *".,;:!?"]
+    words = [a + b for a in letters for b in letters]
+    words += [letters + a + b for a in marks for b in marks]
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    matches = (_PLAIN_WORD.fullmatch(word.encode()) for word in words)
+    ids = [number for word in matches for number in _plain_ids(tokenizer.model, word)]
+    agrees = ids == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    return agrees and all(token.strip(letters + "".join(marks)) for token in added)
+
 
 class TextEncoder:
     """A tokenizer that tasks can use. It adds no special tokens, and never pads or truncates.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With
     `by_word`, the library is then asked once per distinct word, which is several times faster.
+    Plain ASCII words go straight to its model where a probe shows that to give the same ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False) -> None:
@@ -35,9 +62,9 @@ class TextEncoder:
         if by_word and whole.ids != apart.ids:
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        self._by_word = by_word
+        self._by_word, self._has_shortcut = by_word, by_word and _only_lowers_and_cuts(tokenizer)
         # A worker unpacks a broadcast once, so its memory of words lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets of each text's."""
@@ -46,23 +73,40 @@ class TextEncoder:
             lists = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return from_lists(pa.array(lists, pa.list_(pa.int32())))
         words = split_words(texts)
-        encoded = self._recall(as_bytes(words.vocabulary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return concatenate_picks(ids, offsets_of(sizes), words.ids, words.offsets)
-
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit integers."""
-        tokenizer, memory = self._shared.value
-        encoded = list(map(memory.get, words))
-        unknown = iter([place for place, ids in enumerate(encoded) if ids is None])
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
+        encoded, rows = self._recall(words.vocabulary.cast(pa.binary()))
+        data, offsets = from_binary(encoded)
+        return concatenate_picks(data.view(np.int32), offsets // 4, rows[words.ids], words.offsets)
+
+    def _recall(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of distinct words as the bytes of 32-bit integers, and each word's row there."""
+        memory = self._shared.value[1]
+        known = pa.Table.from_batches(memory, _ENCODED)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), found)
+        fresh = words.take(unknown)
+        learned = pa.record_batch([fresh, self._encode(as_bytes(fresh))], _ENCODED)
+        if len(learned) and known.nbytes < _MEMORY_BYTES:
+            memory.append(learned)
+        rows = np.empty(len(words), np.int32)
+        rows[np.concatenate([found, unknown])] = np.arange(len(words))
+        recalled = known["ids"].filter(places.is_valid())
+        return pa.concat_arrays([*recalled.chunks, learned["ids"]]), rows
+
+    def _encode(self, words: np.ndarray) -> list[bytes]:
+        tokenizer, encoded, others = self._shared.value[0], [b""] * len(words), []
+        model = tokenizer.model
+        for place, word in enumerate(words):
+            if self._has_shortcut and (plain := _PLAIN_WORD.fullmatch(word)):
+                encoded[place] = array("i", _plain_ids(model, plain)).tobytes()
+            else:
+                others.append(place)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            places = others[first : first + _WORDS_PER_CALL]
             asked = [words[place].decode() for place in places]
             answer = tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(answer.ids, np.int32).tobytes()
-            cuts = (4 * np.searchsorted(answer.word_ids, np.arange(len(places) + 1))).tolist()
+            data = array("i", answer.ids).tobytes()
+            cuts = (4 * np.searchsorted(answer.word_ids, np.arange(len(asked) + 1))).tolist()
             for place, start, end in zip(places, cuts, cuts[1:]):
                 encoded[place] = data[start:end]
-            if len(memory) < _REMEMBERED_WORDS:
-                memory.update((words[place], encoded[place]) for place in places)
         return encoded

@@ -42,7 +42,8 @@ def split_words(texts: pa.Array) -> Words:
     kept = real[ids]
     offsets = offsets_of(lists.value_lengths().to_numpy())
     offsets -= np.searchsorted(np.flatnonzero(~kept), offsets)
-    return Words(encoded.dictionary.filter(real), offsets_of(real)[ids[kept]], offsets)
+    renumbered = offsets_of(real).astype(np.int32)
+    return Words(encoded.dictionary.filter(real), renumbered[ids[kept]], offsets)
 
 
 def fold_ascii(texts: pa.Array) -> pa.Array:
