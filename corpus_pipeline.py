@@ -61,7 +61,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by `token_ids` and `n_tokens`; `round_trip` says that they decode to it."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_VOCABULARY))
-    decoded = bpe.bpe_decode(bpe.bpe_encode(_shielded(docs), vocabulary), vocabulary)
+    decoded = bpe.bpe_encode(_shielded(docs), vocabulary, and_decode=True)
     row = F.col("row").dropFields("text")
     for name in ("token_ids", "n_tokens"):
         row = row.withField(name, F.col(name))

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelfolio.llm import ragged
 from reelfolio.llm.batches import annotate, whole_text
+from reelfolio.llm.words import Words
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,9 +31,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The text that one replay covers. More of it shares more words, and takes more memory.
 REPLAY_BYTES = 8 << 20
 
+# True for the bytes with which no white-space character begins in UTF-8.
+_BEGINS_NO_SPACE = np.isin(range(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"), invert=True)
+_POSITIONS_AT_ONCE = 1 << 17
 _NO_MERGE = np.iinfo(np.int32).max
 
 
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of each token by rank, and the sorted `pairs` of ranks with what they merge to."""
@@ -65,9 +72,8 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls.from_ranks({base64.b64decode(code): int(rank) for code, rank in lines}, pattern)
 
-    def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def merge_of(self, wanted: np.ndarray) -> np.ndarray:
         """The rank that each pair of tokens merges into, if any."""
-        wanted = left.astype(np.int64) << 32 | right
         places = self.pairs.searchsorted(wanted)
         return np.where(self.pairs[places] == wanted, self.merges[places], _NO_MERGE)
 
@@ -80,24 +86,26 @@ class _Replay:
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         data, self._offsets = ragged.from_binary(words)
-        positions = np.arange(len(data) + 1, dtype=np.int32)
+        size = len(data) + 1
         self._vocabulary = vocabulary
-        self._token = np.append(vocabulary.byte_ranks[data], np.int32(_NO_MERGE))
-        self._before, self._after = positions - 1, positions + 1
+        self._token, self._merge = np.full((2, size), _NO_MERGE, np.int32)
+        self._token[:-1] = vocabulary.byte_ranks[data]
+        self._before, self._after = (np.arange(at, size + at, dtype=np.int32) for at in (-1, 1))
         self._before[self._offsets[:-1]] = self._after[self._offsets - 1] = len(data)
-        self._merge = np.full(len(positions), _NO_MERGE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._ranks: list[int] = []
-        self._reindex(positions)
+        for start in range(0, size, _POSITIONS_AT_ONCE):
+            self._reindex(np.arange(start, min(start + _POSITIONS_AT_ONCE, size), dtype=np.int32))
 
     def _reindex(self, positions: np.ndarray) -> None:
         """File the pairs that begin at these positions. Their old entries just go stale."""
-        tokens = self._token[positions], self._token[self._after[positions]]
-        self._merge[positions] = merges = self._vocabulary.merge_of(*tokens)
-        order = merges.argsort()
-        merges, positions = merges[order], positions[order]
-        starts = np.flatnonzero(ragged.run_starts(merges)).tolist()
-        for rank, start, end in zip(merges[starts].tolist(), starts, [*starts[1:], None]):
+        pairs = _pair(self._token[positions], self._token[self._after[positions]])
+        order = pairs.argsort()
+        pairs, positions = pairs[order], positions[order]
+        cuts = np.append(np.flatnonzero(ragged.run_starts(pairs)), len(pairs))
+        merges = self._vocabulary.merge_of(pairs[cuts[:-1]])
+        self._merge[positions] = merges.repeat(cuts[1:] - cuts[:-1])
+        for rank, (start, end) in zip(merges.tolist(), pairwise(cuts.tolist())):
             if rank in self._index:
                 self._index[rank].append(positions[start:end])
             elif rank != _NO_MERGE:
@@ -116,15 +124,16 @@ class _Replay:
         beyond, merged = self._after[self._after[at]], np.full(len(at), rank)
         follows_merge = np.append(False, beyond[:-1] == at[1:])
         left = np.where(follows_merge, rank, self._token[self._before[at]])
-        merge_of = self._vocabulary.merge_of
-        urgent = np.minimum(merge_of(left, merged), merge_of(merged, self._token[beyond])) < rank
+        made = np.stack([_pair(left, merged), _pair(merged, self._token[beyond])])
+        urgent = self._vocabulary.merge_of(made).min(axis=0) < rank
         earlier = np.cumsum(urgent) - urgent
         opens_word = ragged.run_starts(self._offsets.searchsorted(at, "right"))
         return at[earlier == np.maximum.accumulate(np.where(opens_word, earlier, 0))]
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges, and return the remaining tokens with their offsets per word."""
-        word_of = ragged.owners(self._offsets).astype(np.int32)
+        sizes = np.diff(self._offsets)
+        word_of = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
         while self._ranks:
             rank = heapq.heappop(self._ranks)
             filed = np.sort(np.concatenate(self._index.pop(rank)))
@@ -143,15 +152,38 @@ class _Replay:
         return self._token[remaining], remaining.searchsorted(self._offsets)
 
 
+def _phrases(vocabulary: Vocabulary, texts: pa.Array) -> Words:
+    """Cut texts where the usual pattern always does: before a space that a non-space follows.
+
+    The pattern then has to run over only the distinct parts. Any other pattern gets whole texts.
+    """
+    data, offsets = ragged.from_binary(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    if vocabulary.pattern == SPLIT_PATTERN:
+        np.equal(data, ord(" "), out=cuts[:-1])
+        cuts[:-2] &= _BEGINS_NO_SPACE[data[1:]]
+        cuts[offsets - 1] = False
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts)
+    distinct = ragged.as_binary(data, starts).view(pa.large_string()).dictionary_encode()
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), starts.searchsorted(offsets))
+
+
+def _split(vocabulary: Vocabulary, texts: pa.Array) -> Words:
+    """The matches of the vocabulary's pattern."""
+    find, sizes, pieces = regex.compile(vocabulary.pattern).findall, [], []
+    for text in texts.to_numpy(zero_copy_only=False):
+        pieces += (found := find(text))
+        sizes.append(len(found))
+    distinct = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), ragged.offsets_of(sizes))
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some texts laid end to end, and the offsets of each text's."""
-    split, numbers = regex.compile(vocabulary.pattern).findall, defaultdict(count().__next__)
-    numbered = [
-        np.fromiter(map(numbers.__getitem__, split(text.as_py(), concurrent=False)), np.int32)
-        for text in texts
-    ]
-    words = pa.array(list(numbers), pa.string()).cast(pa.binary())
-    numbers.clear()
+    phrases = _phrases(vocabulary, texts)
+    pieces = _split(vocabulary, phrases.vocabulary)
+    words = pieces.vocabulary
     # A word that is a token is that token, whether or not its merges lead there.
     whole = pc.index_in(words, vocabulary.tokens).fill_null(-1).to_numpy()
     ids, offsets = _Replay(vocabulary, words.filter(whole < 0)).run()
@@ -159,8 +191,8 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, n
     ids = np.concatenate([np.arange(size, dtype=np.int32), ids])
     offsets = np.concatenate([np.arange(size), size + offsets])
     picks = np.where(whole < 0, size + np.cumsum(whole < 0, dtype=np.int32) - 1, whole)
-    per_text = ragged.offsets_of([len(pieces) for pieces in numbered])
-    return ragged.concatenate_picks(ids, offsets, picks[np.concatenate(numbered)], per_text)
+    per_phrase = ragged.concatenate_picks(ids, offsets, picks[pieces.ids], pieces.offsets)
+    return ragged.concatenate_picks(*per_phrase, phrases.ids, phrases.offsets)
 
 
 def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -174,21 +206,28 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) ->
 
 
 def bpe_encode(
-    docs: DataFrame, vocabulary: Vocabulary, raw: bool = False, replay_bytes: int = REPLAY_BYTES
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    raw: bool = False,
+    and_decode: bool = False,
+    replay_bytes: int = REPLAY_BYTES,
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`, in one pass without a shuffle.
 
     A null or empty text has no ids, and the spelling of a special token is ordinary text. Of
     equal pairs in a word the leftmost merges first. With `raw`, the ids are one binary value of
-    little-endian unsigned 32-bit integers, which Spark handles faster than a list.
+    little-endian unsigned 32-bit integers, which Spark handles faster than a list. `and_decode`
+    also adds what `bpe_decode` would, without sending the ids to a second Python process.
     """
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(texts: pa.Array) -> list:
         ids, offsets = encode_texts(vocabulary, texts)
         wrap = ragged.as_binary if raw else ragged.as_lists
-        return wrap(ids.astype("<i4", copy=False), offsets), np.diff(offsets)
+        columns = [wrap(ids.astype("<i4", copy=False), offsets), np.diff(offsets)]
+        return [*columns, decode_ids(vocabulary, ids, offsets)] if and_decode else columns
 
     schema = f"token_ids {'binary' if raw else 'array<int>'}, n_tokens long"
+    schema += ", decoded binary" if and_decode else ""
     return annotate(docs, encode, schema, whole_text(), limit=replay_bytes)
 
 

@@ -160,8 +160,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with digests of both."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = bpe.bpe_encode(read_table(spark, data_dir, "documents"), vocabulary, raw=True)
-    return bpe.bpe_decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.bpe_encode(docs, vocabulary, raw=True, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
