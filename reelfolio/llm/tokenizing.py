@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from array import array
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from reelfolio.llm.ragged import concatenate_picks, from_binary, from_lists
-from reelfolio.llm.words import as_bytes, split_words
+from reelfolio.llm.words import split_words
 
 # A Python worker remembers the first words that it meets, and their ids, up to this size.
 _MEMORY_BYTES = 24 << 20
@@ -23,26 +24,41 @@ _ENCODED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _PROBE = " One  two,\tthree's\n4 x \r\n"
 
-# ASCII letters, and then perhaps some punctuation.
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+# A plain word is letters of Latin-1, and then perhaps some marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?#$%&*")'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 
-def _plain_ids(model: Model, word: re.Match) -> list[int]:
-    """The ids of a plain word, if all that comes before the model is to lower it and cut it."""
-    pieces = word[1].lower(), word[2]
-    return [token.id for piece in pieces if piece for token in model.tokenize(piece.decode())]
+def _plain_ids(model: Model, spelling: dict[int, str], word: re.Match) -> list[int]:
+    """The ids of a plain word, if all that precedes the model is to respell it and cut it once."""
+    letters, marks = word.groups()
+    tokens = model.tokenize(letters.translate(spelling))
+    if marks:
+        tokens += model.tokenize(marks.translate(spelling))
+    return [token.id for token in tokens]
 
 
-def _only_lowers_and_cuts(tokenizer: Tokenizer) -> bool:
-    """Whether `_plain_ids` is right for every two letters and every two marks."""
-    letters, marks = string.ascii_letters, ["", *".,;:!?"]
-    words = [a + b for a in letters for b in letters]
-    words += [letters + a + b for a in marks for b in marks]
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer makes of each character of plain words before its model sees them.
+
+    None unless `_plain_ids` is then right for every two letters and every two marks.
+    """
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    matches = (_PLAIN_WORD.fullmatch(word.encode()) for word in words)
-    ids = [number for word in matches for number in _plain_ids(tokenizer.model, word)]
-    agrees = ids == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
-    return agrees and all(token.strip(letters + "".join(marks)) for token in added)
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return None
+    if not all(token.strip(_LETTERS + _MARKS) for token in added):
+        return None
+    normalise, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {
+        ord(character): "".join(piece for piece, _ in cut(normalise(character)))
+        for character in _LETTERS + _MARKS
+    }
+    words = [a + b for a, b in product(_LETTERS, repeat=2)]
+    words += [_LETTERS + a + b for a, b in product(["", *_MARKS], repeat=2)]
+    lists = (_plain_ids(tokenizer.model, spelling, _PLAIN_WORD.fullmatch(word)) for word in words)
+    expected = tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    return spelling if list(chain.from_iterable(lists)) == expected else None
 
 
 class TextEncoder:
@@ -50,7 +66,7 @@ class TextEncoder:
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With
     `by_word`, the library is then asked once per distinct word, which is several times faster.
-    Plain ASCII words go straight to its model where a probe shows that to give the same ids.
+    Plain words go straight to its model where a probe shows that to give the same ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False) -> None:
@@ -62,7 +78,7 @@ class TextEncoder:
         if by_word and whole.ids != apart.ids:
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        self._by_word, self._has_shortcut = by_word, by_word and _only_lowers_and_cuts(tokenizer)
+        self._by_word, self._spelling = by_word, _plain_spelling(tokenizer) if by_word else None
         # A worker unpacks a broadcast once, so its memory of words lasts from task to task.
         self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
@@ -85,7 +101,7 @@ class TextEncoder:
         found = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), found)
         fresh = words.take(unknown)
-        learned = pa.record_batch([fresh, self._encode(as_bytes(fresh))], _ENCODED)
+        learned = pa.record_batch([fresh, self._encode(fresh)], _ENCODED)
         if len(learned) and known.nbytes < _MEMORY_BYTES:
             memory.append(learned)
         rows = np.empty(len(words), np.int32)
@@ -93,17 +109,18 @@ class TextEncoder:
         recalled = known["ids"].filter(places.is_valid())
         return pa.concat_arrays([*recalled.chunks, learned["ids"]]), rows
 
-    def _encode(self, words: np.ndarray) -> list[bytes]:
+    def _encode(self, strings: pa.Array) -> list[bytes]:
+        words = strings.cast(pa.string()).to_numpy(zero_copy_only=False)
         tokenizer, encoded, others = self._shared.value[0], [b""] * len(words), []
-        model = tokenizer.model
+        model, spelling = tokenizer.model, self._spelling
         for place, word in enumerate(words):
-            if self._has_shortcut and (plain := _PLAIN_WORD.fullmatch(word)):
-                encoded[place] = array("i", _plain_ids(model, plain)).tobytes()
+            if spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+                encoded[place] = array("i", _plain_ids(model, spelling, plain)).tobytes()
             else:
                 others.append(place)
         for first in range(0, len(others), _WORDS_PER_CALL):
             places = others[first : first + _WORDS_PER_CALL]
-            asked = [words[place].decode() for place in places]
+            asked = [words[place] for place in places]
             answer = tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
             data = array("i", answer.ids).tobytes()
             cuts = (4 * np.searchsorted(answer.word_ids, np.arange(len(asked) + 1))).tolist()

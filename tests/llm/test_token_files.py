@@ -1,6 +1,7 @@
 """Bit-packed shards and datasets give back exactly the ids that went in."""
 
 import io
+import random
 from itertools import accumulate
 
 import numpy as np
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from reelfolio.llm import bit_packing, token_files
 from reelfolio.llm.corpus import WORD_TOKENIZER
+from reelfolio.llm.ragged import as_lists
 from reelfolio.llm.tokenizing import TextEncoder
 from tests.llm.support import (
     MANY_PARTITIONS,
@@ -78,6 +80,17 @@ def test_a_dataset_holds_the_library_ids_in_document_order(spark, tmp_path, name
         token_files.write_token_files(docs, folder, encoder)
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts(spark):
+    draw = random.Random(0)
+    signs = [*"aeiTHSÉéßÿ×İ中  \n.,!?$*\"')(-_19\u0301\u00a0", "'s", "<|endoftext|>", "the"]
+    encoder = TextEncoder(spark, tokenizer_file(WORD_TOKENIZER), by_word=True)
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    for _ in range(3):
+        texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(5000)]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert as_lists(*encoder(pa.array(texts))).to_pylist() == expected
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         TextEncoder(spark, tokenizer_file("byte_bpe_50k.json"), by_word=True)
