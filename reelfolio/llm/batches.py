@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +22,13 @@ from reelfolio.operators.joins import spare_name
 # The bytes that Python works on at once. Its arrays take some tens of times as much.
 SLICE_BYTES = 2 << 20
 
-# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the GNU C library.
-_ALLOCATOR_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
+# Spark's Arrow batches are held on both sides, and by default grow to 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+# Options of the GNU C library's allocator.
+_M_TRIM_THRESHOLD = -1
+_M_MMAP_THRESHOLD = -3
 
 # Takes one Arrow array per input column, and returns one array or list per output column.
 Compute = Callable[..., Sequence[Any]]
@@ -47,6 +52,19 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few slices, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _keep_free(size: int) -> None:
+    """Have the allocator keep up to `size` freed bytes, where it can be told to."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).mallopt(_M_TRIM_THRESHOLD, size)
+        ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, min(size // 2, 32 << 20))
+
+
 @contextmanager
 def reusing_memory() -> Iterator[None]:
     """Within a task, keep the memory that one slice frees for the next; give it back at the end.
@@ -54,14 +72,13 @@ def reusing_memory() -> Iterator[None]:
     By default every large array is mapped afresh, and faulting its pages in can take as long as
     the arithmetic on it.
     """
-    if platform.libc_ver()[0] == "glibc":
-        for option, value in _ALLOCATOR_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, value)
+    _keep_free(256 << 20)
     usual = pa.default_memory_pool()
     pa.set_memory_pool(pa.system_memory_pool())
     try:
         yield
     finally:
+        _keep_free(32 << 20)
         pa.set_memory_pool(usual)
         for pool in (usual, pa.system_memory_pool()):
             pool.release_unused()
@@ -93,6 +110,7 @@ def annotate(
     Only the inputs go to Python. The function is declared non-deterministic merely so that Spark
     never copies it into a later filter and runs it twice.
     """
+    bound_batches(rows.sparkSession)
     declared, result = arrow_schema(schema), spare_name(rows, "result")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,6 +127,7 @@ def map_slices(
     rows: DataFrame, compute: Compute, schema: str, *inputs: Column, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows of `schema`, of any number, that `compute` makes of each slice of `inputs`."""
+    bound_batches(rows.sparkSession)
     declared = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.functions.arrays import number_list
-from reelfolio.llm.batches import annotate, whole_text
+from reelfolio.llm.batches import whole_text
 from reelfolio.llm.pii_candidates import with_candidates
 from reelfolio.llm.pii_labelers import LABELERS, Labeler
 from reelfolio.llm.ragged import SparseRows
 from reelfolio.llm.training import minimise, sigmoid
+from reelfolio.operators.joins import spare_name
 from reelfolio.operators.profiling import capped_sample
 from reelfolio.sources.scratch import materialize, scratch_scope
 
@@ -135,7 +136,7 @@ def fit_span_model(
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6) -> DataFrame:
-    """Add `spans`, a list of `(kind, start, end, base)`, in one pass without a shuffle.
+    """Add `spans`, a list of `(kind, start, end, base, byte_start, byte_end)`, without a shuffle.
 
     Base spans are the emails, IP addresses, card numbers and international phone numbers that
     pass their checks, and they always stay. The model adds the further candidates whose
@@ -148,23 +149,27 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
     return with_candidates(docs, "spans").withColumn("spans", spans)
 
 
-def _redact(text: str, spans: list[dict] | None) -> str:
-    pieces, done = [], 0
-    for span in sorted(spans or [], key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
-    return "".join([*pieces, text[done:]])
-
-
 def redact_spans(docs: DataFrame) -> DataFrame:
     """Add `redacted_text`, in which each of `spans` has become its kind, such as `[EMAIL]`.
 
     Spans that overlap become one marker, named after the first and then the longest. A null text
     comes out empty.
     """
-
-    def redact(texts: pa.Array, spans: pa.Array) -> tuple[list[str]]:
-        return (list(map(_redact, texts.to_pylist(), spans.to_pylist())),)
-
-    return annotate(docs, redact, "redacted_text string", whole_text(), F.col("spans"))
+    data, ends = spare_name(docs, "data"), spare_name(docs, "ends")
+
+    def sortable(span: Column) -> Column:
+        marker = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+        return F.struct(span.byte_start.alias("at"), -span.byte_end, marker.alias("marker"))
+
+    def up_to_marker(span: Column, number: Column) -> Column:
+        """A span is clear of all that start before it if as many have ended by then."""
+        done = F.zeroifnull(F.get(ends, number - 1))
+        between = F.substr(data, done + 1, span.at - done).cast("string")
+        return F.when(span.at >= done, F.concat(between, span.marker))
+
+    in_order = F.sort_array(F.transform("spans", sortable))
+    marked = F.array_join(F.transform(in_order, up_to_marker), "")
+    rest = F.substr(data, F.zeroifnull(F.array_max(ends)) + 1).cast("string")
+    working = {data: whole_text().cast("binary"), ends: F.sort_array("spans.byte_end")}
+    redacted = docs.withColumns(working).withColumn("redacted_text", F.concat_ws("", marked, rest))
+    return redacted.drop(*working)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from reelfolio.llm.batches import annotate, whole_text
 
 CANDIDATE = (
     "struct<kind: string, start: long, end: long, base: boolean, valid: boolean, "
-    "value: string, before: string, after: string>"
+    "value: string, before: string, after: string, byte_start: int, byte_end: int>"
 )
 
 _CONTEXT_CHARACTERS = 40
@@ -117,7 +118,10 @@ def find_candidates(text: str) -> list[tuple]:
             before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
             around = text[start:end], before, text[end : end + _CONTEXT_CHARACTERS]
             found.append((finder.kind, start, end, base, valid, *around))
-    return sorted(found, key=lambda candidate: (KINDS.index(candidate[0]), candidate[1]))
+    found.sort(key=lambda candidate: (KINDS.index(candidate[0]), candidate[1]))
+    cuts = sorted({at for candidate in found for at in candidate[1:3]})
+    in_bytes = dict(zip(cuts, accumulate(len(text[a:b].encode()) for a, b in pairwise([0, *cuts]))))
+    return [(*candidate, in_bytes[candidate[1]], in_bytes[candidate[2]]) for candidate in found]
 
 
 def with_candidates(docs: DataFrame, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfolio.llm import ragged
-from reelfolio.llm.batches import arrow_schema, as_batch, slices
+from reelfolio.llm.batches import arrow_schema, as_batch, bound_batches, slices
 from reelfolio.llm.words import GOLDEN, as_bytes, hash_strings, scramble, split_words
 
 BLOCK_BYTES = 6 << 20
@@ -94,6 +94,7 @@ def ordered_sets(texts: DataFrame, blocks: int, width: int, threshold: Fraction)
     highest for the original among near copies. Keys that collide only make a shingle seem more
     common than it is, which costs work but changes no result.
     """
+    bound_batches(texts.sparkSession)
     requested, described = arrow_schema(_REQUESTS), arrow_schema(_SETS)
 
     def ask(block: pa.Table) -> pa.Table:

@@ -20,7 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfolio.llm.batches import arrow_schema, as_batch, reusing_memory, slices, whole_text
+from reelfolio.llm.batches import (
+    arrow_schema,
+    as_batch,
+    bound_batches,
+    reusing_memory,
+    slices,
+    whole_text,
+)
 from reelfolio.llm.bit_packing import Shard, ShardWriter, bits_for
 from reelfolio.llm.ragged import as_binary, as_lists, from_lists, run_starts
 from reelfolio.llm.tokenizing import TextEncoder
@@ -54,6 +61,7 @@ def _write_dataset(
     spark = docs.sparkSession
     if files.exists(spark, files.child(folder, MANIFEST)):
         raise FileExistsError(f"{folder} already holds a token dataset")
+    bound_batches(spark)
     uri, bits = _arrow_uri(spark, folder), bits_for(max(vocabulary_size, (end_id or 0) + 1))
     schema = "file string, n_documents long, n_tokens long"
     declared = arrow_schema(schema)

@@ -30,8 +30,9 @@ SEVERITY_LEVELS = 2
 
 # A word is followed by a space, and its beginnings of these lengths are its terms.
 _TERM_LENGTHS = (4, 5, 6, 7, 9, 40)
-# A term is kept if the texts with it are this many standard errors above the mean grade.
+# A term is kept if its texts lie so many standard errors and deviations above the mean grade.
 _MIN_EVIDENCE = 4.0
+_MIN_EFFECT = 0.5
 _MIN_TEXTS = 2
 _SPARSITY = 0.3
 _SHRINKAGE = 0.01
@@ -82,8 +83,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     terms = counted.groupBy("term").agg(
         F.sum("n_texts").alias("n_texts"), (F.sum("total") / F.sum("n_texts")).alias("mean_grade")
     )
-    evidence = F.try_divide((F.col("mean_grade") - mean) * F.sqrt("n_texts"), F.lit(spread))
-    telling = terms.where((F.col("n_texts") >= _MIN_TEXTS) & (evidence >= _MIN_EVIDENCE))
+    effect = F.try_divide(F.col("mean_grade") - mean, F.lit(spread))
+    evidence = effect * F.sqrt("n_texts")
+    attested = terms.where(F.col("n_texts") >= _MIN_TEXTS)
+    telling = attested.where((effect >= _MIN_EFFECT) & (evidence >= _MIN_EVIDENCE))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow().sort_by("term")
 
 

@@ -82,6 +82,10 @@ def test_the_classifier_finds_spans_on_which_all_labelers_abstain(spark):
     assert (found[bare], found[other]) == ("unter [LOCAL_PHONE]", other)
 
 
+def test_a_long_text_with_many_spans_is_redacted_whole(spark):
+    assert list(redacted(spark, ["é a@b.cd " * 20_000]).values()) == ["é [EMAIL] " * 20_000]
+
+
 def test_odd_rows_and_empty_tables(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 200_000, "1." * 2 + "9" * 9000 + ".1", "Ab" * 9999]
     runs += ["token=" + "a" * 100_000, "A" + "b" * 100_000 + " C" + "d" * 100_000, "(at)"]
