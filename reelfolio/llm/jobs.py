@@ -93,8 +93,8 @@ def packed_token_files(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of every document, with a quarter of them held out for testing."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
-    filters = language.fit_language_filters(docs.where(~held_out))
-    identified = language.identify_language(docs, filters)
+    model = language.fit_language_filters(docs.where(~held_out))
+    identified = language.identify_language(docs, model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -8,6 +8,7 @@ the hits that the filter would give by chance are taken off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 from reelfolio.llm.batches import annotate, map_slices, whole_text
 from reelfolio.llm.ragged import sums
 from reelfolio.llm.words import GOLDEN, scramble, split_words
-from reelfolio.sources.scratch import materialize, scratch_scope
+from reelfolio.operators.joins import lookup_join
+from reelfolio.operators.ranking import with_place
+from reelfolio.sources.scratch import materialize, materialize_outcome, supersede
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+# A plane serves eight languages and by default takes 1 MB.
+PLANES_PER_PASS = 64
 
 _LONGEST_NGRAM = 4
 _PROBES = 3
@@ -98,7 +102,41 @@ class LanguageFilters:
         return totals, np.clip((shares - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
 
 
-def _slot_masks(members: DataFrame, slot_bits: int) -> pa.Table:
+@dataclass(frozen=True)
+class LanguageModel:
+    """The filters of any number of languages, as two stored tables.
+
+    `languages` has each `lang` with its `number`, from 0 for the best attested. `masks` has the
+    non-zero bytes of the planes.
+    """
+
+    languages: DataFrame
+    masks: DataFrame
+    slot_bits: int
+
+    def banks(self, planes: int = PLANES_PER_PASS) -> Iterator[LanguageFilters]:
+        """Load the filters in the order of their languages, at most so many planes at a time."""
+        for first in range(0, -(-self.languages.count() // 8), planes):
+            yield self._load(first, first + planes)
+
+    def _load(self, first: int, end: int) -> LanguageFilters:
+        known = self.languages.where(F.col("number").between(8 * first, 8 * end - 1))
+        names = known.toArrow().sort_by("number")["lang"].to_pylist()
+        masks = self.masks.where(F.col("plane").between(first, end - 1)).toArrow()
+        plane, slot, mask = (masks[name].to_numpy() for name in ("plane", "slot", "mask"))
+        planes = np.zeros((-(-len(names) // 8), 1 << self.slot_bits), np.uint8)
+        planes[plane - first, slot] = mask
+        filled = np.array([(planes[i // 8] >> i % 8 & 1).mean() for i in range(len(names))])
+        return LanguageFilters(tuple(names), planes, filled**_PROBES)
+
+
+def _numbered_languages(counts: DataFrame) -> DataFrame:
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    placed = with_place(sizes, [F.desc("total"), "lang"])
+    return placed.select("lang", "total", (F.col("place") - 1).cast("int").alias("number"))
+
+
+def _slot_masks(members: DataFrame, slot_bits: int) -> DataFrame:
     """The non-zero bytes of the planes, from each n-gram with the `number` of a language."""
     first = F.col("ngram").bitwiseAND(_HALF)
     stride = F.shiftrightunsigned("ngram", 32).bitwiseOR(1)
@@ -108,7 +146,7 @@ def _slot_masks(members: DataFrame, slot_bits: int) -> pa.Table:
         F.explode(slots).alias("slot"),
         F.expr("shiftleft(1, number % 8)").alias("bit"),
     )
-    return probed.groupBy("plane", "slot").agg(F.bit_or("bit").alias("mask")).toArrow()
+    return probed.groupBy("plane", "slot").agg(F.bit_or("bit").alias("mask"))
 
 
 def fit_language_filters(
@@ -117,49 +155,57 @@ def fit_language_filters(
     min_rate: float = 5e-6,
     min_ratio: float = 0.25,
     slot_bits: int = 20,
-) -> LanguageFilters:
+) -> LanguageModel:
     """Build the filters from the n-gram counts of all documents whose `label` is not null.
 
     A language has an n-gram that makes up at least `min_rate` of its n-grams, and is at least
     `min_ratio` as common in it as in any other. Being rates, these keep quotations and wrong
     labels out at any corpus size, and bound a filter at `1 / min_rate` entries in its
-    `2 ** slot_bits` slots. Repeated rows count each time. A label without any letter is not
-    learned, and a column of more than `MAX_LANGUAGES` values is refused as no language column.
+    `2 ** slot_bits` slots. Repeated rows count each time. A label whose texts have no letter is
+    not learned.
     """
-    spark = docs.sparkSession
     labelled, schema = docs.where(F.isnotnull(label)), "lang string, ngram long, n long"
     counted = map_slices(labelled, _count_ngrams, schema, whole_text(), whole_text(label))
-    with scratch_scope():
-        counts = materialize(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        known = sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
-        if len(known) > MAX_LANGUAGES:
-            raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-        numbered = known.append_column("number", pa.array(range(len(known)), pa.int32()))
-        rates = counts.join(F.broadcast(spark.createDataFrame(numbered)), "lang").select(
-            "ngram", "number", (F.col("n") / F.col("total")).alias("rate")
-        )
-        highest = F.max("rate").over(Window.partitionBy("ngram"))
-        common = rates.where(F.col("rate") >= min_rate).withColumn("highest", highest)
-        masks = _slot_masks(common.where(F.col("rate") >= min_ratio * F.col("highest")), slot_bits)
-    planes = np.zeros((-(-len(known) // 8), 1 << slot_bits), np.uint8)
-    planes[masks["plane"].to_numpy(), masks["slot"].to_numpy()] = masks["mask"].to_numpy()
-    filled = np.array([(planes[i // 8] >> i % 8 & 1).mean() for i in range(len(known))])
-    return LanguageFilters(tuple(known["lang"].to_pylist()), planes, filled**_PROBES)
-
-
-def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add `lang_pred` and `score`, the share of the text's n-grams that this language has.
+    counts = materialize(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
+    languages = materialize_outcome(lambda: _numbered_languages(counts))
+    rate = F.col("n") / F.col("total")
+    common = lookup_join(counts, languages, "lang").where(rate >= min_rate)
+    compared = common.withColumn("highest", F.max(rate).over(Window.partitionBy("ngram")))
+    members = compared.where(rate >= min_ratio * F.col("highest"))
+    return LanguageModel(languages, supersede(counts, _slot_masks(members, slot_bits)), slot_bits)
 
-    One pass without a shuffle. A tie goes to the language with the most training text, and so
-    does a text in an unknown script, with a score of 0. A text that is null or has no letter is
-    `und` with a score of 0, as is every text if no language was learned.
-    """
-    names = pa.array([*filters.languages, UNDETERMINED])
 
-    def identify(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _challenge(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Replace `lang_pred` and `score` where they are null or one of these languages beats them."""
+    names = pa.array(filters.languages)
+
+    def identify(texts: pa.Array, leaders: pa.Array, scores: pa.Array) -> tuple[pa.Array, ...]:
         totals, shares = filters.coverage(texts)
-        best = np.column_stack([shares, totals == 0]).argmax(axis=1)
-        return names.take(best), shares.max(axis=1, initial=0)
+        best, share = names.take(shares.argmax(axis=1)), shares.max(axis=1)
+        wins = (totals > 0) & (share > scores.fill_null(-1).to_numpy())
+        return pc.if_else(wins, best, leaders), pc.if_else(wins, share, scores)
+
+    so_far = F.col("lang_pred"), F.col("score")
+    return annotate(docs, identify, "lang_pred string, score double", whole_text(), *so_far)
+
 
-    return annotate(docs, identify, "lang_pred string, score double", whole_text())
+def identify_language(
+    docs: DataFrame, model: LanguageModel, planes_per_pass: int = PLANES_PER_PASS
+) -> DataFrame:
+    """Add `lang_pred` and `score`, the share of the text's n-grams that this language has.
+
+    A tie goes to the language with the most training text, and so does a text in an unknown
+    script, with a score of 0. A text that is null or has no letter is `und` with a score of 0, as
+    is every text if no language was learned.
+
+    Nothing is shuffled. Tasks hold `planes_per_pass` planes of eight languages each; more
+    languages take further passes, with the same result.
+    """
+    unknown = {"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
+    stored = identified = docs.withColumns(unknown)
+    for number, filters in enumerate(model.banks(planes_per_pass)):
+        if number:
+            stored = supersede(stored, identified)
+        identified = _challenge(stored, filters)
+    decided = F.coalesce("lang_pred", F.lit(UNDETERMINED))
+    return identified.withColumns({"lang_pred": decided, "score": F.zeroifnull("score")})

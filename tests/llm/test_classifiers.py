@@ -122,9 +122,10 @@ def multilingual(spark):
 
 @pytest.mark.parametrize("slot_bits", [20, 11])
 def test_held_out_languages_are_found_even_by_crowded_filters(multilingual, slot_bits):
-    filters = language.fit_language_filters(multilingual.where("doc_id < 880"), slot_bits=slot_bits)
+    model = language.fit_language_filters(multilingual.where("doc_id < 880"), slot_bits=slot_bits)
+    (filters,) = model.banks()
     assert filters.planes.shape == (2, 1 << slot_bits)
-    held_out = language.identify_language(multilingual.where("doc_id >= 880"), filters).toPandas()
+    held_out = language.identify_language(multilingual.where("doc_id >= 880"), model).toPandas()
     assert (held_out.lang_pred == held_out.truth).mean() > 0.98
     strangers = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     assert (filters.lookup(strangers, 0) & 1).mean() == pytest.approx(filters.chance[0], abs=0.02)
@@ -132,15 +133,30 @@ def test_held_out_languages_are_found_even_by_crowded_filters(multilingual, slot
     assert shares.max() < 0.5
 
 
+def test_any_number_of_languages_is_learned_and_passes_change_no_result(spark):
+    """Each made-up language has two letters of its own, and all have equally much text."""
+    rows = [(n, f"{chr(0x4E00 + n)}{chr(0x6E00 + n)}", f"l{n:03d}") for n in range(600)]
+    schema = "doc_id long, text string, lang string"
+    model = language.fit_language_filters(frame(spark, rows, schema), slot_bits=14)
+    tied = f"{rows[599][1]} {rows[7][1]}"
+    rows += [(600, tied, "l007"), (601, "unknown", "l000"), (602, None, "und")]
+    docs = with_clashes(frame(spark, rows, schema), "Score")
+    at_once, in_passes = (
+        by_id(collected(language.identify_language(docs, model, planes))) for planes in (75, 30)
+    )
+    assert at_once == in_passes and len(at_once) == len(rows)
+    assert all(row["lang_pred"] == row["lang"] for row in in_passes.values())
+
+
 def test_languages_of_odd_rows_and_empty_tables(spark, multilingual):
-    filters, docs = language.fit_language_filters(multilingual), odd_documents(spark, "score")
-    rows = by_id(collected(language.identify_language(docs, filters)))
+    model, docs = language.fit_language_filters(multilingual), odd_documents(spark, "score")
+    rows = by_id(collected(language.identify_language(docs, model)))
     assert {n for n, row in rows.items() if row["lang_pred"] == "und"} == {0, 1, 2, 4, 5}
     assert (rows[3]["lang_pred"], rows[3]["score"]) == ("l0", 0)
     assert all(0 <= row["score"] <= 1 for row in rows.values())
-    assert rows_of(language.identify_language(docs.limit(0), filters)) == []
+    assert rows_of(language.identify_language(docs.limit(0), model)) == []
     labelled = docs.withColumn("lang", F.lit("xx"))
-    assert language.fit_language_filters(labelled).languages == ("xx",)
+    assert [bank.languages for bank in language.fit_language_filters(labelled).banks()] == [("xx",)]
     for training in (labelled.limit(0), labelled.where("doc_id < 3")):
         unlearned = language.identify_language(docs, language.fit_language_filters(training))
         assert set(rows_of(unlearned.select("lang_pred", "score"))) == {("und", 0)}
