@@ -39,14 +39,17 @@ def promising_leaves(
     The caller may raise `floors` in between. The half that is better on average comes first.
     """
     pending = [(items, np.arange(len(queries)))] if len(items) else []
+    signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
     while pending:
         items, asking = pending.pop()
-        bounds = best_corners(queries[asking], low[items].min(axis=0), high[items].max(axis=0))
-        asking = asking[bounds > floors[asking]]
+        corner = np.append(low[items].min(axis=0), high[items].max(axis=0))
+        asked = signed.take(asking, axis=0)
+        hopeful = asked @ corner > floors[asking]
+        asking = asking[hopeful]
         if len(asking) and len(items) <= _LEAF_SIZE:
             yield items, asking
         elif len(asking):
-            typical = queries[asking].mean(axis=0)
+            typical = (hopeful.astype(float) @ asked).reshape(2, -1).sum(axis=0)
             parts = sorted(halves(high, items), key=lambda part: (high[part] @ typical).max())
             pending += [(part, asking) for part in parts]
 
@@ -64,12 +67,17 @@ def best_points(
     openers, others = np.split(np.arange(len(points)), [_OPENERS])
     leaves = promising_leaves(points, points, others, queries, scores[:, 0])
     for items, asking in chain([(openers, np.arange(len(queries)))], leaves):
-        offered, pairs = queries[asking] @ points[items].T, asking[:, None] * len(points) + items
-        offered[barred[barred.searchsorted(pairs)] == pairs] = -np.inf
+        offered = queries.take(asking, axis=0) @ points[items].T
+        scored += offered.size
+        rows, columns = np.nonzero(offered > scores[asking, :1])
+        pairs = asking[rows] * len(points) + items[columns]
+        skipped = barred[barred.searchsorted(pairs)] == pairs
+        offered[rows[skipped], columns[skipped]] = -np.inf
+        gaining = np.flatnonzero(np.bincount(rows[~skipped]))
+        asking, offered = asking[gaining], offered[gaining]
         pool = np.hstack([offered, scores[asking]])
         named = np.hstack([np.broadcast_to(items, offered.shape), chosen[asking]])
         best = np.argsort(pool, axis=1, kind="stable")[:, -k:]
         scores[asking] = np.take_along_axis(pool, best, axis=1)
         chosen[asking] = np.take_along_axis(named, best, axis=1)
-        scored += offered.size
     return chosen, scores, scored

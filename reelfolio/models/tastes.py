@@ -112,7 +112,8 @@ def fit_tastes(training: DataFrame, rank: int, sweeps: int, seed: int = 0) -> Ta
         raise ValueError("the rank must not be negative, and there must be at least one sweep")
     rows = training.select("user_id", "movie_id", "rating")
     # Sums of products are far wider than a rating, so it pays to keep a user's rows together.
-    rows = materialize(rows.repartitionByRange(*RATING_KEY) if rank else rows)
+    together = rows.repartitionByRange(*RATING_KEY).sortWithinPartitions("user_id")
+    rows = materialize(together if rank else rows)
     factors = tuple(f"factor_{i}" for i in range(rank))
     mean, user_count, movie_count = rows.agg(
         F.coalesce(F.avg("rating"), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)),
