@@ -1,16 +1,15 @@
 """Each user's best unseen movies under a taste model, exactly, without scoring every pair.
 
 A score is the inner product of a user's query and a movie's point. The catalogue is cut into
-shelves of fixed size, the most promising movies first. Everyone searches the first shelf, which
-gives each a score to beat. The other shelves are summed up by a few boxes each, and a user is then
-joined to only those shelves with a box that could beat it. That is two passes at any size, and
+shelves of fixed size, the most promising movies first. Every task gets the first shelf, which
+gives each user a score to beat. The other shelves are summed up by a few boxes each, and a user is
+then sent to only those shelves that could beat it. That is two passes at any size, and
 `box_search` scores some tens of movies per visit.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,24 +21,28 @@ from pyspark.sql import functions as F
 from reelfolio.functions.scoring import clip_to_scale
 from reelfolio.models.box_search import best_corners, best_points, halves, promising_leaves
 from reelfolio.models.tastes import TasteModel
-from reelfolio.operators.joins import adaptive_join, lookup_join
+from reelfolio.operators.joins import lookup_join, partitions_for
 from reelfolio.operators.ranking import top_k_per_group, with_place
 from reelfolio.parallel import ship_with_tasks
-from reelfolio.sources.scratch import materialize, release
+from reelfolio.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 SHELF_SIZE = 20_000
 
 _VISITORS_PER_TASK = 20_000
+_USERS_PER_SEARCH = 50_000
 _BOXES_PER_SHELF = 256
+_FOLDED_BOXES_PER_SHELF = 32
 # All tasks get the boxes, so more shelves get fewer each.
 _BOXES_IN_ALL = 1 << 16
 # A movie's promise is its mean score over all users plus this many standard deviations.
 _OPTIMISM = 2.0
 
-_VISITED = "user_id long, offset double, query array<double>, floor double"
-_PICKS = "picks array<struct<movie_id: long, score: double>>"
+_PICKS = "user_id long, offset double, movie_id array<long>, score array<double>"
+_ONWARD = "floor double, shelves array<long>, query array<double>, seen array<long>"
+
+View = Callable[[np.ndarray], np.ndarray]
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,10 +53,11 @@ def _product(values: list[Column], matrix: np.ndarray) -> list[Column]:
     return [sum(value * weight for value, weight in zip(values, row)) for row in matrix.T.tolist()]
 
 
-def _coordinates(model: TasteModel, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, ...]:
-    """Each user's `query`, and each movie's `point` and `promise`. An unseen id is average.
+def _coordinates(model: TasteModel, movies: DataFrame) -> tuple[Column, DataFrame, np.ndarray]:
+    """A user's `query`, each movie's `point` and `promise`, and the mean query.
 
     The axes are those in which queries spread equally, so a box's width is what it adds to scores.
+    An unseen id is average.
     """
     tastes = list(map(F.col, model.factors))
     asked, offered = [F.lit(1.0), *tastes], [F.col("offset"), *tastes]
@@ -65,47 +69,77 @@ def _coordinates(model: TasteModel, users: DataFrame, movies: DataFrame) -> tupl
     variance = F.greatest(sum(value * value for value in point) - mean * mean, F.lit(0.0))
     query = F.array(*_product(asked, axes / scale)).alias("query")
     promise = (mean + _OPTIMISM * F.sqrt(variance)).alias("promise")
-    users = users.join(model.users, "user_id", "left").fillna(0.0, ["offset", *model.factors])
     movies = movies.join(model.movies, "movie_id", "left").fillna(0.0, ["offset", *model.factors])
-    return (
-        users.select("user_id", "offset", query),
-        movies.select("movie_id", F.array(*point).alias("point"), promise),
-    )
+    catalogue = movies.select("movie_id", F.array(*point).alias("point"), promise)
+    return query, catalogue, moments[0] @ (axes / scale)
+
+
+def _folded(axis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each vector's extent along `axis`, and its distance from it.
+
+    Folding can only raise an inner product, and boxes fit closer in two dimensions than in many.
+    """
+    unit = axis / (np.linalg.norm(axis) or 1.0)
+    along = vectors @ unit
+    return np.column_stack([along, np.linalg.norm(vectors - np.outer(along, unit), axis=1)])
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
+    """One list for each of `count` rows, from values in the order of the rows that own them."""
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(count + 1)), values)
+
+
+def _seen(users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    lists = users["seen"].combine_chunks()
+    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+
+
+def _search(
+    users: pa.Table, shelf: pa.Table, floors: np.ndarray, k: int
+) -> tuple[pa.Table, np.ndarray]:
+    """The users' unseen picks above their floors, the best first, and their new floors."""
+    shelf, (user, position) = shelf.sort_by("position"), _seen(users)
+    barred = (user * len(shelf) + position)[position < len(shelf)]
+    points, queries = _matrix(shelf["point"]), _matrix(users["query"])
+    chosen, scores, _ = best_points(points, queries, floors, barred, k)
+    movie_ids = shelf["movie_id"].to_numpy()[chosen]
+    order = np.lexsort([movie_ids, -scores])
+    user, place = np.nonzero(np.take_along_axis(chosen, order, axis=1) >= 0)
+    picks = users.select(["user_id", "offset"])
+    for name, values in (("movie_id", movie_ids), ("score", scores)):
+        ranked = values[user, order[user, place]]
+        picks = picks.append_column(name, _lists(ranked, user, len(users)))
+    return picks, scores[:, 0]
 
 
-def _visit(visitors: DataFrame, shelved: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """For each stored row of a user and a `shelf`, the `picks` above `floor` and the new floor."""
+def _visit(onward: DataFrame, shelved: DataFrame, shelf_size: int, k: int) -> DataFrame:
+    """The picks above `floor` that the stored users find on each of their `shelves`."""
 
     def search(users: pa.Table, shelf: pa.Table) -> pa.Table:
         if not len(users):
             return pa.table({})
-        shelf, places = shelf.sort_by("position"), users["seen"].combine_chunks()
-        barred = places.value_parent_indices().to_numpy() * len(shelf) + places.flatten().to_numpy()
-        points, queries = _matrix(shelf["point"]), _matrix(users["query"])
-        chosen, scores, _ = best_points(points, queries, users["floor"].to_numpy(), barred, k)
-        filled = chosen >= 0
-        found = [shelf["movie_id"].to_numpy()[chosen[filled]], scores[filled]]
-        ends = np.append(0, filled.sum(axis=1).cumsum())
-        entries = pa.StructArray.from_arrays(found, ["movie_id", "score"])
-        picks = pa.ListArray.from_arrays(ends, entries)
-        kept = users.select(["user_id", "offset", "query"])
-        return kept.append_column("floor", [scores[:, 0]]).append_column("picks", picks)
+        return _search(users, shelf, users["floor"].to_numpy(), k)[0]
 
+    visitors = onward.withColumn("shelf", F.explode("shelves"))
+    positions = F.transform("seen", lambda place: place - F.col("shelf") * shelf_size)
+    seen = F.filter(positions, lambda position: position.between(0, shelf_size - 1))
+    visitors = visitors.select("user_id", "offset", "query", "floor", "shelf", seen.alias("seen"))
     crowds = visitors.groupBy("shelf").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("tasks"))
-    split = adaptive_join(visitors.join(seen, ["user_id", "shelf"], "left"), crowds, "shelf")
+    crowds = materialize(crowds)
+    split = lookup_join(visitors, crowds, "shelf")
     users = split.withColumn("task", F.pmod(F.xxhash64("user_id"), "tasks"))
     each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
     copies = shelved.join(crowds.select("shelf", each_task), "shelf")
     copies = copies.select([F.col(name).alias(name) for name in copies.columns])
     together = users.groupBy("shelf", "task").cogroup(copies.groupBy("shelf", "task"))
-    return together.applyInArrow(search, f"{_VISITED}, {_PICKS}")
+    return together.applyInArrow(search, _PICKS)
 
 
-def _boxes(shelved: DataFrame, per_shelf: int) -> pa.Table:
-    """At most `per_shelf` boxes for each shelf, which together hold all its movies."""
+def _boxes(shelved: DataFrame, view: View, per_shelf: int) -> pa.Table:
+    """At most `per_shelf` boxes for each shelf, which together hold a `view` of all its movies."""
 
     def enclose(shelf: pa.Table) -> pa.Table:
-        points, parts = _matrix(shelf["point"]), [np.arange(len(shelf))]
+        points, parts = view(_matrix(shelf["point"])), [np.arange(len(shelf))]
         while 2 * len(parts) <= min(per_shelf, len(shelf)):
             parts = [half for part in parts for half in halves(points, part)]
         low, high = ([edge(points[part], axis=0) for part in parts] for edge in (np.min, np.max))
@@ -115,18 +149,78 @@ def _boxes(shelved: DataFrame, per_shelf: int) -> pa.Table:
     return shelved.groupBy("shelf").applyInArrow(enclose, schema).toArrow()
 
 
-def _route(boxes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each user for every `shelf` that has a box which could beat their floor."""
+def _reachable(boxes: pa.Table, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """`shelf * len(queries) + query` wherever a box of the shelf could beat the query's floor."""
     low, high, shelves = _matrix(boxes["low"]), _matrix(boxes["high"]), boxes["shelf"].to_numpy()
-    for users in batches:
-        queries, floors = _matrix(users["query"]), users["floor"].to_numpy()
-        visits = [np.zeros(0, np.int64)]
-        for items, asking in promising_leaves(low, high, np.arange(len(low)), queries, floors):
-            bounds = best_corners(queries[asking], low[items], high[items])
-            user, box = np.nonzero(bounds > floors[asking, None])
-            visits.append(shelves[items[box]] * len(users) + asking[user])
-        shelf, user = np.divmod(np.unique(np.concatenate(visits)), len(users))
-        yield users.take(user).append_column("shelf", pa.array(shelf))
+    visits = [np.zeros(0, np.int64)]
+    for items, asking in promising_leaves(low, high, np.arange(len(low)), queries, floors):
+        bounds = best_corners(queries[asking], low[items], high[items])
+        user, box = np.nonzero(bounds > floors[asking, None])
+        visits.append(shelves[items[box]] * len(queries) + asking[user])
+    return np.unique(np.concatenate(visits))
+
+
+def _route(
+    outlines: list[tuple[View, pa.Table]], queries: np.ndarray, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rising users, and their shelves, where the floor could be beaten in every view."""
+    visits, count = np.zeros(0, np.int64), len(queries)
+    for number, (view, boxes) in enumerate(outlines):
+        found = _reachable(boxes, view(queries), floors)
+        visits = np.intersect1d(visits, found, assume_unique=True) if number else found
+        floors = np.where(np.bincount(visits % count, minlength=count), floors, np.inf)
+    shelf, user = np.divmod(visits[np.argsort(visits % count, kind="stable")], count)
+    return user, shelf
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Larger sets of users, since a search has a fixed cost."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _USERS_PER_SEARCH:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _search_first(
+    shelf: pa.Table,
+    outlines: list[tuple[View, pa.Table]],
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Everyone's picks from the first shelf. Those with further `shelves` keep what they need."""
+    for users in _gathered(batches):
+        count, queries, (rater, seen) = len(users), _matrix(users["query"]), _seen(users)
+        picks, floors = _search(users, shelf, np.full(count, -np.inf), k)
+        user, shelves = _route(outlines, queries, floors)
+        goes_on = np.bincount(user, minlength=count) > 0
+        needed = goes_on[rater] & (seen >= len(shelf))
+        asker = np.flatnonzero(goes_on).repeat(queries.shape[1])
+        onward = {
+            "floor": pa.array(floors, mask=~goes_on),
+            "shelves": _lists(shelves, user, count),
+            "query": _lists(queries[goes_on].ravel(), asker, count),
+            "seen": _lists(seen[needed], rater[needed], count),
+        }
+        yield from pa.table(dict(zip(picks.column_names, picks.columns)) | onward).to_batches()
+
+
+def _raters(ratings: DataFrame, shelved: DataFrame) -> DataFrame:
+    """Every user, with the positions of the catalogue movies that they have `seen`."""
+    positions = shelved.select("movie_id", "position")
+    rated = lookup_join(ratings.select("user_id", "movie_id"), positions, "movie_id", "left")
+    tasks = partitions_for(ratings.sparkSession, ratings.count())
+    by_user = rated.repartition(tasks, "user_id").groupBy("user_id")
+    return by_user.agg(F.collect_set("position").alias("seen"))
+
+
+def _placed(picks: DataFrame) -> DataFrame:
+    """One row per pick, with its `place` in the user's list."""
+    each = picks.select("user_id", "offset", F.posexplode(F.arrays_zip("movie_id", "score")))
+    return each.select("user_id", "offset", (F.col("pos") + 1).cast("long").alias("place"), "col.*")
 
 
 def recommend(
@@ -137,29 +231,27 @@ def recommend(
     shelf_size: int = SHELF_SIZE,
 ) -> DataFrame:
     """For every user in `ratings`, the `k` best catalogue movies that they have no row for."""
-    raters = ratings.select("user_id").distinct()
-    users, catalogue = _coordinates(model, raters, movies.select("movie_id"))
-    shelved = materialize(
-        with_place(catalogue, [F.desc("promise"), "movie_id"]).select(
-            "movie_id",
-            "point",
-            F.expr(f"(place - 1) div {shelf_size}").alias("shelf"),
-            ((F.col("place") - 1) % shelf_size).alias("position"),
-        )
-    )
-    rated = lookup_join(ratings.select("user_id", "movie_id"), shelved.drop("point"), "movie_id")
-    positions = F.collect_set("position").alias("seen")
-    seen = materialize(rated.groupBy("user_id", "shelf").agg(positions))
-    everyone = users.withColumns({"floor": F.lit(-math.inf), "shelf": F.lit(0).cast("long")})
-    everyone = materialize(everyone)
-    visited = materialize(_visit(everyone, shelved, seen, k))
-    release(everyone)
-    if further := shelved.agg(F.max("shelf")).first()[0]:
-        per_shelf = min(_BOXES_IN_ALL // further, _BOXES_PER_SHELF)
-        route = partial(_route, _boxes(shelved.where(F.col("shelf") > 0), per_shelf))
-        visitors = materialize(visited.drop("picks").mapInArrow(route, f"{_VISITED}, shelf long"))
-        visited = visited.union(_visit(visitors, shelved, seen, k))
-    picks = visited.select("user_id", "offset", F.inline("picks"))
+    query, catalogue, axis = _coordinates(model, movies.select("movie_id"))
+    placed = with_place(catalogue, [F.desc("promise"), "movie_id"])
+    shelf = F.expr(f"(place - 1) div {shelf_size}").alias("shelf")
+    position = (F.col("place") - 1).alias("position")
+    shelved = materialize(placed.select("movie_id", "point", shelf, position))
+    further, outlines = shelved.agg(F.max("shelf")).first()[0], []
+    if further:
+        others = shelved.where(F.col("shelf") > 0)
+        views = {partial(_folded, axis): _FOLDED_BOXES_PER_SHELF, np.asarray: _BOXES_PER_SHELF}
+        for view, per_shelf in views.items():
+            outlines.append((view, _boxes(others, view, min(_BOXES_IN_ALL // further, per_shelf))))
+    users = _raters(ratings, shelved).join(model.users, "user_id", "left")
+    users = users.fillna(0.0, ["offset", *model.factors]).select("user_id", "offset", query, "seen")
+    search = partial(_search_first, shelved.where(F.col("shelf") == 0).toArrow(), outlines, k)
+    has_movies = F.lit(further is not None)
+    searched = materialize(users.where(has_movies).mapInArrow(search, f"{_PICKS}, {_ONWARD}"))
+    best = _placed(searched.where(F.isnull("floor")))
+    if further:
+        onward = searched.where(F.isnotnull("floor"))
+        picks = _placed(onward).union(_placed(_visit(onward, shelved, shelf_size, k))).drop("place")
+        order = [F.desc("score"), "movie_id"]
+        best = best.unionByName(top_k_per_group(picks, ["user_id"], order, k))
     predicted = clip_to_scale(model.mean + F.col("offset") + F.col("score"))
-    best = top_k_per_group(picks, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", predicted.alias("predicted_rating"))

@@ -1,14 +1,14 @@
 """Predicting a person's rating of a movie from offsets and latent tastes.
 
 The model is `mean + user offset + movie offset + user factors · movie factors`, fitted by
-alternating least squares. The normal equations of a user or movie are plain sums, which Spark
-aggregates map-side. Unlike blocked implementations, this never gathers the ratings of a popular
-movie in one task, and it takes 64-bit ids as they are.
+alternating least squares over `RatingBlocks`. Users are solved where their ratings lie, and only
+the terms and normal equations of movies are shuffled. Those are plain sums, so the ratings of a
+popular movie never gather in one task. 64-bit ids are taken as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
@@ -17,17 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from reelfolio.defaults import HIGHEST_RATING, LOWEST_RATING
 from reelfolio.functions.draws import uniform
 from reelfolio.functions.scoring import clip_to_scale
-from reelfolio.operators.joins import Lookup, lookup_join, row_bytes
+from reelfolio.models.blocks import Batches, Piece, RatingBlocks, in_pieces
+from reelfolio.operators.joins import lookup_join, partitions_for
 from reelfolio.operators.merging import RATING_KEY, current_ratings
 from reelfolio.operators.movies import dated_ratings
 from reelfolio.parallel import ship_with_tasks
-from reelfolio.schemas import columns
-from reelfolio.sources.scratch import materialize, release
+from reelfolio.sources.scratch import materialize, supersede
 
 ship_with_tasks(__name__)
 
@@ -36,6 +35,8 @@ _OFFSET_PENALTY = 3.0
 _FACTOR_PENALTY = 2.0
 _FACTOR_PENALTY_PER_RATING = 0.1
 
+_BATCH_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -60,7 +61,7 @@ class TasteModel:
 def trainable_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest dated, on-scale rating of each movie."""
     on_scale = dated_ratings(ratings).where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
-    return current_ratings(on_scale)
+    return current_ratings(in_pieces(on_scale, ratings.count()))
 
 
 def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -76,62 +77,142 @@ def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame
     return kept.join(held_out, list(RATING_KEY), "left_anti"), held_out
 
 
-def _solve_each(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of key, upper triangle of XᵀX, and Xᵀy, to the `names`: key, offset, factors."""
-    size = len(names) - 1
+def _products(values: Sequence) -> Iterator:
+    """What a rating adds to the upper triangle of XᵀX and to Xᵀy, as arrays or as columns.
+
+    `values` are the other side's factors and then the target. X leads with a 1 for the offset.
+    """
+    *factors, target = values
+    yield target * 0.0 + 1.0
+    yield from factors
+    yield from (a * b for a, b in combinations_with_replacement(factors, 2))
+    yield target
+    yield from (factor * target for factor in factors)
+
+
+def _product_count(size: int) -> int:
+    return size * (size + 3) // 2
+
+
+def _solve(sums: np.ndarray, size: int) -> np.ndarray:
+    """From the summed `_products` to the `size` terms, with one column per user or movie."""
     (i, j), factor = np.triu_indices(size), np.arange(1, size)
+    triangle, targets, ratings = sums[:-size].T, sums[-size:].T, sums[:1].T
+    matrix = np.empty((len(triangle), size, size))
+    matrix[:, i, j] = matrix[:, j, i] = triangle
+    matrix[:, 0, 0] += _OFFSET_PENALTY
+    matrix[:, factor, factor] += _FACTOR_PENALTY + _FACTOR_PENALTY_PER_RATING * ratings
+    return np.linalg.solve(matrix, targets[..., None])[..., 0].T.copy()
+
+
+def _seen_through(terms: Sequence[np.ndarray], who: np.ndarray, centred: np.ndarray) -> list:
+    """Per rating the factors of `who` is on its other side, and what their offset leaves of it."""
+    offsets, *factors = terms
+    return [*(factor[who] for factor in factors), centred - offsets[who]]
+
+
+def _fit_users(movies: pa.Table, piece: Piece, mean: float, terms: list[str]) -> np.ndarray:
+    known = [movies[name].to_numpy() for name in terms]
+    values = _seen_through(known, piece.movie, piece.rows["rating"].to_numpy() - mean)
+    sums = [np.bincount(piece.user, product) for product in _products(values)]
+    return _solve(np.array(sums), len(terms))
+
+
+def _users(mean: float, terms: list[str], movies: pa.Table, pieces: Iterator[Piece]) -> Batches:
+    for piece in pieces:
+        fitted = _fit_users(movies, piece, mean, terms)
+        yield pa.record_batch([piece.user_ids, *fitted], ["user_id", *terms])
+
+
+def _listed(movie_ids: np.ndarray, values: np.ndarray) -> Batches:
+    for start in range(0, len(movie_ids), _BATCH_ROWS):
+        part = values[:, start : start + _BATCH_ROWS]
+        lists = pa.ListArray.from_arrays(np.arange(0, part.size + 1, len(part)), part.T.ravel())
+        yield pa.record_batch({"movie_id": movie_ids[start : start + _BATCH_ROWS], "values": lists})
+
+
+def _evidence(mean: float, terms: list[str], movies: pa.Table, pieces: Iterator[Piece]) -> Batches:
+    """Fit the users of a block, and tell each movie what their ratings add to its equations.
+
+    A movie gets the sums of the `_products`, or the values of each rating where those are fewer.
+    """
+    ids, width = movies["movie_id"].to_numpy(), _product_count(len(terms))
+    summed = movies["rows"].to_numpy() * len(terms) >= width
+    slots, sums = summed.cumsum() - 1, np.zeros((width, summed.sum()))
+    for piece in pieces:
+        users = _fit_users(movies, piece, mean, terms)
+        centred, many = piece.rows["rating"].to_numpy() - mean, summed[piece.movie]
+        touched, slot = np.unique(slots[piece.movie[many]], return_inverse=True)
+        products = _products(_seen_through(users, piece.user[many], centred[many]))
+        for total, product in zip(sums, products):
+            total[touched] += np.bincount(slot, product)
+        single = _seen_through(users, piece.user[~many], centred[~many])
+        yield from _listed(ids[piece.movie[~many]], np.array(single))
+    yield from _listed(ids[summed], sums)
+
+
+def _solve_movies(terms: list[str], batches: Batches) -> Batches:
     for batch in batches:
-        sums = np.column_stack(batch.columns[1:])
-        triangle, targets, ratings = sums[:, :-size], sums[:, -size:], sums[:, :1]
-        matrix = np.empty((len(sums), size, size))
-        matrix[:, i, j] = matrix[:, j, i] = triangle
-        matrix[:, 0, 0] += _OFFSET_PENALTY
-        matrix[:, factor, factor] += _FACTOR_PENALTY + _FACTOR_PENALTY_PER_RATING * ratings
-        solution = np.linalg.solve(matrix, targets[..., None])[..., 0]
-        yield pa.record_batch([batch.column(0), *solution.T], names=names)
-
-
-def _fit_side(paired: DataFrame, key: str, mean: float, factors: tuple[str, ...]) -> DataFrame:
-    """The best terms per `key`, from ratings that carry the terms of the other side."""
-    target = F.col("rating") - mean - F.col("offset")
-    if not factors:
-        offset = F.sum(target) / (F.count("*") + _OFFSET_PENALTY)
-        return materialize(paired.groupBy(key).agg(offset.alias("offset")))
-    inputs: list[Column] = [F.lit(1.0), *map(F.col, factors)]
-    products = [a * b for a, b in combinations_with_replacement(inputs, 2)]
-    products += [value * target for value in inputs]
-    sums = [F.sum(product).alias(f"sum_{i}") for i, product in enumerate(products)]
-    schema = columns(**{key: LongType()}, **dict.fromkeys(["offset", *factors], DoubleType()))
-    equations = paired.groupBy(key).agg(*sums)
-    return materialize(equations.mapInArrow(partial(_solve_each, schema.names), schema))
-
-
-def fit_tastes(training: DataFrame, rank: int, sweeps: int, seed: int = 0) -> TasteModel:
-    """Learn `rank` factors per user and movie in `sweeps` passes; rank 0 learns offsets alone."""
+        solution = _solve(np.vstack(batch.columns[1:]), len(terms))
+        yield pa.record_batch([batch.column(0), *solution], ["movie_id", *terms])
+
+
+def _schema(key: str, terms: list[str]) -> str:
+    return ", ".join([f"{key} long", *(f"{name} double" for name in terms)])
+
+
+def _fit_movies(evidence: DataFrame, terms: list[str], tasks: int) -> DataFrame:
+    """The best terms per movie. Single ratings are multiplied out only after the shuffle."""
+    values = F.col("values")
+    summed = F.size(values) > len(terms)
+    products: Iterator[Column] = _products([F.get(values, i) for i in range(len(terms))])
+    added = [
+        F.when(summed, F.get(values, i)).otherwise(product) for i, product in enumerate(products)
+    ]
+    sums = [F.sum(value).alias(f"sum_{i}") for i, value in enumerate(added)]
+    equations = evidence.repartition(tasks, "movie_id").groupBy("movie_id").agg(*sums)
+    return equations.mapInArrow(partial(_solve_movies, terms), _schema("movie_id", terms))
+
+
+def _tally(movies: pa.Table, piece: Piece) -> list[np.ndarray]:
+    return [np.ones(len(piece.rows)), piece.rows["rating"].to_numpy()]
+
+
+def _first_guess(
+    blocks: RatingBlocks, factors: Sequence[str], seed: int
+) -> tuple[float, DataFrame]:
+    """The mean rating, and stored movies with their shrunk offsets and random factors."""
+    movies, n, total = blocks.movies(), F.col("n"), F.col("total")
+    sums = blocks.sum_per_movie(movies, _tally, ["n", "total"])
+    sums = materialize(sums.join(movies, "movie_id"))
+    middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
+    mean = sums.agg(F.coalesce(F.sum(total) / F.sum(n), middle)).first()[0]
+    offset = ((total - n * mean) / (n + _OFFSET_PENALTY)).alias("offset")
+    guesses = [(uniform(seed, "movie_id", F.lit(name)) - 0.5).alias(name) for name in factors]
+    return mean, supersede(sums, sums.select("movie_id", offset, *guesses, "blocks"))
+
+
+def fit_tastes(
+    training: DataFrame, rank: int, sweeps: int, seed: int = 0, row_count: int | None = None
+) -> TasteModel:
+    """Learn `rank` factors per user and movie in `sweeps` passes; rank 0 learns offsets alone.
+
+    A rough `row_count` spares counting the rows. For `trainable_ratings`, give that of all ratings.
+    """
     if rank < 0 or sweeps < 1:
         raise ValueError("the rank must not be negative, and there must be at least one sweep")
     rows = training.select("user_id", "movie_id", "rating")
-    # Sums of products are far wider than a rating, so it pays to keep a user's rows together.
-    together = rows.repartitionByRange(*RATING_KEY).sortWithinPartitions("user_id")
-    rows = materialize(together if rank else rows)
+    row_count = rows.count() if row_count is None else row_count
     factors = tuple(f"factor_{i}" for i in range(rank))
-    mean, user_count, movie_count = rows.agg(
-        F.coalesce(F.avg("rating"), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)),
-        F.approx_count_distinct("user_id"),
-        F.approx_count_distinct("movie_id"),
-    ).first()
-    guesses = {name: uniform(seed, "movie_id", F.lit(name)) - 0.5 for name in factors}
-    movies = _fit_side(rows.withColumn("offset", F.lit(0.0)), "movie_id", mean, ())
-    movies = movies.withColumns(guesses)
-    with (
-        Lookup(rows, "movie_id", movie_count * row_bytes(movies)) as by_movie,
-        Lookup(rows, "user_id", user_count * row_bytes(movies)) as by_user,
-    ):
-        users = _fit_side(by_movie.join(movies), "user_id", mean, factors)
+    terms = ["offset", *factors]
+    tasks = partitions_for(rows.sparkSession, row_count // len(terms))
+    with RatingBlocks(rows, row_count) as blocks:
+        mean, movies = _first_guess(blocks, factors, seed)
         for _ in range(sweeps - 1):
-            earlier = users, movies
-            movies = _fit_side(by_user.join(users), "movie_id", mean, factors)
-            users = _fit_side(by_movie.join(movies), "user_id", mean, factors)
-            release(*earlier)
-    release(rows)
-    return TasteModel(mean, users, movies, factors)
+            sweep = partial(_evidence, mean, terms)
+            evidence = blocks.apply(movies, sweep, "movie_id long, values array<double>")
+            fitted = _fit_movies(evidence, terms, tasks)
+            movies = supersede(movies, fitted.join(movies.drop(*terms), "movie_id"))
+        users = blocks.apply(movies, partial(_users, mean, terms), _schema("user_id", terms))
+        users = materialize(users)
+    return TasteModel(mean, users, movies.drop("blocks"), factors)

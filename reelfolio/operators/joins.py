@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType
@@ -13,6 +15,8 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key is hot when it would fill more than this part of an average shuffle partition.
 _HOT_PART = 0.25
+# A task sorts or aggregates this many narrow rows without spilling.
+_ROWS_PER_TASK = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions to use every core, and to keep tasks the same size as the rows grow."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_TASK))
+
+
 def adaptive_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a per-key aggregate, leaving Spark free to broadcast it or to split hot keys.
 

@@ -112,5 +112,6 @@ def movie_recommendations(
 ) -> DataFrame:
     """Learn tastes from all ratings and give every user the best movies they have not rated."""
     store = Store(spark, data_dir)
-    model = tastes.fit_tastes(tastes.trainable_ratings(store.ratings), rank, sweeps, seed)
+    training = tastes.trainable_ratings(store.ratings)
+    model = tastes.fit_tastes(training, rank, sweeps, seed, store.ratings.count())
     return recommend(model, store.movies, store.ratings, k)

@@ -153,8 +153,8 @@ def part_files(folder):
     return sorted(Path(folder).glob("part-*"))
 
 
-def rows_read(spark, run, table):
-    """The rows that all Parquet scans of the table with this name return while `run` runs."""
+def _metric_total(spark, run, name, counts):
+    """The sum of a metric over the plan nodes that `counts` accepts, while `run` runs."""
     history = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -169,13 +169,28 @@ def rows_read(spark, run, table):
         listed = history.executionMetrics(execution).mkString("", ";", ";")
         values = dict(re.findall(r"(\d+) -> ([\d,]+);", listed))
         for node in as_list(history.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and f"/{table}.parquet" in node.desc():
+            if counts(node):
                 for metric in as_list(node.metrics()):
-                    if metric.name() == "number of output rows":
+                    if metric.name() == name:
                         total += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
     return total
 
 
+def rows_read(spark, run, table):
+    """The rows that all Parquet scans of the table with this name return while `run` runs."""
+
+    def scans_table(node):
+        return node.name().startswith("Scan parquet") and f"/{table}.parquet" in node.desc()
+
+    return _metric_total(spark, run, "number of output rows", scans_table)
+
+
+def rows_shuffled(spark, run):
+    """The rows that all shuffles write while `run` runs."""
+    written = "shuffle records written"
+    return _metric_total(spark, run, written, lambda node: node.name() == "Exchange")
+
+
 def scratch_tables(spark):
     """The intermediate tables that exist just now."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("intermediates-*/table-*"))
