@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import HIGHEST_RATING, LOWEST_RATING
@@ -65,16 +65,15 @@ def trainable_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split `trainable_ratings` into training rows and the latest row of each active user."""
-    kept = materialize(trainable_ratings(ratings))
-    last = F.max(F.struct("rated_at", "movie_id", "rating"))
-    held_out = materialize(
-        kept.groupBy("user_id")
-        .agg(F.count("*").alias("n"), last.alias("last"))
-        .where(F.col("n") >= min_ratings)
-        .select("user_id", "last.movie_id", "last.rating")
-    )
-    return kept.join(held_out, list(RATING_KEY), "left_anti"), held_out
+    """Split `trainable_ratings` into training rows and the latest row of each active user.
+
+    Both have `user_id`, `movie_id` and `rating`. The split shares the shuffle that drops repeats.
+    """
+    user, moment = Window.partitionBy("user_id"), F.struct("rated_at", "movie_id")
+    is_last = (F.count("*").over(user) >= min_ratings) & (moment == F.max(moment).over(user))
+    marked = trainable_ratings(ratings).select(*RATING_KEY, "rating", is_last.alias("held_out"))
+    marked, held_out = materialize(marked), F.col("held_out")
+    return marked.where(~held_out).drop("held_out"), marked.where(held_out).drop("held_out")
 
 
 def _products(values: Sequence) -> Iterator:

@@ -44,3 +44,7 @@ def test_picks_from_the_first_shelf_are_not_shuffled(spark, ratings):
     model = tastes.fit_tastes(ratings, rank=2, sweeps=1)
     search = partial(recommend, model, model.movies, ratings)
     assert rows_shuffled(spark, search) < USERS * EACH + 2 * USERS
+
+
+def test_holding_out_shuffles_the_ratings_once(spark, ratings):
+    assert rows_shuffled(spark, lambda: tastes.hold_out_latest(ratings)[0]) < 1.1 * USERS * EACH
