@@ -2,42 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import ESTABLISHED_ABOVE, FAN_RATING
 from reelfolio.functions.scoring import comparable
-from reelfolio.operators.joins import adaptive_join, lookup_join, shuffle_partitions
+from reelfolio.operators.joins import adaptive_join, lookup_join, partitions_for, prefilter
 from reelfolio.operators.ranking import top_k_per_group
 from reelfolio.sources.scratch import materialize
 
 # A user's movies travel in lists of about this many.
 _LIST_LENGTH = 1000
-# The lists of about this many fans of a movie are counted in one place.
-_FANS_PER_TASK = 5000
+# A movie's pairs are counted in parts of about this many.
+_PAIRS_PER_PART = 1_000_000
+# Similarities that are further apart than this cannot be rounded to a tie.
+_NEAR_TIE = 2e-9
 
 
-def _shared_fans(probes: DataFrame, likes: DataFrame) -> DataFrame:
-    """How many of the `probes` of each movie also like each other movie.
+def _cosine(shared: Column) -> Column:
+    return shared / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
 
-    Pairs exist only inside the aggregate that counts them. Its input is arranged by movie, with a
-    popular one cut into parts, so that most are summed before they reach a shuffle.
+
+def _facts(likes: DataFrame) -> DataFrame:
+    """Per movie the number of `pairs` to count, and any `broadest` fan who outweighs all others."""
+    most, total = F.max("breadth"), F.sum("breadth")
+    outweighs = (most > _LIST_LENGTH) & (2 * most > total)
+    return likes.groupBy("movie_id", "fans").agg(
+        F.when(outweighs, F.max_by("user_id", "breadth")).alias("broadest"),
+        F.when(outweighs, total - most).otherwise(total).alias("pairs"),
+    )
+
+
+def _shared_fans(likes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per `part` of a movie's fans, without the broadest, how many also like each other movie.
+
+    Lists are arranged by movie and part before they become pairs, so counting needs no shuffle.
     """
     list_number = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("breadth") / _LIST_LENGTH))
     lists = likes.groupBy("user_id", list_number.alias("list")).agg(
-        F.collect_list("movie_id").alias("liked")
+        F.sort_array(F.collect_list("movie_id")).alias("liked")
     )
-    part = F.pmod(F.xxhash64("user_id", "list"), F.ceil(F.col("fans") / _FANS_PER_TASK))
+    probes = lookup_join(likes.select("user_id", "movie_id"), facts, "movie_id", count="fans")
+    probes = probes.where(~F.col("user_id").eqNullSafe(F.col("broadest")))
+    parts = F.ceil(F.col("pairs") / _PAIRS_PER_PART)
+    traits = {
+        "part": F.pmod(F.xxhash64("user_id", "list"), parts),
+        "whole": parts == 1,
+        "uncounted": F.isnotnull("broadest").cast("int"),
+    }
+    pair_count = facts.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
     return (
         adaptive_join(probes, lists, "user_id")
-        .repartition(shuffle_partitions(likes.sparkSession), "movie_id", part)
-        .select("movie_id", F.explode("liked").alias("similar_movie_id"))
+        .withColumns(traits)
+        .repartition(partitions_for(likes.sparkSession, pair_count), "movie_id", "part")
+        .select("movie_id", "fans", *traits, F.explode("liked").alias("similar_movie_id"))
         .where(F.col("movie_id") != F.col("similar_movie_id"))
-        .groupBy("movie_id", "similar_movie_id")
+        .groupBy("movie_id", "fans", *traits, "similar_movie_id")
         .count()
     )
 
 
+def _contenders(counted: DataFrame, facts: DataFrame, k: int) -> DataFrame:
+    """The total counts of the pairs that may be among their movie's best `k`.
+
+    Where a movie was counted whole, a pair is dropped on the spot if `k` others beat it even when
+    the broadest fan is granted to it alone. The parts of any other movie are added up in full.
+    """
+    count, most, in_parts = F.col("count"), F.col("count") + F.col("uncounted"), ~F.col("whole")
+    others = facts.select("movie_id", "fans").toDF("similar_movie_id", "other_fans")
+    possible = counted.where(in_parts | (most >= 2))
+    assured = F.when(count >= 2, _cosine(count))
+    so_far = Window.partitionBy("movie_id", "part").orderBy(assured.desc())
+    bar = F.nth_value(assured, max(k, 1)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        lookup_join(possible, others, "similar_movie_id", count="other_fans")
+        .withColumn("bar", F.zeroifnull(bar))
+        .where(in_parts | (_cosine(most) >= F.col("bar") - _NEAR_TIE))
+        .groupBy("movie_id", "similar_movie_id", "other_fans")
+        .agg(F.sum(count).alias("count"))
+    )
+
+
 def similar_movies(
     movies: DataFrame,
     ratings: DataFrame,
@@ -48,8 +93,8 @@ def similar_movies(
     """Each movie's `k` most similar ones, by the cosine of their sets of fans.
 
     A fan has given a movie at least `fan_rating`. Movies need more than `fans_above` fans and must
-    share two. One of any two is not the movie's broadest fan, so that one proposes no candidates
-    and is only looked up: a user who likes everything does not pair all movies with each other.
+    share two. One of any two is not the movie's broadest fan, so a fan who outweighs all others is
+    only looked up: a user who likes everything does not pair all movies with each other.
     """
     liked = ratings.where(F.col("rating") >= fan_rating).select("user_id", "movie_id").distinct()
     liked = materialize(liked)
@@ -58,21 +103,17 @@ def similar_movies(
     likes = lookup_join(liked, materialize(popular), "movie_id", count="fans")
     breadths = likes.groupBy("user_id").agg(F.count("*").alias("breadth"))
     likes = materialize(adaptive_join(likes, breadths.where(F.col("breadth") > 1), "user_id"))
-    broadest = F.max_by("user_id", "breadth").alias("broadest")
-    facts = materialize(likes.groupBy("movie_id", "fans").agg(broadest))
-    probes = lookup_join(likes.select("user_id", "movie_id"), facts, "movie_id", count="fans")
-    pairs = _shared_fans(probes.where(F.col("user_id") != F.col("broadest")), likes)
+    facts = materialize(_facts(likes))
+    pairs = _contenders(_shared_fans(likes, facts), facts, k)
     lookup = ["broadest", "similar_movie_id"]
     also = likes.select("user_id", "movie_id", F.lit(1)).toDF(*lookup, "also")
-    others = facts.select("movie_id", "fans").toDF("similar_movie_id", "other_fans")
+    also = prefilter(also, facts.select("broadest").dropna().distinct())
     shared = F.col("count") + F.zeroifnull("also")
-    similarity = shared / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
     candidates = (
         pairs.join(facts, "movie_id")
         .join(also, lookup, "left")
         .where(shared >= 2)
-        .join(others, "similar_movie_id")
-        .withColumns({"shared_fans": shared, "similarity": similarity})
+        .withColumns({"shared_fans": shared, "similarity": _cosine(shared)})
     )
     order = [comparable(F.col("similarity")).desc(), "similar_movie_id"]
     best = top_k_per_group(candidates, ["movie_id"], order, k)
