@@ -3,7 +3,7 @@
 The model is `rating = mean + user offset + movie offset`, with a ridge penalty on every offset.
 Given the movie offsets, each user's best offset is a shrunk average. Substituting it leaves one
 linear equation per movie, which preconditioned conjugate gradients solve. All vectors are
-DataFrames, and a step costs two aggregations of the user-movie pairs.
+DataFrames, and a step is one pass over `RatingBlocks`, which shuffles only values of movies.
 """
 
 from __future__ import annotations
@@ -11,46 +11,59 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfolio.operators.joins import Lookup, measure_bytes, row_bytes
-from reelfolio.sources.scratch import materialize, release, supersede
+from reelfolio.models.blocks import Piece, RatingBlocks
+from reelfolio.parallel import ship_with_tasks
+from reelfolio.sources.scratch import materialize, release
+
+ship_with_tasks(__name__)
 
 # An absolute accuracy that suffices for an adjusted rating of about zero.
 _SMALLEST_TOLERANCE = 1e-10
 
 
-def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Each movie's `residual` at offset 0, its own coefficient, and the sum of all of them.
-
-    The pairs carry their user's totals.
-    """
-    n, total, shrunk_count = F.col("n"), F.col("total"), F.col("user_n") + penalty
-    user_offset = (F.col("user_total") - F.col("user_n") * mean) / shrunk_count
-    return pairs.groupBy("movie_id").agg(
-        F.sum(n).alias("rating_count"),
-        (F.sum(total) / F.sum(n)).alias("avg_rating"),
-        F.sum(total - n * (mean + user_offset)).alias("residual"),
-        (F.sum(n * (shrunk_count - n) / shrunk_count) + penalty).alias("diagonal"),
-        (F.sum(n * penalty / shrunk_count) + penalty).alias("row_sum"),
+def _coefficients(mean: float, penalty: float, movies: pa.Table, piece: Piece) -> list[np.ndarray]:
+    """What each pair adds to its movie's count, total, residual, diagonal and row sum."""
+    n, total = piece.rows["n"].to_numpy(), piece.rows["total"].to_numpy()
+    shrunk_count = np.bincount(piece.user, n)[piece.user] + penalty
+    user_offset = np.bincount(piece.user, total - n * mean)[piece.user] / shrunk_count
+    residual = total - n * (mean + user_offset)
+    return [n, total, residual, n * (shrunk_count - n) / shrunk_count, n * penalty / shrunk_count]
+
+
+def _equations(blocks: RatingBlocks, mean: float, penalty: float) -> DataFrame:
+    """Each movie's `residual` at offset 0, its own coefficient, and the sum of all of them."""
+    movies, names = blocks.movies(), ["n", "total", "residual", "diagonal", "row_sum"]
+    sums = blocks.sum_per_movie(movies, partial(_coefficients, mean, penalty), names)
+    return sums.join(movies, "movie_id").select(
+        "movie_id",
+        "blocks",
+        F.col("n").cast("long").alias("rating_count"),
+        (F.col("total") / F.col("n")).alias("avg_rating"),
+        "residual",
+        (F.col("diagonal") + penalty).alias("diagonal"),
+        (F.col("row_sum") + penalty).alias("row_sum"),
     )
 
 
-def _with_effect(by_movie: Lookup, by_user: Lookup, penalty: float, state: DataFrame) -> DataFrame:
+def _absorbed(penalty: float, movies: pa.Table, piece: Piece) -> list[np.ndarray]:
+    """How much of a move of the movies each pair loses to the shift of its user."""
+    n, direction = piece.rows["n"].to_numpy(), movies["direction"].to_numpy()[piece.movie]
+    shift = np.bincount(piece.user, n * direction) / (np.bincount(piece.user, n) + penalty)
+    return [n * shift[piece.user]]
+
+
+def _with_effect(blocks: RatingBlocks, penalty: float, state: DataFrame) -> DataFrame:
     """Store the `effect` on each residual of a move along `direction`, after the users adapt."""
-    n = F.col("n")
-    shifts = (
-        by_movie.join(state.select("movie_id", "direction"))
-        .groupBy("user_id")
-        .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
-    )
-    shifts = shifts if by_user.broadcasts else materialize(shifts)
-    shifted = by_user.join(shifts)
-    absorbed = shifted.groupBy("movie_id").agg(F.sum(n * F.col("shift")).alias("absorbed"))
+    moves = state.select("movie_id", "blocks", "direction")
+    absorbed = blocks.sum_per_movie(moves, partial(_absorbed, penalty), ["absorbed"])
     effect = (F.col("rating_count") + penalty) * F.col("direction") - F.col("absorbed")
     moved = state.join(absorbed, "movie_id").withColumn("effect", effect).drop("absorbed")
-    return supersede(shifts, moved)
+    return materialize(moved)
 
 
 def _solve(
@@ -102,20 +115,12 @@ def debiased_ratings(
     """
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
-    pairs = materialize(
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
-    totals = [F.sum("n").alias("user_n"), F.sum("total").alias("user_total")]
-    users = materialize(pairs.groupBy("user_id").agg(*totals))
-    overall = F.zeroifnull(F.sum("user_total") / F.sum("user_n"))
-    user_count, mean = users.agg(F.count("*"), overall).first()
-    with Lookup(pairs, "user_id", user_count * row_bytes(users)) as by_user:
-        state = materialize(_equations(by_user.join(users), mean, float(penalty)))
-        direction_bytes = measure_bytes(state.select("movie_id", "residual"))
-        with Lookup(pairs.drop("total"), "movie_id", direction_bytes) as by_movie:
-            with_effect = partial(_with_effect, by_movie, by_user, penalty)
-            state = _solve(state, with_effect, mean, tolerance, max_steps)
+    rated = ratings.where(F.col("rating").isNotNull())
+    count, mean = rated.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
+    by_pair = rated.groupBy("user_id", "movie_id")
+    pairs = by_pair.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    with RatingBlocks(pairs, count) as blocks:
+        state = materialize(_equations(blocks, mean, float(penalty)))
+        state = _solve(state, partial(_with_effect, blocks, penalty), mean, tolerance, max_steps)
     adjusted = (F.col("offset") + mean).alias("adjusted_rating")
     return state.select("movie_id", "rating_count", "avg_rating", adjusted)

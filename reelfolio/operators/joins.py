@@ -114,46 +114,6 @@ def salted_join(
     return spread.join(repeated, [key, salt], how).drop(salt)
 
 
-class Lookup:
-    """Skewed rows, prepared for joins to per-key tables of up to `table_bytes`.
-
-    A table within `spark.reelfolio.maxBroadcastBytes` is broadcast. Of a larger one only the
-    rows of the hot keys are, so hot rows never move and the others shuffle evenly. A larger
-    table is read twice and should be a stored one.
-
-    Iterative jobs use the lookup as a context manager: the cold rows are then shuffled once and
-    cached, and Spark rebuilds lost cache blocks from their source.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, table_bytes: int) -> None:
-        self.broadcasts = _may_broadcast(rows.sparkSession, table_bytes)
-        self._rows, self._key = rows, key
-        if not self.broadcasts:
-            self._hot_keys = F.broadcast(materialize(hot_keys(rows, key)))
-            self._cold_rows = rows.join(self._hot_keys, key, "left_anti")
-
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left or semi join of the rows to `table`."""
-        key = self._key
-        if self.broadcasts:
-            return self._rows.join(F.broadcast(table), key, how)
-        hot_rows = self._rows.join(self._hot_keys, key, "left_semi")
-        hot_table = table.join(self._hot_keys, key, "left_semi")
-        cold = self._cold_rows.join(table, key, how)
-        return hot_rows.join(F.broadcast(hot_table), key, how).unionByName(cold)
-
-    def __enter__(self) -> Lookup:
-        if not self.broadcasts:
-            partitions = shuffle_partitions(self._rows.sparkSession)
-            arranged = self._cold_rows.repartition(partitions, self._key)
-            self._cold_rows = arranged.sortWithinPartitions(self._key).persist()
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        if not self.broadcasts:
-            self._cold_rows.unpersist()
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,17 @@ from reelfolio.operators.joins import BROADCAST_SETTING
 from reelfolio.plans import investment, investment_sql, learning
 from reelfolio.plans.shared_sql import APPLYING, MEMBERSHIP, PLAIN_STATS
 from reelfolio.sources.store import Store
-from tests.support import assert_rows, at, connect, frame, rows_of, rows_read, settings, write_store
+from tests.support import (
+    assert_rows,
+    at,
+    connect,
+    frame,
+    rows_of,
+    rows_read,
+    rows_shuffled,
+    settings,
+    write_store,
+)
 
 STORES = ["small_store", "awkward_store"]
 
@@ -58,6 +68,18 @@ def test_debiased_ratings_are_the_same_without_broadcasts(spark, awkward_store):
     assert_rows(result, exact_adjusted_ratings(rows), tolerance=5e-4)
 
 
+def test_debiasing_steps_shuffle_nothing_per_user(spark):
+    stars = np.random.default_rng(0).integers(1, 6, size=(3000, 2)).tolist()
+    rows = [
+        (user, movie, float(rating), at(2018))
+        for user, given in enumerate(stars)
+        for movie, rating in zip((user % 3, 3 + user % 7 // 2), given)
+    ]
+    solve = partial(debiased_ratings, frame(spark, rows, schemas.RATINGS))
+    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, solve) < 2 * len(rows) + len(stars)
+
+
 def test_debiasing_refuses_to_return_an_unconverged_result(spark, small_store):
     with pytest.raises(RuntimeError, match="did not converge"):
         debiased_ratings(Store(spark, small_store).ratings, tolerance=1e-9, max_steps=1)
