@@ -54,9 +54,13 @@ class KeyedTable:
         return label in self.labels
 
     def read(self) -> DataFrame:
-        """The current rows. The base is only filtered by the changed keys, never regrouped."""
+        """The current rows. Folders are only filtered by later keys, never regrouped."""
         return self._combine(self._folders)
 
+    def history(self) -> DataFrame:
+        """The current rows and those replaced ones that are still stored. This needs no shuffle."""
+        return reduce(DataFrame.union, map(self._scan, self._folders), self._combine([]))
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, unless `label` was committed before."""
         if not self.has(label):
@@ -81,31 +85,26 @@ class KeyedTable:
         rows.select(*self._schema.names).write.parquet(files.child(self._data, folder))
         return folder
 
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(folders[0])
-        versions = [
-            self._scan(folder).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders))
-        ]
-        newest = F.min_by(F.struct(*self._schema.names), "_age").alias("_row")
-        return reduce(DataFrame.union, versions).groupBy(*self.key).agg(newest).select("_row.*")
-
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        base = self._scan(folders[0])
         if len(folders) == 1:
-            return base
-        changes = self._newest(folders[1:])
-        unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.unionByName(unchanged)
+            return self._scan(folders[0])
+        versions = [
+            self._scan(folder).withColumn("_version", F.lit(number))
+            for number, folder in enumerate(folders)
+        ]
+        earlier = reduce(DataFrame.union, versions[:-1]).alias("earlier")
+        later = reduce(DataFrame.union, versions[1:]).alias("later")
+        replaced = [F.col(f"earlier.`{name}`") == F.col(f"later.`{name}`") for name in self.key]
+        replaced.append(F.col("earlier._version") < F.col("later._version"))
+        return versions[-1].union(earlier.join(later, replaced, "left_anti")).drop("_version")
 
     def _compacted(self, folders: list[str]) -> list[str]:
         base, *changes = folders
         if len(changes) <= MAX_CHANGE_FOLDERS:
             return folders
-        merged = self._write(self._newest(changes))
+        merged = self._write(self._combine(changes))
         if self._scan(merged).count() < _REWRITE_SHARE * self._scan(base).count():
             return [base, merged]
         return [self._write(self._combine([base, merged]))]

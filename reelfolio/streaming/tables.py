@@ -26,7 +26,7 @@ from reelfolio.functions.dates import utc_year, week_start
 from reelfolio.operators.allocation import allocate_to_reliable
 from reelfolio.operators.cleaning import clean_ratings
 from reelfolio.operators.genres import genre_movies
-from reelfolio.operators.joins import prefilter
+from reelfolio.operators.joins import partitions_for, prefilter
 from reelfolio.operators.merging import RATING_KEY
 from reelfolio.operators.movies import dated_ratings, decayed_rating, rating_summary
 from reelfolio.operators.tags import filter_relevant, join_tag_movies, tag_scores
@@ -49,6 +49,9 @@ GENRE_WEEKS = columns(
 )
 TAG_YEARS = columns(tag_year=IntegerType(), tag_count=LongType())
 
+# A stored table is long beside a batch from this many times its rows.
+_LONG_HISTORY = 10
+
 
 def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
     """Append the valid rating lines, typed and with their line numbers, to a Parquet table."""
@@ -59,12 +62,23 @@ def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
     return LiveTable(query, lambda: spark.read.schema(ratings.schema).parquet(path))
 
 
-def _latest_per_pair(rows: DataFrame) -> DataFrame:
-    """Two hash aggregates: the highest rating of each time, then the one of the latest time."""
-    total = F.sum("row_count").alias("row_count")
-    per_time = rows.groupBy(*RATING_KEY, "rated_at").agg(F.max("rating").alias("rating"), total)
-    return per_time.groupBy(*RATING_KEY).agg(
-        F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at"), total
+def _changed_pairs(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The new row of each pair in the batch, from one shuffle of both inputs.
+
+    A pair's count and its latest rating only ever rise, so the greatest in its history are the
+    current ones. The pairs of a batch are worth broadcasting only beside a much longer history.
+    """
+    sent, stored = batch.count(), history.count()
+    if sent * _LONG_HISTORY < stored:
+        history = prefilter(history, materialize(batch.select(*RATING_KEY).distinct()))
+    both = batch.withColumnRenamed("row_count", "sent").unionByName(history, True)
+    row_count = F.sum("sent") + F.zeroifnull(F.max("row_count"))
+    return (
+        both.repartition(partitions_for(batch.sparkSession, sent + stored), *RATING_KEY)
+        .groupBy(*RATING_KEY)
+        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"), row_count.alias("row_count"))
+        .where(F.col("row_count").isNotNull())
+        .select(*RATING_KEY, "latest.*", "row_count")
     )
 
 
@@ -80,9 +94,7 @@ def latest_ratings(ratings: DataFrame, run: Run) -> LiveTable:
     table = KeyedTable(spark, run.path("latest_ratings"), sent.schema, RATING_KEY)
 
     def update(batch: DataFrame, label: str) -> None:
-        pairs = materialize(batch.select(*RATING_KEY).distinct())
-        held = prefilter(table.read(), pairs).join(pairs, list(RATING_KEY), "left_semi")
-        table.upsert(_latest_per_pair(batch.unionByName(held)), label)
+        table.upsert(_changed_pairs(batch, table.history()), label)
 
     return LiveTable(run.start(spark, for_each_new_batch(sent, table, update)), table.read)
 

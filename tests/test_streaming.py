@@ -24,6 +24,7 @@ from tests.support import (
     assert_rows,
     at,
     rows_of,
+    rows_shuffled,
     scratch_tables,
     write_store,
 )
@@ -95,6 +96,18 @@ def test_a_stop_on_either_side_of_a_commit_changes_nothing(
     assert_matches_sql(feed.start().finish(), feed.statement, awkward_store)
 
 
+def test_a_batch_of_ratings_is_merged_in_one_shuffle(spark, tmp_path):
+    feed = Feed(spark, tables.latest_ratings, None, tmp_path)
+    feed.land([(user, 1, 3.0, at(2017)) for user in range(1000)])
+    assert rows_shuffled(spark, lambda: feed.start().finish()) < 1100
+    feed.land([(0, 1, 1.0, at(2018)), (1, 1, 5.0, at(2016)), (2, 1, 4.0, at(2017))])
+    feed.land([(0, 1, 5.0, at(2017)), (0, 2, 2.0, at(2017))])
+    assert rows_shuffled(spark, lambda: feed.start().finish()) < 100
+    current = feed.start().finish().where("user_id < 4").drop("rated_at")
+    expected = [(0, 1, 1.0, 3), (0, 2, 2.0, 1), (1, 1, 3.0, 2), (2, 1, 4.0, 2), (3, 1, 3.0, 1)]
+    assert_rows(current, expected)
+
+
 def test_ingest_appends_only_what_is_new(spark, awkward_store, tmp_path):
     feed = Feed(spark, tables.ingest_ratings, awkward_store, tmp_path)
     for lines in feed.shuffled_thirds():
