@@ -11,7 +11,7 @@ from reelfolio.defaults import ACCLAIMED_ABOVE, CURRENT_YEAR, MIN_RELEVANCE
 from reelfolio.functions.scoring import comparable
 from reelfolio.functions.text import ascii_lower
 from reelfolio.operators import moments
-from reelfolio.operators.joins import adaptive_join, prefilter
+from reelfolio.operators.joins import adaptive_join, partitions_for, prefilter
 from reelfolio.operators.movies import decayed_rating, movie_weights, with_weight
 from reelfolio.operators.ranking import first_per_group, with_place
 from reelfolio.sources.scratch import materialize
@@ -167,16 +167,20 @@ def user_tag_agreement(
 ) -> DataFrame:
     """Per tag name, how often the genome confirms that a tag given by a user suits the movie.
 
-    Both sides are reduced to one row per movie and name, so repeats cannot multiply in the join.
+    User tags are reduced to one row per movie and name, so repeats cannot multiply in the join.
+    The genome streams past them in tasks of a fixed size, and only its matches are reduced.
     """
     name = ascii_lower(F.col("tag_name")).alias("tag_name")
     relevance, uses = F.col("relevance"), F.col("uses")
     key = ["movie_id", "tag_name"]
     given = materialize(user_tags.groupBy("movie_id", name).agg(F.count("*").alias("uses")))
     scored = genome.where(relevance.isNotNull()).select("movie_id", name, relevance)
-    official = prefilter(scored, given.select(*key)).groupBy(*key)
+    tasks = partitions_for(genome.sparkSession, genome.count() + given.count())
+    official = prefilter(scored, given.select(*key)).repartition(tasks, *key)
     return (
-        given.join(official.agg(F.max(relevance).alias("relevance")), key)
+        official.join(given.repartition(tasks, *key).hint("shuffle_hash"), key)
+        .groupBy(*key, uses)
+        .agg(F.max(relevance).alias("relevance"))
         .groupBy("tag_name")
         .agg(
             F.sum(uses).alias("use_count"),

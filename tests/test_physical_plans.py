@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelfolio.operators import cleaning, movies, tags
+from reelfolio.operators import cleaning, joins, movies, tags
 from reelfolio.operators.joins import BROADCAST_SETTING, adaptive_join, salted_join
 from reelfolio.plans import (
     exploration,
@@ -43,6 +43,15 @@ def test_tag_scores_read_each_table_once_and_only_what_they_need(spark, small_st
     assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*HashAggregate.*partial_avg", plan)
 
 
+def test_tag_agreement_reduces_the_genome_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(10_000).selectExpr("id AS movie_id", "string(id % 7) AS tag_name")
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(tags.user_tag_agreement(rows, rows.withColumn("relevance", F.lit(0.9))))
+    assert plan.index("partial_max") < plan.index("ShuffledHashJoin")
+    assert re.findall(r"Exchange hashpartitioning\(movie_id.*, (\d+)\)", plan) == ["200", "200"]
+
+
 def test_cleaning_splits_a_line_once_and_shuffles_nothing(spark, small_store):
     plan = plan_of(cleaning.clean_ratings(Delivery(spark, small_store).read("rating_lines").body))
     assert plan.count("split(") == 1
