@@ -96,6 +96,19 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return _salts(rows.groupBy(key).count(), key, "count").select(key)
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, key: str, count: str | None, cold: int = 0
+) -> tuple[DataFrame, DataFrame, str]:
+    """Both sides with a salt, and its name. Salts of hot keys count from 0; others are `cold`."""
+    salt = spare_name(rows, "_salt")
+    hot = _salts(table, key, count) if count else _salts(rows.groupBy(key).count(), key, "count")
+    hot, parts = F.broadcast(materialize(hot).toDF(key, salt)), F.col(salt)
+    own_salt = F.coalesce(F.spark_partition_id() % parts, F.lit(cold))
+    each_salt = F.explode(F.coalesce(F.sequence(F.lit(0), parts - 1), F.array(F.lit(cold))))
+    spread = rows.join(hot, key, "left").withColumn(salt, own_salt)
+    return spread, table.join(hot, key, "left").withColumn(salt, each_salt), salt
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: str | None = None
 ) -> DataFrame:
@@ -105,19 +118,26 @@ def salted_join(
     and which spreads even equal rows. The table's row is repeated for each salt. If the table is
     stored and its column `count` holds each key's number of rows, these are not counted again.
     """
-    salt = spare_name(rows, "_salt")
-    hot = _salts(table, key, count) if count else _salts(rows.groupBy(key).count(), key, "count")
-    hot, parts = F.broadcast(materialize(hot).toDF(key, salt)), F.coalesce(salt, F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % parts)
-    each_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    repeated = table.join(hot, key, "left").withColumn(salt, each_salt)
+    spread, repeated, salt = _salted(rows, table, key, count)
     return spread.join(repeated, [key, salt], how).drop(salt)
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: str | None = None
 ) -> DataFrame:
-    """Join skewed rows to a stored per-key table: broadcast if it measures small, else salted."""
+    """Join skewed rows to a stored per-key table: broadcast if it measures small, else salted.
+
+    The parts of hot keys get tasks of their own, instead of landing on top of the other keys.
+    """
     if _may_broadcast(rows.sparkSession, measure_bytes(table)):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, count)
+    spread, repeated, salt = _salted(rows, table, key, count, cold=-1)
+    tasks, task = shuffle_partitions(rows.sparkSession), spare_name(rows, "_task")
+    common_type = rows.select(key).union(table.select(key)).schema[0].dataType
+    turn = F.pmod(F.hash(F.col(key).cast(common_type)) + F.col(salt), F.lit(tasks))
+    number = F.when(F.col(salt) < 0, turn).otherwise(tasks + turn).cast("int")
+    spread, repeated = (
+        side.withColumn(task, number).repartitionById(2 * tasks, task)
+        for side in (spread, repeated)
+    )
+    return spread.join(repeated, [key, salt, task], how).drop(salt, task)
