Count each pair once in similar_movies

Symptom: similar_movies shuffled about six times the size of its input.
Evidence: On 6.1M ratings, 235 of 399 MB were users' whole lists, sent to every movie in them so that each pair was counted twice; about 120 MB went on regrouping likes by user to hand those lists out.
Fix: Order each user's likes by popularity in one shuffle, send a movie only the more popular ones, and mirror the counted pairs that can still reach either movie's list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 843 s, shuffle 4.59 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.74 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 847 -> 403 MB; at 6 GB of input CPU 4832 -> 3565 s, shuffle 31.45 -> 16.01 GB, spill 20.81 -> 0.00 GB, read 8.51 -> 10.72 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1359 -> 739 MB; with hot keys, at 1 GB of input CPU 830 -> 818 s, shuffle 3.68 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.60 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 761 -> 828 MB.

@@ -1,4 +1,8 @@
-"""Movies that the same people like."""
+"""Movies that the same people like.
+
+Each pair is counted once, at the movie with fewer fans. That movie is sent only the more popular
+likes of each of its fans, so the greatest hits are sent next to nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,10 @@ from reelfolio.defaults import ESTABLISHED_ABOVE, FAN_RATING
 from reelfolio.functions.scoring import comparable
 from reelfolio.operators.joins import adaptive_join, lookup_join, partitions_for, prefilter
 from reelfolio.operators.ranking import top_k_per_group
+from reelfolio.settings import session_settings
 from reelfolio.sources.scratch import materialize
 
-# A user's movies travel in lists of about this many.
+# A user's movies travel in lists of at most this many.
 _LIST_LENGTH = 1000
 # A movie's pairs are counted in parts of about this many.
 _PAIRS_PER_PART = 1_000_000
@@ -23,50 +28,79 @@ def _cosine(shared: Column) -> Column:
     return shared / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
 
 
+def _lists(likes: DataFrame) -> DataFrame:
+    """Each user's movies from the most popular down, in lists that begin at position `start`."""
+    popularity = Window.partitionBy("user_id").orderBy(F.desc("fans"), F.desc("movie_id"))
+    position = F.row_number().over(popularity) - 1
+    liked = F.sort_array(F.collect_list(F.struct("fans", "movie_id")), asc=False)
+    only_like = F.col("start") + F.size("liked") < min(2, _LIST_LENGTH)
+    return (
+        likes.dropna(subset="user_id")
+        .withColumn("start", F.floor(position / _LIST_LENGTH) * _LIST_LENGTH)
+        .groupBy("user_id", "start")
+        .agg(liked.alias("liked"))
+        .where(~only_like)
+    )
+
+
+def _likes(lists: DataFrame) -> DataFrame:
+    """Per like, how many of the user's movies are `ahead`; `partners` are those in its list."""
+    each = F.posexplode("liked").alias("index", "movie")
+    return lists.select("user_id", "start", F.col("liked.movie_id").alias("ids"), each).select(
+        "user_id",
+        "movie.*",
+        (F.col("start") + F.col("index")).alias("ahead"),
+        F.slice("ids", 1, F.col("index")).alias("partners"),
+    )
+
+
 def _facts(likes: DataFrame) -> DataFrame:
     """Per movie the number of `pairs` to count, and any `broadest` fan who outweighs all others."""
-    most, total = F.max("breadth"), F.sum("breadth")
+    most, total = F.max("ahead"), F.sum("ahead")
     outweighs = (most > _LIST_LENGTH) & (2 * most > total)
     return likes.groupBy("movie_id", "fans").agg(
-        F.when(outweighs, F.max_by("user_id", "breadth")).alias("broadest"),
+        F.when(outweighs, F.max_by("user_id", "ahead")).alias("broadest"),
         F.when(outweighs, total - most).otherwise(total).alias("pairs"),
     )
 
 
-def _shared_fans(likes: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per `part` of a movie's fans, without the broadest, how many also like each other movie.
+def _shared_fans(lists: DataFrame, facts: DataFrame, tasks: int) -> DataFrame:
+    """Per `part` of a movie's fans, without the broadest, how many like each more popular movie.
 
     Lists are arranged by movie and part before they become pairs, so counting needs no shuffle.
+    Only users with several lists need a join, to meet their earlier ones.
     """
-    list_number = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("breadth") / _LIST_LENGTH))
-    lists = likes.groupBy("user_id", list_number.alias("list")).agg(
-        F.sort_array(F.collect_list("movie_id")).alias("liked")
-    )
-    probes = lookup_join(likes.select("user_id", "movie_id"), facts, "movie_id", count="fans")
+    unusual = facts.where(F.isnotnull("broadest") | (F.col("pairs") > _PAIRS_PER_PART))
+    probes = _likes(lists).where(F.col("ahead") > 0)
+    probes = lookup_join(probes, unusual.drop("fans"), "movie_id", "left", count="pairs")
     probes = probes.where(~F.col("user_id").eqNullSafe(F.col("broadest")))
-    parts = F.ceil(F.col("pairs") / _PAIRS_PER_PART)
+    later = probes.where(F.col("ahead") >= _LIST_LENGTH).drop("partners")
+    full = lists.select("user_id", "start", F.col("liked.movie_id").alias("partners"))
+    earlier = adaptive_join(later, full.where(F.size("partners") == _LIST_LENGTH), "user_id")
+    earlier = earlier.where(F.col("start") + _LIST_LENGTH <= F.col("ahead"))
+    parts = F.greatest(F.ceil(F.col("pairs") / _PAIRS_PER_PART), F.lit(1))
     traits = {
-        "part": F.pmod(F.xxhash64("user_id", "list"), parts),
+        "part": F.pmod(F.xxhash64("user_id", "start"), parts),
         "whole": parts == 1,
         "uncounted": F.isnotnull("broadest").cast("int"),
     }
-    pair_count = facts.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
     return (
-        adaptive_join(probes, lists, "user_id")
+        probes.unionByName(earlier, allowMissingColumns=True)
         .withColumns(traits)
-        .repartition(partitions_for(likes.sparkSession, pair_count), "movie_id", "part")
-        .select("movie_id", "fans", *traits, F.explode("liked").alias("similar_movie_id"))
-        .where(F.col("movie_id") != F.col("similar_movie_id"))
+        .repartition(tasks, "movie_id", "part")
+        .select("movie_id", "fans", *traits, F.explode("partners").alias("similar_movie_id"))
         .groupBy("movie_id", "fans", *traits, "similar_movie_id")
         .count()
     )
 
 
 def _contenders(counted: DataFrame, facts: DataFrame, k: int) -> DataFrame:
-    """The total counts of the pairs that may be among their movie's best `k`.
+    """The total counts of the pairs that may be among the best `k` of either of their movies.
 
-    Where a movie was counted whole, a pair is dropped on the spot if `k` others beat it even when
-    the broadest fan is granted to it alone. The parts of any other movie are added up in full.
+    A movie's `bar` is a similarity that `k` of the pairs counted at it are sure to reach. A pair
+    that was counted whole is `wanted` by a movie if it reaches that bar with the broadest fan
+    granted to it. The parts of any other pair are added up in full. Pairs are stored until all
+    bars are known, so that only wanted ones are shuffled.
     """
     count, most, in_parts = F.col("count"), F.col("count") + F.col("uncounted"), ~F.col("whole")
     others = facts.select("movie_id", "fans").toDF("similar_movie_id", "other_fans")
@@ -74,11 +108,17 @@ def _contenders(counted: DataFrame, facts: DataFrame, k: int) -> DataFrame:
     assured = F.when(count >= 2, _cosine(count))
     so_far = Window.partitionBy("movie_id", "part").orderBy(assured.desc())
     bar = F.nth_value(assured, max(k, 1)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    pairs = lookup_join(possible, others, "similar_movie_id", count="other_fans")
+    pairs = materialize(pairs.withColumn("bar", F.zeroifnull(bar)).drop("part", "other_fans"))
+    bars = pairs.groupBy("movie_id").agg(F.max("bar")).toDF("similar_movie_id", "other_bar")
+    others = materialize(others.join(bars, "similar_movie_id", "left"))
+    at_best = _cosine(most) + _NEAR_TIE
     return (
-        lookup_join(possible, others, "similar_movie_id", count="other_fans")
-        .withColumn("bar", F.zeroifnull(bar))
-        .where(in_parts | (_cosine(most) >= F.col("bar") - _NEAR_TIE))
-        .groupBy("movie_id", "similar_movie_id", "other_fans")
+        lookup_join(pairs, others, "similar_movie_id", count="other_fans")
+        .withColumn("wanted", in_parts | (at_best >= F.col("bar")))
+        .withColumn("other_wanted", in_parts | (at_best >= F.zeroifnull("other_bar")))
+        .where(F.col("wanted") | F.col("other_wanted"))
+        .groupBy("movie_id", "similar_movie_id", "other_fans", "wanted", "other_wanted")
         .agg(F.sum(count).alias("count"))
     )
 
@@ -96,24 +136,31 @@ def similar_movies(
     share two. One of any two is not the movie's broadest fan, so a fan who outweighs all others is
     only looked up: a user who likes everything does not pair all movies with each other.
     """
+    spark = ratings.sparkSession
     liked = ratings.where(F.col("rating") >= fan_rating).select("user_id", "movie_id").distinct()
     liked = materialize(liked)
     counts = liked.groupBy("movie_id").agg(F.count("*").alias("fans"))
     popular = counts.where(F.col("fans") > fans_above).join(movies, "movie_id", "left_semi")
-    likes = lookup_join(liked, materialize(popular), "movie_id", count="fans")
-    breadths = likes.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    likes = materialize(adaptive_join(likes, breadths.where(F.col("breadth") > 1), "user_id"))
+    lists = materialize(_lists(lookup_join(liked, materialize(popular), "movie_id", count="fans")))
+    likes = _likes(lists)
     facts = materialize(_facts(likes))
-    pairs = _contenders(_shared_fans(likes, facts), facts, k)
+    tasks = partitions_for(spark, facts.agg(F.zeroifnull(F.sum("pairs"))).first()[0])
+    # The lists fan out far beyond their stored size, so their scan is sized by the pairs too.
+    with session_settings(spark, {}, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        pairs = _contenders(_shared_fans(lists, facts, tasks), facts, k)
     lookup = ["broadest", "similar_movie_id"]
     also = likes.select("user_id", "movie_id", F.lit(1)).toDF(*lookup, "also")
     also = prefilter(also, facts.select("broadest").dropna().distinct())
     shared = F.col("count") + F.zeroifnull("also")
+    pair = ["movie_id", "similar_movie_id"]
+    both_ways = F.stack(F.lit(2), *pair, "wanted", *reversed(pair), "other_wanted")
     candidates = (
         pairs.join(facts, "movie_id")
         .join(also, lookup, "left")
         .where(shared >= 2)
         .withColumns({"shared_fans": shared, "similarity": _cosine(shared)})
+        .select(both_ways.alias(*pair, "wanted"), "shared_fans", "similarity")
+        .where("wanted")
     )
     order = [comparable(F.col("similarity")).desc(), "similar_movie_id"]
     best = top_k_per_group(candidates, ["movie_id"], order, k)

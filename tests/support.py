@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -191,6 +192,21 @@ def rows_shuffled(spark, run):
     return _metric_total(spark, run, written, lambda node: node.name() == "Exchange")
 
 
+def bytes_shuffled(spark, run):
+    """The bytes that all shuffles write while `run` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run().write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def scratch_tables(spark):
     """The intermediate tables that exist just now."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("intermediates-*/table-*"))

@@ -2,11 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelfolio.operators import fans
 from reelfolio.operators.joins import BROADCAST_SETTING
 from reelfolio.plans import movies, movies_sql
-from tests.support import assert_matches_sql, at, rows_shuffled, settings, write_store
+from reelfolio.sources.store import Store
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bytes_shuffled,
+    rows_shuffled,
+    settings,
+    write_store,
+)
 
 
 def store_of(folder, liked):
@@ -33,3 +43,34 @@ def test_a_fan_of_everything_and_a_hit_in_parts_count_in_full(
     store = store_of(tmp_path, liked)
     with settings(spark, options):
         assert_matches_sql(movies.similar_movies(spark, store), movies_sql.SIMILAR_MOVIES, store)
+
+
+def test_the_whole_job_shuffles_less_than_each_list_once_per_like(spark, tmp_path):
+    store = store_of(tmp_path, np.random.default_rng(2).random((40, 900)) < 0.8)
+    lists = Store(spark, store).ratings.groupBy("user_id").agg(F.collect_list("movie_id"))
+    sent = lists.toDF("user_id", "liked").select(F.explode("liked").alias("movie_id"), "liked")
+    once_per_like = bytes_shuffled(spark, lambda: sent.repartition(20, "movie_id"))
+    assert bytes_shuffled(spark, lambda: movies.similar_movies(spark, store)) < once_per_like
+
+
+@pytest.mark.parametrize("list_length", [1, 4, 1000])
+def test_ties_and_the_ends_of_lists_lose_no_pair(spark, tmp_path, monkeypatch, list_length):
+    liked = np.random.default_rng(3).random((40, 40)) < 0.4
+    liked[:, 20:34] = liked[:, [20]]
+    monkeypatch.setattr(fans, "_LIST_LENGTH", list_length)
+    store = store_of(tmp_path, liked)
+    assert_matches_sql(movies.similar_movies(spark, store), movies_sql.SIMILAR_MOVIES, store)
+
+
+def test_a_fan_without_an_id_is_counted_but_never_shared(spark, tmp_path):
+    users = (1, 1, 2, None, None)
+    likes = [(user, movie, 4.0, None) for user in users for movie in (1, 2, 9, None)]
+    store = write_store(
+        tmp_path,
+        movies=[(movie, "A", 2000, []) for movie in (1, 2, 2, None)],
+        ratings=[*likes, (3, 1, None, None), (3, 2, 5.0, None)],
+    )
+    before, cosine = dict(spark.conf.getAll), 2 / (3 * 4) ** 0.5
+    similar = movies.similar_movies(spark, store, fans_above=0)
+    assert_rows(similar, [(1, 1, 2, 2, cosine), (2, 1, 1, 2, cosine)])
+    assert dict(spark.conf.getAll) == before
