@@ -53,8 +53,14 @@ def row_bytes(table: DataFrame) -> int:
     return 8 * (len(table.columns) + 1)
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """Measure the memory that a table of numbers, times, strings and lists takes."""
+def measure_bytes(table: DataFrame, row_count: int | None = None) -> int:
+    """Measure the memory that a table of numbers, times, strings and lists takes.
+
+    A table without strings or lists is not read if its `row_count` is given.
+    """
+    varies = any(isinstance(field.dataType, (StringType, ArrayType)) for field in table.schema)
+    if row_count is not None and not varies:
+        return row_count * row_bytes(table)
     size = F.lit(row_bytes(table)).cast("long")
     for field in table.schema:
         value, kind = F.col(field.name), field.dataType
@@ -71,12 +77,13 @@ def _may_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, at_most: int | None = None) -> DataFrame:
     """Spare a later join the shuffle of rows that the stored keys in `wanted` do not match.
 
-    If the keys are too many to broadcast, all rows stay and that join sorts them out.
+    If the keys are too many to broadcast, all rows stay and that join sorts them out. Knowing
+    that there are `at_most` so many saves counting them.
     """
-    if not _may_broadcast(rows.sparkSession, measure_bytes(wanted)):
+    if not _may_broadcast(rows.sparkSession, measure_bytes(wanted, at_most)):
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 

@@ -12,6 +12,7 @@ from reelfolio.operators import moments
 from reelfolio.operators.joins import prefilter
 from reelfolio.operators.movies import decayed_rating
 from reelfolio.operators.ranking import first_per_group
+from reelfolio.sources.keyed_table import NEW_KEY
 from reelfolio.sources.scratch import materialize
 
 RATING_KEY = ("user_id", "movie_id")
@@ -23,18 +24,25 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return first_per_group(ratings, RATING_KEY, latest_first)
 
 
-def rating_changes(target: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered ratings that are new to `target` or beat its row.
+def rating_changes(
+    target: DataFrame, delivered: DataFrame, row_count: int | None = None
+) -> DataFrame:
+    """The delivered ratings that are new to `target` or beat its row; `NEW_KEY` tells which.
 
     The later time wins, then a delivered row over a stored one, then the higher rating. Null is
-    the lowest of each, as in Spark's comparison of structs.
+    the lowest of each, as in Spark's comparison of structs. `delivered` is read more than once, so
+    it should be a stored table; giving its `row_count` saves a pass.
     """
     standing = F.struct("rated_at", (F.col("origin") == "delivered").alias("delivered"), "rating")
-    latest = materialize(current_ratings(delivered)).withColumn("origin", F.lit("delivered"))
-    contested = prefilter(target, latest.select(*RATING_KEY))
+    latest = current_ratings(delivered).withColumn("origin", F.lit("delivered"))
+    contested = prefilter(target, delivered.select(*RATING_KEY).distinct(), row_count)
     held = contested.select(*RATING_KEY, standing.alias("to_beat"))
-    candidates = latest.join(held, list(RATING_KEY), "left")
-    return candidates.where(F.isnull("to_beat") | (standing > F.col("to_beat"))).drop("to_beat")
+    return (
+        latest.join(held, list(RATING_KEY), "left")
+        .withColumn(NEW_KEY, F.isnull("to_beat"))
+        .where(F.col(NEW_KEY) | (standing > F.col("to_beat")))
+        .drop("to_beat")
+    )
 
 
 def merged_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelfolio.defaults import AS_OF, CURRENT_YEAR
 from reelfolio.operators import cleaning, merging, moments
 from reelfolio.operators.audit import audit_tables
 from reelfolio.sources import files
-from reelfolio.sources.delivery import Delivery, RawInput
+from reelfolio.sources.delivery import Delivery
 from reelfolio.sources.keyed_table import KeyedTable
 from reelfolio.sources.scratch import materialize, output_folder, scratch_scope
 from reelfolio.sources.store import Store
@@ -32,11 +32,18 @@ def audit_stored_tables(
     return audit_tables(store.ratings, store.movies, store.user_tags, store.genome, as_of)
 
 
-def _digest(rows: DataFrame) -> str:
-    """Identifies some rows, wherever they lie and however they are split or ordered."""
+def _tallies(rows: DataFrame) -> list[Column]:
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    count, total = rows.agg(F.count("*"), checksum).first()
-    return f"{count}-{int(total or 0) % (1 << 64):016x}"
+    return [F.count("*").alias("rows"), checksum.alias("checksum")]
+
+
+def _digest(rows: DataFrame, seen: Observation | None = None) -> str:
+    """Identifies some rows, wherever they lie and however they are split or ordered.
+
+    They are not read again if their `_tallies` were `seen` while they were written.
+    """
+    tallies = seen.get if seen else rows.agg(*_tallies(rows)).first()
+    return f"{tallies['rows']}-{int(tallies['checksum'] or 0) % (1 << 64):016x}"
 
 
 def _open_target(path: str, key: Sequence[str], initial: DataFrame) -> KeyedTable:
@@ -46,19 +53,12 @@ def _open_target(path: str, key: Sequence[str], initial: DataFrame) -> KeyedTabl
     return target
 
 
-def _merge(
-    path: str,
-    key: Sequence[str],
-    initial: DataFrame,
-    delivered: RawInput,
-    changes: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Upsert `changes(target, lines)` once, for lines whose order does not matter."""
-    target = _open_target(path, key, initial)
-    label = f"delivery-{_digest(delivered.lines.select('line'))}"
+def _merge(target: KeyedTable, digest: str, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Upsert the `changes` to the target's rows once, for a delivery with this digest."""
+    label = f"delivery-{digest}"
     if not target.has(label):
         with scratch_scope():
-            target.upsert(changes(target.read(), delivered.body), label)
+            target.upsert(changes(target.read()), label)
     return target.read()
 
 
@@ -71,13 +71,21 @@ def upsert_ratings(
 ) -> DataFrame:
     """Merge delivered ratings into `current_ratings`, keeping each user's latest per movie."""
     stored = merging.current_ratings(Store(spark, data_dir).ratings)
-    return _merge(
+    delivered = Delivery(spark, delivery_dir or data_dir).read("rating_lines")
+    target = _open_target(
         files.child(output_folder(spark, output_dir), "current_ratings"),
         merging.RATING_KEY,
         stored.withColumn("origin", F.lit("stored")),
-        Delivery(spark, delivery_dir or data_dir).read("rating_lines"),
-        lambda target, lines: merging.rating_changes(target, cleaning.clean_ratings(lines)),
     )
+    cleaned, seen = cleaning.clean_ratings(delivered.body), Observation()
+    with scratch_scope():
+        # The tallies are taken in the stage that writes, where Spark counts a repeated task once.
+        valid = materialize(cleaned.observe(seen, *_tallies(cleaned)))
+        return _merge(
+            target,
+            _digest(valid, seen),
+            lambda current: merging.rating_changes(current, valid, seen.get["rows"]),
+        )
 
 
 def upsert_movies(
@@ -116,13 +124,17 @@ def refresh_movie_stats(
     Discounts depend on the current year, so each year has a target of its own.
     """
     store = Store(spark, data_dir)
-    summaries = _merge(
+    delivered = Delivery(spark, delivery_dir or data_dir).read("rating_lines")
+    target = _open_target(
         files.child(output_folder(spark, output_dir), f"rating_moments_{current_year}"),
         ["movie_id"],
         merging.rating_moments(store.ratings, current_year),
-        Delivery(spark, delivery_dir or data_dir).read("rating_lines"),
-        lambda target, lines: merging.moment_changes(
-            target, cleaning.clean_ratings(lines), current_year
+    )
+    summaries = _merge(
+        target,
+        _digest(delivered.lines.select("line")),
+        lambda current: merging.moment_changes(
+            current, cleaning.clean_ratings(delivered.body), current_year
         ),
     )
     return summaries.join(store.movies.select("movie_id"), "movie_id").select(

@@ -6,6 +6,9 @@ table is therefore a base folder plus folders of changed rows, and the newest ro
     data/<id>/               rows, written once and never modified
     commits/<number>-<label> the list of data folders that make up this version
 
+An upsert that knows which of its keys are new keeps those rows in a subfolder of their own. They
+replace nothing, so a reader scans them once and checks older rows only against the others.
+
 A version exists from the moment that its commit file does. A job that stops before then leaves
 the table as it was, and a job that is run again finds its label and does nothing. A handle
 removes the folders that it wrote itself once they are in neither of the last two versions.
@@ -23,12 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelfolio.settings import session_settings
 from reelfolio.sources import files
 
+# An optional column of upserted rows, true only where the table does not hold the row's key.
+NEW_KEY = "key_is_new"
 # Folders of changes are merged when there are more than this many.
 MAX_CHANGE_FOLDERS = 16
 # The base is rewritten only when the changes have grown to this part of its rows.
 _REWRITE_SHARE = 0.25
+# With room for more open files than there are subfolders, Spark fills them without sorting.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class KeyedTable:
@@ -77,12 +85,24 @@ class KeyedTable:
         return [files.child(self._data, name) for name in sorted(unused)]
 
     def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(files.child(self._data, folder))
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(files.child(self._data, folder), recursiveFileLookup=True)
+
+    def _scan_updates(self, folder: str) -> DataFrame:
+        """Those rows of a folder that may replace earlier ones."""
+        parts = files.names_in(self._spark, files.child(self._data, folder), f"{NEW_KEY}=*")
+        updates = [files.child(folder, part) for part in parts if part != f"{NEW_KEY}=true"]
+        return self._combine(updates if parts else [folder])
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         self._written.add(folder)
-        rows.select(*self._schema.names).write.parquet(files.child(self._data, folder))
+        path = files.child(self._data, folder)
+        if NEW_KEY in rows.columns and NEW_KEY not in self._schema.names:
+            with session_settings(rows.sparkSession, _UNSORTED_WRITE, {}):
+                rows.select(*self._schema.names, NEW_KEY).write.partitionBy(NEW_KEY).parquet(path)
+        else:
+            rows.select(*self._schema.names).write.parquet(path)
         return folder
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
@@ -94,8 +114,12 @@ class KeyedTable:
             self._scan(folder).withColumn("_version", F.lit(number))
             for number, folder in enumerate(folders)
         ]
+        updates = [
+            self._scan_updates(folder).withColumn("_version", F.lit(number))
+            for number, folder in enumerate(folders[1:], start=1)
+        ]
         earlier = reduce(DataFrame.union, versions[:-1]).alias("earlier")
-        later = reduce(DataFrame.union, versions[1:]).alias("later")
+        later = reduce(DataFrame.union, updates).alias("later")
         replaced = [F.col(f"earlier.`{name}`") == F.col(f"later.`{name}`") for name in self.key]
         replaced.append(F.col("earlier._version") < F.col("later._version"))
         return versions[-1].union(earlier.join(later, replaced, "left_anti")).drop("_version")

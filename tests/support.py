@@ -186,6 +186,12 @@ def rows_read(spark, run, table):
     return _metric_total(spark, run, "number of output rows", scans_table)
 
 
+def rows_scanned(spark, run):
+    """The rows that all Parquet scans return while `run` runs, those of its own tables included."""
+    returned = "number of output rows"
+    return _metric_total(spark, run, returned, lambda node: node.name().startswith("Scan parquet"))
+
+
 def rows_shuffled(spark, run):
     """The rows that all shuffles write while `run` runs."""
     written = "shuffle records written"

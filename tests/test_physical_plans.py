@@ -97,6 +97,7 @@ def test_spark_can_split_a_hot_key_that_is_joined_to_an_aggregate(spark):
         (exploration.rater_profiles, "ratings", 3),
         (investment.allocation_outcomes, "ratings", 1),
         (investment.genre_allocation, "movies", 1),
+        (maintenance.upsert_ratings, "rating_lines", 2),
     ],
 )
 def test_passes_over_a_table_do_not_depend_on_broadcasts(spark, small_store, job, table, passes):
