@@ -31,7 +31,7 @@ from reelfolio.operators.merging import RATING_KEY
 from reelfolio.operators.movies import dated_ratings, decayed_rating, rating_summary
 from reelfolio.operators.tags import filter_relevant, join_tag_movies, tag_scores
 from reelfolio.schemas import columns
-from reelfolio.sources.keyed_table import KeyedTable
+from reelfolio.sources.keyed_table import NEW_KEY, KeyedTable
 from reelfolio.sources.scratch import materialize, scratch_scope
 from reelfolio.sources.store import table_path
 from reelfolio.streaming.running import LiveTable, Run, for_each_new_batch
@@ -51,6 +51,8 @@ TAG_YEARS = columns(tag_year=IntegerType(), tag_count=LongType())
 
 # A stored table is long beside a batch from this many times its rows.
 _LONG_HISTORY = 10
+# Up to this size files may be mostly metadata, which says little about their number of rows.
+_FEW_BYTES = 1 << 20
 
 
 def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
@@ -62,23 +64,42 @@ def ingest_ratings(lines: DataFrame, run: Run) -> LiveTable:
     return LiveTable(query, lambda: spark.read.schema(ratings.schema).parquet(path))
 
 
+def _rough_count(rows: DataFrame) -> int:
+    """A number of rows to plan by, taken from the size of their files instead of a pass over them.
+
+    Reckoning one byte per value errs towards more and smaller tasks. Rows are still counted if
+    they are few, or if Spark's estimate is too large for their partitions to be a size of files,
+    as it is for a message queue or a join.
+    """
+    query = rows._jdf.queryExecution()
+    size = int(query.optimizedPlan().stats().sizeInBytes())
+    split = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    if _FEW_BYTES < size <= 2 * split * query.toRdd().getNumPartitions():
+        return size // len(rows.columns)
+    return rows.count()
+
+
 def _changed_pairs(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The new row of each pair in the batch, from one shuffle of both inputs.
 
     A pair's count and its latest rating only ever rise, so the greatest in its history are the
     current ones. The pairs of a batch are worth broadcasting only beside a much longer history.
     """
-    sent, stored = batch.count(), history.count()
+    sent, stored = _rough_count(batch), _rough_count(history)
     if sent * _LONG_HISTORY < stored:
         history = prefilter(history, materialize(batch.select(*RATING_KEY).distinct()))
     both = batch.withColumnRenamed("row_count", "sent").unionByName(history, True)
-    row_count = F.sum("sent") + F.zeroifnull(F.max("row_count"))
+    counted = F.max("row_count")
     return (
         both.repartition(partitions_for(batch.sparkSession, sent + stored), *RATING_KEY)
         .groupBy(*RATING_KEY)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"), row_count.alias("row_count"))
+        .agg(
+            F.max(F.struct("rated_at", "rating")).alias("latest"),
+            (F.sum("sent") + F.zeroifnull(counted)).alias("row_count"),
+            counted.isNull().alias(NEW_KEY),
+        )
         .where(F.col("row_count").isNotNull())
-        .select(*RATING_KEY, "latest.*", "row_count")
+        .select(*RATING_KEY, "latest.*", "row_count", NEW_KEY)
     )
 
 

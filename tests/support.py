@@ -187,9 +187,9 @@ def rows_read(spark, run, table):
 
 
 def rows_scanned(spark, run):
-    """The rows that all Parquet scans return while `run` runs, those of its own tables included."""
+    """The rows that all scans return while `run` runs, with those of batches and own tables."""
     returned = "number of output rows"
-    return _metric_total(spark, run, returned, lambda node: node.name().startswith("Scan parquet"))
+    return _metric_total(spark, run, returned, lambda node: node.name().startswith("Scan"))
 
 
 def rows_shuffled(spark, run):

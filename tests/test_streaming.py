@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelfolio import schemas
+from reelfolio.operators import joins
 from reelfolio.plans import ingest_sql, investment, streams, streams_sql
 from reelfolio.sources import keyed_table
 from reelfolio.sources.keyed_table import KeyedTable
@@ -24,6 +25,7 @@ from tests.support import (
     assert_rows,
     at,
     rows_of,
+    rows_scanned,
     rows_shuffled,
     scratch_tables,
     write_store,
@@ -108,6 +110,36 @@ def test_a_batch_of_ratings_is_merged_in_one_shuffle(spark, tmp_path):
     assert_rows(current, expected)
 
 
+def test_large_batches_are_read_once_and_tasks_grow_with_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 10_000)
+    feed, draw = Feed(spark, tables.latest_ratings, None, tmp_path), random.Random(5)
+    size, revised = 100_000, 10
+    rows = [(user, draw.getrandbits(40), 3.0, at(2017)) for user in range(2 * size - revised)]
+    feed.land(rows[:size])
+    feed.land(rows[-size:])
+    batches, history, result = 2 * size, size, 2 * size + revised
+    assert rows_scanned(spark, lambda: feed.start().finish()) == batches + history + result
+    written = feed.output.glob("latest_ratings/data/**/part-*")
+    assert max(pq.read_metadata(part).num_rows for part in written) <= 10_000
+    assert feed.start().finish().count() == len(rows)
+
+
+def test_a_batch_of_unknown_size_is_counted(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)], 1), "id bigint")
+    assert tables._rough_count(rows) == 2
+
+
+def test_latest_ratings_through_nulls_repeats_and_empty_batches(spark, tmp_path):
+    feed = Feed(spark, tables.latest_ratings, None, tmp_path)
+    first, other, nameless = (1, 1, 3.0, at(2017)), (3, 1, 1.0, at(2016)), (None, 1, 2.0, at(2017))
+    unusable = [(1, 1, None, at(2019)), (2, 1, 5.0, None)]
+    for rows in ([], [first, first, nameless], unusable, [first, nameless], [other]):
+        feed.land(rows)
+    current = feed.start().finish().select("user_id", "rating", "row_count")
+    # A null key equals no other, so its earlier row is never replaced.
+    assert_rows(current, [(1, 3.0, 3), (3, 1.0, 1), (None, 2.0, 1), (None, 2.0, 2)])
+
+
 def test_ingest_appends_only_what_is_new(spark, awkward_store, tmp_path):
     feed = Feed(spark, tables.ingest_ratings, awkward_store, tmp_path)
     for lines in feed.shuffled_thirds():
